@@ -57,10 +57,12 @@ def as_whole(field: str, type_name: str) -> str:
     """The field as an integer if it is exactly one in any decimal spelling (``3.0``, ``3e2``), else null."""
     before, after, exponent = (f"regexp_extract({field}, r'{_DECIMAL}', {group})" for group in (1, 2, 3))
     significant = f"length(trim(TRAILING '0' FROM concat({before}, {after})))"
-    whole = f"{significant} <= greatest(0, length({before}) + coalesce(try_cast({exponent} AS double), 0))"
+    whole = f"{significant} <= length({before}) + coalesce(try_cast({exponent} AS double), 0)"
     return f"""CASE
         WHEN {field} RLIKE r'{_DIGITS}' THEN try_cast({field} AS {type_name})
-        WHEN {is_decimal(field)} AND {whole} THEN try_cast(try_cast({field} AS decimal(38, 0)) AS {type_name})
+        WHEN NOT {is_decimal(field)} THEN NULL
+        WHEN {significant} = 0 THEN cast(0 AS {type_name})
+        WHEN {whole} THEN try_cast(try_cast({field} AS decimal(38, 0)) AS {type_name})
     END"""
 
 

@@ -78,8 +78,8 @@ def shuffle_cuts(df: DataFrame, digest: Column, percents: Sequence[float], keys:
 
     def inside(buckets: DataFrame, digits: int) -> DataFrame:
         wanted = buckets.groupBy(*keys, "_prefix").agg(F.expr("collect_list(struct(percent, _rank)) AS _wanted"))
-        found = attach(digests.withColumn("_prefix", F.substring("cut", 1, digits)), wanted, [*keys, "_prefix"])
-        return found.select(*keys, "cut", F.inline("_wanted"))
+        prefixed = digests.withColumn("_prefix", F.substring("cut", 1, digits))
+        return attach(prefixed, wanted, [*keys, "_prefix"], null_safe=True).select(*keys, "cut", F.inline("_wanted"))
 
     def count_prefixes(rows: DataFrame, digits: int, *columns: str) -> DataFrame:
         prefix = F.substring("cut", 1, digits).alias("_prefix")

@@ -87,10 +87,8 @@ def build_tiles(points: DataFrame, n: int, n_offered: int, k: int, exact_ranks:
         .withColumn("_tile", F.expr(f"_place - {row} + ({row}) div {tile_rows} + int(_slab)"))
         .drop("_slab", "_place")
     )
-    boxes = _TileBoxes.of(home, k)
-    if len(boxes.tile) > 1 or n > n_offered:
-        return Tiles(home.unionByName(_halo(home, _probes(home, boxes, k, exact_ranks or k), k)), k, tasks)
-    return Tiles(home, k, tasks)
+    probes = _probes(home, _TileBoxes.of(home, k), k, exact_ranks or k)
+    return Tiles(home.unionByName(_halo(home, probes, k)), k, tasks)
 
 
 def _with_slabs(points: DataFrame, n: int, slabs: int) -> DataFrame:
