@@ -1,7 +1,9 @@
-"""Run a study on a folder of CSV files: ``python -m plumbline {houses,temperatures} INPUT OUTPUT``."""
+"""The command line: run a study on CSV files, or any single job on a folder of tables."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
 
 from plumbline.plans.houses.learning_curves import DEFAULT_TITLE
 from plumbline.plans.houses.study import HouseStudy
@@ -19,6 +21,21 @@ def _rename(text: str) -> tuple[str, str]:
     return delivered, column
 
 
+def _job(name: str) -> Callable:
+    try:
+        job = pkgutil.resolve_name(f"plumbline.{name}")
+    except (ImportError, AttributeError):
+        job = None
+    if not inspect.isfunction(job) or list(inspect.signature(job).parameters)[:2] != ["spark", "data_dir"]:
+        raise argparse.ArgumentTypeError(f"{name!r} is not a job; the README lists them")
+    return job
+
+
+def _run_job(job: Callable, data_dir: str, out_dir: str) -> None:
+    spark, writes = build_session(), "out_dir" in inspect.signature(job).parameters
+    Reports(spark, out_dir).write("result", job(spark, data_dir, out_dir) if writes else job(spark, data_dir))
+
+
 def _house_study(options: argparse.Namespace) -> HouseStudy:
     return HouseStudy(
         screening=not options.skip_screening,
@@ -35,17 +52,17 @@ def _temperature_study(options: argparse.Namespace) -> TemperatureStudy:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The command line of both studies."""
+    """The commands and their options."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("input", help="a CSV file, or a folder of them")
     common.add_argument("output", help="the folder for the reports")
     common.add_argument(
         "--rename", nargs="+", type=_rename, default=[], metavar="HEADER=COLUMN", help="accept other header names"
     )
-    parser = argparse.ArgumentParser(prog="plumbline", description="Run a study on delivered CSV files.")
-    studies = parser.add_subparsers(required=True)
+    parser = argparse.ArgumentParser(prog="plumbline", description="Run a study on CSV files, or a single job.")
+    commands = parser.add_subparsers(dest="command", required=True)
 
-    houses = studies.add_parser("houses", parents=[common], help="feature screening and the learning curve of the price")
+    houses = commands.add_parser("houses", parents=[common], help="feature screening and the learning curve of the price")
     part = houses.add_mutually_exclusive_group()
     part.add_argument("--screening-only", action="store_true", help="leave out the learning curve")
     part.add_argument("--skip-screening", action="store_true", help="leave out the feature screening")
@@ -54,23 +71,31 @@ def build_parser() -> argparse.ArgumentParser:
     houses.add_argument("--extra-features", nargs="+", default=[], metavar="COLUMN", help="further numeric features")
     houses.set_defaults(study=_house_study)
 
-    temperatures = studies.add_parser("temperatures", parents=[common], help="seasonal statistics and curves")
+    temperatures = commands.add_parser("temperatures", parents=[common], help="seasonal statistics and curves")
     temperatures.add_argument("--analyses", nargs="+", choices=ANALYSES, default=ANALYSES, help="all by default")
     temperatures.add_argument("--home", default=HOME_COUNTRY, help="the home country")
     temperatures.add_argument("--degree", type=int, default=SEASONAL_DEGREE, help="the degree of the curve scored abroad")
     temperatures.add_argument("--home-only", action="store_true", help="fit that curve to the home country alone")
     temperatures.set_defaults(study=_temperature_study)
+
+    job = commands.add_parser("job", help="one job on a folder of Parquet tables")
+    job.add_argument("job", type=_job, help="the job's path in the package, such as plans.houses.trials.trial_losses")
+    job.add_argument("input", help="the folder of tables")
+    job.add_argument("output", help="the folder for the job's tables and for its result")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the study that the arguments describe."""
+    """Run what the arguments describe."""
     parser = build_parser()
     options = parser.parse_args(arguments)
-    try:
-        study = options.study(options)
-    except ValueError as problem:
-        parser.error(str(problem))
-    spark = build_session()
-    study.run(read_lines(spark, options.input), Reports(spark, options.output))
-    print(f"The reports are in {options.output}")
+    if options.command == "job":
+        _run_job(options.job, options.input, options.output)
+    else:
+        try:
+            study = options.study(options)
+        except ValueError as problem:
+            parser.error(str(problem))
+        spark = build_session()
+        study.run(read_lines(spark, options.input), Reports(spark, options.output))
+    print(f"The results are in {options.output}")

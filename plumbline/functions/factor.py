@@ -32,9 +32,10 @@ class Factor:
     def __add__(self, other: "Factor") -> "Factor":
         return Factor(self.n + other.n, shrink(np.vstack([self.matrix, other.matrix])))
 
-    def select(self, features: list[int]) -> "Factor":
-        """The same rows with only the features at these positions, counted from 0."""
-        return Factor(self.n, self.matrix[:, [0, *(position + 1 for position in features), -1]])
+    def select(self, features: list[int], label: int | None = None) -> "Factor":
+        """The same rows with only the features at these positions, from 0; ``label`` makes a feature the label."""
+        last = -1 if label is None else label + 1
+        return Factor(self.n, self.matrix[:, [0, *(position + 1 for position in features), last]])
 
     def solve(self, intercept: bool = True, cutoff: float = RANK_CUTOFF) -> np.ndarray:
         """The least-squares coefficients of smallest norm. The intercept comes first, and is 0 if there is none."""
@@ -67,6 +68,11 @@ class Factor:
         """The mean squared residual under these coefficients."""
         return self.errors(coefs)[0]
 
+    def least_error(self) -> float:
+        """The smallest mean squared error that any coefficients reach; 0 if it is only floating-point noise."""
+        error = self.mse(self.solve_unit_free())
+        return error if error > RANK_CUTOFF**2 * self.label_mean_square else 0.0
+
     @property
     def label_mean_square(self) -> float:
         """The mean of the squared label."""

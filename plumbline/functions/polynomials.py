@@ -95,6 +95,13 @@ class Series:
         root = np.sqrt(self.weight)
         return Polynomial(nodes, scales, np.linalg.lstsq(basis * root[:, None], self.mean * root)[0])
 
+    def fits(self, degree: int) -> list[Polynomial]:
+        """The fits of all degrees from 0 to ``degree``, which must be below the number of distinct x, from one QR."""
+        nodes, scales, basis = _newton_basis(self.x, degree)
+        factor = np.linalg.qr(np.column_stack([basis, self.mean]) * np.sqrt(self.weight)[:, None], mode="r")[: degree + 1]
+        coefs = (np.linalg.inv(factor[:, :-1]) * factor[:, -1]).cumsum(axis=1)
+        return [Polynomial(nodes[:k], scales[:k], coefs[: k + 1, k]) for k in range(degree + 1)]
+
     def power_coefs(self, degree: int) -> list[float]:
         """The polynomial of `fit` as coefficients of the plain x to the powers 0..``degree``."""
         if len(self.x) <= degree:

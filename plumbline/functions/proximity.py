@@ -64,6 +64,7 @@ def nearest(
     The queries are halved again and again, and each half keeps only the targets that can still matter to it.
     ``skip(box, reach)`` may dismiss the queries in a box, knowing that their neighbours lie within ``reach``.
     """
+    queries, targets = np.ascontiguousarray(queries), np.ascontiguousarray(targets)
     pending = [(np.arange(queries.shape[1]), np.arange(targets.shape[1]))] if queries.size else []
     while pending:
         rows, offered = pending.pop()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import quoted
 from plumbline.functions.design import check_degree, vector
-from plumbline.functions.polynomials import CURVE_COLUMNS, Series
+from plumbline.functions.polynomials import CURVE_COLUMNS, MAX_POINTS, Series
 from plumbline.operators.summaries import map_summaries, merge_summaries, row_summaries, side_by_side
 
 
@@ -20,7 +20,7 @@ def summarize_points(df: DataFrame, x: str, y: str, degree: int, keys: Sequence[
     """Each group's series, exact for polynomials up to ``degree``, whatever the range and number of its x."""
     check_degree(degree)
     points = row_summaries(df, keys, F.expr(f"array(double({quoted(x)}), 1D, double({quoted(y)}), 0D)"))
-    return merge_summaries(points, keys, lambda rows: Series.of(rows).condensed(degree) if len(rows) > degree else rows)
+    return merge_summaries(points, keys, lambda rows: Series.of(rows).condensed(degree) if len(rows) > MAX_POINTS else rows)
 
 
 def pool_by_x(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +77,8 @@ def holdout_errors(summaries: DataFrame, keys: Sequence[str], degrees: Sequence[
 
     def sweep(train_block, test_block):
         train, test = Series.of(train_block), Series.of(test_block)
-        return [(degree, test.mse(train.fit(degree))) for degree in degrees if degree < len(train.x)]
+        fits = train.fits(min(max(degrees), len(train.x) - 1))
+        return [(degree, test.mse(fits[degree])) for degree in degrees if degree < len(fits)]
 
     both = side_by_side(summaries, keys).where("n_train > 0 AND n_test > 0")
     return map_summaries(both, [*keys, "n_train", "n_test"], ["train", "test"], sweep, "k int, mse double")

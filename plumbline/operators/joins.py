@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,28 @@ HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
 
 
+class Measured(NamedTuple):
+    """A materialized table and about how many bytes of memory it takes."""
+
+    table: DataFrame
+    size: int
+
+    @property
+    def portions(self) -> int:
+        """The number of broadcasts of the allowed size that the table would fill."""
+        limit = int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return max(1, math.ceil(self.size / limit))
+
+
+def measure(table: DataFrame) -> Measured:
+    """Compute a table once and take its size."""
+    row_bytes = " + ".join(["16", *(_bytes(quoted(field.name), field.dataType) for field in table.schema)])
+    table, (size,) = materialize_with_totals(table, F.expr(row_bytes))
+    return Measured(table, size)
+
+
 def attach(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame, per_key: DataFrame | Measured, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
     """Join ``rows`` to a table with one row, or a few, per key; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
@@ -33,16 +54,16 @@ def attach(
         condition = F.expr(all_of(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()))
         return left.join(right.withColumnsRenamed(aliases), condition, kind).drop(*aliases.values())
 
-    per_key, portions = _measure(per_key)
-    if portions == 1:
-        return join(rows, F.broadcast(per_key), how, null_safe)
+    lookup = per_key if isinstance(per_key, Measured) else measure(per_key)
+    if lookup.portions == 1:
+        return join(rows, F.broadcast(lookup.table), how, null_safe)
     if rows.isStreaming:
-        return join(rows, per_key.hint("merge"), how, null_safe)
+        return join(rows, lookup.table.hint("merge"), how, null_safe)
 
     frequencies = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*keys)))
-    in_place = join(join(rows, hot, "semi"), F.broadcast(join(per_key, hot, "semi")), how, null_safe)
-    shuffled = join(join(rows, hot, "anti"), per_key.hint("merge"), how, null_safe)
+    in_place = join(join(rows, hot, "semi"), F.broadcast(join(lookup.table, hot, "semi")), how, null_safe)
+    shuffled = join(join(rows, hot, "anti"), lookup.table.hint("merge"), how, null_safe)
     return in_place.unionByName(shuffled)
 
 
@@ -52,23 +73,14 @@ def for_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     The catalogue goes to the tasks as one array, so the rows are never shuffled. A catalogue over the broadcast
     limit goes in as many portions as it takes, with one pass over the rows for each.
     """
-    models, portions = _measure(models)
-    entry = F.struct(*models.columns)
+    catalogue, entry = measure(models), F.struct(*models.columns)
     arrays = (
-        models.where(F.pmod(F.xxhash64(entry), portions) == portion).agg(F.collect_list(entry)).scalar()
-        for portion in range(portions)
+        catalogue.table.where(F.pmod(F.xxhash64(entry), catalogue.portions) == portion).agg(F.collect_list(entry)).scalar()
+        for portion in range(catalogue.portions)
     )
     return reduce(DataFrame.unionByName, (rows.select("*", F.inline(array)) for array in arrays))
 
 
-def _measure(table: DataFrame) -> tuple[DataFrame, int]:
-    """The materialized table, and the number of broadcast-sized portions that it fills."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = " + ".join(["16", *(_bytes(quoted(field.name), field.dataType) for field in table.schema)])
-    table, (size,) = materialize_with_totals(table, F.expr(row_bytes))
-    return table, max(1, math.ceil(size / limit))
-
-
 def _bytes(value: str, data_type: DataType) -> str:
     """SQL for about how much memory a value takes."""
     match data_type:

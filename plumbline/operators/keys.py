@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import quoted
-from plumbline.operators.joins import attach
+from plumbline.operators.joins import attach, measure
 
 
 def rows_with_keys(df: DataFrame, key_list: DataFrame, key: str) -> DataFrame:
@@ -26,22 +26,16 @@ def repeated_rows(df: DataFrame, key: str, count_col: str) -> DataFrame:
 
 
 def collapse_repeats(df: DataFrame, key: str, order_col: str, label: str, count_col: str) -> DataFrame:
-    """One row per non-null key: the row that is first by ``order_col``, with the mean label and the row count.
+    """One row per non-null key: the first row by the unique ``order_col``, with the mean label and the row count.
 
     This is a plain aggregation, so a hot key is reduced before the shuffle, and ``df`` may be a stream.
     """
-    copied = [name for name in df.columns if name not in (key, label)]
-    merged = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.min_by(F.struct(*copied), order_col).alias("_first"),
-            F.avg(label).alias(label),
-            F.count("*").alias(count_col),
-        )
-    )
-    columns = (f"_first.{quoted(name)}" if name in copied else quoted(name) for name in df.columns)
-    return merged.selectExpr(*columns, quoted(count_col))
+    # One aggregate per column, rather than one over a struct, lets Spark prune columns and aggregate by hashing.
+    first = {name: f"min_by({quoted(name)}, {quoted(order_col)})" for name in df.columns if name != key}
+    aggregates = first | {label: f"avg({quoted(label)})", count_col: "count(*)"}
+    by_key = df.where(F.col(key).isNotNull()).groupBy(key)
+    merged = by_key.agg(*(F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in aggregates.items()))
+    return merged.selectExpr(*map(quoted, [*df.columns, count_col]))
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
@@ -49,3 +43,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -
     others = [name for name in df.columns if name not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order_cols)).alias("_latest"))
     return latest.selectExpr(*(quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in df.columns))
+
+
+def separate_large_groups(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that are small enough for one task, and those of the larger groups if there are any."""
+    large = measure(df.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    if not large.size:
+        return df, None
+    return attach(df, large, keys, "anti", null_safe=True), attach(df, large, keys, "semi", null_safe=True)

@@ -96,7 +96,9 @@ def with_neighbour_means(
     """
     require_columns(df, features)
     columns = df.columns
-    points, (n,) = materialize_with_totals(as_points(df, id_col, columns, coordinates), F.expr(_LOCATED))
+    points, (n, n_unlocated) = materialize_with_totals(
+        as_points(df, id_col, columns, coordinates), F.expr(_LOCATED), F.expr(_UNLOCATED)
+    )
     if n < min(counts):
         raise TooFewRows("rows with coordinates", n, min(counts))
     means = [(mean_name(feature, k), position, k) for k in counts for position, feature in enumerate(features)]
@@ -112,8 +114,8 @@ def with_neighbour_means(
     unlocated = points.where(_UNLOCATED).selectExpr(
         *map(quoted, columns), *(f"double(NULL) AS {quoted(name)}" for name, _, _ in means)
     )
-    tiles = build_tiles(points.where(_LOCATED), n, n, max(counts))
-    return tiles.apply(add_means, unlocated.schema).unionByName(unlocated)
+    located = build_tiles(points.where(_LOCATED), n, n, max(counts)).apply(add_means, unlocated.schema)
+    return located.unionByName(unlocated) if n_unlocated else located
 
 
 def summarize_nearest(

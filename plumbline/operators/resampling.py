@@ -19,7 +19,7 @@ from plumbline.runtime import materialize, task_count
 
 WORD_BITS = 64
 # Digests are uniform, so a sample's cut lies within this many standard deviations of where it is expected.
-CUT_MARGIN = 6.0
+CUT_MARGIN = 4.75
 
 
 class Trial(NamedTuple):
@@ -48,23 +48,20 @@ def draw_samples(
     rows = df.select(key, F.col(id_col).cast("string").alias("_id")).repartition(tasks, "_id")
     margin = CUT_MARGIN
     while True:
-        words = materialize(_hash_rows(rows, key, trials, [_band(size, n, margin) for size in sizes], seed))
-        tallies = each_bit(words).groupBy("trial").agg(F.expr("count_if(near_cut = '')"), F.count("*")).collect()
-        counts = dict.fromkeys(range(len(trials)), (0, 0)) | {trial: (sure, most) for trial, sure, most in tallies}
-        if all(sure <= sizes[trial] <= most for trial, (sure, most) in counts.items()):
+        hashed = materialize(_hash_rows(rows, key, trials, [_band(size, n, margin) for size in sizes], seed))
+        sure, close = hashed.where("close_trial < 0"), hashed.where("close_trial >= 0")
+        votes = each_bit(sure).selectExpr("trial", "true AS sure").union(close.selectExpr("close_trial", "false"))
+        tallies = votes.groupBy("trial").agg(F.count_if("sure"), F.count("*")).collect()
+        counts = dict.fromkeys(range(len(trials)), (0, 0)) | {trial: (least, most) for trial, least, most in tallies}
+        if all(least <= sizes[trial] <= most for trial, (least, most) in counts.items()):
             break
         margin *= 2
 
-    lacking = constant([size - sure for size, (sure, _) in zip(sizes, counts.values())], "array<bigint>")
-    completing = (
-        words.where("near_cut != ''")
-        .withColumn("trial", F.expr(f"word * {WORD_BITS} + length(bin(bits)) - 1"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("trial").orderBy("near_cut")))
-        .where(F.col("place") <= F.get(lacking, "trial"))
-    )
-    drawn = words.where("near_cut = ''").unionByName(completing.drop("trial", "place"))
+    lacking = constant([size - least for size, (least, _) in zip(sizes, counts.values())], "array<bigint>")
+    place = F.row_number().over(Window.partitionBy("close_trial").orderBy("close_digest"))
+    completing = close.withColumn("place", place).where(F.col("place") <= F.get(lacking, "close_trial")).drop("place")
     packed = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(math.ceil(len(trials) / WORD_BITS)))
-    return drawn.groupBy(key).agg(F.expr(f"array({packed}) AS samples"))
+    return sure.union(completing).groupBy(key).agg(F.expr(f"array({packed}) AS samples"))
 
 
 def _band(size: int, n: int, margin: float) -> tuple[str, str]:
@@ -78,7 +75,7 @@ def _band(size: int, n: int, margin: float) -> tuple[str, str]:
 def _hash_rows(
     rows: DataFrame, key: str, trials: Sequence[Trial], bands: Sequence[tuple[str, str]], seed: int
 ) -> DataFrame:
-    """Per row, words of the trials that surely draw it, and a one-bit word with the digest for each close call."""
+    """Per row, words of the trials that surely draw it, and a one-bit word with trial and digest for each close call."""
     grid = [
         {"trial": index, "salt": f"{seed}:{trial.pct}:{trial.rep}:", "low": low, "high": high}
         for index, (trial, (low, high)) in enumerate(zip(trials, bands))
@@ -90,7 +87,8 @@ def _hash_rows(
             "_id",
             key,
             F.expr(f"int(trial div {WORD_BITS}) AS word"),
-            F.expr("if(digest >= low AND digest < high, digest, '') AS near_cut"),
+            F.expr("if(digest >= low AND digest < high, trial, -1) AS close_trial"),
+            F.expr("if(digest >= low AND digest < high, unhex(digest), X'') AS close_digest"),
         )
         .agg(F.expr(f"bit_or(if(digest < high, shiftleft(1L, trial % {WORD_BITS}), 0)) AS bits"))
         .where("bits != 0")

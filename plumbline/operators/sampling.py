@@ -5,6 +5,7 @@ order nor the partitioning of the input. "The first m rows" are those whose dige
 That digest is found by counting digest prefixes, so a split is a filter and the rows are never sorted or moved.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.design import constant
 from plumbline.operators.joins import attach
-from plumbline.operators.keys import rows_with_keys
+from plumbline.operators.keys import rows_with_keys, separate_large_groups
 from plumbline.operators.ordering import number_in_buckets
-from plumbline.runtime import materialize_with_totals
+from plumbline.runtime import materialize_with_totals, parallelism
 
 SEED = 42
 TRAIN_PERCENT = 75
@@ -43,7 +44,8 @@ def _check_percent(percent: float) -> None:
 
 def with_shuffle_position(df: DataFrame, id_col: str, name: str, seed: int = SEED) -> DataFrame:
     """Add each row's position, from 1, in the shuffled table."""
-    digits = 3 if df.sparkSession.sparkContext.defaultParallelism <= 256 else 4
+    # Leading hex digits make even buckets: at least 16 per task, and a million at most.
+    digits = min(5, 1 + math.ceil(math.log(parallelism(df.sparkSession), 16)))
     bucket = F.expr(f"int(conv(left(_digest, {digits}), 16, 10))")
     shuffled = df.withColumn("_digest", shuffle_digest(id_col, seed))
     return number_in_buckets(shuffled, bucket, ["_digest", id_col], name).drop("_digest")
@@ -54,19 +56,20 @@ def shuffle_cut(df: DataFrame, digest: Column, percent: float) -> str:
     _check_percent(percent)
     if percent in (0, 100):
         return "f" * DIGEST_DIGITS if percent else ""
-    prefix, digits, rank = "", PASS_DIGITS, None
-    while len(prefix) < DIGEST_DIGITS:
-        searched = df.where(digest.startswith(prefix)) if prefix else df
-        counts = sorted(searched.groupBy(F.substring(digest, 1, digits)).count().collect())
-        rank = rank or share_size(percent, sum(size for _, size in counts))
+    digests, digits, rank = df.select(digest.alias("digest")), 0, None
+    while digits < DIGEST_DIGITS:
+        digits += PASS_DIGITS
+        counts = digests.groupBy(F.expr(f"left(digest, {digits}) AS prefix")).count().toArrow().sort_by("prefix")
+        sizes = counts["count"].to_numpy()
+        rank = rank or share_size(percent, int(sizes.sum()))
         if rank == 0:
+            return ""
+        bucket = sizes.cumsum().searchsorted(rank)
+        rank -= int(sizes[:bucket].sum())
+        digests = df.select(digest.alias("digest")).where(f"startswith(digest, '{counts['prefix'][bucket]}')")
+        if sizes[bucket] <= SORTED_DIGESTS:
             break
-        for prefix, size in counts:
-            if rank <= size:
-                break
-            rank -= size
-        digits = DIGEST_DIGITS if size <= SORTED_DIGESTS else digits + PASS_DIGITS
-    return prefix
+    return digests.orderBy("digest").take(rank)[-1]["digest"]
 
 
 def shuffle_cuts(df: DataFrame, digest: Column, percents: Sequence[float], keys: Sequence[str]) -> DataFrame:
@@ -124,11 +127,17 @@ def split(
 def split_groups(
     df: DataFrame, id_col: str, keys: Sequence[str], percent: float = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Add ``side`` as `split` does, but within each group."""
-    digest = shuffle_digest(id_col, seed)
-    cuts = shuffle_cuts(df, digest, [percent], keys).select(*keys, F.col("cut").alias("_cut"))
-    marked = attach(df, cuts, keys, "left", null_safe=True)
-    return marked.withColumn("side", _side(digest <= F.col("_cut"))).drop("_cut")
+    """Add ``side`` as `split` does, but within each group. Groups small enough for one task are simply sorted."""
+    _check_percent(percent)
+    digest, group = shuffle_digest(id_col, seed), Window.partitionBy(*keys).orderBy("_digest")
+    small, large = separate_large_groups(df, keys, SORTED_DIGESTS)
+    size = F.floor(percent / 100 * F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    marked = small.withColumn("_digest", digest).withColumn("side", _side(F.row_number().over(group) <= size)).drop("_digest")
+    if large is None:
+        return marked
+    cuts = shuffle_cuts(large, digest, [percent], keys).select(*keys, F.col("cut").alias("_cut"))
+    compared = attach(large, cuts, keys, "left", null_safe=True).withColumn("side", _side(digest <= F.col("_cut")))
+    return marked.unionByName(compared.drop("_cut"))
 
 
 def stable_split(df: DataFrame, id_col: str, percent: float = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:

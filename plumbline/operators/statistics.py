@@ -33,7 +33,8 @@ def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     names = sorted({name for pair in pairs for name in pair})
     positions = [{"pair": i, "left": names.index(a), "right": names.index(b)} for i, (a, b) in enumerate(pairs)]
     moments = (
-        df.select(vector(names).alias("row"), F.inline(constant(positions, "array<struct<pair:int,left:int,right:int>>")))
+        df.select(vector(names).alias("row"))
+        .select("row", F.inline(constant(positions, "array<struct<pair:int,left:int,right:int>>")))
         .selectExpr("pair", "row[left] AS a", "row[right] AS b")
         .where(finite("a", "b"))
         .groupBy("pair")

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.runtime import arrow_batch, arrow_schema
+from plumbline.runtime import arrow_batch, arrow_schema, parallelism
 
 SUMMARY_COLUMNS = ("n", "stride", "block")
 SUMMARY_TYPES = "n bigint, stride int, block array<double>"
-CORES_PER_LANE = 32
+TASKS_PER_LANE = 32
 OUTPUT_BATCH_ROWS = 10_000
 
 Shrink = Callable[[np.ndarray], np.ndarray]
@@ -41,7 +41,7 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], shrink: Shrink) -
         return ordered.mapInArrow(lambda batches: _merge_runs(batches, keys, shrink), summaries.schema)
 
     merged = merge_locally(summaries)
-    lanes = spark.sparkContext.defaultParallelism // CORES_PER_LANE
+    lanes = parallelism(spark) // TASKS_PER_LANE
     if lanes > 1:
         laned = merged.withColumn("_lane", F.spark_partition_id() % lanes).repartition(*keys, "_lane")
         merged = merge_locally(laned.drop("_lane"))

@@ -16,15 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.functions.design import constant, count_below
 from plumbline.functions.proximity import Boxes, Neighbours, contenders, nearest, self_first
-from plumbline.operators.joins import attach
+from plumbline.operators.joins import attach, measure
 from plumbline.operators.ordering import ROW_BITS
-from plumbline.runtime import materialize, materialize_with_totals, task_count
+from plumbline.runtime import materialize, task_count
 
 POINT_COLUMNS = ("_x", "_y", "_id", "_asks", "_offers")
 TILE_ROWS = 1 << 16
@@ -79,27 +79,25 @@ def build_tiles(points: DataFrame, n: int, n_offered: int, k: int, exact_ranks:
     order = ["_slab", "_y", "_x", F.desc("_offers"), "_id"]
     row = f"_place % {1 << ROW_BITS}"
     home = materialize(
-        _with_slabs(points, n, slabs)
+        points.withColumn("_slab", _slab(points, n, slabs))
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .withColumn("_place", F.monotonically_increasing_id())
         # Within a task the slab and the run both only rise, so their sum changes whenever either of them does.
-        .withColumn("_tile", F.expr(f"_place - {row} + ({row}) div {tile_rows} + int(_slab)"))
+        .withColumn("_tile", F.expr(f"_place - {row} + ({row}) div {tile_rows} + _slab"))
         .drop("_slab", "_place")
     )
     probes = _probes(home, _TileBoxes.of(home, k), k, exact_ranks or k)
-    return Tiles(home.unionByName(_halo(home, probes, k)), k, tasks)
+    halo = _halo(*_share_busy_tiles(probes, home.where("_offers"), n), k, tasks)
+    return Tiles(home.unionByName(halo), k, tasks)
 
 
-def _with_slabs(points: DataFrame, n: int, slabs: int) -> DataFrame:
-    """Add ``_slab``, cutting at quantiles of a bounded sample of x. The cuts affect the speed, never the result."""
+def _slab(points: DataFrame, n: int, slabs: int) -> Column:
+    """A point's slab, cutting at quantiles of a bounded sample of x. The cuts affect the speed, never the result."""
     share = min(1.0, slabs * SAMPLED_POINTS_PER_SLAB / n)
     sample = [x for (x,) in points.select("_x").sample(share, seed=0).collect()] if slabs > 1 else []
-    if not sample:
-        return points.withColumn("_slab", F.lit(0.0))
-    cuts = np.unique(np.quantile(sample, np.arange(1, slabs) / slabs, method="lower") + 0.0)
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts.tolist(), math.inf], inputCol="_x", outputCol="_slab")
-    return bucketizer.transform(points)
+    cuts = np.quantile(sample or [0.0], np.arange(1, slabs) / slabs, method="lower").tolist()
+    return count_below(constant(cuts, "array<double>"), F.col("_x"), len(cuts))
 
 
 def _points(rows: pa.Table) -> np.ndarray:
@@ -195,9 +193,10 @@ def _probe_from(rows: pa.Table, own: int, tiles: _TileBoxes, k: int, exact_ranks
         yield pa.record_batch(columns, names=["_tile", "_home", "_x", "_y", "_reach"])
 
 
-def _halo(home: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+def _halo(probes: DataFrame, offers: DataFrame, k: int, tasks: int) -> DataFrame:
     """The points that answer the probes, once for each tile that asked, labelled with that tile."""
-    names = home.columns
+    schema = offers.drop("_share").schema
+    names = schema.names
 
     def answer(asked: pa.Table, tile: pa.Table) -> pa.Table:
         if not asked.num_rows:
@@ -214,17 +213,17 @@ def _halo(home: DataFrame, probes: DataFrame, k: int) -> DataFrame:
         relabelled = {"_tile": askers[destination], "_asks": np.zeros(len(row), dtype=bool)}
         return pa.table({name: relabelled[name] if name in relabelled else tile[name].take(row) for name in names})
 
-    probes, offers = _share_busy_tiles(probes, home.where("_offers"))
-    by_tile = ("_tile", "_share")
-    return probes.groupBy(*by_tile).cogroup(offers.groupBy(*by_tile)).applyInArrow(answer, home.schema)
+    asked, tiles = (df.repartition(tasks, "_tile", "_share").groupBy("_tile", "_share") for df in (probes, offers))
+    return asked.cogroup(tiles).applyInArrow(answer, schema)
 
 
-def _share_busy_tiles(probes: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _share_busy_tiles(probes: DataFrame, offers: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     """Add ``_share``, which divides the probes of a much-asked tile among several copies of that tile."""
-    probes, (total,) = materialize_with_totals(probes, F.lit(1))
-    if total <= PROBES_PER_GROUP:
+    if n <= PROBES_PER_GROUP:
         return probes.withColumn("_share", F.lit(0)), offers.withColumn("_share", F.lit(0))
-    busy = probes.groupBy("_tile").agg(F.expr(f"int(ceil(count(*) / {PROBES_PER_GROUP})) AS _shares")).where("_shares > 1")
+    probes = materialize(probes)
+    shares = probes.groupBy("_tile").agg(F.expr(f"int(ceil(count(*) / {PROBES_PER_GROUP})) AS _shares"))
+    busy = measure(shares.where("_shares > 1"))
 
     def with_share(rows: DataFrame, share: str) -> DataFrame:
         return attach(rows, busy, ["_tile"], "left").withColumn("_share", F.expr(share)).drop("_shares")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.polynomials import Series, curve_value
 from plumbline.operators.curves import fit_curves, merge_cells, summarize_cells
-from plumbline.operators.joins import attach
+from plumbline.operators.joins import attach, measure
+from plumbline.operators.keys import separate_large_groups
 from plumbline.operators.summaries import map_summaries
 from plumbline.runtime import materialize, materialize_with_totals
 
@@ -39,13 +40,9 @@ def trimmed_fits(
     As for `summarize_cells`, x must have few possible values.
     """
     points = df.select(*keys, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    sizes = points.groupBy(*keys).count().where(F.col("count") > MAX_POINTS_IN_TASK)
-    large, (n_large,) = materialize_with_totals(sizes.select(*keys), F.lit(1))
-    settings = (keys, degree, min_distinct_x, trimming)
-    if not n_large:
-        return _trim_in_tasks(points, *settings)
-    small_groups = _trim_in_tasks(attach(points, large, keys, "anti", null_safe=True), *settings)
-    return small_groups.unionByName(_trim_in_passes(attach(points, large, keys, "semi", null_safe=True), *settings))
+    small, large = separate_large_groups(points, keys, MAX_POINTS_IN_TASK)
+    fits = _trim_in_tasks(small, keys, degree, min_distinct_x, trimming)
+    return fits if large is None else fits.unionByName(_trim_in_passes(large, keys, degree, min_distinct_x, trimming))
 
 
 def _trim_in_tasks(
@@ -73,16 +70,17 @@ def _trim_in_tasks(
 def _trim_in_passes(
     points: DataFrame, keys: Sequence[str], degree: int, min_distinct_x: int, trimming: Trimming
 ) -> DataFrame:
-    kept = materialize(points.groupBy(*keys, "x", "y").agg(F.count("*").alias("n")))
+    kept = materialize(points.groupBy(*keys, "x", "y").agg(F.count("*").alias("copies")))
     fits = []
     while True:
-        cells = merge_cells(kept.withColumns({"mean": F.col("y"), "scatter": F.lit(0.0)}), "x", keys)
+        cells = merge_cells(kept.selectExpr("*", "copies AS n", "y AS mean", "0D AS scatter"), "x", keys)
         series = summarize_cells(cells, "x", keys).where(F.col("n_x") >= (0 if fits else min_distinct_x))
-        fits.append(materialize(fit_curves(series, keys, degree, smallest_norm=False)))
+        curves = measure(fit_curves(series, keys, degree, smallest_norm=False))
+        fits.append(curves.table)
         if len(fits) == trimming.max_fits:
             break
         far_off = trimming.far_off(F.col("y") - curve_value("x", degree), "mse").alias("far_off")
-        judged = attach(kept, fits[-1].drop("n"), keys, null_safe=True).select(*kept.columns, far_off)
+        judged = attach(kept, curves, keys, null_safe=True).select(*kept.columns, far_off)
         judged, (dropped,) = materialize_with_totals(judged, F.col("far_off"))
         if not dropped:
             break

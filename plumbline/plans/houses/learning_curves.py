@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.design import constant
+from plumbline.functions.design import constant, count_below
 from plumbline.functions.factor import Factor
 from plumbline.functions.measures import error_band, mean_and_deviation
 from plumbline.operators.least_squares import collect_factors, factorize
@@ -74,9 +74,6 @@ def _increments(houses: DataFrame, percents: Sequence[int], repeats: int) -> dic
     digest = shuffle_digest("row_id", SEED, F.col("rep"))
     found = {(rep, percent): cut for rep, percent, cut in shuffle_cuts(dealt, digest, percents, ["rep"]).collect()}
     cuts = [[found.get((rep, percent), "") for percent in percents] for rep in range(repeats)]
-    # A binary search for the number of cuts below the house's digest.
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(percents).bit_length())))
-    step = f"aggregate(array({strides}), 0, (n, more) -> if(get(cuts, n + more - 1) < digest, n + more, n))"
-    placed = dealt.withColumns({"digest": digest, "cuts": F.get(constant(cuts, "array<array<string>>"), "rep")})
-    keys = ["rep", "step"]
-    return collect_factors(factorize(placed.withColumn("step", F.expr(step)), feature_columns(houses), LABEL, keys), keys)
+    step = count_below(F.get(constant(cuts, "array<array<string>>"), "rep"), F.col("digest"), len(percents))
+    placed, keys = dealt.withColumn("digest", digest).withColumn("step", step), ["rep", "step"]
+    return collect_factors(factorize(placed, feature_columns(houses), LABEL, keys), keys)

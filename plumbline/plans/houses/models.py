@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.estimators import LeastSquares, LeastSquaresModel
-from plumbline.functions.factor import RANK_CUTOFF, Factor
+from plumbline.functions.factor import Factor
+from plumbline.functions.measures import error_measures
 from plumbline.operators.checks import TooFewRows
+from plumbline.operators.joins import attach
 from plumbline.operators.least_squares import collect_factors, factor_of, factorize
 from plumbline.operators.neighbours import NEIGHBOURS, mean_name
 from plumbline.operators.sampling import with_shuffle_position
@@ -26,6 +28,7 @@ from plumbline.plans.houses.preparation import (
     prepare_for_training,
     prepare_test_side,
     split_sales,
+    training_houses,
 )
 from plumbline.plans.houses.rules import read_valid_sales
 from plumbline.plans.houses.stored_models import model_terms
@@ -57,11 +60,27 @@ def fit_attribute_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return model_terms(Reports.at(spark, out_dir, "price-model").write("price_model", entry), "n")
 
 
+def _predict_test_side(sides: Sides) -> DataFrame:
+    spark = sides.train.sparkSession
+    model, test = run_together(spark, lambda: train_price_model(sides.train), lambda: prepare_test_side(sides))
+    return model.transform(test).select("row_id", "house_id", LABEL, "predicted")
+
+
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's prediction beside the true price of every held-out sale, for error analysis."""
+    return _predict_test_side(split_sales(read_table(spark, data_dir, "house_sales")))
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error apart for houses that the model has ``seen`` and for new ones.
+
+    Sales are split one by one, so a house sold twice may be on both sides and flatter the overall error.
+    """
     sides = split_sales(read_table(spark, data_dir, "house_sales"))
-    model, test = run_together(spark, lambda: train_price_model(sides.train), lambda: prepare_test_side(sides))
-    return model.transform(test).select("row_id", "house_id", LABEL, "predicted")
+    trained = training_houses(sides.train).selectExpr("house_id", "true AS seen")
+    scored = attach(_predict_test_side(sides).dropna(subset=["predicted"]), trained, ["house_id"], "left")
+    by_kind = scored.fillna({"seen": False}).groupBy("seen")
+    return by_kind.agg(F.count("*").alias("n"), *error_measures(F.col(LABEL) - F.col("predicted")))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,16 +148,13 @@ def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _select_forward(factor: Factor, features: Sequence[str]) -> list[tuple[str, float]]:
     def least_error(names: list[str]) -> float:
-        subset = factor.select([features.index(name) for name in names])
-        return subset.mse(subset.solve_unit_free())
+        return factor.select([features.index(name) for name in names]).least_error()
 
-    # Below this, a difference between two errors is only floating-point noise.
-    noise = RANK_CUTOFF**2 * factor.label_mean_square
     chosen, error = {}, least_error([])
-    min_gain = SELECTION_MIN_GAIN * error + noise
+    min_gain = SELECTION_MIN_GAIN * error
     while options := {name: least_error([*chosen, name]) for name in features if name not in chosen}:
         lowest = min(options.values())
-        best = min(name for name, reached in options.items() if reached <= lowest * (1 + SELECTION_TIE) + noise)
+        best = min(name for name, reached in options.items() if reached <= lowest * (1 + SELECTION_TIE))
         if error - options[best] <= min_gain:
             break
         chosen[best] = error = options[best]

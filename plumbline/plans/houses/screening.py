@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import quoted
+from plumbline.operators.least_squares import factor_of
 from plumbline.operators.statistics import correlation_matrix, label_correlations, scatter_density
 from plumbline.plans.houses.preparation import LABEL, feature_columns, prepare_for_training, split_sales
 from plumbline.plans.houses.rules import read_valid_sales
-from plumbline.runtime import materialize, run_together, spread
+from plumbline.runtime import run_together, small_table, spread
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import ATTRIBUTES, read_table
 
@@ -21,8 +22,19 @@ def price_correlations(houses: DataFrame) -> DataFrame:
     return label_correlations(houses, feature_columns(houses), LABEL).selectExpr("feature", "n AS n_houses", "corr")
 
 
-def write_feature_points(houses: DataFrame, correlations: DataFrame, reports: Reports) -> DataFrame:
-    """Write each feature's scatter points and caption as ``feature_evaluation/<feature>_correlation``."""
+def write_screening(sales: DataFrame, reports: Reports) -> DataFrame:
+    """Prepare the sales, and write and return ``screening``: each feature's correlation with the price."""
+    return reports.write("screening", price_correlations(prepare_for_training(sales)))
+
+
+def write_screening_with_points(sales: DataFrame, reports: Reports) -> tuple[DataFrame, DataFrame]:
+    """Like `write_screening`, but also write and return each feature's scatter points and caption.
+
+    They go to ``feature_evaluation/<feature>_correlation``. The prepared ``training_houses`` are stored first, so
+    that each of those reports reads only its own columns.
+    """
+    houses = reports.write("training_houses", prepare_for_training(sales).hint("rebalance"))
+    correlations = reports.write("screening", price_correlations(houses))
     folder = reports.under("feature_evaluation")
 
     def write(feature: str, corr: float) -> DataFrame:
@@ -36,23 +48,20 @@ def write_feature_points(houses: DataFrame, correlations: DataFrame, reports: Re
         return folder.write(f"{feature}_correlation", points)
 
     writes = [partial(write, row["feature"], row["corr"]) for row in correlations.collect()]
-    return reduce(DataFrame.union, run_together(reports.spark, *writes))
-
-
-def _prepared_training_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_for_training(split_sales(read_table(spark, data_dir, "house_sales")).train)
+    return correlations, reduce(DataFrame.union, run_together(reports.spark, *writes))
 
 
 def screen_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report as ``screening`` how strongly each prepared feature of the training side correlates with the price."""
-    correlations = price_correlations(_prepared_training_side(spark, data_dir))
-    return Reports.at(spark, out_dir, "screening").write("screening", correlations)
+    """Report how strongly each prepared feature of the training side correlates with the price."""
+    sides = split_sales(read_table(spark, data_dir, "house_sales"))
+    return write_screening(sides.train, Reports.at(spark, out_dir, "screening"))
 
 
 def feature_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the scatter plot of every prepared training feature against the price, one report each."""
-    houses = materialize(_prepared_training_side(spark, data_dir))
-    return write_feature_points(houses, price_correlations(houses), Reports.at(spark, out_dir, "feature-points"))
+    sides = split_sales(read_table(spark, data_dir, "house_sales"))
+    _, points = write_screening_with_points(sides.train, Reports.at(spark, out_dir, "feature-points"))
+    return points
 
 
 def attribute_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +74,21 @@ def attribute_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFram
     return correlation_matrix(spread(read_table(spark, data_dir, "house_sales"), "row_id"), [LABEL, *ATTRIBUTES])
 
 
+def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each attribute the others explain over the valid sales, which pairwise correlations can miss.
+
+    ``vif`` is the factor by which that inflates the variance of its coefficient. It is null for an attribute that the
+    others determine exactly, and ``r_squared`` is null for a constant one.
+    """
+    factor, rows = factor_of(read_valid_sales(spark, data_dir), ATTRIBUTES, LABEL), []
+    for position, feature in enumerate(ATTRIBUTES if factor else ()):
+        others = [other for other in range(len(ATTRIBUTES)) if other != position]
+        rows.append((feature, factor.n, *(factor.select(used, position).least_error() for used in ([], others))))
+    return small_table(spark, rows, "feature string, n bigint, variance double, unexplained double").selectExpr(
+        "feature", "n", "1 - try_divide(unexplained, variance) AS r_squared", "try_divide(variance, unexplained) AS vif"
+    )
+
+
 def price_scatter_density(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Each attribute's scatter plot against the price as a grid of counts, which can be drawn at any data size."""
     return scatter_density(read_valid_sales(spark, data_dir), ATTRIBUTES, LABEL, bins)

@@ -10,16 +10,16 @@ from plumbline.functions.conditions import quoted
 from plumbline.operators.checks import require_rows
 from plumbline.operators.resampling import Trial
 from plumbline.plans.houses.learning_curves import DEFAULT_TITLE, write_learning_curve
-from plumbline.plans.houses.preparation import prepare_for_training, split_sales
+from plumbline.plans.houses.preparation import split_sales
 from plumbline.plans.houses.sales import load_sales
-from plumbline.plans.houses.screening import price_correlations, write_feature_points
+from plumbline.plans.houses.screening import write_screening, write_screening_with_points
 from plumbline.plans.houses.trials import FULL_GRID
-from plumbline.runtime import materialize, run_together
+from plumbline.runtime import run_together
 from plumbline.sources.deliveries import Renames
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import SALE_COLUMNS, read_table
 
-_OTHER_REPORTS = ("sales", "rejected_files", "quarantined_lines", "screening", "feature_evaluation")
+_OTHER_REPORTS = ("sales", "rejected_files", "quarantined_lines", "training_houses", "screening", "feature_evaluation")
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,10 @@ class HouseStudy:
         sides = split_sales(require_rows(sales, f"readable sales (see {reports.path('rejected_files')})"))
 
         def screen() -> DataFrame:
-            houses = materialize(prepare_for_training(sides.train))
-            correlations = reports.write("screening", price_correlations(houses))
             if self.feature_reports:
-                write_feature_points(houses, correlations, reports)
+                correlations, _ = write_screening_with_points(sides.train, reports)
+            else:
+                correlations = write_screening(sides.train, reports)
             return correlations.selectExpr("'screening' AS report", "feature AS item", "'corr' AS metric", "corr AS amount")
 
         def learn() -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.conditions import finite
 from plumbline.functions.factor import Factor
 from plumbline.operators.checks import TooFewRows
+from plumbline.operators.joins import Measured, attach, measure
 from plumbline.operators.least_squares import factor_of
 from plumbline.operators.neighbours import NEIGHBOURS, as_points
 from plumbline.operators.resampling import Trial, draw_samples, each_sample, trial_grid
@@ -27,7 +28,7 @@ from plumbline.plans.houses.preparation import (
     split_sales,
     training_houses,
 )
-from plumbline.runtime import materialize_with_totals, run_together, small_table
+from plumbline.runtime import materialize, materialize_with_totals, run_together, small_table
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 from plumbline.sources.versioned import VersionedTable
@@ -81,9 +82,10 @@ class _SharedHouses:
         return search_depth(self.n, [trial.pct / 100 for trial in trials], NEIGHBOURS)
 
     def _search(self, depth: int) -> Tiles:
-        return build_tiles(self.points, self.n, self.n, depth)
+        tiles = build_tiles(self.points, self.n, self.n, depth)
+        return replace(tiles, rows=materialize(tiles.rows))
 
-    def fit(self, trials: Sequence[Trial], draws: DataFrame) -> list[tuple[int, Factor | None]]:
+    def fit(self, trials: Sequence[Trial], draws: Measured) -> list[tuple[int, Factor | None]]:
         """Each trial's number of houses and their factor, which is None if they are too few to have neighbours."""
         if not self.n:
             return [(0, None)] * len(trials)
@@ -91,7 +93,7 @@ class _SharedHouses:
         while True:
             if depth > self.tiles.k:
                 self.tiles = self._search(depth)
-            tiles = replace(self.tiles, rows=self.tiles.rows.join(draws, "house_id", "left"), k=depth)
+            tiles = replace(self.tiles, rows=attach(self.tiles.rows, draws, ["house_id"], "left"), k=depth)
             factors, short = sample_factors(tiles, len(trials), self.features, NEIGHBOURHOOD_FEATURES, LABEL, NEIGHBOURS)
             if all(sample not in factors and size < NEIGHBOURS for sample, size in short.items()):
                 sizes = short | {sample: factor.n for sample, factor in factors.items()}
@@ -105,7 +107,11 @@ def run_trials(sides: Sides, trials: Sequence[Trial], batch_size: int = TRIALS_P
     if not trials:
         return
     batches = [trials[start : start + batch_size] for start in range(0, len(trials), batch_size)]
-    draw = partial(draw_samples, sides.train, sides.train.count(), "row_id", "house_id")
+    n = sides.train.count()
+
+    def draw(batch: Sequence[Trial]) -> Measured:
+        return measure(draw_samples(sides.train, n, "row_id", "house_id", batch))
+
     test, houses, first_draws = run_together(
         spark, partial(held_out_factor, sides), partial(_SharedHouses, sides.train, trials), partial(draw, batches[0])
     )
@@ -146,7 +152,7 @@ def profile_samples(spark: SparkSession, data_dir: str, trials: Sequence[Trial]
     )
     draws = draw_samples(sales, n, "row_id", "house_id", trials).withColumnRenamed("house_id", "drawn_id")
     profiles = (
-        each_sample(houses.join(draws, F.expr("house_id <=> drawn_id")))
+        each_sample(houses.join(draws.hint("merge"), F.expr("house_id <=> drawn_id")))
         .groupBy("trial")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.design import powers
 from plumbline.functions.polynomials import curve_value
 from plumbline.operators.joins import attach
+from plumbline.operators.least_squares import factorize, solve_factors
 from plumbline.operators.trimming import Trimming, trimmed_fits
 from plumbline.plans.temperatures.curves import daily_cells, expected_by_day, seasonal_curves
-from plumbline.plans.temperatures.rules import DAY, MIN_DAYS, SEASONAL_DEGREE, read_clean_readings
+from plumbline.plans.temperatures.rules import DAY, DAYS_IN_YEAR, MIN_DAYS, SEASONAL_DEGREE, read_clean_readings
 from plumbline.sources.reports import Reports
 
 # The same city name may occur in several countries.
 CITY = ("country", "city")
+# A trend can only be told from the seasons once the readings span two years.
+MIN_TREND_DAYS = 730
+DAYS_IN_DECADE = 3652.5
 
 
 def with_city_residuals(readings: DataFrame) -> DataFrame:
@@ -45,6 +50,23 @@ def yearly_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long-running city's warming in degrees per decade, with the error of the fit behind it.
+
+    The trend is fitted together with the seasonal curve, so a series that starts in winter and ends in summer does
+    not pass for a warming one.
+    """
+    readings = read_clean_readings(spark, data_dir)
+    coverage = f"datediff(max(obs_date), min(obs_date)) >= {MIN_TREND_DAYS} AND count(DISTINCT {DAY}) >= {MIN_DAYS}"
+    long_running = readings.groupBy(*CITY).agg(F.expr(f"{coverage} AS enough")).where("enough")
+    timed = attach(readings, long_running, CITY, "semi").selectExpr(
+        *CITY, "temp_c", f"unix_date(obs_date) / {DAYS_IN_DECADE}D AS decades", f"2 * {DAY} / {DAYS_IN_YEAR} - 1 AS season"
+    )
+    features = F.array("decades", *powers("season", SEASONAL_DEGREE)[1:])
+    fits = solve_factors(factorize(timed, features, "temp_c", CITY), CITY)
+    return fits.selectExpr(*CITY, "n", "coefs[1] AS degrees_per_decade", "mse")
+
+
 def trimmed_city_fits(spark: SparkSession, data_dir: str, trimming: Trimming = Trimming()) -> DataFrame:
     """Fit each city's curve robustly, dropping far-off readings and refitting until none is left to drop."""
     return trimmed_fits(read_clean_readings(spark, data_dir), DAY, "temp_c", CITY, SEASONAL_DEGREE, MIN_DAYS, trimming)

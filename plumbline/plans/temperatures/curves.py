@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.estimators import PolynomialLeastSquares
 from plumbline.functions.design import check_degree
 from plumbline.functions.measures import round_half_even
 from plumbline.functions.polynomials import Series, curve_value
@@ -159,6 +160,19 @@ def curve_from_sample(
     return small_table(spark, rows, "exponent int, coef double, n bigint, n_sample bigint, mse double")
 
 
+def latest_year_backtest(
+    spark: SparkSession, data_dir: str, country: str = HOME_COUNTRY, degree: int = SEASONAL_DEGREE
+) -> DataFrame:
+    """Fit a country's curve to its earlier years and score it on each month of its latest year.
+
+    A random split tests on days whose neighbours trained the curve. This shows how it does on a year it has not seen.
+    """
+    readings = in_country(read_clean_readings(spark, data_dir), country).withColumn("year", F.year("obs_date"))
+    latest = F.col("year") == readings.agg(F.max("year")).first()[0]
+    model = PolynomialLeastSquares(inputCol=DAY, labelCol="temp_c", degree=degree).fit(readings.where(~latest))
+    return model.errors(readings.where(latest), ("year", "obs_month"))
+
+
 def transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every country's curve on every country, to see which climates can share a model."""
     cells = materialize(daily_cells(read_clean_readings(spark, data_dir), ["country"]))

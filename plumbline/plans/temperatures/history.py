@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators.joins import attach
 from plumbline.plans.temperatures.rules import clean_readings
 from plumbline.plans.temperatures.seasons import COUNTRY_MONTH
 from plumbline.sources.reports import Reports
@@ -46,7 +45,7 @@ class ReadingHistory:
     """
 
     def __init__(self, reports: Reports):
-        self.readings = VersionedTable(reports.spark, reports.path("history"), _merge_readings)
+        self.readings = VersionedTable(reports.spark, reports.path("history"), _merge_readings, "obs_date")
         self.sums = VersionedTable(reports.spark, reports.path("monthly_sums"), _merge_sums)
 
     def start(self, archive: DataFrame) -> None:
@@ -71,7 +70,7 @@ class ReadingHistory:
 
     def refresh_statistics(self) -> None:
         """Bring the sums up to the history's version, reading only what each new version replaced and added."""
-        for version in sorted(set(self.readings.versions()) - set(self.sums.versions())):
+        for version in range(self.sums.next_version(), self.readings.next_version()):
             if version == 0:
                 self.sums.replace(_monthly_sums(self.readings.read(0)), 0)
             else:
@@ -79,8 +78,7 @@ class ReadingHistory:
 
     def _replacements(self, version: int) -> DataFrame:
         """For the keys that a version touched: the earlier reading with ``sign`` -1, and the current one with 1."""
-        change = self.readings.read_change(version)
-        earlier = attach(self.readings.read_unmerged(version - 1), change.select(*CITY_DAY), CITY_DAY, "semi")
+        earlier, change = self.readings.read_touched(version), self.readings.read_change(version)
         contenders = earlier.withColumn("earlier", F.lit(True)).unionByName(change.withColumn("earlier", F.lit(False)))
         winners = contenders.groupBy(*CITY_DAY).agg(
             F.expr(f"max(if(earlier, {_READING}, NULL)) AS before"), F.expr(f"max({_READING}) AS after")

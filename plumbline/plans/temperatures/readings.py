@@ -42,14 +42,14 @@ def load_delivered_readings(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _country_key(country: Column) -> Column:
     """A folder name for a country. The name itself would not survive as one if it were empty, long or non-ASCII."""
-    return F.concat_ws("-", F.regexp_extract(country, "[A-Za-z]{1,24}", 0), F.substring(F.md5(country), 1, 8))
+    return F.concat_ws("-", F.regexp_extract(country, "[A-Za-z]{1,24}", 0), F.hex(F.crc32(country)))
 
 
 def store_clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean readings with one folder per country, so that `read_country` scans no other country."""
     readings = read_clean_readings(spark, data_dir)
-    # Rebalancing gives a small country one file, and divides a large one among many tasks.
-    divided = readings.hint("rebalance", "country").withColumn("country_key", _country_key(F.col("country")))
+    # Even ranges give a small country one file, and divide a large one among many tasks.
+    divided = readings.repartitionByRange("country", "row_id").withColumn("country_key", _country_key(F.col("country")))
     return Reports.at(spark, out_dir, "clean-readings").write(BY_COUNTRY, divided, "country_key").drop("country_key")
 
 

@@ -49,6 +49,11 @@ def materialize_with_totals(df: DataFrame, *amounts: Column) -> tuple[DataFrame,
     return stored, [observation.get.get(f"total{i}") or 0 for i in range(len(amounts))]
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a stage is meant to have. The shuffle setting counts, as executors may not have started yet."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Tasks for ``rows`` rows: one per core while each gets ``fewest_rows``, more if each would exceed ``most_rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)

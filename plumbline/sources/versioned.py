@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.operators.joins import attach, measure
+
 MAX_UNMERGED_CHANGES = 16
 
 
@@ -21,16 +23,29 @@ class VersionedTable:
     A part counts only once Spark has marked it with ``_SUCCESS`` and is never touched again, so a job that stops half
     way leaves the previous version readable. A change costs as much as its own rows. Reading stacks the last whole
     part and the changes since, and ``merge`` reduces them to one row per key; without it the table only grows.
+
+    ``changes_along`` may name a key column, such as a date, of which the changes touch only few values. Rows with
+    other values are then read without passing through ``merge`` and its shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame] | None = None):
-        self.spark, self.folder, self.merge = spark, folder, merge
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        changes_along: str | None = None,
+    ):
+        self.spark, self.folder, self.merge, self.changes_along = spark, folder, merge, changes_along
         self._schema = None
 
     def versions(self) -> list[int]:
         """The committed versions, in ascending order."""
         return sorted({part.version for part in self._parts()})
 
+    def next_version(self) -> int:
+        """The number after the latest version; 0 for a new table."""
+        return max(self.versions(), default=-1) + 1
+
     def commit(self, change: DataFrame, version: int | None = None) -> None:
         """Add rows, at most one per key. After many changes the table is rewritten whole, which keeps reads cheap."""
         version = self._write(change, version, "change")
@@ -44,11 +59,18 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
         parts = self._live_parts(version)
-        return self.merge(self._scan(parts)) if self.merge and len(parts) > 1 else self._scan(parts)
-
-    def read_unmerged(self, version: int) -> DataFrame:
-        """The rows that `read` would merge, for callers that first narrow them to some keys."""
-        return self._scan(self._live_parts(version))
+        if not self.merge or len(parts) <= 1:
+            return self._scan(parts)
+        if not self.changes_along:
+            return self.merge(self._scan(parts))
+        changes = self._scan(parts[1:])
+        touched, untouched = self._divide(self._scan(parts[:1]), changes)
+        return untouched.unionByName(self.merge(touched.unionByName(changes)))
+
+    def read_touched(self, version: int) -> DataFrame:
+        """The earlier rows, not yet merged, that this version's change may have affected."""
+        earlier = self._scan(self._live_parts(version - 1))
+        return self._divide(earlier, self.read_change(version))[0] if self.changes_along else earlier
 
     def read_change(self, version: int) -> DataFrame:
         """The rows that were committed as this version."""
@@ -59,9 +81,12 @@ class VersionedTable:
         live = self._live_parts()
         return [part.path for part in self._parts() if part not in live]
 
+    def _divide(self, rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        values = measure(changes.select(self.changes_along).distinct())
+        return tuple(attach(rows, values, [self.changes_along], how, null_safe=True) for how in ("semi", "anti"))
+
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> int:
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
+        version = self.next_version() if version is None else version
         rows.write.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         self._schema = rows.schema
         return version

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,19 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def first_deliveries(stream: DataFrame, id_col: str) -> DataFrame:
+    """Each id's first row, however late its copies come.
+
+    Spark sends every copy to the task that holds the id's state, so a storm of copies is thinned out beforehand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_col].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_col])
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for a moment, those of the settings that the session leaves open."""
@@ -65,7 +80,7 @@ def run_stream(
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
-        if number in table.versions():
+        if number < table.next_version():
             # The batch must still be computed, because that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
         else:

@@ -15,20 +15,20 @@ from plumbline.plans.temperatures.stored_models import predict
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 from plumbline.sources.versioned import VersionedTable
-from plumbline.streaming.runner import Pace, keep_current, read_stream, run_stream, upsert_table
+from plumbline.streaming.runner import Pace, first_deliveries, keep_current, read_stream, run_stream, upsert_table
 
 
 def _clean_messages(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
     """The clean messages, each once, with only the columns that the job needs."""
     messages = clean_readings(read_stream(spark, data_dir, "temp_feed", pace))
-    return messages.select("message_id", "country", "temp_c", *columns).dropDuplicates(["message_id"])
+    return first_deliveries(messages.select("message_id", "country", "temp_c", *columns), "message_id")
 
 
 def validate_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Store each message once, in the table ``accepted`` or, with the verdict against it, in ``quarantine``."""
     reports = Reports.at(spark, out_dir, "validated-feed")
     accepted, quarantine = (VersionedTable(spark, reports.path(name)) for name in ("accepted", "quarantine"))
-    messages = read_stream(spark, data_dir, "temp_feed", pace).dropDuplicates(["message_id"])
+    messages = first_deliveries(read_stream(spark, data_dir, "temp_feed", pace), "message_id")
 
     def route(batch: DataFrame, number: int) -> None:
         batch.persist()

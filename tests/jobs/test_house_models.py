@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from plumbline.operators.checks import TooFewRows
-from plumbline.plans.houses import listings, models, neighbourhoods, sql
+from plumbline.plans.houses import listings, models, neighbourhoods, screening, sql
 from plumbline.plans.houses.stored_models import price_error_quantiles
 from tests.support import awkward, brute
 from tests.support.compare import assert_rows, records, rows_of
@@ -55,6 +55,24 @@ def test_held_out_predictions(spark, data_dir, prepared):
     assert_rows(models.held_out_predictions(spark, data_dir), expected, "row_id", absolute=1e-3)
 
 
+def test_split_leakage(spark, data_dir, prepared):
+    train, test = prepared
+    known, expected = brute.grouped(train, "house_id"), []
+    for seen in (False, True):
+        own = [row for row in brute.scorable(test) if (row["house_id"] in known) == seen]
+        expected.append((seen, len(own), mse(train, own), brute.price_residuals(own, brute.fit_price(train)).var()))
+    assert_rows(models.split_leakage(spark, data_dir), records("seen n mse residual_var", expected), "seen")
+
+
+def test_variance_inflation(spark, data_dir, valid):
+    expected = []
+    for name in brute.ATTRIBUTES:
+        values, others = brute.column(valid, name), brute.design(valid, sorted(set(brute.ATTRIBUTES) - {name}))
+        share = np.mean((values - others @ brute.least_squares(others, values)) ** 2) / values.var()
+        expected.append((name, len(valid), 1 - share, 1 / share if share > 1e-12 else None))
+    assert_rows(screening.variance_inflation(spark, data_dir), records("feature n r_squared vif", expected), "feature")
+
+
 def test_feature_ablation(spark, data_dir, prepared):
     train, test = prepared
     kept = {name: [other for other in brute.FEATURES if other != name] for name in [*brute.FEATURES, "none"]}

@@ -92,6 +92,29 @@ def test_a_tenth_of_the_readings_loses_little(spark, data_dir, readings):
     assert error <= (1 + 1000 / n) * brute.seasonal_mse(readings, brute.seasonal_curve(readings))
 
 
+def test_latest_year_backtest(spark, data_dir, countries):
+    latest = max(row["obs_date"].year for row in countries["Israel"])
+    curve, expected = brute.seasonal_curve([row for row in countries["Israel"] if row["obs_date"].year < latest]), []
+    unseen = [row for row in countries["Israel"] if row["obs_date"].year == latest]
+    for month, own in brute.grouped(unseen, "obs_month").items():
+        residuals = brute.seasonal_residuals(own, curve)
+        expected.append((latest, month, len(own), np.mean(residuals**2), residuals.var()))
+    backtest = curves.latest_year_backtest(spark, data_dir)
+    assert_rows(backtest, records("year obs_month n mse residual_var", expected), "obs_month")
+
+
+def test_city_trends(spark, data_dir, readings):
+    expected = []
+    for key, own in brute.well_covered(readings, "country", "city").items():
+        days, temps = np.array([row["obs_date"].toordinal() for row in own]), brute.column(own, "temp_c")
+        if np.ptp(days) >= 730:
+            terms = np.column_stack([(days - days[0]) / 3652.5, np.vander(brute.column(own, "day_of_year") / 366, 6)])
+            coefs = brute.least_squares(terms, temps)
+            expected.append((*key, len(own), coefs[0], np.mean((temps - terms @ coefs) ** 2)))
+    trends = cities.city_trends(spark, data_dir)
+    assert_rows(trends, records("country city n degrees_per_decade mse", expected), "country city")
+
+
 def test_transfer_matrix(spark, data_dir, readings, countries):
     fitted = {country: brute.seasonal_curve(own) for country, own in brute.well_covered(readings, "country").items()}
     expected = [

@@ -27,10 +27,10 @@ def test_rounding_follows_the_binary_value(spark):
     assert [row[0] for row in values.select(round_half_even(F.col("value"))).collect()] == [0.12, 2.68, 1.01]
 
 
-@pytest.mark.parametrize("cores_per_lane", [summaries.CORES_PER_LANE, 1])
-def test_factors_do_not_depend_on_batches_partitions_or_lanes(spark, settings, monkeypatch, cores_per_lane):
+@pytest.mark.parametrize("tasks_per_lane", [summaries.TASKS_PER_LANE, 1])
+def test_factors_do_not_depend_on_batches_partitions_or_lanes(spark, settings, monkeypatch, tasks_per_lane):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    monkeypatch.setattr(summaries, "CORES_PER_LANE", cores_per_lane)
+    monkeypatch.setattr(summaries, "TASKS_PER_LANE", tasks_per_lane)
     table = spark.range(0, 900, numPartitions=13).selectExpr(
         "if(id % 3 = 0, NULL, string(id % 50)) AS key", "sin(id) AS a", "id AS b", "cos(id) AS y"
     )
