@@ -1,5 +1,7 @@
 """Properties of the routines that tasks apply to one block of rows."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from plumbline.functions.factor import Factor, shrink
 from plumbline.functions.polynomials import Series
 from plumbline.functions.proximity import nearest
-from tests.support import brute
+from tests.support import awkward, brute
 
 seeds = st.integers(0, 2**32)
 repeatably = settings(deadline=None, derandomize=True, database=None, max_examples=40)
@@ -29,6 +31,13 @@ def test_merged_factors_give_the_errors_of_their_rows(seed, n, width):
     assert factor.solve() == pytest.approx(brute.least_squares(rows[:, :-1], rows[:, -1]))
 
 
+def test_collinear_coefficients_stay_accurate_beside_a_large_intercept():
+    sales = [awkward.sale(random.Random(i), i) for i in range(5000)]
+    sales = [sale | {"price": sale["price"] + 1e7} for sale in sales]
+    coefs = Factor(len(sales), shrink(brute.design(sales, [*brute.ATTRIBUTES, "price"]))).solve()
+    assert coefs[3:6] == pytest.approx(brute.fit_price(sales, brute.ATTRIBUTES)[3:6], rel=1e-11)
+
+
 @repeatably
 @given(seeds, st.integers(1, 10), st.sampled_from([0.0, 2000.0, 1e6]), st.sampled_from([None, 30.0, 1e7]))
 def test_condensing_in_parts_keeps_every_fit(seed, degree, shift, outlier):

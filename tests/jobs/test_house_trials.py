@@ -108,7 +108,7 @@ def test_nested_learning_curve(spark, data_dir):
     features, prices, expected = brute.design(scored, brute.FEATURES), brute.column(scored, "price"), []
     for pct in range(10, 101):
         size = int(pct / 100 * len(houses))
-        losses = [np.mean((prices - features @ brute.least_squares(x[:size], y[:size])) ** 2) for x, y in problems]
+        losses = [np.mean((prices - features @ brute.fit_design(x[:size], y[:size])) ** 2) for x, y in problems]
         expected.append((pct, size, *mean_and_deviation(losses)))
     curve = learning_curves.nested_learning_curve(spark, data_dir)
     assert_rows(curve, records("pct n_train loss_mean loss_std", expected), "pct", rel=1e-6)

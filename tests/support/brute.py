@@ -51,8 +51,20 @@ def least_squares(matrix, label) -> np.ndarray:
     return np.linalg.pinv(matrix, rcond=1e-12) @ label
 
 
+def fit_design(matrix, prices, features=FEATURES) -> np.ndarray:
+    """Where the three areas add up, they are first rotated into two columns, which ``pinv`` solves more accurately."""
+    areas, rotation = ["sqft_living", "sqft_above", "sqft_basement"], np.eye(matrix.shape[1])
+    if set(areas) <= set(features):
+        positions = [features.index(name) + 1 for name in areas]
+        if not (matrix[:, positions] @ [1, -1, -1]).any():
+            rotation[positions, positions[0]] = np.array([2, 1, 1]) / math.sqrt(6)
+            rotation[positions, positions[1]] = np.array([0, 1, -1]) / math.sqrt(2)
+            rotation = np.delete(rotation, positions[2], axis=1)
+    return rotation @ least_squares(matrix @ rotation, prices)
+
+
 def fit_price(rows, features=FEATURES) -> np.ndarray:
-    return least_squares(design(rows, features), column(rows, "price"))
+    return fit_design(design(rows, features), column(rows, "price"), features)
 
 
 def price_residuals(rows, coefs, features=FEATURES) -> np.ndarray:
