@@ -1,10 +1,10 @@
-"""Checks to run on delivered CSV files before loading them."""
+"""Looking at delivered CSV files before loading them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.sources.deliveries import check_files, infer_types
+from plumbline.sources.deliveries import check_files, infer_types, scan_lines
 from plumbline.sources.tables import READING_COLUMNS, SALE_COLUMNS, read_table
 
 
@@ -22,3 +22,8 @@ def check_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_delivered_types(spark: SparkSession, data_dir: str, table: str = "house_csv") -> DataFrame:
     """Find each delivered column's type from all its values, so that a mark such as NA does not make numbers text."""
     return infer_types(read_table(spark, data_dir, table))
+
+
+def scan_delivered_files(spark: SparkSession, data_dir: str, table: str = "house_csv") -> DataFrame:
+    """Read every file with inferred types and no value changed, to explore a delivery whose schema is not known yet."""
+    return scan_lines(read_table(spark, data_dir, table))

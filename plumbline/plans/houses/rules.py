@@ -15,15 +15,18 @@ COMMON_AREA = 30
 BATHROOM_AREA = 5
 BEDROOM_AREA = 5
 
+RULE_SETTING = "spark.plumbline.saleRule"
+
 
 def validity_rules(sales: DataFrame) -> Rules:
     """The rules that a sale must meet to train a model. An unknown ``house_id`` is no fault.
 
-    The renovation rule keeps houses that were never renovated (year 0) and drops those renovated after they were built.
+    The renovation rule keeps houses that were never renovated (year 0) and drops those renovated after they were
+    built. The Spark setting ``spark.plumbline.saleRule.<name>`` replaces a rule's condition for all jobs.
     """
     require_columns(sales, ["price", *MEASURES, "yr_built", "yr_renovated"])
     bedroom_space = f"sqft_living - {BATHROOM_AREA} * bathrooms - {COMMON_AREA}"
-    return {
+    rules = {
         "complete": complete(sales, ignore=["house_id"]),
         "lot": positive("sqft_lot15"),
         "renovation": "yr_renovated <= yr_built",
@@ -32,6 +35,7 @@ def validity_rules(sales: DataFrame) -> Rules:
         "living": positive("sqft_living"),
         "room_area": f"try_divide({bedroom_space}, bedrooms) >= {BEDROOM_AREA}",
     }
+    return {name: sales.sparkSession.conf.get(f"{RULE_SETTING}.{name}", rule) for name, rule in rules.items()}
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:

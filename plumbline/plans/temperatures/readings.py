@@ -62,7 +62,7 @@ def read_country(spark: SparkSession, out_dir: str, country: str) -> DataFrame:
 def export_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the raw readings as the CSV folder ``readings_csv``, and return that folder as read back."""
     readings = read_table(spark, data_dir, "city_temps")
-    folder = Reports.at(spark, out_dir, "exported-readings").path("readings_csv")
+    folder = Reports.at(spark, out_dir, "exported-readings").make_room("readings_csv")
     write_csv(readings, folder)
     return read_csv(spark, folder, readings.schema)
 

@@ -21,8 +21,8 @@ ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by CSV files with headers."""
-    df.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="overwrite")
+    """Write a new folder of CSV files with headers."""
+    df.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -19,6 +19,7 @@ from plumbline.runtime import materialize, small_table, spread
 
 # Header names as delivered, and the column names that they stand for.
 Renames = Mapping[str, str] | None
+MAX_COLUMNS = 2_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -88,6 +89,18 @@ def rejected_files(lines: DataFrame, columns: str, renames: Renames = None) -> D
     return files.where("verdict = 'missing_columns'").drop("extra_columns", "in_order", "verdict")
 
 
+def _named_fields(lines: DataFrame, files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data lines of the files, with ``problem``, ``has_gaps`` and the text of each named field, null if absent."""
+    positions = F.transform(constant(list(names), "array<string>"), lambda name: F.array_position("names", name) - 1)
+    layouts = files.select("file_id", F.size("names").alias("n_names"), positions.cast("array<int>").alias("positions"))
+    return _data_lines(lines, layouts).selectExpr(
+        *map(quoted, lines.columns),
+        "CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > n_names THEN 'surplus_fields' END AS problem",
+        f"size(fields) < n_names OR arrays_overlap(fields, array({csv_fields.missing_marks()})) AS has_gaps",
+        *(f"get(fields, positions[{i}]) AS field{i}" for i in range(len(names))),
+    )
+
+
 def parse_lines(lines: DataFrame, columns: str, renames: Renames = None) -> DataFrame:
     """The data lines of every file that has all the declared ``columns``, with those columns added as typed values.
 
@@ -96,18 +109,10 @@ def parse_lines(lines: DataFrame, columns: str, renames: Renames = None) -> Data
     missing mark, even in an undeclared column.
     """
     schema = StructType.fromDDL(columns)
-    positions = F.transform(constant(schema.names, "array<string>"), lambda name: F.array_position("names", name) - 1)
-    files = headers(lines, renames).select(
-        "file_id", F.size("names").alias("n_names"), positions.cast("array<int>").alias("positions")
-    )
-    texts = _data_lines(lines, files.where("array_min(positions) >= 0")).selectExpr(
-        *map(quoted, lines.columns),
-        "CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > n_names THEN 'surplus_fields' END AS problem",
-        f"size(fields) < n_names OR arrays_overlap(fields, array({csv_fields.missing_marks()})) AS has_gaps",
-        *(f"get(fields, positions[{i}]) AS {quoted(name)}" for i, name in enumerate(schema.names)),
-    )
-    typed = ", ".join(f"{csv_fields.as_type(quoted(f.name), f.dataType)} AS {quoted(f.name)}" for f in schema)
-    return texts.selectExpr(*map(quoted, lines.columns), "problem", "has_gaps", f"inline(array(struct({typed})))")
+    lacking = F.array_except(constant(schema.names, "array<string>"), "names")
+    texts = _named_fields(lines, headers(lines, renames).where(F.size(lacking) == 0), schema.names)
+    typed = (f"{csv_fields.as_type(f'field{i}', field.dataType)} AS {quoted(field.name)}" for i, field in enumerate(schema))
+    return texts.selectExpr(*map(quoted, lines.columns), "problem", "has_gaps", f"inline(array(struct({', '.join(typed)})))")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -133,3 +138,27 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "coalesce(n_values, 0) AS n_values",
         "coalesce(n_fields - n_values, 0) AS n_missing",
     )
+
+
+def scan_lines(lines: DataFrame) -> DataFrame:
+    """All readable data lines without a declared schema: ``row_id``, then every column that any file has.
+
+    A column takes the widest type that `infer_types` finds for it in a file where it has values.
+    """
+    breadth = "if(n_values > 0, array_position(array('bigint', 'double', 'string'), inferred_type), NULL)"
+    by_name = infer_types(lines).groupBy("column_name")
+    types = by_name.agg(
+        F.expr(f"elt(int(coalesce(max({breadth}), 2)), 'bigint', 'double', 'string') AS type"),
+        F.expr("min(struct(file_id, column_no)) AS first_seen"),
+    )
+    columns = types.orderBy("first_seen").drop("first_seen").take(MAX_COLUMNS + 1)
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"The files have over {MAX_COLUMNS} different column names; do they all have a header?")
+    # Spark's column names ignore case, so a name that repeats an earlier one gets its position as a suffix.
+    values, taken = [], {"row_id"}
+    for i, (name, type_name) in enumerate(columns):
+        label = f"{name}_{i + 1}" if not name or name.lower() in taken else name
+        taken.add(label.lower())
+        values.append(f"cast({csv_fields.as_text(f'field{i}')} AS {type_name}) AS {quoted(label)}")
+    texts = _named_fields(lines, headers(lines), [name for name, _ in columns])
+    return texts.where("problem IS NULL").selectExpr("row_id", *values)

@@ -1,12 +1,16 @@
 """Named result tables in an output folder."""
 
 import re
+import uuid
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.runtime import output_folder
+from plumbline.sources.folders import move_if_present
+
+EARLIER_RUNS = "_earlier_runs"
 
 
 def folder_name(name: str) -> str:
@@ -18,7 +22,11 @@ def folder_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Reports:
-    """A folder with one Parquet table per report. Writing a report replaces that report and nothing else."""
+    """A folder with one Parquet table per report.
+
+    Writing a report replaces that report and no other. What lay there before is kept in `EARLIER_RUNS`, so neither a
+    failed rerun nor an ill-chosen name can destroy data.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,9 +44,15 @@ class Reports:
         """The reports in a subfolder."""
         return Reports(self.spark, self.path(name))
 
+    def make_room(self, name: str) -> str:
+        """Archive the report of this name, if there is one, and return its path, which is now free."""
+        archived = f"{self.folder}/{EARLIER_RUNS}/{folder_name(name)}/{uuid.uuid4().hex}"
+        move_if_present(self.spark, self.path(name), archived)
+        return self.path(name)
+
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``df`` as the named report and return it as read back."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        df.write.parquet(self.make_room(name), partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:

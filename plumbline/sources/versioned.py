@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.joins import attach, measure
+from plumbline.sources.folders import finished_subfolders
 
 MAX_UNMERGED_CHANGES = 16
 
@@ -103,10 +104,8 @@ class VersionedTable:
 
     def _parts(self) -> list[_Part]:
         """The finished parts in order. If one was written twice, only one attempt counts."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/[0-9]*-*-*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
         attempts = {}
-        for name in sorted(marker.getPath().getParent().getName() for marker in markers):
+        for name in finished_subfolders(self.spark, self.folder):
             version, kind, _ = name.split("-")
             attempts.setdefault((int(version), kind == "whole"), f"{self.folder}/{name}")
         return [_Part(*label, path) for label, path in sorted(attempts.items())]

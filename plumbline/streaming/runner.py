@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators.keys import latest_rows
+from plumbline.runtime import is_local
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import SCHEMAS
 from plumbline.sources.versioned import VersionedTable
@@ -58,8 +59,12 @@ def first_deliveries(stream: DataFrame, id_col: str) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those of the settings that the session leaves open."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply, while a stream starts, those state settings that the session leaves open."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition has a state store of its own, and Spark's default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:
         spark.conf.set(key, settings[key])
@@ -88,7 +93,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    with _state_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{table.folder}/_progress").start()
     try:
         query.awaitTermination()

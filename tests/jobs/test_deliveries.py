@@ -1,6 +1,6 @@
 import re
 
-from plumbline.plans.deliveries import check_delivered_files, infer_delivered_types
+from plumbline.plans.deliveries import check_delivered_files, infer_delivered_types, scan_delivered_files
 from plumbline.plans.houses.sales import load_delivered_sales
 from plumbline.plans.temperatures.readings import load_delivered_readings
 from plumbline.sources.tables import READING_COLUMNS, SALE_COLUMNS
@@ -49,12 +49,34 @@ def test_every_file_gets_a_verdict(spark, data_dir):
     assert_rows(check_delivered_files(spark, data_dir), records(columns, expected), "origin file_id")
 
 
-def test_types_are_inferred_from_all_values(spark, data_dir):
-    def type_of(values):
-        if values and all(re.fullmatch("[+-]?[0-9]+", value) and -(2**63) <= int(value) < 2**63 for value in values):
-            return "bigint"
-        return "double" if all(brute.DECIMAL.fullmatch(value) or value in ("inf", "-inf") for value in values) else "string"
+def type_of(values):
+    if values and all(re.fullmatch("[+-]?[0-9]+", value) and -(2**63) <= int(value) < 2**63 for value in values):
+        return "bigint"
+    numeric = all(brute.DECIMAL.fullmatch(value) or value in ("inf", "-inf") for value in values)
+    return "double" if numeric else "string"
+
+
+def test_a_scan_keeps_every_value_under_its_inferred_type(spark, data_dir):
+    texts, columns = {}, {}
+    for _, names, data in sorted(brute.csv_files(load(data_dir, "house_csv"))):
+        columns |= {name: [] for name in names if name not in columns}
+        for line in data:
+            if (fields := brute.csv_fields(line["line_text"])) and len(fields) <= len(names):
+                texts[line["row_id"]] = dict(reversed(list(zip(names, fields))))
+                for name, field in zip(names, fields):
+                    columns[name] += [] if field in brute.MISSING else [field]
+    readers = {name: {"bigint": int, "double": float, "string": str}[type_of(own)] for name, own in columns.items()}
+    expected = [
+        (row_id, *(None if own.get(name, "") in brute.MISSING else read(own[name]) for name, read in readers.items()))
+        for row_id, own in texts.items()
+    ]
+    scan = scan_delivered_files(spark, data_dir)
+    assert [kind for _, kind in scan.dtypes[1:]] == [type_of(own) for own in columns.values()]
+    assert len({name.lower() for name in scan.columns}) == len(scan.columns)
+    assert sorted(map(tuple, scan.collect())) == sorted(expected)
+
 
+def test_types_are_inferred_from_all_values(spark, data_dir):
     expected = []
     for file_id, names, data in brute.csv_files(load(data_dir, "house_csv")):
         lines = [fields for line in data if (fields := brute.csv_fields(line["line_text"])) and len(fields) <= len(names)]

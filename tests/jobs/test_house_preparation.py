@@ -33,6 +33,12 @@ def test_the_edges_of_the_validity_rules(spark):
     assert kept == {row_id for row_id, (_, valid) in enumerate(cases) if valid}
 
 
+def test_a_rule_can_be_replaced(spark, settings):
+    settings(f"{rules.RULE_SETTING}.renovation", "yr_renovated = 0 OR yr_renovated >= yr_built")
+    table = sales_with(spark, [{"yr_built": 1990, "yr_renovated": year} for year in (0, 1980, 2005)])
+    assert {row["yr_renovated"] for row in rules.valid_sales(table).collect()} == {0, 2005}
+
+
 @pytest.mark.parametrize("step", [rules.valid_sales, rules.repaired])
 def test_cleaning_twice_changes_nothing_and_never_shuffles(spark, awkward_dir, step):
     once = step(read_table(spark, awkward_dir, "house_sales"))

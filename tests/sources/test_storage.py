@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.runtime import output_folder, shared_folder
 from plumbline.sources import versioned
 from plumbline.sources.deliveries import parse_lines, read_lines
-from plumbline.sources.reports import Reports
+from plumbline.sources.reports import EARLIER_RUNS, Reports
 from plumbline.sources.tables import LINE_COLUMNS
 from tests.support.compare import assert_rows
 from tests.support.files import as_lines
@@ -26,6 +26,13 @@ def test_any_report_name_is_one_folder_inside_the_output(spark, tmp_path, name):
     assert [(child / "_SUCCESS").exists() for child in (tmp_path / "out").iterdir()] == [True]
 
 
+def test_a_replaced_report_is_kept(spark, tmp_path):
+    reports = Reports(spark, str(tmp_path))
+    assert [reports.write("sizes", spark.range(size)).count() for size in (5, 2)] == [5, 2]
+    assert spark.read.parquet(f"{tmp_path}/sizes").count() == 2
+    assert [spark.read.parquet(str(run)).count() for run in (tmp_path / EARLIER_RUNS / "sizes").iterdir()] == [5]
+
+
 def test_unnamed_outputs_go_to_the_shared_folder(spark):
     first, second = (output_folder(spark, None, "job") for _ in range(2))
     assert first != second and first.startswith(shared_folder(spark))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from plumbline.sources.versioned import VersionedTable
 from plumbline.streaming import houses, temperatures
-from plumbline.streaming.runner import Pace
+from plumbline.streaming.runner import STATE_SETTINGS, Pace
 from tests.support import brute
 from tests.support.compare import assert_rows, records
 from tests.support.files import load, save
@@ -51,6 +51,14 @@ def test_a_stream_survives_stops_and_failures(spark, awkward_dir, tmp_path, monk
     assert_rows(job(spark, source, out_dir, Pace(files_per_batch=1)), job(spark, awkward_dir), key, absolute=1e-5)
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tiny_dir, tmp_path):
+    houses.track_houses(spark, tiny_dir, tmp_path)
+    progress = tmp_path / "houses" / "_progress"
+    assert "RocksDBStateStoreProvider" in (progress / "offsets" / "0").read_text()
+    assert list(progress.glob("state/0/0/*.changelog"))
+    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+
+
 def test_running_curves_equal_a_fit_to_all_messages(spark, data_dir):
     messages = [copies[0] for copies in brute.grouped(load(data_dir, "temp_feed"), "message_id").values()]
     expected = [
