@@ -62,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plumbline", description="Run a study on CSV files, or a single job.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    houses = commands.add_parser("houses", parents=[common], help="feature screening and the learning curve of the price")
+    houses = commands.add_parser("houses", parents=[common], help="feature screening and the price's learning curve")
     part = houses.add_mutually_exclusive_group()
     part.add_argument("--screening-only", action="store_true", help="leave out the learning curve")
     part.add_argument("--skip-screening", action="store_true", help="leave out the feature screening")
@@ -74,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     temperatures = commands.add_parser("temperatures", parents=[common], help="seasonal statistics and curves")
     temperatures.add_argument("--analyses", nargs="+", choices=ANALYSES, default=ANALYSES, help="all by default")
     temperatures.add_argument("--home", default=HOME_COUNTRY, help="the home country")
-    temperatures.add_argument("--degree", type=int, default=SEASONAL_DEGREE, help="the degree of the curve scored abroad")
+    temperatures.add_argument("--degree", type=int, default=SEASONAL_DEGREE, help="of the curve that is scored abroad")
     temperatures.add_argument("--home-only", action="store_true", help="fit that curve to the home country alone")
     temperatures.set_defaults(study=_temperature_study)
 

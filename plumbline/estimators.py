@@ -75,7 +75,7 @@ class LeastSquaresModel(_RegressionModel, HasInputCols):
 class LeastSquares(_Stage, Estimator, HasInputCols, HasFitIntercept):
     """Unweighted, unregularised least squares: ``LeastSquares(inputCols=[...], labelCol=...).fit(df)``."""
 
-    rankCutoff = _param("rankCutoff", "singular values under this share of the largest are zero", TypeConverters.toFloat)
+    rankCutoff = _param("rankCutoff", "singular values under this share of the largest are 0", TypeConverters.toFloat)
 
     def __init__(self, **params):
         super().__init__(**params)

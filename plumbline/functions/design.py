@@ -22,7 +22,11 @@ def constant(value: list | dict, data_type: str) -> Column:
 def count_below(ascending: Column, value: Column, length: int) -> Column:
     """How many elements of a sorted array of at most ``length`` are less than the value, by binary search."""
     strides = constant([1 << bit for bit in reversed(range(length.bit_length()))], "array<int>")
-    return F.aggregate(strides, F.lit(0), lambda n, more: F.when(F.get(ascending, n + more - 1) < value, n + more).otherwise(n))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def vector(names: Sequence[str]) -> Column:

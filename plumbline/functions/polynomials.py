@@ -98,7 +98,9 @@ class Series:
     def fits(self, degree: int) -> list[Polynomial]:
         """The fits of all degrees from 0 to ``degree``, which must be below the number of distinct x, from one QR."""
         nodes, scales, basis = _newton_basis(self.x, degree)
-        factor = np.linalg.qr(np.column_stack([basis, self.mean]) * np.sqrt(self.weight)[:, None], mode="r")[: degree + 1]
+        weighted = np.column_stack([basis, self.mean]) * np.sqrt(self.weight)[:, None]
+        factor = np.linalg.qr(weighted, mode="r")[: degree + 1]
+        # A leading block of a triangular inverse is the inverse of that block, so each degree adds one term.
         coefs = (np.linalg.inv(factor[:, :-1]) * factor[:, -1]).cumsum(axis=1)
         return [Polynomial(nodes[:k], scales[:k], coefs[: k + 1, k]) for k in range(degree + 1)]
 

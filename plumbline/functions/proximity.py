@@ -78,9 +78,14 @@ def nearest(
             columns, squared = _smallest(_squared(here[:, :, None] - targets.take(offered, axis=1)[:, None, :]), k)
             yield Neighbours(rows, offered[columns], squared)
         else:
-            half = len(rows) // 2
-            rows = rows[np.argpartition(here[(box.high - box.low).argmax()], half)]
-            pending += [(rows[:half], offered), (rows[half:], offered)]
+            pending += [(rows[half], offered) for half in halves(here, box)]
+
+
+def halves(points: np.ndarray, box: Boxes) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the points, divided evenly across the longer side of their box."""
+    middle = points.shape[1] // 2
+    order = np.argpartition(points[(box.high - box.low).argmax()], middle)
+    return order[:middle], order[middle:]
 
 
 def _smallest(distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ errors come from the test side's series, so no step after the first touches the
 import warnings
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,11 @@ def summarize_points(df: DataFrame, x: str, y: str, degree: int, keys: Sequence[
     """Each group's series, exact for polynomials up to ``degree``, whatever the range and number of its x."""
     check_degree(degree)
     points = row_summaries(df, keys, F.expr(f"array(double({quoted(x)}), 1D, double({quoted(y)}), 0D)"))
-    return merge_summaries(points, keys, lambda rows: Series.of(rows).condensed(degree) if len(rows) > MAX_POINTS else rows)
+
+    def shrink(rows: np.ndarray) -> np.ndarray:
+        return Series.of(rows).condensed(degree) if len(rows) > MAX_POINTS else rows
+
+    return merge_summaries(points, keys, shrink)
 
 
 def pool_by_x(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:

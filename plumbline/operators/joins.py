@@ -74,10 +74,9 @@ def for_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:
     limit goes in as many portions as it takes, with one pass over the rows for each.
     """
     catalogue, entry = measure(models), F.struct(*models.columns)
-    arrays = (
-        catalogue.table.where(F.pmod(F.xxhash64(entry), catalogue.portions) == portion).agg(F.collect_list(entry)).scalar()
-        for portion in range(catalogue.portions)
-    )
+    portion = F.pmod(F.xxhash64(entry), catalogue.portions)
+    parts = (catalogue.table.where(portion == number) for number in range(catalogue.portions))
+    arrays = (part.agg(F.collect_list(entry)).scalar() for part in parts)
     return reduce(DataFrame.unionByName, (rows.select("*", F.inline(array)) for array in arrays))
 
 

@@ -5,12 +5,12 @@ Sample i is the one that `sample_whole_keys` draws for the i-th trial. Each key
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.design import constant
@@ -20,6 +20,8 @@ from plumbline.runtime import materialize, task_count
 WORD_BITS = 64
 # Digests are uniform, so a sample's cut lies within this many standard deviations of where it is expected.
 CUT_MARGIN = 4.75
+# Eight hex digits fill one big-endian word, whose order as a number is then their order as text.
+PREFIX_DIGITS = 8
 
 
 class Trial(NamedTuple):
@@ -34,81 +36,92 @@ def trial_grid(percents: Iterable[int] = range(10, 101), repeats: int = 10) -> l
     return [Trial(pct, rep) for pct in percents for rep in range(repeats)]
 
 
-def draw_samples(
-    df: DataFrame, n: int, id_col: str, key: str, trials: Sequence[Trial], seed: int = SEED
-) -> DataFrame:
-    """One row per key that any trial draws from the ``n`` rows of ``df``, with its bits in ``samples``.
+def draw_samples(df: DataFrame, n: int, id_col: str, key: str, trials: Sequence[Trial], seed: int = SEED) -> DataFrame:
+    """One row per key among the ``n`` rows of ``df``, with a bit in ``samples`` for each trial that draws the key.
 
-    Hashing every row for every trial is the main cost, so it happens once. Digests well below a trial's expected cut
-    are drawn at once. Only the few near it, about the square root of ``n``, are kept and ranked. Should a cut fall
-    outside the margin, the sizes do not add up and the draw is repeated with a wider one.
+    Hashing every row for every trial is the main cost, so it happens once. A digest well below a trial's expected cut
+    is drawn at once. Only the close calls, about the square root of ``n``, are ranked to complete the sample. Should
+    a cut fall outside the margin, the sizes do not add up and the draw is repeated with a wider one.
     """
-    sizes = [share_size(trial.pct, n) for trial in trials]
+    sizes = np.array([share_size(trial.pct, n) for trial in trials])
+    salts = constant([f"{seed}:{trial.pct}:{trial.rep}:" for trial in trials], "array<string>")
     tasks = task_count(df.sparkSession, n * len(trials), fewest_rows=50_000, most_rows=100_000_000)
     rows = df.select(key, F.col(id_col).cast("string").alias("_id")).repartition(tasks, "_id")
     margin = CUT_MARGIN
     while True:
-        hashed = materialize(_hash_rows(rows, key, trials, [_band(size, n, margin) for size in sizes], seed))
-        sure, close = hashed.where("close_trial < 0"), hashed.where("close_trial >= 0")
-        votes = each_bit(sure).selectExpr("trial", "true AS sure").union(close.selectExpr("close_trial", "false"))
-        tallies = votes.groupBy("trial").agg(F.count_if("sure"), F.count("*")).collect()
-        counts = dict.fromkeys(range(len(trials)), (0, 0)) | {trial: (least, most) for trial, least, most in tallies}
-        if all(least <= sizes[trial] <= most for trial, (least, most) in counts.items()):
+        calls = materialize(_call_draws(rows, salts, [_band(size, n, margin) for size in sizes]))
+        least, most = _tally(calls, len(trials))
+        if ((least <= sizes) & (sizes <= most)).all():
             break
         margin *= 2
 
-    lacking = constant([size - least for size, (least, _) in zip(sizes, counts.values())], "array<bigint>")
-    place = F.row_number().over(Window.partitionBy("close_trial").orderBy("close_digest"))
-    completing = close.withColumn("place", place).where(F.col("place") <= F.get(lacking, "close_trial")).drop("place")
-    packed = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(math.ceil(len(trials) / WORD_BITS)))
-    return sure.union(completing).groupBy(key).agg(F.expr(f"array({packed}) AS samples"))
+    by_digest = Window.partitionBy("trial").orderBy(F.md5(F.concat(F.get(salts, "trial"), "_id")))
+    completing = (
+        calls.select(key, "_id", F.explode("close").alias("trial"))
+        .repartition(tasks, "trial")
+        .withColumn("place", F.row_number().over(by_digest))
+        .where(F.col("place") <= F.get(constant((sizes - least).tolist(), "array<bigint>"), "trial"))
+    )
+    draws = calls.select(key, "sure").unionByName(completing.select(key, "trial"), allowMissingColumns=True)
+    words = (
+        f"bit_or(if(trial div {WORD_BITS} = {word}, shiftleft(1L, trial % {WORD_BITS}), sure[{word}]))"
+        for word in range(_words(len(trials)))
+    )
+    return draws.groupBy(key).agg(F.expr(f"array({', '.join(words)}) AS samples"))
+
+
+def _words(n_trials: int) -> int:
+    return math.ceil(n_trials / WORD_BITS)
 
 
-def _band(size: int, n: int, margin: float) -> tuple[str, str]:
-    """Hex bounds between which the ``size``-th smallest of ``n`` digests is expected; ``g`` is above all digests."""
+def _band(size: int, n: int, margin: float) -> list[str]:
+    """Prefixes between which the ``size``-th smallest of ``n`` digests is expected; ``g`` is above all digests."""
     share = size / max(n, 1)
     reach = margin * (math.sqrt(share * (1 - share) / n) + 1 / n) if 0 < size < n else 0
-    low, high = ("g" if bound >= 1 else f"{int(max(bound, 0) * 16**12):012x}" for bound in (share - reach, share + reach))
-    return low, high
-
-
-def _hash_rows(
-    rows: DataFrame, key: str, trials: Sequence[Trial], bands: Sequence[tuple[str, str]], seed: int
-) -> DataFrame:
-    """Per row, words of the trials that surely draw it, and a one-bit word with trial and digest for each close call."""
-    grid = [
-        {"trial": index, "salt": f"{seed}:{trial.pct}:{trial.rep}:", "low": low, "high": high}
-        for index, (trial, (low, high)) in enumerate(zip(trials, bands))
-    ]
-    return (
-        rows.select("*", F.inline(constant(grid, "array<struct<trial:int,salt:string,low:string,high:string>>")))
-        .withColumn("digest", F.expr("md5(concat(salt, _id))"))
-        .groupBy(
-            "_id",
-            key,
-            F.expr(f"int(trial div {WORD_BITS}) AS word"),
-            F.expr("if(digest >= low AND digest < high, trial, -1) AS close_trial"),
-            F.expr("if(digest >= low AND digest < high, unhex(digest), X'') AS close_digest"),
-        )
-        .agg(F.expr(f"bit_or(if(digest < high, shiftleft(1L, trial % {WORD_BITS}), 0)) AS bits"))
-        .where("bits != 0")
-        .drop("_id")
-    )
+    bounds = (max(share - reach, 0), share + reach)
+    return ["g" if bound >= 1 else f"{int(bound * 16**PREFIX_DIGITS):0{PREFIX_DIGITS}x}" for bound in bounds]
+
 
+def _call_draws(rows: DataFrame, salts: Column, bands: Sequence[list[str]]) -> DataFrame:
+    """Add the bits of the trials that are ``sure`` to draw the row, and the list of those where it is a ``close`` call.
+
+    The first row of each batch also carries the batch's ``tally`` of both by trial, which saves unpacking them again.
+    """
+    low, high = np.array(bands, f"S{PREFIX_DIGITS}").view(">u8").astype(np.uint64).T.copy()
+    names, padding = [*rows.columns, "sure", "close", "tally"], ((0, 0), (0, -len(bands) % WORD_BITS))
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = np.frombuffer(b"".join(batch["prefixes"].to_pylist()), ">u8").reshape(batch.num_rows, -1)
+            sure, possible = prefixes < low, prefixes < high
+            words = np.packbits(np.pad(sure, padding), axis=1, bitorder="little").view("<i8")
+            close = pa.array([np.flatnonzero(row) for row in possible & ~sure], pa.list_(pa.int32()))
+            tally = [np.append(sure.sum(axis=0), possible.sum(axis=0))] + [None] * (batch.num_rows - 1)
+            yield pa.record_batch([*batch.columns[:-1], pa.array(list(words)), close, pa.array(tally)], names)
+
+    hashed = F.transform(salts, lambda salt: F.substring(F.md5(F.concat(salt, "_id")), 1, PREFIX_DIGITS))
+    schema = f"{rows.schema.toNullable().toDDL()}, sure array<bigint>, close array<int>, tally array<bigint>"
+    return rows.withColumn("prefixes", F.concat_ws("", hashed).cast("binary")).mapInArrow(call, schema)
 
-def each_bit(words: DataFrame) -> DataFrame:
-    """Repeat each row for every bit that is set in its ``bits``, with the bit's overall position as ``trial``."""
-    positions = words.withColumn("bit", F.expr(f"explode(sequence(0, {WORD_BITS - 1}))")).where("getbit(bits, bit) = 1")
-    return positions.withColumn("trial", F.expr(f"word * {WORD_BITS} + bit")).drop("word", "bits", "bit")
+
+def _tally(calls: DataFrame, n_trials: int) -> np.ndarray:
+    """Per trial: the number of rows that it surely draws, and that number with its close calls added."""
+    totals = dict(calls.selectExpr("posexplode(tally)").groupBy("pos").sum("col").collect())
+    return np.array([totals.get(position, 0) for position in range(2 * n_trials)]).reshape(2, -1)
 
 
 def each_sample(df: DataFrame) -> DataFrame:
-    """Repeat each row for every sample that holds it, with the sample's position as ``trial``; meant for aggregating."""
-    return each_bit(df.selectExpr("* EXCEPT (samples)", "posexplode(samples) AS (word, bits)"))
+    """Repeat each row for every sample that holds it, with the sample's position as ``trial``, for aggregating."""
+    return (
+        df.selectExpr("*", "posexplode(samples) AS (word, bits)")
+        .withColumn("bit", F.expr(f"explode(sequence(0, {WORD_BITS - 1}))"))
+        .where("getbit(bits, bit) = 1")
+        .withColumn("trial", F.expr(f"word * {WORD_BITS} + bit"))
+        .drop("samples", "word", "bits", "bit")
+    )
 
 
 def membership_matrix(samples: pa.ChunkedArray, n_trials: int) -> np.ndarray:
-    """Inside a task: the ``samples`` column as a matrix of 0 and 1, with one column per trial. Null is in none."""
-    words = np.zeros((len(samples), math.ceil(n_trials / WORD_BITS)), dtype="<i8")
-    words[samples.is_valid().to_numpy()] = samples.combine_chunks().flatten().to_numpy().reshape(-1, words.shape[1])
+    """Inside a task: the ``samples`` column as a matrix of 0 and 1, with one column per trial."""
+    words = samples.combine_chunks().flatten().to_numpy().astype("<i8").reshape(len(samples), -1)
     return np.unpackbits(words.view(np.uint8), axis=1, count=n_trials, bitorder="little")

@@ -131,8 +131,9 @@ def split_groups(
     _check_percent(percent)
     digest, group = shuffle_digest(id_col, seed), Window.partitionBy(*keys).orderBy("_digest")
     small, large = separate_large_groups(df, keys, SORTED_DIGESTS)
-    size = F.floor(percent / 100 * F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    marked = small.withColumn("_digest", digest).withColumn("side", _side(F.row_number().over(group) <= size)).drop("_digest")
+    n = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    trains = F.row_number().over(group) <= F.floor(percent / 100 * n)
+    marked = small.withColumn("_digest", digest).withColumn("side", _side(trains)).drop("_digest")
     if large is None:
         return marked
     cuts = shuffle_cuts(large, digest, [percent], keys).select(*keys, F.col("cut").alias("_cut"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import all_of, finite, quoted
 from plumbline.functions.design import constant, number, vector
+from plumbline.runtime import small_table
 
 
 def group_statistics(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -45,12 +46,11 @@ def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
             F.expr("if(min(b) = max(b), 0D, stddev_pop(b)) AS std_b"),
         )
     )
-    labels = df.sparkSession.range(len(pairs), numPartitions=1).select(
-        F.expr("int(id) AS pair"), F.get(constant(list(pairs), "array<array<string>>"), F.expr("int(id)")).alias("names")
-    )
-    return labels.join(F.broadcast(moments), "pair", "left").selectExpr(
-        "names[0] AS column_a",
-        "names[1] AS column_b",
+    labels = [(i, *pair) for i, pair in enumerate(pairs)]
+    all_pairs = small_table(df.sparkSession, labels, "pair int, column_a string, column_b string")
+    return all_pairs.join(F.broadcast(moments), "pair", "left").selectExpr(
+        "column_a",
+        "column_b",
         "coalesce(n, 0) AS n",
         "covariance",
         "std_a",

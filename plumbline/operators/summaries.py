@@ -24,7 +24,8 @@ Shrink = Callable[[np.ndarray], np.ndarray]
 
 def row_summaries(df: DataFrame, keys: Sequence[str], values: Column) -> DataFrame:
     """Each row as the summary of itself, with the array ``values`` as its matrix."""
-    return df.select(*keys, values.alias("block")).select(*keys, F.expr("1L AS n"), F.size("block").alias("stride"), "block")
+    blocks = df.select(*keys, values.alias("block"))
+    return blocks.select(*keys, F.expr("1L AS n"), F.size("block").alias("stride"), "block")
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], shrink: Shrink) -> DataFrame:
@@ -79,7 +80,7 @@ def _merge_batch(batch: pa.RecordBatch, keys: list[str], shrink: Shrink) -> pa.R
 
 
 def side_by_side(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn summaries per key and ``side`` into one row per key, with ``train``, ``n_train``, ``test`` and ``n_test``."""
+    """Summaries per key and ``side`` as one row per key, with ``n_train``, ``n_test``, ``train`` and ``test``."""
     return summaries.groupBy(*keys).agg(
         *(F.expr(f"sum(if(side = '{side}', n, 0)) AS n_{side}") for side in ("train", "test")),
         *(F.expr(f"any_value(if(side = '{side}', block, NULL), true) AS {side}") for side in ("train", "test")),

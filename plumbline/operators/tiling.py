@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.design import constant, count_below
-from plumbline.functions.proximity import Boxes, Neighbours, contenders, nearest, self_first
+from plumbline.functions.proximity import BLOCK_DISTANCES, Boxes, Neighbours, contenders, halves, nearest, self_first
 from plumbline.operators.joins import attach, measure
 from plumbline.operators.ordering import ROW_BITS
 from plumbline.runtime import materialize, task_count
@@ -31,6 +31,8 @@ TILE_ROWS = 1 << 16
 TILES_PER_TASK = 8
 # Tiles grow rather than exceed this number, which keeps the broadcast list of their boxes under about 60 MB.
 MAX_TILES = 1 << 20
+# So few tiles have short borders even as plain strips, and cutting slabs would cost a pass.
+MAX_TILES_IN_ONE_SLAB = 8
 SAMPLED_POINTS_PER_SLAB = 256
 PROBES_PER_GROUP = 1 << 18
 
@@ -75,7 +77,8 @@ def build_tiles(points: DataFrame, n: int, n_offered: int, k: int, exact_ranks:
     k = min(k, n_offered)
     tile_rows = max(TILE_ROWS, math.ceil(n / MAX_TILES))
     tasks = task_count(points.sparkSession, n, fewest_rows=max(k, 64), most_rows=TILES_PER_TASK * tile_rows)
-    slabs = round(math.sqrt(max(tasks, n / tile_rows)))
+    n_tiles = max(tasks, n / tile_rows)
+    slabs = round(math.sqrt(n_tiles)) if n_tiles > MAX_TILES_IN_ONE_SLAB else 1
     order = ["_slab", "_y", "_x", F.desc("_offers"), "_id"]
     row = f"_place % {1 << ROW_BITS}"
     home = materialize(
@@ -127,21 +130,28 @@ class _TileBoxes:
         on_one_spot = (tiles["west"] == tiles["east"]) & (tiles["south"] == tiles["north"])
         lower_ids = tiles.groupby(list(corners))["rows"].cumsum() - tiles["rows"]
         tiles = tiles[~on_one_spot | (lower_ids < k)]
-        low, high = (np.ascontiguousarray(tiles[pair].to_numpy().T) for pair in (["west", "south"], ["east", "north"]))
+        # The middle axis lets many points be compared with all the boxes at once.
+        low, high = (tiles[pair].to_numpy().T[:, None].copy() for pair in (["west", "south"], ["east", "north"]))
         return cls(tiles["tile"].to_numpy(), tiles["rows"].to_numpy(), Boxes(low, high))
 
     def select(self, chosen: np.ndarray) -> "_TileBoxes":
-        return _TileBoxes(self.tile[chosen], self.size[chosen], Boxes(*(side[:, chosen] for side in self.boxes)))
+        return _TileBoxes(self.tile[chosen], self.size[chosen], Boxes(*(side[..., chosen] for side in self.boxes)))
 
-    def reach(self, box: Boxes, k: int) -> float:
-        """A distance within which every point of the box has k offered points."""
-        spans = box.span(self.boxes)
-        closest = np.argpartition(spans, k)[:k] if len(spans) > k else np.arange(len(spans))
-        closest = closest[np.argsort(spans[closest])]
-        return spans[closest[self.size[closest].cumsum() >= k]].min(initial=np.inf)
+    def gaps(self, boxes: Boxes) -> np.ndarray:
+        """The least distance from each of the boxes to each tile."""
+        return Boxes(boxes.low[..., None], boxes.high[..., None]).gap(self.boxes)
 
-    def within(self, box: Boxes, reach: float) -> "_TileBoxes":
-        return self.select(box.gap(self.boxes) <= reach)
+    def reach(self, boxes: Boxes, k: int) -> np.ndarray:
+        """For each of the boxes, a distance within which all its points have k offered points."""
+        spans = Boxes(boxes.low[..., None], boxes.high[..., None]).span(self.boxes)
+        closest = np.argpartition(spans, min(k, len(self.tile)) - 1, axis=1)[:, :k]
+        spans = np.take_along_axis(spans, closest, axis=1)
+        gathered = self.size[np.take_along_axis(closest, spans.argsort(axis=1), axis=1)].cumsum(axis=1)
+        return np.sort(spans, axis=1).min(axis=1, where=gathered >= k, initial=np.inf)
+
+    def near(self, box: Boxes, k: int, limit: float = np.inf) -> "_TileBoxes":
+        """The tiles that may hold one of the k nearest points, no farther than ``limit``, of a point in the box."""
+        return self.select(self.gaps(box)[0] <= min(limit, self.reach(box, k)[0]))
 
 
 def _probes(home: DataFrame, boxes: _TileBoxes, k: int, exact_ranks: int) -> DataFrame:
@@ -165,32 +175,39 @@ def _probes(home: DataFrame, boxes: _TileBoxes, k: int, exact_ranks: int) -> Dat
 
 
 def _probe_from(rows: pa.Table, own: int, tiles: _TileBoxes, k: int, exact_ranks: int) -> Iterator[pa.RecordBatch]:
+    """The probes of some rows of the tile ``own``. Queries deep inside the tile are dismissed without a search."""
     spots = _points(rows.filter(rows["_asks"]).group_by(["_x", "_y"], use_threads=False).aggregate([]))
     if not spots.size:
         return
-    offered, extent = _points(rows)[:, _offered(rows, k)], Boxes.around(spots)
-    tiles = tiles.within(extent, tiles.reach(extent, k))
+    offered, tiles = _points(rows)[:, _offered(rows, k)], tiles.near(Boxes.around(spots), k)
     foreign = tiles.select(tiles.tile != own)
-
-    if offered.shape[1] >= k:
-        searched = nearest(spots, offered, k, skip=lambda box, reach: not (box.gap(foreign.boxes) <= reach).any())
-        bounded = (
-            (spots[:, block.rows], np.maximum(block.squared[:, exact_ranks - 1], block.squared[:, -1] / 4))
-            for block in searched
-        )
-    else:
-        parts = np.array_split(spots, math.ceil(spots.shape[1] / 64), axis=1)
-        bounded = ((part, np.full(part.shape[1], np.inf)) for part in parts)
-
-    for part, reach in bounded:
-        box = Boxes.around(part)
-        reach = np.minimum(reach, tiles.reach(box, k))
-        near = foreign.within(box, reach.max())
-        here, there = Boxes(part[:, :, None], part[:, :, None]), Boxes(*(side[:, None, :] for side in near.boxes))
-        reach = np.minimum(reach, here.span(there)[:, near.size >= k].min(axis=1, initial=np.inf))
-        spot, target = np.nonzero(here.gap(there) <= reach[:, None])
-        columns = [near.tile[target], np.full(len(spot), own), *part[:, spot], reach[spot]]
-        yield pa.record_batch(columns, names=["_tile", "_home", "_x", "_y", "_reach"])
+    if offered.shape[1] < k:
+        yield from _probes_within(spots, np.full(spots.shape[1], np.inf), own, tiles, k)
+        return
+    border = list(nearest(spots, offered, k, skip=lambda box, reach: not (foreign.gaps(box) <= reach).any()))
+    if border:
+        positions, _, squared = map(np.concatenate, zip(*border))
+        reach = np.maximum(squared[:, exact_ranks - 1], squared[:, -1] / 4)
+        yield from _probes_within(spots[:, positions], reach, own, tiles, k)
+
+
+def _probes_within(
+    spots: np.ndarray, reach: np.ndarray, own: int, tiles: _TileBoxes, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Probes from each spot to the foreign tiles within its reach, which the tiles' boxes may shorten."""
+    box = Boxes.around(spots)
+    tiles = tiles.near(box, k, reach.max())
+    if (tiles.tile == own).all():
+        return
+    if len(reach) > 1 and len(reach) * len(tiles.tile) > BLOCK_DISTANCES:
+        for half in halves(spots, box):
+            yield from _probes_within(spots[:, half], reach[half], own, tiles, k)
+        return
+    points = Boxes(spots, spots)
+    reach = np.minimum(reach, tiles.reach(points, k))
+    spot, target = np.nonzero((tiles.gaps(points) <= reach[:, None]) & (tiles.tile != own))
+    columns = [tiles.tile[target], np.full(len(spot), own), *spots[:, spot], reach[spot]]
+    yield pa.record_batch(columns, names=["_tile", "_home", "_x", "_y", "_reach"])
 
 
 def _halo(probes: DataFrame, offers: DataFrame, k: int, tasks: int) -> DataFrame:
@@ -203,12 +220,10 @@ def _halo(probes: DataFrame, offers: DataFrame, k: int, tasks: int) -> DataFrame
             return tile.select(names).slice(0, 0)
         offering, reach = _offered(tile, k), asked["_reach"].to_numpy()
         askers, asker = np.unique(asked["_home"].to_numpy(), return_inverse=True)
-        copies = [
-            np.unique(
-                (asker[block.rows, None] * tile.num_rows + offering[block.found])[block.squared <= reach[block.rows, None]]
-            )
-            for block in nearest(_points(asked), _points(tile)[:, offering], min(k, len(offering)))
-        ]
+        copies = []
+        for block in nearest(_points(asked), _points(tile)[:, offering], min(k, len(offering))):
+            pairs = asker[block.rows, None] * tile.num_rows + offering[block.found]
+            copies.append(np.unique(pairs[block.squared <= reach[block.rows, None]]))
         destination, row = np.divmod(np.unique(np.concatenate(copies)), tile.num_rows)
         relabelled = {"_tile": askers[destination], "_asks": np.zeros(len(row), dtype=bool)}
         return pa.table({name: relabelled[name] if name in relabelled else tile[name].take(row) for name in names})

@@ -33,7 +33,13 @@ class Trimming:
 
 
 def trimmed_fits(
-    df: DataFrame, x: str, y: str, keys: Sequence[str], degree: int, min_distinct_x: int, trimming: Trimming = Trimming()
+    df: DataFrame,
+    x: str,
+    y: str,
+    keys: Sequence[str],
+    degree: int,
+    min_distinct_x: int,
+    trimming: Trimming = Trimming(),
 ) -> DataFrame:
     """Per group with enough distinct x: its ``n`` points, ``n_fits``, and the last fit's ``n_kept`` and ``mse``.
 
@@ -80,11 +86,11 @@ def _trim_in_passes(
         if len(fits) == trimming.max_fits:
             break
         far_off = trimming.far_off(F.col("y") - curve_value("x", degree), "mse").alias("far_off")
-        judged = attach(kept, curves, keys, null_safe=True).select(*kept.columns, far_off)
-        judged, (dropped,) = materialize_with_totals(judged, F.col("far_off"))
+        marked = attach(kept, curves, keys, null_safe=True).select(*kept.columns, far_off)
+        marked, (dropped,) = materialize_with_totals(marked, F.col("far_off"))
         if not dropped:
             break
-        kept = judged.where("NOT far_off").drop("far_off")
+        kept = marked.where("NOT far_off").drop("far_off")
     # A group that has finished only repeats its last fit, so its own fits are those with distinct sizes.
     return (
         reduce(DataFrame.unionByName, fits)

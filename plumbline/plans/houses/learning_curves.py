@@ -65,7 +65,8 @@ def nested_learning_curve(
                 train = train + increment if train else increment
             rows.append((pct, train.n if train else 0, test.mse(train.solve()) if train and test else None))
     losses = small_table(spark, rows, "pct int, n_train bigint, mse double")
-    return losses.groupBy("pct", "n_train").agg(*mean_and_deviation("mse")).toDF("pct", "n_train", "loss_mean", "loss_std")
+    mean, deviation = mean_and_deviation("mse")
+    return losses.groupBy("pct", "n_train").agg(mean.alias("loss_mean"), deviation.alias("loss_std"))
 
 
 def _increments(houses: DataFrame, percents: Sequence[int], repeats: int) -> dict[tuple, Factor]:

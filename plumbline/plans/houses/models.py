@@ -56,7 +56,8 @@ def held_out_factor(sides: Sides) -> Factor | None:
 def fit_attribute_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the price to the raw attributes and store it as ``price_model``, in the layout of the model catalogue."""
     model = LeastSquares(inputCols=ATTRIBUTES, labelCol=LABEL).fit(read_valid_sales(spark, data_dir))
-    entry = small_table(spark, [(1, True, ATTRIBUTES, model.coefficients, model.n)], f"{SCHEMAS['price_models']}, n bigint")
+    columns = f"{SCHEMAS['price_models']}, n bigint"
+    entry = small_table(spark, [(1, True, ATTRIBUTES, model.coefficients, model.n)], columns)
     return model_terms(Reports.at(spark, out_dir, "price-model").write("price_model", entry), "n")
 
 
@@ -104,7 +105,7 @@ def neighbour_count_sweep(spark: SparkSession, data_dir: str, counts: Sequence[i
     sides = split_sales(read_table(spark, data_dir, "house_sales"))
     means = [f"_{feature}" for feature in NEIGHBOURHOOD_FEATURES]
     features = feature_columns(sides.train) + means
-    stacked = ", ".join(f"{k}, {', '.join(mean_name(feature, k) for feature in NEIGHBOURHOOD_FEATURES)}" for k in counts)
+    stacked = ", ".join(f"{k}, {', '.join(mean_name(name, k) for name in NEIGHBOURHOOD_FEATURES)}" for k in counts)
 
     def factors_by_count(prepare: Callable[..., DataFrame], sales: DataFrame) -> dict[tuple, Factor]:
         try:

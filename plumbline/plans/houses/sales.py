@@ -18,10 +18,11 @@ def load_sales(lines: DataFrame, reports: Reports, columns: str = SALE_COLUMNS,
     """Type the delivered lines into the table ``sales``, reporting ``rejected_files`` and ``quarantined_lines``."""
     parsed = parse_lines(lines, columns, renames).drop("has_gaps")
     provenance = [name for name in lines.columns if name != "row_id"]
+    unreadable = parsed.where("problem IS NOT NULL").select(*lines.columns, "problem")
     sales, *_ = run_together(
         reports.spark,
         lambda: reports.write("sales", parsed.where("problem IS NULL").drop(*provenance, "problem")),
-        lambda: reports.write("quarantined_lines", parsed.where("problem IS NOT NULL").select(*lines.columns, "problem")),
+        lambda: reports.write("quarantined_lines", unreadable),
         lambda: reports.write("rejected_files", rejected_files(lines, columns, renames)),
     )
     return sales

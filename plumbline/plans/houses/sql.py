@@ -11,7 +11,8 @@ _COMPLETE = " AND ".join(["sale_date IS NOT NULL", *(f"isfinite({name}::DOUBLE)"
 
 
 def _repaired(table: str) -> str:
-    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("bathrooms", "floors", "lat", "lon"))
+    doubles = ("bathrooms", "floors", "lat", "lon")
+    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in doubles)
     measures = ("bedrooms", "bathrooms", "floors", "sqft_living", "sqft_lot15")
     not_negative = ", ".join(f"if({name} < 0, 0, {name}) AS {name}" for name in measures)
     return f"""
@@ -34,9 +35,8 @@ def _neighbours(table: str) -> str:
 
 
 def _with_means(table: str) -> str:
-    means = ", ".join(
-        f"if(count({name}) = 15, avg({name}), NULL) AS {name}_closest15" for name in ("grade", "view_score", "waterfront")
-    )
+    averaged = ("grade", "view_score", "waterfront")
+    means = ", ".join(f"if(count({name}) = 15, avg({name}), NULL) AS {name}_closest15" for name in averaged)
     return f"""
     WITH houses AS ({table}),
     means AS (
@@ -146,7 +146,8 @@ trials AS (
     FROM range(10, 101) percents(pct), range(10) repeats(rep)),
 draws AS (
     SELECT pct, rep, row_id, house_id, price,
-           row_number() OVER (PARTITION BY pct, rep ORDER BY md5(concat_ws(':', 42, pct, rep, row_id))) <= n_drawn AS drawn
+           row_number() OVER (PARTITION BY pct, rep ORDER BY md5(concat_ws(':', 42, pct, rep, row_id))) <= n_drawn
+               AS drawn
     FROM trials, training),
 samples AS (FROM draws QUALIFY bool_or(drawn) OVER (PARTITION BY pct, rep, house_id))
 SELECT pct, rep, n_drawn, count(row_id) AS n_rows, count(DISTINCT house_id) AS n_houses,
@@ -164,17 +165,20 @@ UNPIVOT (SELECT house_id, COLUMNS(* EXCLUDE (row_id, house_id))::DOUBLE FROM ({_
 ON COLUMNS(* EXCLUDE (house_id, price)) INTO NAME feature VALUE amount"""
 _CORRELATION = "if(min(amount) = max(amount) OR min(price) = max(price), 0, corr(amount, price))"
 
-FEATURE_SCREENING = f"SELECT feature, count(*) AS n_houses, {_CORRELATION} AS corr FROM ({_FEATURE_VALUES}) GROUP BY ALL"
+FEATURE_SCREENING = f"""
+SELECT feature, count(*) AS n_houses, {_CORRELATION} AS corr FROM ({_FEATURE_VALUES}) GROUP BY ALL"""
 
 FEATURE_POINTS = f"""
 WITH points AS ({_FEATURE_VALUES}), correlations AS (SELECT feature, {_CORRELATION} AS r FROM points GROUP BY ALL)
-SELECT feature, house_id, amount AS feature_value, price, printf('Feature: %s, Correlation: %.4f', feature, r) AS caption
+SELECT feature, house_id, amount AS feature_value, price,
+       printf('Feature: %s, Correlation: %.4f', feature, r) AS caption
 FROM points JOIN correlations USING (feature)"""
 
 ATTRIBUTE_CORRELATIONS = f"""
 SELECT feature, count(amount) AS n, covar_pop(amount, price) AS covariance, stddev_pop(amount) AS feature_std,
        stddev_pop(price) AS price_std, {_CORRELATION} AS corr
-FROM (SELECT unnest({list(ATTRIBUTES)}) AS feature) LEFT JOIN ({_attribute_values(VALID_SALES, "price")}) USING (feature)
+FROM (SELECT unnest({list(ATTRIBUTES)}) AS feature)
+LEFT JOIN ({_attribute_values(VALID_SALES, "price")}) USING (feature)
 GROUP BY ALL"""
 
 CORRELATION_MATRIX = f"""
@@ -187,7 +191,8 @@ pairs AS (
     FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.feature < b.feature)
 SELECT column_a, column_b, count(amount) AS n, {_CORRELATION} AS corr FROM pairs GROUP BY ALL"""
 
-_BIN = "if(max({0}) OVER w = min({0}) OVER w, 0, least(49, floor(50 * ({0} - min({0}) OVER w) / (max({0}) OVER w - min({0}) OVER w))))"
+_BIN = """if(max({0}) OVER w = min({0}) OVER w, 0,
+    least(49, floor(50 * ({0} - min({0}) OVER w) / (max({0}) OVER w - min({0}) OVER w))))"""
 SCATTER_DENSITY = f"""
 SELECT *, count(*) AS n FROM (
     SELECT feature, {_BIN.format("amount")}::INT AS feature_bin, {_BIN.format("price")}::INT AS price_bin

@@ -1,4 +1,4 @@
-"""The catalogue of stored linear price models: vetting them, scoring with them and judging them."""
+"""The catalogue of stored linear price models: vetting them, scoring with them and comparing them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,13 +49,15 @@ def model_terms(models: DataFrame, *others: str) -> DataFrame:
 
 
 def _residuals(spark: SparkSession, data_dir: str, models: DataFrame) -> DataFrame:
-    return score(read_valid_sales(spark, data_dir), models).selectExpr("model_id", "grade", "price - predicted AS residual")
+    scored = score(read_valid_sales(spark, data_dir), models)
+    return scored.selectExpr("model_id", "grade", "price - predicted AS residual")
 
 
 def evaluate_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored models by mean squared error and residual variance on the valid sales."""
     models = read_table(spark, data_dir, "price_models")
-    errors = _residuals(spark, data_dir, models).groupBy("model_id").agg(F.count("*").alias("n"), *error_measures("residual"))
+    by_model = _residuals(spark, data_dir, models).groupBy("model_id")
+    errors = by_model.agg(F.count("*").alias("n"), *error_measures("residual"))
     verdicts = models.selectExpr("model_id", f"{_REFUSAL} IS NULL AS usable")
     return verdicts.join(errors, "model_id", "left").fillna({"n": 0})
 

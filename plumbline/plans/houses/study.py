@@ -51,7 +51,8 @@ class HouseStudy:
                 correlations, _ = write_screening_with_points(sides.train, reports)
             else:
                 correlations = write_screening(sides.train, reports)
-            return correlations.selectExpr("'screening' AS report", "feature AS item", "'corr' AS metric", "corr AS amount")
+            figures = correlations.unpivot("feature", ["corr"], "metric", "amount")
+            return figures.selectExpr("'screening' AS report", "feature AS item", "metric", "amount")
 
         def learn() -> DataFrame:
             curve = write_learning_curve(sides, reports, self.title, self.trials)

@@ -56,7 +56,9 @@ def run_one_trial(sides: Sides, trial: Trial) -> DataFrame:
             return shortage.found, None
         return factor.n, factor
 
-    (n_train, train), test, n_test = run_together(spark, train_on_sample, partial(held_out_factor, sides), sides.test.count)
+    (n_train, train), test, n_test = run_together(
+        spark, train_on_sample, partial(held_out_factor, sides), sides.test.count
+    )
     n_scored = test.n if test else 0
     return small_table(
         spark,
@@ -93,8 +95,10 @@ class _SharedHouses:
         while True:
             if depth > self.tiles.k:
                 self.tiles = self._search(depth)
-            tiles = replace(self.tiles, rows=attach(self.tiles.rows, draws, ["house_id"], "left"), k=depth)
-            factors, short = sample_factors(tiles, len(trials), self.features, NEIGHBOURHOOD_FEATURES, LABEL, NEIGHBOURS)
+            tiles = replace(self.tiles, rows=attach(self.tiles.rows, draws, ["house_id"]), k=depth)
+            factors, short = sample_factors(
+                tiles, len(trials), self.features, NEIGHBOURHOOD_FEATURES, LABEL, NEIGHBOURS
+            )
             if all(sample not in factors and size < NEIGHBOURS for sample, size in short.items()):
                 sizes = short | {sample: factor.n for sample, factor in factors.items()}
                 return [(sizes.get(sample, 0), factors.get(sample)) for sample in range(len(trials))]
@@ -133,7 +137,7 @@ def trial_losses(
     trials: Sequence[Trial] = FULL_GRID,
     batch_size: int = TRIALS_PER_COMMIT,
 ) -> DataFrame:
-    """Run the experiments into the table ``trial_losses``. Run again on the same sales, it only does the missing ones."""
+    """Run the experiments into the table ``trial_losses``; a rerun on the same sales does only the missing ones."""
     results = VersionedTable(spark, Reports.at(spark, out_dir, "trial-losses").path("trial_losses"))
     finished = {Trial(*row) for row in results.read().select("pct", "rep").collect()} if results.versions() else set()
     missing = [trial for trial in trials if trial not in finished]

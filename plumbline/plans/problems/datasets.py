@@ -77,7 +77,7 @@ def refine_models(spark: SparkSession, data_dir: str, out_dir: str | None = None
     passes = 0
     while models is None or not models.where("NOT done").isEmpty():
         if models is not None and passes >= max_passes:
-            warnings.warn(f"Some models are unconfirmed after {passes} passes; run the job again to go on", stacklevel=2)
+            warnings.warn(f"Some models are unconfirmed after {passes} passes; run again to go on", stacklevel=2)
             break
         table.replace(_first_pass(samples) if models is None else _next_pass(samples, models))
         models, passes = table.read(), passes + 1

@@ -34,9 +34,10 @@ def smooth_series(spark: SparkSession, data_dir: str, degree: int = 5) -> DataFr
 def select_degrees(spark: SparkSession, data_dir: str, degrees: Sequence[int] = range(1, 11)) -> DataFrame:
     """Choose for each series the lowest degree whose held-out error is as good as the best."""
     marked = split_groups(read_usable_points(spark, data_dir), "point_id", ["curve_id"])
-    errors = holdout_errors(summarize_points(marked, "x", "y", max(degrees), ["curve_id", "side"]), ["curve_id"], degrees)
-    judged = errors.withColumn("lowest", F.min("mse").over(Window.partitionBy("curve_id")))
-    choices = judged.groupBy("curve_id").agg(
+    series = summarize_points(marked, "x", "y", max(degrees), ["curve_id", "side"])
+    errors = holdout_errors(series, ["curve_id"], degrees)
+    compared = errors.withColumn("lowest", F.min("mse").over(Window.partitionBy("curve_id")))
+    choices = compared.groupBy("curve_id").agg(
         F.expr("max(n_train + n_test) AS n"),
         F.expr("int(count(*)) AS n_candidates"),
         F.expr(f"min(if(mse <= lowest + {NEGLIGIBLE_GAIN}, struct(k, mse), NULL)) AS best"),

@@ -60,7 +60,10 @@ def city_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = f"datediff(max(obs_date), min(obs_date)) >= {MIN_TREND_DAYS} AND count(DISTINCT {DAY}) >= {MIN_DAYS}"
     long_running = readings.groupBy(*CITY).agg(F.expr(f"{coverage} AS enough")).where("enough")
     timed = attach(readings, long_running, CITY, "semi").selectExpr(
-        *CITY, "temp_c", f"unix_date(obs_date) / {DAYS_IN_DECADE}D AS decades", f"2 * {DAY} / {DAYS_IN_YEAR} - 1 AS season"
+        *CITY,
+        "temp_c",
+        f"unix_date(obs_date) / {DAYS_IN_DECADE}D AS decades",
+        f"2 * {DAY} / {DAYS_IN_YEAR} - 1 AS season",
     )
     features = F.array("decades", *powers("season", SEASONAL_DEGREE)[1:])
     fits = solve_factors(factorize(timed, features, "temp_c", CITY), CITY)

@@ -96,7 +96,9 @@ def write_country_losses(
     return reports.write("loss_by_country", abroad.agg(F.sum("n").alias("n"), loss.alias("loss")))
 
 
-def degree_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str = HOME_COUNTRY) -> DataFrame:
+def degree_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str = HOME_COUNTRY
+) -> DataFrame:
     """The held-out error of one country's seasonal polynomials of degree 1 to 10."""
     readings = in_country(read_clean_readings(spark, data_dir), country)
     return write_degree_losses(readings, Reports.at(spark, out_dir, "degree-sweep"))

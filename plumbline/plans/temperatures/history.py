@@ -63,9 +63,8 @@ class ReadingHistory:
 
     def upsert(self, feed: DataFrame) -> None:
         """Insert or replace readings with the feed's clean messages. This writes only the keys in the feed."""
-        messages = clean_readings(feed).withColumns(
-            {"received_at": F.expr("timestamp(received_at)"), "source_id": F.col("message_id"), "archived": F.lit(False)}
-        )
+        messages = clean_readings(feed).selectExpr("*", "message_id AS source_id", "false AS archived")
+        messages = messages.withColumn("received_at", F.col("received_at").cast("timestamp"))
         self.readings.commit(_merge_readings(messages))
 
     def refresh_statistics(self) -> None:
@@ -93,7 +92,8 @@ class ReadingHistory:
             self.sums.read(version)
             .withColumn("centre", F.expr("cast(try_divide(double(total), n) AS decimal(12))"))
             .withColumn("excess", F.expr("total - n * centre"))
-            .withColumn("scatter", F.expr("double(squares - centre * (total + excess)) - try_divide(pow(excess, 2), n)"))
+            .withColumn("centred_squares", F.expr("squares - centre * (total + excess)"))
+            .withColumn("scatter", F.expr("double(centred_squares) - try_divide(pow(excess, 2), n)"))
         )
         return centred.selectExpr(
             *COUNTRY_MONTH,
@@ -113,7 +113,8 @@ def _merged_history(spark: SparkSession, data_dir: str, out_dir: str | None) ->
 def merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the feed into the stored history, and return it with what became of each city's day."""
     outcome = "CASE WHEN received_at IS NULL THEN 'kept' WHEN archived THEN 'updated' ELSE 'inserted' END AS outcome"
-    return _merged_history(spark, data_dir, out_dir).readings.read().selectExpr(*CITY_DAY, "temp_c", "source_id", outcome)
+    readings = _merged_history(spark, data_dir, out_dir).readings.read()
+    return readings.selectExpr(*CITY_DAY, "temp_c", "source_id", outcome)
 
 
 def refresh_monthly_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -70,7 +70,8 @@ def export_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much usable data each spelling of a country has, which exposes misspelt names and dead stations."""
     readings = read_table(spark, data_dir, "city_temps").where("country IS NOT NULL")
-    dated = readings.selectExpr("country", "city", f"if({all_of(reading_rules(readings).values())}, obs_date, NULL) AS date")
+    clean = all_of(reading_rules(readings).values())
+    dated = readings.selectExpr("country", "city", f"if({clean}, obs_date, NULL) AS date")
     # The days of the year are gathered as bits, so both distinct counts come from one row per city.
     words = range(DAYS_IN_YEAR // 64 + 1)
     cities = (
@@ -93,7 +94,8 @@ def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffle_readings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Give every raw reading a reproducible random position, ``shuffle_no``."""
-    return with_shuffle_position(read_table(spark, data_dir, "city_temps").select("row_id"), "row_id", "shuffle_no", seed)
+    ids = read_table(spark, data_dir, "city_temps").select("row_id")
+    return with_shuffle_position(ids, "row_id", "shuffle_no", seed)
 
 
 def split_readings(spark: SparkSession, data_dir: str, percent: float = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:

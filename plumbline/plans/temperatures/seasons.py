@@ -39,7 +39,8 @@ def write_profile(readings: DataFrame, country: str, reports: Reports) -> tuple[
 
 def write_monthly_statistics(readings: DataFrame, reports: Reports) -> DataFrame:
     """Write and return ``monthly_statistics``, with a band of one deviation around each mean."""
-    return reports.write("monthly_statistics", monthly_statistics(readings).withColumns(error_band("temp_mean", "temp_std", 1)))
+    band = error_band("temp_mean", "temp_std", 1)
+    return reports.write("monthly_statistics", monthly_statistics(readings).withColumns(band))
 
 
 def write_heatmaps(statistics: DataFrame, reports: Reports) -> DataFrame:

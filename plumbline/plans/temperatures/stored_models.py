@@ -1,4 +1,4 @@
-"""The catalogue of stored seasonal curves: vetting them, predicting with them and judging them."""
+"""The catalogue of stored seasonal curves: vetting them, predicting with them and comparing them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,8 @@ def evaluate_seasonal_models(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = misses.groupBy("model_id", "country").agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(n * miss) / sum(n) - max(level) AS bias"),
-        F.expr("(sum(scatter) + greatest(0, sum(n * miss * miss) - pow(sum(n * miss), 2) / sum(n))) / sum(n) AS variance"),
+        F.expr("sum(scatter) + greatest(0, sum(n * miss * miss) - pow(sum(n * miss), 2) / sum(n)) AS scatter"),
+    )
+    return moments.selectExpr(
+        "model_id", "country", "n", "scatter / n + bias * bias AS mse", "scatter / n AS residual_var"
     )
-    return moments.selectExpr("model_id", "country", "n", "variance + bias * bias AS mse", "variance AS residual_var")

@@ -60,7 +60,7 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """Tasks for ``rows`` rows: one per core while each gets ``fewest_rows``, more if each would exceed ``most_rows``."""
+    """Tasks for ``rows`` rows: one per core while each gets ``fewest_rows``, more to keep each under ``most_rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
     return min(MAX_TASKS, max(1, busy_cores, math.ceil(rows / most_rows)))
 

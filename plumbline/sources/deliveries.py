@@ -71,7 +71,9 @@ def check_files(lines: DataFrame, expected: Sequence[str], renames: Renames = No
     files = sizes.join(headers(lines, renames), "file_id", "left").withColumns(
         {"names": F.expr("coalesce(names, array())"), "expected": constant(list(expected), "array<string>")}
     )
-    compared = files.selectExpr("*", "array_except(expected, names) AS lacking", "array_except(names, expected) AS added")
+    compared = files.withColumns(
+        {"lacking": F.array_except("expected", "names"), "added": F.array_except("names", "expected")}
+    )
     return compared.selectExpr(
         *labels,
         "n_lines",
@@ -111,8 +113,11 @@ def parse_lines(lines: DataFrame, columns: str, renames: Renames = None) -> Data
     schema = StructType.fromDDL(columns)
     lacking = F.array_except(constant(schema.names, "array<string>"), "names")
     texts = _named_fields(lines, headers(lines, renames).where(F.size(lacking) == 0), schema.names)
-    typed = (f"{csv_fields.as_type(f'field{i}', field.dataType)} AS {quoted(field.name)}" for i, field in enumerate(schema))
-    return texts.selectExpr(*map(quoted, lines.columns), "problem", "has_gaps", f"inline(array(struct({', '.join(typed)})))")
+    typed = ", ".join(
+        f"{csv_fields.as_type(f'field{i}', field.dataType)} AS {quoted(field.name)}" for i, field in enumerate(schema)
+    )
+    # Here too the generator keeps a caller's filters from converting the fields a second time.
+    return texts.selectExpr(*map(quoted, lines.columns), "problem", "has_gaps", f"inline(array(struct({typed})))")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

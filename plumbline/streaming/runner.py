@@ -112,7 +112,7 @@ def keep_current(
     pace: Pace,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation, after ``finish``, and return the table once the stream stops."""
+    """Upsert a streaming aggregation's changed rows, after ``finish``, and return the table when the stream stops."""
 
     def upsert(batch: DataFrame, number: int) -> None:
         table.commit(finish(batch).withColumn("batch", F.lit(number).cast("bigint")), number)

@@ -34,11 +34,13 @@ def validate_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None
         batch.persist()
         try:
             quarantine.commit(batch.where("verdict IS NOT NULL"), number)
-            accepted.commit(batch.where("verdict IS NULL").drop("verdict").withColumn(DAY, F.dayofyear("obs_date")), number)
+            clean = batch.where("verdict IS NULL").drop("verdict")
+            accepted.commit(clean.withColumn(DAY, F.dayofyear("obs_date")), number)
         finally:
             batch.unpersist()
 
-    run_stream(messages.withColumn("verdict", first_broken_rule(reading_rules(messages))), route, accepted, pace, "append")
+    checked = messages.withColumn("verdict", first_broken_rule(reading_rules(messages)))
+    run_stream(checked, route, accepted, pace, "append")
     place = ("country", "city", "obs_date")
     good = accepted.read().selectExpr("message_id", "'ok' AS verdict", *place, DAY, "temp_c")
     return good.unionByName(quarantine.read().select("message_id", "verdict", *place), allowMissingColumns=True)
@@ -52,8 +54,10 @@ def track_monthly_statistics(
     return keep_current(monthly_statistics(_clean_messages(spark, data_dir, pace, "obs_month")), table, pace)
 
 
-def track_model_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep each stored curve's bias and error by week of observation in the table ``weekly_errors``, to notice drift."""
+def track_model_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep each stored curve's bias and error by week of observation in the table ``weekly_errors``, to show drift."""
     messages = _clean_messages(spark, data_dir, pace, "obs_date", DAY)
     residuals = predict(messages, read_table(spark, data_dir, "temp_models")).selectExpr(
         "model_id", "trunc(obs_date, 'week') AS week_start", "temp_c - predicted AS residual"
@@ -68,9 +72,9 @@ def track_model_errors(spark: SparkSession, data_dir: str, out_dir: str | None =
 def track_seasonal_curves(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every country's curve fitted to all readings so far in the table ``country_curves``; return its daily values.
+    """Keep every country's curve fitted to all readings so far in the table ``country_curves``.
 
-    The state is 366 cells per country, from which each batch refits the curves.
+    The state is 366 cells per country, from which each batch refits the curves. The result is their value by day.
     """
     curves = VersionedTable(spark, Reports.at(spark, out_dir, "running-curves").path("country_curves"))
 

@@ -79,7 +79,8 @@ def test_a_scan_keeps_every_value_under_its_inferred_type(spark, data_dir):
 def test_types_are_inferred_from_all_values(spark, data_dir):
     expected = []
     for file_id, names, data in brute.csv_files(load(data_dir, "house_csv")):
-        lines = [fields for line in data if (fields := brute.csv_fields(line["line_text"])) and len(fields) <= len(names)]
+        lines = [brute.csv_fields(line["line_text"]) for line in data]
+        lines = [fields for fields in lines if fields and len(fields) <= len(names)]
         for i, name in enumerate(names):
             values = [fields[i] for fields in lines if i < len(fields) and fields[i] not in brute.MISSING]
             expected.append((file_id, i + 1, name, type_of(values), len(values), len(lines) - len(values)))

@@ -92,7 +92,8 @@ def test_neighbour_count_sweep(spark, data_dir, sales):
 
 def test_neighbour_counts_beyond_a_side_score_nothing(spark, tmp_path):
     folder = save(tmp_path, "house_sales", [awkward.sale(random.Random(i), i) for i in range(48)])
-    scored = {row["k"]: (row["n_scored"], row["mse"] is None) for row in rows_of(models.neighbour_count_sweep(spark, folder))}
+    sweep = rows_of(models.neighbour_count_sweep(spark, folder))
+    scored = {row["k"]: (row["n_scored"], row["mse"] is None) for row in sweep}
     assert scored == {5: (12, False), 10: (12, False), 15: (0, True), 25: (0, True), 50: (0, True)}
 
 
@@ -102,7 +103,8 @@ def test_cross_validation(spark, data_dir, valid):
         test, train = order[fold::4], [sale for position, sale in enumerate(order) if position % 4 != fold]
         errors = [mse(train, rows, brute.ATTRIBUTES) for rows in (train, test)]
         expected.append((fold, len(train), len(test), *errors))
-    assert_rows(models.cross_validate(spark, data_dir), records("fold n_train n_test train_mse test_mse", expected), "fold")
+    columns = "fold n_train n_test train_mse test_mse"
+    assert_rows(models.cross_validate(spark, data_dir), records(columns, expected), "fold")
 
 
 def test_forward_selection(spark, data_dir, valid):
@@ -131,7 +133,8 @@ def test_too_few_sales_are_an_error(spark, tmp_path, job, size):
 def test_listing_valuation(spark, data_dir, sales, offers):
     rows = brute.prepare_scoring(offers, "listing_id")
     values = predictions(brute.prepare_training(sales), rows)
-    expected = records("listing_id house_id predicted", [(r["listing_id"], r["house_id"], v) for r, v in zip(rows, values)])
+    valuations = [(row["listing_id"], row["house_id"], value) for row, value in zip(rows, values)]
+    expected = records("listing_id house_id predicted", valuations)
     assert_rows(listings.value_listings(spark, data_dir), expected, "listing_id", absolute=1e-3)
 
 
@@ -157,13 +160,15 @@ def test_close_sales_keep_their_error_bounds(spark, data_dir, sales):
         assert [pair["neighbour_rank"] for pair in pairs] == list(range(1, 16))
         assert others[0] == row_id and len(set(others)) == 15 and (np.diff(distances) >= 0).all()
         assert np.allclose(distances, [abs(spots[other] - spots[row_id]) for other in others], rtol=1e-9, atol=0)
-        right, near = right + (distances <= true_distances[-1]).sum(), near + (distances <= 2 * true_distances[-1]).sum()
+        right += (distances <= true_distances[-1]).sum()
+        near += (distances <= 2 * true_distances[-1]).sum()
     assert right >= 0.9 * 15 * len(spots) and near >= 0.99 * 15 * len(spots)
 
 
 def test_error_quantiles_are_within_their_rank_error(spark, data_dir, duck):
     scored = sql.stored_model_predictions(sql.VALID_SALES)
-    errors = brute.grouped(duck(f"SELECT model_id, grade, abs(price - predicted) AS error FROM ({scored})"), "model_id", "grade")
+    misses = duck(f"SELECT model_id, grade, abs(price - predicted) AS error FROM ({scored})")
+    errors = brute.grouped(misses, "model_id", "grade")
     rows = rows_of(price_error_quantiles(spark, data_dir))
     assert len(rows) == len(errors)
     for row in rows:

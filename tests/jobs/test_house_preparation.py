@@ -90,7 +90,8 @@ def test_the_register_files_are_in_order(spark, awkward_dir, tmp_path, settings)
     size = sales.export_register(spark, awkward_dir, tmp_path).count()
     files = sorted((tmp_path / "register").glob("*.parquet"))
     assert len(files) > 1
-    assert [number for file in files for number in pq.read_table(file)["sort_no"].to_pylist()] == list(range(1, size + 1))
+    numbers = [number for file in files for number in pq.read_table(file)["sort_no"].to_pylist()]
+    assert numbers == list(range(1, size + 1))
 
 
 def test_reports_on_an_empty_table(spark, tmp_path):
@@ -98,5 +99,6 @@ def test_reports_on_an_empty_table(spark, tmp_path):
     assert [row[2:] for row in sales.audit_rules(spark, folder).collect()] == [(0, 0, 0)] * 7
     assert [row[1:] for row in screening.attribute_correlations(spark, folder).collect()] == [(0, *[None] * 4)] * 14
     assert [row[2:] for row in screening.attribute_correlation_matrix(spark, folder).collect()] == [(0, None)] * 105
-    for job in (screening.price_scatter_density, preparation.assign_sides, preparation.sample_sales, sales.repeat_sales):
+    jobs = (screening.price_scatter_density, preparation.assign_sides, preparation.sample_sales, sales.repeat_sales)
+    for job in jobs:
         assert rows_of(job(spark, folder)) == []

@@ -51,7 +51,8 @@ def test_the_full_grid_agrees_with_single_trials(spark, data_dir):
     assert sorted((row["pct"], row["rep"]) for row in rows) == trial_grid()
     assert all(row["mse"] is None or row["residual_var"] <= row["mse"] for row in rows)
     checked = [*trial_grid()[:3], *trial_grid()[63::47]]
-    assert_rows([row for row in rows if (row["pct"], row["rep"]) in checked], expected_losses(data_dir, checked), "pct rep")
+    results = [row for row in rows if (row["pct"], row["rep"]) in checked]
+    assert_rows(results, expected_losses(data_dir, checked), "pct rep")
 
 
 def test_learning_curve_over_every_trial(spark, awkward_dir, tmp_path):

@@ -21,7 +21,8 @@ def problems_of(data_dir):
 
 def curves_of(data_dir):
     points = load(data_dir, "curve_points")
-    return brute.grouped((point for point in points if brute.present(point["x"]) and brute.present(point["y"])), "curve_id")
+    usable = [point for point in points if brute.present(point["x"]) and brute.present(point["y"])]
+    return brute.grouped(usable, "curve_id")
 
 
 def matrices(samples):
@@ -108,7 +109,8 @@ def test_smoothing(spark, data_dir):
         for curve_id, points in curves_of(data_dir).items()
         for point, value in zip(points, brute.Curve(*xy(points), 5)(xy(points)[0]))
     ]
-    assert_rows(series.smooth_series(spark, data_dir), records("point_id curve_id fitted too_few", expected), "point_id")
+    columns = "point_id curve_id fitted too_few"
+    assert_rows(series.smooth_series(spark, data_dir), records(columns, expected), "point_id")
 
 
 def test_degree_selection(spark, data_dir):

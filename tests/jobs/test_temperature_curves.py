@@ -26,12 +26,14 @@ def countries(readings):
 
 @pytest.fixture(scope="session")
 def city_fits(readings):
-    return [(key, own, brute.seasonal_curve(own)) for key, own in brute.well_covered(readings, "country", "city").items()]
+    fitted = brute.well_covered(readings, "country", "city")
+    return [(key, own, brute.seasonal_curve(own)) for key, own in fitted.items()]
 
 
 def sweep(readings):
     train, test = brute.split(readings)
-    return [(k, len(train), len(test), round(brute.seasonal_mse(test, brute.seasonal_curve(train, k)), 2)) for k in DEGREES]
+    losses = {k: brute.seasonal_mse(test, brute.seasonal_curve(train, k)) for k in DEGREES}
+    return [(k, len(train), len(test), round(loss, 2)) for k, loss in losses.items()]
 
 
 def polynomial_terms(readings):
@@ -67,7 +69,8 @@ def test_stored_polynomials_use_the_plain_day(spark, data_dir, countries):
 
 def test_few_readings_give_a_warning_and_the_smallest_coefficients(spark, tmp_path):
     days = [date(2020, 1, 1), date(2020, 6, 9), date(2020, 12, 31)] * 2 + [date(2020, 3, 3)]
-    rows = [awkward.reading(random.Random(i), day, 1) | {"row_id": i, "country": "Israel"} for i, day in enumerate(days)]
+    rng = random.Random(0)
+    rows = [awkward.reading(rng, day, 1) | {"row_id": i, "country": "Israel"} for i, day in enumerate(days)]
     folder, readings = save(tmp_path, "city_temps", rows), brute.clean_readings(rows)
     with pytest.warns(UserWarning, match="Degree 10"):
         assert_rows(curves.fit_country_polynomials(spark, folder), polynomial_terms(readings), "k exponent", absolute=0)

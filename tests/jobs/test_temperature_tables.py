@@ -79,7 +79,8 @@ def test_the_feed_may_be_merged_in_any_portions_and_twice(spark, awkward_dir, tm
     stored.upsert(feed.where("message_id >= 700"))
     stored.refresh_statistics()
     stored.upsert(feed.where("message_id < 300"))
-    for job, key in ((history.refresh_monthly_statistics, "country obs_month"), (history.merge_feed, "country city obs_date")):
+    keys = {history.refresh_monthly_statistics: "country obs_month", history.merge_feed: "country city obs_date"}
+    for job, key in keys.items():
         assert_rows(job(spark, awkward_dir, tmp_path), job(spark, awkward_dir), key, rel=0, absolute=0)
     again = history.refresh_monthly_statistics(spark, awkward_dir, tmp_path)
     assert_rows(again, history.refresh_monthly_statistics(spark, awkward_dir), "country obs_month", rel=0, absolute=0)

@@ -7,7 +7,8 @@ from tests.support.compare import assert_rows, plan_of
 
 @pytest.fixture
 def rows(spark):
-    return spark.range(3000).selectExpr("id", "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN id % 500 ELSE id % 2 END AS key")
+    skewed = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN id div 6 ELSE id % 2 END"
+    return spark.range(3000).selectExpr("id", f"{skewed} AS key")
 
 
 @pytest.fixture

@@ -36,6 +36,7 @@ def small_tiles(monkeypatch, settings):
     """Limits so low that small inputs take the paths meant for huge ones."""
     monkeypatch.setattr(tiling, "TILE_ROWS", 40)
     monkeypatch.setattr(tiling, "PROBES_PER_GROUP", 30)
+    monkeypatch.setattr(tiling, "BLOCK_DISTANCES", 100)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
 
 
@@ -66,7 +67,8 @@ def test_crowds_are_spread_over_tiles(spark, monkeypatch, shape):
 @pytest.mark.parametrize(("n_targets", "offset"), [(400, 0.0), (400, 50.0), (20, 0.0), (4, 0.0)])
 def test_targets_may_be_few_or_far_from_the_queries(spark, small_tiles, n_targets, offset):
     queries = scatter("hot spot")
-    targets = [row | {"lat": row["lat"] + offset, "price": row["lon"]} for row in brute.located(scatter("lattice", n_targets))]
+    lattice = brute.located(scatter("lattice", n_targets))
+    targets = [row | {"lat": row["lat"] + offset, "price": row["lon"]} for row in lattice]
     k, prices = min(15, n_targets), brute.column(targets, "price")
     expected = [
         (query["row_id"], k, targets[order[0]]["row_id"], prices[order].mean(), distances[-1])

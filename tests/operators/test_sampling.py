@@ -38,7 +38,8 @@ def test_crowded_digest_buckets_are_searched_in_further_passes(spark, monkeypatc
     monkeypatch.setattr(sampling, "SORTED_DIGESTS", 3)
     table = ids(spark, 1000)
     rows = rows_of(table)
-    assert training_ids(sampling.split(table.repartition(5), "row_id")) == {row["row_id"] for row in brute.split(rows)[0]}
+    expected = {row["row_id"] for row in brute.split(rows)[0]}
+    assert training_ids(sampling.split(table.repartition(5), "row_id")) == expected
     expected = {row["row_id"] for own in brute.grouped(rows, "key").values() for row in brute.split(own, percent=29)[0]}
     assert training_ids(sampling.split_groups(table, "row_id", ["key"], 29)) == expected
 

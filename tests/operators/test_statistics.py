@@ -12,11 +12,13 @@ from tests.support.compare import rows_of
 
 def test_a_group_of_one_has_no_deviation_and_null_keys_form_no_group(spark):
     values = spark.createDataFrame([("a", 10), ("a", 12), ("a", 14), ("b", 5), (None, 1)], "key string, value int")
-    assert sorted(map(tuple, group_statistics(values, ["key"], "value").collect())) == [("a", 3, 12, 2), ("b", 1, 5, None)]
+    statistics = group_statistics(values, ["key"], "value")
+    assert sorted(map(tuple, statistics.collect())) == [("a", 3, 12, 2), ("b", 1, 5, None)]
 
 
 def test_correlation_is_zero_for_a_constant_and_unmoved_by_a_huge_offset(spark):
-    table = spark.createDataFrame([(x, 0.1, x + 1e12, y) for x, y in enumerate([1, 3, 2, 5])], ["x", "flat", "far", "y"])
+    rows = [(x, 0.1, x + 1e12, y) for x, y in enumerate([1, 3, 2, 5])]
+    table = spark.createDataFrame(rows, ["x", "flat", "far", "y"])
     found = {row["feature"]: row for row in label_correlations(table, ["x", "flat", "far"], "y").collect()}
     assert found["x"]["corr"] == pytest.approx(0.831522, abs=1e-6) == found["far"]["corr"]
     assert (found["flat"]["corr"], found["flat"]["covariance"], found["flat"]["feature_std"]) == (0, 0, 0)

@@ -25,7 +25,8 @@ PLACES = [
     ("__HIVE_DEFAULT_PARTITION__", "#\t\\\""),
 ]
 ODD_FIELDS = [
-    *["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", '""', '"NA"', "inf", "-inf", "Infinity", "three", '"12,4"'],
+    *["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", '""', '"NA"'],
+    *["inf", "-inf", "Infinity", "three", '"12,4"'],
     *[" 7", "7 ", "7d", "0x7", "+7", "7.", ".5", ".", "7.0", '"7"', "7e0", "70E-1", "1e999", "-0.0", "٧", "1_0"],
     *["9223372036854775808", "7.0000000000000000000000000000000000000001", "2147483648", "0e-5", "1e-5"],
     *["2023-02-31", "2023-2-3", "2023-02-03 ", "2024-02-29", 'a"b', '"a"b', '"open', '"a""b"'],
@@ -35,9 +36,8 @@ ODD_FIELDS = [
 def house(rng: random.Random) -> dict:
     """A valid house's attributes. A third lie on one spot and a third on a grid, so that distances tie."""
     above, basement = rng.randrange(600, 3000), rng.choice([0, 0, 300, 700])
-    lat, lon = rng.choice(
-        [(43.25, -21.5), (43 + rng.randrange(12) / 16, -22 + rng.randrange(12) / 16), (rng.gauss(43, 2), rng.gauss(-21, 2))]
-    )
+    on_grid = (43 + rng.randrange(12) / 16, -22 + rng.randrange(12) / 16)
+    lat, lon = rng.choice([(43.25, -21.5), on_grid, (rng.gauss(43, 2), rng.gauss(-21, 2))])
     return {
         "bedrooms": rng.randrange(1, 6),
         "bathrooms": rng.randrange(2, 14) / 4,
@@ -105,7 +105,9 @@ def _moment(rng):
 def _listings(rng):
     house_ids = [0, None, *range(80)]
     listings = [
-        _damage_house(rng, {"listing_id": i, "listed_at": _moment(rng), "house_id": rng.choice(house_ids), **house(rng)})
+        _damage_house(
+            rng, {"listing_id": i, "listed_at": _moment(rng), "house_id": rng.choice(house_ids), **house(rng)}
+        )
         for i in range(200)
     ]
     return _with_redeliveries(rng, listings)
@@ -139,7 +141,8 @@ def _csv_files(rng, rows):
 
     def file(header, size):
         lines = [",".join(field(row.get(name.strip('"'), "a, b")) for name in header) for row in rng.sample(rows, size)]
-        return [",".join(header), *(rng.choice([line] * 40 + ["", line + ",", line.rpartition(",")[0]]) for line in lines)]
+        lines = [rng.choice([line] * 40 + ["", line + ",", line.rpartition(",")[0]]) for line in lines]
+        return [",".join(header), *lines]
 
     files = [
         file(names, 250),
@@ -213,7 +216,8 @@ def _price_models():
         (False, ["grade"], [None]),
         (False, ["grade"], [math.inf]),
     ]
-    return [dict(zip(("model_id", "include_intercept", "feature_names", "coefs"), (i, *m))) for i, m in enumerate(models)]
+    columns = ("model_id", "include_intercept", "feature_names", "coefs")
+    return [dict(zip(columns, (i, *model))) for i, model in enumerate(models)]
 
 
 def _temp_models():

@@ -137,7 +137,9 @@ def with_means(rows, id_col="row_id", k=15):
 
 def prepare_training(sales, k=15):
     houses = grouped((sale for sale in sales if is_valid(sale) and sale["house_id"] is not None), "house_id")
-    merged = [min(own, key=lambda sale: sale["row_id"]) | {"price": column(own, "price").mean()} for own in houses.values()]
+    merged = [
+        min(own, key=lambda sale: sale["row_id"]) | {"price": column(own, "price").mean()} for own in houses.values()
+    ]
     return with_means(merged, k=k)
 
 
@@ -172,7 +174,8 @@ def clean_readings(rows):
     return [
         row | {"day_of_year": row["obs_date"].timetuple().tm_yday}
         for row in rows
-        if None not in row.values() and abs(row["temp_c"]) < 50 and 1 <= row["obs_day"] <= 31 and 1 <= row["obs_month"] <= 12
+        if None not in row.values()
+        if abs(row["temp_c"]) < 50 and 1 <= row["obs_day"] <= 31 and 1 <= row["obs_month"] <= 12
     ]
 
 

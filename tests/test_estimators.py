@@ -13,7 +13,8 @@ def table(spark, rows, columns="x int, label int"):
 
 
 @pytest.mark.parametrize(
-    ("intercept", "coefs", "mse", "variance"), [(True, [1.1, 1.1], 0.675, 0.675), (False, [0, 11 / 7], 31 / 28, 747 / 784)]
+    ("intercept", "coefs", "mse", "variance"),
+    [(True, [1.1, 1.1], 0.675, 0.675), (False, [0, 11 / 7], 31 / 28, 747 / 784)],
 )
 def test_a_line_with_and_without_intercept(spark, intercept, coefs, mse, variance):
     rows = table(spark, LINE)
@@ -32,7 +33,8 @@ def test_a_line_with_and_without_intercept(spark, intercept, coefs, mse, varianc
     ids=["collinear", "underdetermined", "constant"],
 )
 def test_equally_good_fits_are_settled_by_the_smallest_norm(spark, rows, intercept, coefs):
-    model = LeastSquares(inputCols=["a", "b"], fitIntercept=intercept).fit(table(spark, rows, "a int, b int, label int"))
+    estimator = LeastSquares(inputCols=["a", "b"], fitIntercept=intercept)
+    model = estimator.fit(table(spark, rows, "a int, b int, label int"))
     assert model.coefficients == pytest.approx(coefs)
 
 
