@@ -21,6 +21,13 @@ def finite(*names: str) -> str:
     return all_of(f"abs(double({quoted(name)})) < double('inf')" for name in names)
 
 
+def finite_list(name: str) -> str:
+    """The array has elements, and none is null, NaN or infinite."""
+    # A fruitless ``array_contains`` is null, not false, if the array holds a null. This avoids an interpreted lambda.
+    values, infinity = quoted(name), "double('inf')"
+    return f"array_max({values}) < {infinity} AND NOT array_contains({values}, -{infinity})"
+
+
 def positive(*names: str) -> str:
     """Every column is a number above zero."""
     return all_of(f"{quoted(name)} > 0 AND NOT isnan({quoted(name)})" for name in names)

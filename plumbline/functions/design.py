@@ -19,16 +19,6 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def count_below(ascending: Column, value: Column, length: int) -> Column:
-    """How many elements of a sorted array of at most ``length`` are less than the value, by binary search."""
-    strides = constant([1 << bit for bit in reversed(range(length.bit_length()))], "array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, passed + stride - 1) < value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def vector(names: Sequence[str]) -> Column:
     """The named columns as an array of doubles."""
     return F.expr(f"cast(array({', '.join(f'double({quoted(name)})' for name in names)}) AS array<double>)")

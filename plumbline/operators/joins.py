@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from plumbline.functions.conditions import all_of, quoted
 from plumbline.runtime import materialize, materialize_with_totals
@@ -85,6 +85,8 @@ def _bytes(value: str, data_type: DataType) -> str:
     match data_type:
         case StringType() | BinaryType():
             return f"16 + coalesce(octet_length({value}), 0)"
+        case ArrayType(elementType=NumericType()):
+            return f"24 + 8L * coalesce(array_size({value}), 0)"
         case ArrayType(elementType=element):
             return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes('item', element)}), 8)"
         case StructType(fields=fields):

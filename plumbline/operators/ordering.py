@@ -1,4 +1,4 @@
-"""Gapless row numbers over a whole table, without the single task that a global window needs."""
+"""Places in a sort order over a whole table, without the single task that a global window needs."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -13,6 +13,18 @@ from plumbline.runtime import materialize
 ROW_BITS = 33
 
 
+def with_count_below(df: DataFrame, name: str, value: str, ascending: Column, length: int) -> DataFrame:
+    """Add how many elements of a sorted array, of at most ``length``, are less than the column ``value``.
+
+    This is a binary search with one projection per step. Those compile, whereas a lambda would be interpreted.
+    """
+    df, passed = df.withColumn(name, F.lit(0)), F.col(name)
+    for bit in reversed(range(length.bit_length())):
+        further = passed + (1 << bit)
+        df = df.withColumn(name, F.when(F.get(ascending, further - 1) < F.col(value), further).otherwise(passed))
+    return df
+
+
 def number_in_buckets(df: DataFrame, bucket: Column, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 by ``bucket`` and then ``order``. The buckets are small whole numbers of even size."""
     bucketed = df.withColumn("_bucket", bucket)

@@ -6,22 +6,25 @@ Sample i is the one that `sample_whole_keys` draws for the i-th trial. Each key
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.design import constant
-from plumbline.operators.sampling import SEED, share_size
-from plumbline.runtime import materialize, task_count
+from plumbline.operators.sampling import DIGEST_DIGITS, SEED, share_size
+from plumbline.runtime import arrow_schema, materialize, task_count
 
 WORD_BITS = 64
 # Digests are uniform, so a sample's cut lies within this many standard deviations of where it is expected.
 CUT_MARGIN = 4.75
 # Eight hex digits fill one big-endian word, whose order as a number is then their order as text.
 PREFIX_DIGITS = 8
+# Digests computed by one generated method. Many more would make it too large for the JIT compiler.
+DIGESTS_PER_PIECE = 16
 
 
 class Trial(NamedTuple):
@@ -44,7 +47,7 @@ def draw_samples(df: DataFrame, n: int, id_col: str, key: str, trials: Sequence[
     a cut fall outside the margin, the sizes do not add up and the draw is repeated with a wider one.
     """
     sizes = np.array([share_size(trial.pct, n) for trial in trials])
-    salts = constant([f"{seed}:{trial.pct}:{trial.rep}:" for trial in trials], "array<string>")
+    salts = [f"{seed}:{trial.pct}:{trial.rep}:" for trial in trials]
     tasks = task_count(df.sparkSession, n * len(trials), fewest_rows=50_000, most_rows=100_000_000)
     rows = df.select(key, F.col(id_col).cast("string").alias("_id")).repartition(tasks, "_id")
     margin = CUT_MARGIN
@@ -55,14 +58,15 @@ def draw_samples(df: DataFrame, n: int, id_col: str, key: str, trials: Sequence[
             break
         margin *= 2
 
-    by_digest = Window.partitionBy("trial").orderBy(F.md5(F.concat(F.get(salts, "trial"), "_id")))
+    digest = F.md5(F.concat(F.get(constant(salts, "array<string>"), "trial"), "_id"))
     completing = (
         calls.select(key, "_id", F.explode("close").alias("trial"))
         .repartition(tasks, "trial")
-        .withColumn("place", F.row_number().over(by_digest))
+        .withColumn("place", F.row_number().over(Window.partitionBy("trial").orderBy(digest)))
         .where(F.col("place") <= F.get(constant((sizes - least).tolist(), "array<bigint>"), "trial"))
     )
-    draws = calls.select(key, "sure").unionByName(completing.select(key, "trial"), allowMissingColumns=True)
+    sure = calls.where("tally IS NULL").select(key, "sure")
+    draws = sure.unionByName(completing.select(key, "trial"), allowMissingColumns=True)
     words = (
         f"bit_or(if(trial div {WORD_BITS} = {word}, shiftleft(1L, trial % {WORD_BITS}), sure[{word}]))"
         for word in range(_words(len(trials)))
@@ -82,26 +86,44 @@ def _band(size: int, n: int, margin: float) -> list[str]:
     return ["g" if bound >= 1 else f"{int(bound * 16**PREFIX_DIGITS):0{PREFIX_DIGITS}x}" for bound in bounds]
 
 
-def _call_draws(rows: DataFrame, salts: Column, bands: Sequence[list[str]]) -> DataFrame:
+def _call_draws(rows: DataFrame, salts: list[str], bands: Sequence[list[str]]) -> DataFrame:
     """Add the bits of the trials that are ``sure`` to draw the row, and the list of those where it is a ``close`` call.
 
-    The first row of each batch also carries the batch's ``tally`` of both by trial, which saves unpacking them again.
+    Each task ends with one more row, its ``tally`` of both by trial, which saves unpacking the bits to count them.
     """
     low, high = np.array(bands, f"S{PREFIX_DIGITS}").view(">u8").astype(np.uint64).T.copy()
-    names, padding = [*rows.columns, "sure", "close", "tally"], ((0, 0), (0, -len(bands) % WORD_BITS))
+    padded = salts + [""] * (-len(salts) % DIGESTS_PER_PIECE)
+    pieces = [list(piece) for piece in batched(padded, DIGESTS_PER_PIECE)]
+    columns = f"{rows.schema.toNullable().toDDL()}, sure array<bigint>, close array<int>, tally array<bigint>"
+    schema, n_trials, n_pieces = arrow_schema(columns), len(salts), len(pieces)
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefixes = np.frombuffer(b"".join(batch["prefixes"].to_pylist()), ">u8").reshape(batch.num_rows, -1)
+        tally = np.zeros((2, n_trials), dtype=np.int64)
+        for batch in _in_multiples(batches, n_pieces):
+            own = batch.drop_columns("digests").take(np.arange(0, batch.num_rows, n_pieces))
+            digests = np.frombuffer(b"".join(batch["digests"].to_pylist()), ">u8").reshape(own.num_rows, -1)
+            prefixes = digests[:, :: DIGEST_DIGITS // PREFIX_DIGITS][:, :n_trials].astype(np.uint64)
             sure, possible = prefixes < low, prefixes < high
-            words = np.packbits(np.pad(sure, padding), axis=1, bitorder="little").view("<i8")
-            close = pa.array([np.flatnonzero(row) for row in possible & ~sure], pa.list_(pa.int32()))
-            tally = [np.append(sure.sum(axis=0), possible.sum(axis=0))] + [None] * (batch.num_rows - 1)
-            yield pa.record_batch([*batch.columns[:-1], pa.array(list(words)), close, pa.array(tally)], names)
-
-    hashed = F.transform(salts, lambda salt: F.substring(F.md5(F.concat(salt, "_id")), 1, PREFIX_DIGITS))
-    schema = f"{rows.schema.toNullable().toDDL()}, sure array<bigint>, close array<int>, tally array<bigint>"
-    return rows.withColumn("prefixes", F.concat_ws("", hashed).cast("binary")).mapInArrow(call, schema)
+            tally += sure.sum(axis=0), possible.sum(axis=0)
+            bits = np.packbits(np.pad(sure, ((0, 0), (0, -n_trials % WORD_BITS))), axis=1, bitorder="little")
+            close = [np.flatnonzero(row) for row in possible & ~sure]
+            yield pa.record_batch([*own.columns, list(bits.view("<i8")), close, [None] * own.num_rows], schema=schema)
+        yield pa.RecordBatch.from_pylist([{"tally": tally.ravel()}], schema)
+
+    hashes = ", ".join(f"md5(concat(salts[{i}], binary(_id)))" for i in range(DIGESTS_PER_PIECE))
+    salted = rows.withColumn("salts", F.explode(constant(pieces, "array<array<string>>").cast("array<array<binary>>")))
+    return salted.withColumn("digests", F.expr(f"binary(concat({hashes}))")).drop("salts").mapInArrow(call, columns)
+
+
+def _in_multiples(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches whose length is a multiple of ``size``."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        whole = batch.num_rows - batch.num_rows % size
+        rest = [batch.slice(whole)]
+        if whole:
+            yield batch.slice(0, whole)
 
 
 def _tally(calls: DataFrame, n_trials: int) -> np.ndarray:

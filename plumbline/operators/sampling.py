@@ -44,8 +44,8 @@ def _check_percent(percent: float) -> None:
 
 def with_shuffle_position(df: DataFrame, id_col: str, name: str, seed: int = SEED) -> DataFrame:
     """Add each row's position, from 1, in the shuffled table."""
-    # Leading hex digits make even buckets: at least 16 per task, and a million at most.
-    digits = min(5, 1 + math.ceil(math.log(parallelism(df.sparkSession), 16)))
+    # Leading hex digits make even buckets: at least 256 per task, and a million at most.
+    digits = min(5, 2 + math.ceil(math.log(parallelism(df.sparkSession), 16)))
     bucket = F.expr(f"int(conv(left(_digest, {digits}), 16, 10))")
     shuffled = df.withColumn("_digest", shuffle_digest(id_col, seed))
     return number_in_buckets(shuffled, bucket, ["_digest", id_col], name).drop("_digest")

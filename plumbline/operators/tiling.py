@@ -16,15 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.functions.design import constant, count_below
+from plumbline.functions.design import constant
 from plumbline.functions.proximity import BLOCK_DISTANCES, Boxes, Neighbours, contenders, halves, nearest, self_first
 from plumbline.operators.joins import attach, measure
-from plumbline.operators.ordering import ROW_BITS
-from plumbline.runtime import materialize, task_count
+from plumbline.operators.ordering import ROW_BITS, with_count_below
+from plumbline.runtime import arrow_schema, materialize, task_count
 
 POINT_COLUMNS = ("_x", "_y", "_id", "_asks", "_offers")
 TILE_ROWS = 1 << 16
@@ -52,7 +52,7 @@ class Tiles:
         own_row_first: bool = True,
     ) -> DataFrame:
         """Call ``function(tile, blocks)`` on each tile. The blocks give each query's neighbours as rows of the tile."""
-        k = self.k
+        k, types = self.k, arrow_schema(schema)
 
         def search(tile: pa.Table) -> pa.Table:
             asking, offering = np.flatnonzero(tile["_asks"].to_numpy()), _offered(tile, k)
@@ -61,7 +61,8 @@ class Tiles:
                 Neighbours(asking[block.rows], offering[block.found], block.squared)
                 for block in nearest(points[:, asking], points[:, offering], k)
             )
-            return function(tile, map(self_first, blocks) if own_row_first else blocks)
+            # Spark sends timestamps in the session's time zone, but takes them back only in UTC.
+            return function(tile, map(self_first, blocks) if own_row_first else blocks).cast(types)
 
         # Sending tiles back to the task that cut them keeps the even load of the sort; hashing them would not.
         placed = self.rows.withColumn("_task", F.shiftright("_tile", ROW_BITS).cast("int"))
@@ -82,7 +83,7 @@ def build_tiles(points: DataFrame, n: int, n_offered: int, k: int, exact_ranks:
     order = ["_slab", "_y", "_x", F.desc("_offers"), "_id"]
     row = f"_place % {1 << ROW_BITS}"
     home = materialize(
-        points.withColumn("_slab", _slab(points, n, slabs))
+        _with_slabs(points, n, slabs)
         .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .withColumn("_place", F.monotonically_increasing_id())
@@ -95,12 +96,12 @@ def build_tiles(points: DataFrame, n: int, n_offered: int, k: int, exact_ranks:
     return Tiles(home.unionByName(halo), k, tasks)
 
 
-def _slab(points: DataFrame, n: int, slabs: int) -> Column:
-    """A point's slab, cutting at quantiles of a bounded sample of x. The cuts affect the speed, never the result."""
+def _with_slabs(points: DataFrame, n: int, slabs: int) -> DataFrame:
+    """Add ``_slab``, cutting at quantiles of a bounded sample of x. The cuts affect the speed, never the result."""
     share = min(1.0, slabs * SAMPLED_POINTS_PER_SLAB / n)
     sample = [x for (x,) in points.select("_x").sample(share, seed=0).collect()] if slabs > 1 else []
     cuts = np.quantile(sample or [0.0], np.arange(1, slabs) / slabs, method="lower").tolist()
-    return count_below(constant(cuts, "array<double>"), F.col("_x"), len(cuts))
+    return with_count_below(points, "_slab", "_x", constant(cuts, "array<double>"), len(cuts))
 
 
 def _points(rows: pa.Table) -> np.ndarray:
@@ -213,11 +214,11 @@ def _probes_within(
 def _halo(probes: DataFrame, offers: DataFrame, k: int, tasks: int) -> DataFrame:
     """The points that answer the probes, once for each tile that asked, labelled with that tile."""
     schema = offers.drop("_share").schema
-    names = schema.names
+    types = arrow_schema(schema)
 
     def answer(asked: pa.Table, tile: pa.Table) -> pa.Table:
         if not asked.num_rows:
-            return tile.select(names).slice(0, 0)
+            return types.empty_table()
         offering, reach = _offered(tile, k), asked["_reach"].to_numpy()
         askers, asker = np.unique(asked["_home"].to_numpy(), return_inverse=True)
         copies = []
@@ -226,7 +227,7 @@ def _halo(probes: DataFrame, offers: DataFrame, k: int, tasks: int) -> DataFrame
             copies.append(np.unique(pairs[block.squared <= reach[block.rows, None]]))
         destination, row = np.divmod(np.unique(np.concatenate(copies)), tile.num_rows)
         relabelled = {"_tile": askers[destination], "_asks": np.zeros(len(row), dtype=bool)}
-        return pa.table({name: relabelled[name] if name in relabelled else tile[name].take(row) for name in names})
+        return pa.table({name: tile[name].take(row) for name in types.names} | relabelled).cast(types)
 
     asked, tiles = (df.repartition(tasks, "_tile", "_share").groupBy("_tile", "_share") for df in (probes, offers))
     return asked.cogroup(tiles).applyInArrow(answer, schema)

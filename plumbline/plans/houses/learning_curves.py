@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.design import constant, count_below
+from plumbline.functions.design import constant
 from plumbline.functions.factor import Factor
 from plumbline.functions.measures import error_band, mean_and_deviation
 from plumbline.operators.least_squares import collect_factors, factorize
+from plumbline.operators.ordering import with_count_below
 from plumbline.operators.resampling import Trial
 from plumbline.operators.sampling import SEED, shuffle_cuts, shuffle_digest
 from plumbline.plans.houses.models import held_out_factor
@@ -75,6 +76,6 @@ def _increments(houses: DataFrame, percents: Sequence[int], repeats: int) -> dic
     digest = shuffle_digest("row_id", SEED, F.col("rep"))
     found = {(rep, percent): cut for rep, percent, cut in shuffle_cuts(dealt, digest, percents, ["rep"]).collect()}
     cuts = [[found.get((rep, percent), "") for percent in percents] for rep in range(repeats)]
-    step = count_below(F.get(constant(cuts, "array<array<string>>"), "rep"), F.col("digest"), len(percents))
-    placed, keys = dealt.withColumn("digest", digest).withColumn("step", step), ["rep", "step"]
+    own_cuts, keys = F.get(constant(cuts, "array<array<string>>"), "rep"), ["rep", "step"]
+    placed = with_count_below(dealt.withColumn("digest", digest), "step", "digest", own_cuts, len(percents))
     return collect_factors(factorize(placed, feature_columns(houses), LABEL, keys), keys)

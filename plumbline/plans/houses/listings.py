@@ -14,8 +14,8 @@ from plumbline.sources.tables import read_table
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings without their redeliveries."""
-    return read_table(spark, data_dir, "house_listings").dropDuplicates(["listing_id"])
+    """The houses on offer, without redeliveries."""
+    return read_table(spark, data_dir, "house_listings").drop("listed_at").dropDuplicates(["listing_id"])
 
 
 def score_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

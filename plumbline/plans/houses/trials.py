@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ def run_trials(sides: Sides, trials: Sequence[Trial], batch_size: int = TRIALS_P
     spark, trials = sides.train.sparkSession, sorted(set(trials))
     if not trials:
         return
-    batches = [trials[start : start + batch_size] for start in range(0, len(trials), batch_size)]
+    batches = list(batched(trials, batch_size))
     n = sides.train.count()
 
     def draw(batch: Sequence[Trial]) -> Measured:

@@ -5,7 +5,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.conditions import finite
+from plumbline.functions.conditions import finite, finite_list
 from plumbline.functions.factor import Factor
 from plumbline.operators.joins import attach
 from plumbline.operators.least_squares import factorize, solve_factors
@@ -25,7 +25,7 @@ EXCESS_OF_LABEL = 1e-9
 def read_usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples with a finite label and a non-empty list of finite features, with the list's length as ``width``."""
     samples = read_table(spark, data_dir, "fit_samples").withColumn("width", F.array_size("features"))
-    return samples.where(f"{finite('y')} AND width > 0 AND forall(features, value -> {finite('value')})")
+    return samples.where(f"{finite('y')} AND {finite_list('features')}")
 
 
 def _terms(models: DataFrame, *columns: str) -> DataFrame:

@@ -78,9 +78,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a column list such as ``'k int, loss double'``."""
-    return to_arrow_schema(StructType.fromDDL(columns))
+def arrow_schema(columns: str | StructType) -> pa.Schema:
+    """The Arrow form, with timestamps in UTC, of a schema or of a column list such as ``'k int, loss double'``."""
+    return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
 
 def arrow_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -90,3 +90,9 @@ def test_means_along_a_line(spark):
     means = rows_of(with_neighbour_means(houses, ["grade", "view"], "row_id").orderBy("row_id"))
     assert [row["grade_closest15"] for row in means] == [7.0] * 8 + [8.0] * 8 + [None]
     assert [row["view_closest15"] for row in means] == [1.0] * 8 + [None] * 9
+
+
+def test_other_columns_pass_through_in_any_time_zone(spark, settings):
+    settings("spark.sql.session.timeZone", "Asia/Tokyo")
+    houses = frame(spark, scatter("uniform", 300)).selectExpr("*", "timestamp(row_id) AS at", "array('a') AS tags")
+    assert_rows(with_neighbour_means(houses, ["lat"], "row_id").drop("lat_closest15"), houses, "row_id", rel=0)

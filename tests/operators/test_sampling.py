@@ -51,7 +51,8 @@ def test_a_stable_split_ignores_other_rows_but_not_the_seed(spark):
 
 
 @pytest.mark.parametrize("margin", [resampling.CUT_MARGIN, 0.5])
-def test_packed_samples_equal_single_draws(spark, monkeypatch, margin):
+def test_packed_samples_equal_single_draws(spark, settings, monkeypatch, margin):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(resampling, "CUT_MARGIN", margin)
     table, trials = ids(spark, 1000), resampling.trial_grid([0, 1, 2, 29, 50, 99, 100], 19)
     rows = rows_of(table)

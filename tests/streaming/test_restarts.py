@@ -1,6 +1,9 @@
 """Streams give the same final result whatever the batches, the order of arrival and the failures on the way."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -51,6 +54,24 @@ def test_a_stream_survives_stops_and_failures(spark, awkward_dir, tmp_path, monk
     assert_rows(job(spark, source, out_dir, Pace(files_per_batch=1)), job(spark, awkward_dir), key, absolute=1e-5)
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tiny_dir, tmp_path):
+    sales = load(tiny_dir, "house_sales")
+    source = save(tmp_path / "in", "house_sales", sales[200:], part=0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(houses.track_houses, spark, source, tmp_path / "out", Pace(interval="200 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            staged = Path(save(tmp_path / "staged", "house_sales", sales[:200]))
+            (staged / "house_sales.parquet").rename(f"{source}/house_sales.parquet/part-1.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result(), houses.track_houses(spark, tiny_dir), "house_id")
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tiny_dir, tmp_path):
     houses.track_houses(spark, tiny_dir, tmp_path)
     progress = tmp_path / "houses" / "_progress"
