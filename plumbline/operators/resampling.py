@@ -56,6 +56,8 @@ def draw_samples(df: DataFrame, n: int, id_col: str, key: str, trials: Sequence[
         least, most = _tally(calls, len(trials))
         if ((least <= sizes) & (sizes <= most)).all():
             break
+        if margin > n:
+            raise ValueError(f"The table does not have the stated {n} rows")
         margin *= 2
 
     digest = F.md5(F.concat(F.get(constant(salts, "array<string>"), "trial"), "_id"))

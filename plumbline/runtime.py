@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -72,10 +72,26 @@ def spread(scan: DataFrame, id_col: str) -> DataFrame:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent actions as concurrent Spark jobs and return their results in order."""
+    """Run independent actions as concurrent Spark jobs and return their results in order.
+
+    If one fails, the others' jobs are cancelled and its error is raised.
+    """
+    tag = f"plumbline-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], object]) -> object:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
+        finished, unfinished = wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(wait=False, cancel_futures=True)
+        while unfinished := [future for future in unfinished if not future.done()]:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            wait(unfinished, timeout=0.5)
+    for future in finished:
+        future.result()
+    return [future.result() for future in futures]
 
 
 def arrow_schema(columns: str | StructType) -> pa.Schema:

@@ -88,7 +88,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> int:
         version = self.next_version() if version is None else version
-        rows.write.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         self._schema = rows.schema
         return version
 

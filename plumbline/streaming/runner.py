@@ -85,11 +85,14 @@ def run_stream(
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
-        if number < table.next_version():
+        expected = table.next_version()
+        if number == expected:
+            write(batch, number)
+        elif number == expected - 1:
             # The batch must still be computed, because that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, number)
+            raise RuntimeError(f"{table.folder} expects batch {expected}, but the stream's progress is at {number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)

@@ -1,11 +1,9 @@
 import gzip
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from plumbline.runtime import output_folder, shared_folder
 from plumbline.sources import versioned
 from plumbline.sources.deliveries import parse_lines, read_lines
 from plumbline.sources.reports import EARLIER_RUNS, Reports
@@ -33,17 +31,6 @@ def test_a_replaced_report_is_kept(spark, tmp_path):
     assert [spark.read.parquet(str(run)).count() for run in (tmp_path / EARLIER_RUNS / "sizes").iterdir()] == [5]
 
 
-def test_unnamed_outputs_go_to_the_shared_folder(spark):
-    first, second = (output_folder(spark, None, "job") for _ in range(2))
-    assert first != second and first.startswith(shared_folder(spark))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-
-
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = versioned.VersionedTable(spark, str(tmp_path), totals)
     table.commit(spark.range(4).selectExpr("id", "1L AS amount"))

@@ -72,6 +72,12 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tiny_dir, tmp
     assert_rows(running.result(), houses.track_houses(spark, tiny_dir), "house_id")
 
 
+def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, tiny_dir, tmp_path):
+    VersionedTable(spark, f"{tmp_path}/running_price_model").replace(spark.range(1), version=7)
+    with pytest.raises(StreamingQueryException, match="expects batch 8"):
+        houses.track_price_model(spark, tiny_dir, tmp_path)
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tiny_dir, tmp_path):
     houses.track_houses(spark, tiny_dir, tmp_path)
     progress = tmp_path / "houses" / "_progress"
