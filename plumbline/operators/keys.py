@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from plumbline.functions.conditions import quoted
 from plumbline.operators.joins import attach, measure
@@ -30,8 +31,13 @@ def collapse_repeats(df: DataFrame, key: str, order_col: str, label: str, count_
 
     This is a plain aggregation, so a hot key is reduced before the shuffle, and ``df`` may be a stream.
     """
-    # One aggregate per column, rather than one over a struct, lets Spark prune columns and aggregate by hashing.
-    first = {name: f"min_by({quoted(name)}, {quoted(order_col)})" for name in df.columns if name != key}
+    copied = [name for name in df.columns if name not in (key, label)]
+    if all(isinstance(df.schema[name].dataType, NumericType) for name in copied):
+        first = {name: f"min_by({quoted(name)}, {quoted(order_col)})" for name in copied}
+    else:
+        # Text rules out hash aggregation, and in a sorted one a single struct is cheaper than many aggregates.
+        row = f"min_by(struct({', '.join(map(quoted, copied))}), {quoted(order_col)})"
+        first = {name: f"{row}.{quoted(name)}" for name in copied}
     aggregates = first | {label: f"avg({quoted(label)})", count_col: "count(*)"}
     by_key = df.where(F.col(key).isNotNull()).groupBy(key)
     merged = by_key.agg(*(F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in aggregates.items()))

@@ -24,7 +24,7 @@ from plumbline.functions.design import constant
 from plumbline.functions.proximity import BLOCK_DISTANCES, Boxes, Neighbours, contenders, halves, nearest, self_first
 from plumbline.operators.joins import attach, measure
 from plumbline.operators.ordering import ROW_BITS, with_count_below
-from plumbline.runtime import arrow_schema, materialize, task_count
+from plumbline.runtime import arrow_schema, materialize, materialize_with_totals, task_count
 
 POINT_COLUMNS = ("_x", "_y", "_id", "_asks", "_offers")
 TILE_ROWS = 1 << 16
@@ -235,9 +235,11 @@ def _halo(probes: DataFrame, offers: DataFrame, k: int, tasks: int) -> DataFrame
 
 def _share_busy_tiles(probes: DataFrame, offers: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     """Add ``_share``, which divides the probes of a much-asked tile among several copies of that tile."""
-    if n <= PROBES_PER_GROUP:
+    most_per_tile = n
+    if most_per_tile > PROBES_PER_GROUP:
+        probes, (most_per_tile,) = materialize_with_totals(probes, F.lit(1))
+    if most_per_tile <= PROBES_PER_GROUP:
         return probes.withColumn("_share", F.lit(0)), offers.withColumn("_share", F.lit(0))
-    probes = materialize(probes)
     shares = probes.groupBy("_tile").agg(F.expr(f"int(ceil(count(*) / {PROBES_PER_GROUP})) AS _shares"))
     busy = measure(shares.where("_shares > 1"))
 

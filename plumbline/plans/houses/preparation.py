@@ -53,7 +53,7 @@ def split_sales(sales: DataFrame, percent: float = TRAIN_PERCENT, seed: int = SE
 def training_houses(sales: DataFrame) -> DataFrame:
     """One row per house with a valid sale, holding only identifiers, the label and features."""
     require_columns(sales, ["row_id", "house_id", LABEL, *ATTRIBUTES])
-    return merged_houses(sales).drop("n_sales", *DROPPED)
+    return merged_houses(sales, without=DROPPED).drop("n_sales")
 
 
 def prepare_for_training(sales: DataFrame, counts: Sequence[int] = (NEIGHBOURS,)) -> DataFrame:

@@ -1,5 +1,7 @@
 """What makes a sale valid, and how a house is repaired when it must be scored regardless."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.conditions import complete, positive
@@ -48,9 +50,9 @@ def read_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_sales(read_table(spark, data_dir, "house_sales"))
 
 
-def merged_houses(sales: DataFrame) -> DataFrame:
+def merged_houses(sales: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """One row per known house: its first valid sale, with the mean ``price`` and the number ``n_sales`` of them all."""
-    return collapse_repeats(valid_sales(sales), "house_id", "row_id", "price", "n_sales")
+    return collapse_repeats(valid_sales(sales).drop(*without), "house_id", "row_id", "price", "n_sales")
 
 
 def repaired(houses: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # By default this is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     # Naming the separator stops the parser from rewriting carriage returns inside quoted text.
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",

@@ -1,10 +1,12 @@
 import gzip
+import itertools
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from plumbline.sources import versioned
+from plumbline.sources.csv_files import read_csv, write_csv
 from plumbline.sources.deliveries import parse_lines, read_lines
 from plumbline.sources.reports import EARLIER_RUNS, Reports
 from plumbline.sources.tables import LINE_COLUMNS
@@ -78,3 +80,12 @@ def test_numbers_are_read_exactly_or_not_at_all(spark):
     lines = spark.createDataFrame(as_lines([["a,b", *(f"{text},{text}" for text in cases)]]), LINE_COLUMNS)
     parsed = parse_lines(lines, "a bigint, b double").orderBy("row_id").select("a", "b")
     assert dict(zip(cases, map(tuple, parsed.collect()))) == cases
+
+
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    # Every string of up to three characters that CSV parsers treat specially; made up for the test.
+    special = ['"', "\\", ",", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "\u2028", "\U0001f30d", "a"]
+    texts = ["".join(chars) for length in (1, 2, 3) for chars in itertools.product(special, repeat=length)]
+    table = spark.createDataFrame([(text, i, text) for i, text in enumerate(texts)], "first string, id int, last string")
+    write_csv(table, f"{tmp_path}/csv")
+    assert_rows(read_csv(spark, f"{tmp_path}/csv", table.schema), table, "id")
