@@ -56,7 +56,7 @@ def sample_factors(
 
     def factorize_tile(tile: pa.Table, blocks: Iterator[Neighbours]) -> pa.Table:
         held = membership_matrix(tile["samples"], n_samples)
-        values, own = value_matrix(tile, averaged), value_matrix(tile, [*features, label])
+        values, own = _narrowed(value_matrix(tile, averaged), k), value_matrix(tile, [*features, label])
         factors, sizes = [np.empty((0, stride))] * n_samples, np.zeros(n_samples, dtype=int)
         for group in _regroup(blocks):
             parts = [_sums_within_samples(block, held, values, k) for block in group]
@@ -65,7 +65,7 @@ def sample_factors(
             design = np.vstack([np.ones(rows.shape[1]), rows[:-1], sums[0], rows[-1]])
             sizes += usable.sum(axis=1)
             for sample in range(n_samples):
-                design[-1 - len(averaged) : -1] = sums[sample] / k
+                design[-1 - len(averaged) : -1] = np.divide(sums[sample], k, dtype=float)
                 factors[sample] = shrink(np.hstack([factors[sample].T, design.compress(usable[sample], axis=1)]).T)
         short = held[tile["_asks"].to_numpy()].sum(axis=0, dtype=int) - sizes
         fitted = [(sample, True, sizes[sample], stride, factors[sample].ravel()) for sample in np.flatnonzero(sizes)]
@@ -80,6 +80,12 @@ def sample_factors(
     )
 
 
+def _narrowed(values: np.ndarray, k: int) -> np.ndarray:
+    """The values in single precision, which is twice as fast, if every sum of k of them is still exact in it."""
+    exact = (values == np.rint(values)).all() and np.abs(values).max() * k <= 1 << 24
+    return values.astype(np.float32) if exact else values
+
+
 def _regroup(blocks: Iterator[Neighbours]) -> Iterator[list[Neighbours]]:
     """The blocks in groups of about `ROWS_PER_FACTOR_STEP` rows."""
     group, size = [], 0
@@ -101,7 +107,7 @@ def _sums_within_samples(
     Also says, by sample and row, whether the sample holds the row and k neighbours of it.
     """
     wanted = held[block.rows].astype(np.min_scalar_type(k)) * k
-    sums = np.zeros((len(block.rows), values.shape[1], held.shape[1]))
+    sums = np.zeros((len(block.rows), values.shape[1], held.shape[1]), values.dtype)
     for start in range(0, block.found.shape[1], RANKS_PER_STEP):
         # Large samples find their neighbours early, so later steps concern ever fewer of the leading samples.
         unfinished = np.flatnonzero(wanted.any(axis=0))
@@ -113,7 +119,8 @@ def _sums_within_samples(
         for rank in taken:
             np.minimum(rank, wanted, out=rank)
             wanted -= rank
-        sums[:, :, :active] += values[found].transpose(0, 2, 1) @ taken.transpose(1, 0, 2).astype(float, order="C")
+        weights = taken.transpose(1, 0, 2).astype(values.dtype, order="C")
+        sums[:, :, :active] += values[found].transpose(0, 2, 1) @ weights
     usable = held[block.rows].astype(bool)
     usable[:, : wanted.shape[1]] &= wanted == 0
     return np.ascontiguousarray(sums.T), np.ascontiguousarray(usable.T)

@@ -2,10 +2,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline.operators import sample_fits
-from plumbline.operators.resampling import trial_grid
+from plumbline.operators.resampling import Trial, trial_grid
 from plumbline.plans.houses import learning_curves, trials
+from plumbline.plans.houses.preparation import split_sales
+from plumbline.sources.tables import read_table
 from plumbline.sources.versioned import VersionedTable
 from tests.support import awkward, brute
 from tests.support.compare import assert_rows, records, rows_of
@@ -78,6 +81,12 @@ def test_tiny_samples_keep_their_rows(spark, tiny_dir):
     assert_rows(trials.trial_losses(spark, tiny_dir, trials=grid), expected_losses(tiny_dir, grid), "pct rep", rel=1e-5)
 
 
+def test_fractional_neighbour_values_keep_their_precision(spark, tiny_dir):
+    sides = split_sales(read_table(spark, tiny_dir, "house_sales").withColumn("grade", F.col("grade") / 7 + 1000))
+    (batched,) = trials.run_trials(sides, [Trial(80, 0)])
+    assert_rows(batched, trials.run_one_trial(sides, Trial(80, 0)).select(*batched.columns), "pct")
+
+
 def test_a_search_that_is_too_shallow_is_deepened(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(sample_fits, "RETRY_CHANCE", 1e9)
     grid = trial_grid([30, 100], 2)
