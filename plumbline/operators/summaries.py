@@ -46,6 +46,7 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], shrink: Shrink) -
     if lanes > 1:
         laned = merged.withColumn("_lane", F.spark_partition_id() % lanes).repartition(*keys, "_lane")
         merged = merge_locally(laned.drop("_lane"))
+    # What meets here is one small matrix per lane or task, never source rows.
     return merge_locally(merged.repartition(*keys) if keys else merged.repartition(1))
 
 

@@ -106,5 +106,5 @@ def arrow_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
-    """A DataFrame of a few computed figures, such as a model's coefficients."""
+    """A DataFrame of a few computed figures, such as a model's coefficients. It is written as one file."""
     return spark.createDataFrame(pa.Table.from_batches([arrow_batch(rows, arrow_schema(columns))])).coalesce(1)

@@ -24,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 BATCH_BYTES_PER_CORE = 128 << 20
+# By default Spark skips a file whose timestamp is a week older than the newest that it has seen.
+MAX_FILE_AGE = "100000d"
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Pace:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """The files of a table as they arrive, with its declared schema, in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:

@@ -1,5 +1,6 @@
 """Streams give the same final result whatever the batches, the order of arrival and the failures on the way."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -72,6 +73,15 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tiny_dir, tmp
     assert_rows(running.result(), houses.track_houses(spark, tiny_dir), "house_id")
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tiny_dir, tmp_path):
+    sales, source = load(tiny_dir, "house_sales"), tmp_path / "in"
+    houses.track_houses(spark, save(source, "house_sales", sales[200:], part=0), tmp_path / "out")
+    save(source, "house_sales", sales[:200], part=1)
+    os.utime(source / "house_sales.parquet" / "part-1.parquet", (0, 0))
+    resumed = houses.track_houses(spark, str(source), tmp_path / "out")
+    assert_rows(resumed, houses.track_houses(spark, tiny_dir), "house_id")
+
+
 def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, tiny_dir, tmp_path):
     VersionedTable(spark, f"{tmp_path}/running_price_model").replace(spark.range(1), version=7)
     with pytest.raises(StreamingQueryException, match="expects batch 8"):

@@ -1,8 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor, wait
 from types import SimpleNamespace
 
 import pytest
 
+from plumbline.plans.houses.preparation import training_table
+from plumbline.plans.houses.sales import export_register
 from plumbline.runtime import output_folder, run_together, shared_folder
+from tests.support.compare import assert_rows, rows_of
 
 
 def test_unnamed_outputs_go_to_the_shared_folder(spark):
@@ -21,3 +25,15 @@ def test_a_failure_cancels_the_actions_that_run_with_it(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, endless.count, lambda: 1 / 0)
     assert run_together(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
+
+
+@pytest.mark.parametrize(("job", "key"), [(training_table, "house_id"), (export_register, "sort_no")])
+def test_jobs_survive_the_loss_of_their_shuffle_output(spark, awkward_dir, job, key):
+    expected, environment = rows_of(job(spark, awkward_dir)), spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lambda: rows_of(job(spark, awkward_dir)))
+        # Three losses, because Spark gives a stage up after its fourth.
+        for _ in range(3):
+            wait([running], timeout=0.4)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(running.result(), expected, key)
