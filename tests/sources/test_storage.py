@@ -86,6 +86,7 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
     # Every string of up to three characters that CSV parsers treat specially; made up for the test.
     special = ['"', "\\", ",", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "\u2028", "\U0001f30d", "a"]
     texts = ["".join(chars) for length in (1, 2, 3) for chars in itertools.product(special, repeat=length)]
-    table = spark.createDataFrame([(text, i, text) for i, text in enumerate(texts)], "first string, id int, last string")
+    rows = [(text, i, text) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "first string, id int, last string")
     write_csv(table, f"{tmp_path}/csv")
     assert_rows(read_csv(spark, f"{tmp_path}/csv", table.schema), table, "id")
