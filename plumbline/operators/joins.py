@@ -1,21 +1,24 @@
 """Joins of many rows to per-key values and to model catalogues, safe for hot keys and for any table size."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from plumbline.functions.conditions import all_of, quoted
-from plumbline.runtime import materialize, materialize_with_totals
+from plumbline.functions.design import constant
+from plumbline.functions.names import unused_name
+from plumbline.runtime import materialize_with_totals, parallelism
 
 BROADCAST_SETTING = "spark.plumbline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
-HOT_KEYS = 10_000
 HOT_KEY_SAMPLE = 0.01
+SLOTS_PER_TASK = 8
+STREAM_SALTS = 32
 
 
 class Measured(NamedTuple):
@@ -43,28 +46,41 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row, or a few, per key; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
-    The table is measured first and broadcast if it is small. Otherwise only the entries of the `HOT_KEYS` most
-    frequent keys are broadcast, so that their rows stay where they are. All other rows are shuffled, and none of
-    their keys holds more than about ``1 / HOT_KEYS`` of the rows.
+    The table is measured first and broadcast if it is small. Otherwise nothing is broadcast. The rows of a frequent
+    key are then dealt to as many tasks as their share calls for, and each of those gets a copy of the key's entries.
+    The shares come from a sample, so materialize ``rows`` first if they are costly to compute. A stream cannot be
+    sampled, so each of its keys is dealt to up to `STREAM_SALTS` tasks.
     """
-    aliases = {key: f"_key{position}" for position, key in enumerate(keys)}
-
-    def join(left: DataFrame, right: DataFrame, kind: str, nulls_match: bool = True) -> DataFrame:
-        equals = "<=>" if nulls_match else "="
-        condition = F.expr(all_of(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()))
-        return left.join(right.withColumnsRenamed(aliases), condition, kind).drop(*aliases.values())
-
     lookup = per_key if isinstance(per_key, Measured) else measure(per_key)
+    aliases = {key: unused_name(f"key{position}", rows, lookup.table) for position, key in enumerate(keys)}
+    entries, equals = lookup.table.withColumnsRenamed(aliases), "<=>" if null_safe else "="
+    same_key = F.expr(all_of(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()))
     if lookup.portions == 1:
-        return join(rows, F.broadcast(lookup.table), how, null_safe)
+        return rows.join(F.broadcast(entries), same_key, how).drop(*aliases.values())
+
+    row_key = [F.col(quoted(key)) for key in keys]
+    entry_key = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items()]
+    salts = _salt_counts(rows, row_key)
+    salt, entry_salt = (unused_name(name, rows, entries) for name in ("salt", "entry_salt"))
+    dealt = rows.withColumn(salt, F.spark_partition_id() % salts(row_key))
+    copied = entries.withColumn(entry_salt, F.explode(F.sequence(F.lit(0), salts(entry_key) - 1)))
+    joined = dealt.join(copied.hint("merge"), same_key & (F.col(salt) == F.col(entry_salt)), how)
+    return joined.drop(salt, entry_salt, *aliases.values())
+
+
+def _salt_counts(rows: DataFrame, row_key: Sequence[Column]) -> Callable[[Sequence[Column]], Column]:
+    """How many tasks share a key. Keys are hashed to a fixed number of slots, and few slots can be crowded."""
+    tasks = parallelism(rows.sparkSession)
     if rows.isStreaming:
-        return join(rows, lookup.table.hint("merge"), how, null_safe)
+        return lambda key: F.lit(min(tasks, STREAM_SALTS))
+
+    def slot(key: Sequence[Column]) -> Column:
+        return F.pmod(F.xxhash64(*key), tasks * SLOTS_PER_TASK).cast("int")
 
-    frequencies = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*keys)))
-    in_place = join(join(rows, hot, "semi"), F.broadcast(join(lookup.table, hot, "semi")), how, null_safe)
-    shuffled = join(join(rows, hot, "anti"), lookup.table.hint("merge"), how, null_safe)
-    return in_place.unionByName(shuffled)
+    sampled = dict(rows.select(slot(row_key).alias("slot")).sample(HOT_KEY_SAMPLE, 0).groupBy("slot").count().collect())
+    per_task = max(1, sum(sampled.values())) / tasks
+    counts = [max(1, math.ceil(sampled.get(number, 0) / per_task)) for number in range(tasks * SLOTS_PER_TASK)]
+    return lambda key: F.get(constant(counts, "array<int>"), slot(key))
 
 
 def for_each_model(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -19,16 +19,26 @@ def per_key(spark):
 @pytest.mark.parametrize("broadcast_bytes", [joins.DEFAULT_BROADCAST_BYTES, 1000])
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_attach_equals_a_plain_join(rows, per_key, settings, monkeypatch, how, null_safe, broadcast_bytes):
+def test_attach_equals_a_plain_join(rows, per_key, settings, how, null_safe, broadcast_bytes):
     settings(joins.BROADCAST_SETTING, broadcast_bytes)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
     other = per_key.withColumnRenamed("key", "other")
     expected = rows.join(other, rows.key.eqNullSafe(other.other) if null_safe else rows.key == other.other, how)
     joined = joins.attach(rows, per_key, ["key"], how, null_safe)
     assert ("SortMergeJoin" in plan_of(joined)) == (broadcast_bytes == 1000)
+    assert ("Broadcast" in plan_of(joined)) == (broadcast_bytes != 1000)
     assert_rows(joined, expected.drop("other"), "id")
 
 
+def test_attach_deals_a_hot_key_to_several_tasks(spark, per_key, settings):
+    settings(joins.BROADCAST_SETTING, 1000)
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("int(if(id % 4 = 0, id % 400, 0)) AS key", "1 AS salt")
+    joined = joins.attach(rows, per_key, ["key"])
+    assert joined.columns == ["key", "salt", "value"]
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").where("key = 0").groupBy("task").count().collect()
+    assert len(tasks) > 3 and sum(count for _, count in tasks) == 30_100
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.DEFAULT_BROADCAST_BYTES, 100])
 def test_every_row_meets_every_model_once(spark, settings, broadcast_bytes):
     settings(joins.BROADCAST_SETTING, broadcast_bytes)
