@@ -12,7 +12,9 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.names import unused_name
-from plumbline.llm.expressions import let, literals, text_of
+from plumbline.llm.expressions import text_of
 from plumbline.llm.license_templates import TEMPLATES, Template
 from plumbline.llm.words import per_text
 
@@ -64,11 +66,10 @@ def scan_licenses(
         found = [_matches(text, wordings, min_coverage) if text else [] for text in texts.to_pylist()]
         return pa.array(found, pa.list_(MATCH))
 
-    triggers = f"array({literals(sorted({one.keys[0] for one in wordings}))})"
-    normalised = f"replace(lower({text_of(text_col)}), 'licenc', 'licens')"
-    promising = let(f"exists({triggers}, word -> contains(normalised, word))", normalised=normalised)
-    name = unused_name("promising", docs)
-    screened = docs.withColumn(name, F.expr(f"if({promising}, {text_of(text_col)}, '')"))
+    name, text = unused_name("promising", docs), F.expr(text_of(text_col))
+    normalised = docs.withColumn(name, F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")))
+    promising = reduce(or_, map(F.col(name).contains, sorted({one.keys[0] for one in wordings})), F.lit(False))
+    screened = normalised.withColumn(name, F.when(promising, text))
     return screened.withColumn("licenses", per_text(scan, name, MATCHES)).drop(name)
 
 
