@@ -57,6 +57,7 @@ _LUHN = let(f"if(length(digits) BETWEEN 12 AND 19, {_LUHN_SUM} % 10 = 0, false)"
 _PHONE_LENGTH = f"length({_DIGITS}) BETWEEN 9 AND 15"
 _OCTETS = f"forall(split(found, '[.]'), part -> {_matches('part', '^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$')})"
 _NAME_WORDS = "split(lower(found), ' ')"
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
 
 
 class Finder(NamedTuple):
@@ -160,16 +161,18 @@ FINDERS = (
     ),
     Finder(
         "address",
-        rf"(?<![0-9])[0-9]{{1,5}}(?:\x20\p{{Lu}}\p{{Ll}}++){{1,3}}\x20(?:{'|'.join(STREET_TYPES)}|St|Ave|Rd)\b",
+        rf"(?<![0-9])[0-9]{{1,5}}(?:\x20{_CAPITALISED}){{1,3}}\x20(?:{'|'.join(STREET_TYPES)}|St|Ave|Rd)\b",
         cues="address lives live resides ship",
         invalid="false",
         listed=f"substring_index(found, ' ', -1) IN ({literals(STREET_TYPES)})",
     ),
     Finder(
         "name",
-        r"\p{Lu}\p{Ll}++(?<!\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Dear|Contact|Call))\x20\p{Lu}\p{Ll}++",
+        # A given name with what follows it, or else the last two of a run of capitalised words.
+        rf"(?=\p{{Lu}})(?:(?:{'|'.join(GIVEN_NAMES).title()})(?:\x20{_CAPITALISED}){{1,2}}"
+        rf"|{_CAPITALISED}\x20{_CAPITALISED}(?!\x20{_CAPITALISED}))",
         cues="mr mrs ms dr herr frau mme señor señora dear name signed",
-        invalid=f"size(array_distinct({_NAME_WORDS})) = 1",
+        invalid=f"size(array_distinct({_NAME_WORDS})) < size({_NAME_WORDS})",
         listed=f"{_NAME_WORDS}[0] IN ({literals(GIVEN_NAMES)})",
         excluded=f"arrays_overlap({_NAME_WORDS}, array({literals(NOT_NAMES)}))",
         needs="true",
