@@ -71,7 +71,7 @@ class Ftrl:
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 0.01
+    l1: float = 0.1
     l2: float = 0.1
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
