@@ -5,7 +5,6 @@ All stages but the last return the columns that they are given. A null text coun
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline.llm import jobs
 from plumbline.llm.mixing import mix_documents
