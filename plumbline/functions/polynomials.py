@@ -114,23 +114,18 @@ class Series:
     def condensed(self, degree: int) -> np.ndarray:
         """At most `MAX_POINTS` rows on which every polynomial up to ``degree`` has the same squared error as here.
 
-        A long series is replaced by its own Gauss quadrature (Golub and Welsch, 1969): ``degree + 1`` weighted points
-        that sum the square of any such polynomial exactly. They carry the values of the best polynomial, and what
-        that one leaves unexplained becomes scatter.
+        A long series is replaced by ``2 * degree + 1`` of its own points, weighted so that they sum the square of any
+        such polynomial as all points do. They carry the values of the best polynomial, and what that one leaves
+        unexplained becomes scatter. No x is ever computed, so it does not matter how far from zero the series lies.
         """
-        if len(self.x) <= max(MAX_POINTS, degree + 1):
+        if len(self.x) <= max(MAX_POINTS, 2 * degree + 1):
             return np.column_stack([self.x, self.weight, self.mean, self.scatter])
-        root, centre = np.sqrt(self.weight), np.median(self.x)
-        basis = np.linalg.qr(_newton_basis(self.x, degree)[2] * root[:, None])[0]
-        offsets, rotation = np.linalg.eigh(basis.T @ ((self.x - centre)[:, None] * basis))
-        basis = basis @ rotation
-        roots, explained = basis.T @ root, basis.T @ (root * self.mean)
-        scatter = self.scatter.sum() + np.square(root * self.mean - basis @ explained).sum()
-        # A far outlier becomes a point of its own and must keep its x to the last bit, as the fit is very steep there.
-        x = centre + offsets
-        closest = self.x[np.abs(self.x[:, None] - x).argmin(axis=0)]
-        x = np.where(np.abs(closest - x) <= 1e-14 * np.abs(offsets), closest, x)
-        return np.column_stack([x, roots**2, explained / roots, np.full(len(x), scatter / len(x))])
+        basis, root = _newton_basis(self.x, 2 * degree)[2], np.sqrt(self.weight)
+        design = basis[:, : degree + 1]
+        fitted = design @ np.linalg.lstsq(design * root[:, None], self.mean * root)[0]
+        scatter = self.scatter.sum() + self.weight @ (self.mean - fitted) ** 2
+        kept, weight = _recombine(basis, self.weight)
+        return np.column_stack([self.x[kept], weight, fitted[kept], np.full(len(kept), scatter / len(kept))])
 
     def _smallest_interpolant(self, degree: int) -> np.ndarray:
         """Power coefficients by Gram-Schmidt in exact fractions; the powers span too many magnitudes for doubles."""
@@ -158,6 +153,40 @@ def _newton_basis(x: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray, n
     return nodes, scales, basis.T
 
 
+def _recombine(rows: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and positive weights of no more rows than there are columns, with the same weighted sum as all rows.
+
+    Carathéodory's theorem promises such rows. Each step treats runs of rows as one, and moves weight between the runs
+    in directions that keep the sum until half of them have none (Litterer and Lyons, 2012).
+    """
+    kept, width = np.arange(len(rows)), rows.shape[1]
+    while len(kept) > width:
+        run = np.arange(len(kept)) * min(2 * width, len(kept)) // len(kept)
+        sums = np.add.reduceat(rows[kept] * weight[:, None], np.flatnonzero(np.diff(run, prepend=-1)))
+        free, factors = np.linalg.qr(sums, mode="complete").Q[:, width:].T, np.ones(len(sums))
+        while len(free):
+            rates = np.divide(free[0], factors, out=np.zeros(len(sums)), where=factors > 0)
+            emptied = np.abs(rates).argmax()
+            factors = np.maximum(factors - free[0] / rates[emptied], 0)
+            factors[emptied] = 0
+            for gone in np.flatnonzero((factors == 0) & free.any(axis=0)):
+                free = _keeping_zero(free, gone)
+        weight = weight * factors[run]
+        kept, weight = kept[weight > 0], weight[weight > 0]
+    return kept, weight
+
+
+def _keeping_zero(directions: np.ndarray, position: int) -> np.ndarray:
+    """A basis of the combinations of the directions that are zero at this position."""
+    column = directions[:, position]
+    if not column.any():
+        return directions
+    pivot = np.abs(column).argmax()
+    reduced = directions - np.outer(column / column[pivot], directions[pivot])
+    reduced[:, position] = 0
+    return reduced[np.arange(len(column)) != pivot]
+
+
 def _nest(power_coefs: np.ndarray, nodes: np.ndarray, scales: np.ndarray) -> np.ndarray:
     """Exact power coefficients as those of the nested form, by repeated synthetic division."""
     rest, coefs = list(power_coefs), []

@@ -39,7 +39,7 @@ def test_collinear_coefficients_stay_accurate_beside_a_large_intercept():
 
 
 @repeatably
-@given(seeds, st.integers(1, 10), st.sampled_from([0.0, 2000.0, 1e6]), st.sampled_from([None, 30.0, 1e7]))
+@given(seeds, st.integers(1, 10), st.sampled_from([0.0, 2000.0, 1e6, 1e11]), st.sampled_from([None, 30.0, 1e7, -1e11]))
 def test_condensing_in_parts_keeps_every_fit(seed, degree, shift, outlier):
     rng = np.random.default_rng(seed)
     x, y = rng.random(1300), rng.normal(size=1300)
@@ -47,7 +47,7 @@ def test_condensing_in_parts_keeps_every_fit(seed, degree, shift, outlier):
     x += shift
     parts = [series_of(x[part::2], y[part::2]).condensed(degree) for part in (0, 1)]
     whole, condensed = series_of(x, y), Series.of(np.vstack(parts))
-    assert len(condensed.x) <= 2 * (degree + 1) and condensed.n == 1300
+    assert len(condensed.x) <= 2 * (2 * degree + 1) and set(condensed.x) <= set(x) and condensed.n == 1300
     assert condensed.fit(degree)(x) == pytest.approx(whole.fit(degree)(x), abs=1e-6)
     assert condensed.mse(whole.fit(1)) == pytest.approx(whole.mse(whole.fit(1)))
 
