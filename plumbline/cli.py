@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from plumbline.functions.csv_fields import ISO_DATES
 from plumbline.plans.houses.learning_curves import DEFAULT_TITLE
 from plumbline.plans.houses.study import HouseStudy
 from plumbline.plans.temperatures.rules import HOME_COUNTRY, SEASONAL_DEGREE
@@ -44,11 +45,14 @@ def _house_study(options: argparse.Namespace) -> HouseStudy:
         title=options.title,
         renames=dict(options.rename),
         extra_features=options.extra_features,
+        all_numeric_features=options.all_numeric_features,
     )
 
 
 def _temperature_study(options: argparse.Namespace) -> TemperatureStudy:
-    return TemperatureStudy(options.analyses, options.home, options.degree, options.home_only, dict(options.rename))
+    return TemperatureStudy(
+        options.analyses, options.home, options.degree, options.home_only, dict(options.rename), options.date_forms
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -69,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     houses.add_argument("--no-feature-reports", action="store_true", help="do not write each feature's scatter points")
     houses.add_argument("--title", default=DEFAULT_TITLE, help="the name of the learning curve's report")
     houses.add_argument("--extra-features", nargs="+", default=[], metavar="COLUMN", help="further numeric features")
+    houses.add_argument("--all-numeric-features", action="store_true", help="use all columns that are always numeric")
     houses.set_defaults(study=_house_study)
 
     temperatures = commands.add_parser("temperatures", parents=[common], help="seasonal statistics and curves")
@@ -76,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     temperatures.add_argument("--home", default=HOME_COUNTRY, help="the home country")
     temperatures.add_argument("--degree", type=int, default=SEASONAL_DEGREE, help="of the curve that is scored abroad")
     temperatures.add_argument("--home-only", action="store_true", help="fit that curve to the home country alone")
+    temperatures.add_argument("--date-forms", nargs="+", default=ISO_DATES, metavar="FORM", help="such as dd/MM/yyyy")
     temperatures.set_defaults(study=_temperature_study)
 
     job = commands.add_parser("job", help="one job on a folder of Parquet tables")

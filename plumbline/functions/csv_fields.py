@@ -4,6 +4,9 @@ Spark's CSV reader guesses at broken quoting, and its casts accept text such as
 Deliveries are held to the stricter forms below. Each function takes and returns SQL text.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
 
 # Field texts that mean "no value".
@@ -14,7 +17,9 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _DIGITS = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A[+-]?(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\z"
-_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+# The parts of a date form, and the digits that they stand for.
+_DATE_PARTS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d{2}", "dd": r"\d{2}"}
+ISO_DATES = ("yyyy-MM-dd",)
 
 
 def split_fields(line: str) -> str:
@@ -66,12 +71,17 @@ def as_whole(field: str, type_name: str) -> str:
     END"""
 
 
-def as_date(field: str) -> str:
-    """The field as a date if it is a real ``yyyy-MM-dd`` one, else null."""
-    return f"CASE WHEN {field} RLIKE r'{_DATE}' THEN try_cast({field} AS date) END"
+def as_date(field: str, form: str) -> str:
+    """The field as a date if it is a real one in a form such as ``dd/MM/yyyy``, with a digit per letter; else null."""
+    tokens = re.findall("yyyy|MM|dd|.", form)
+    if sorted(token for token in tokens if token not in "-/. ") != sorted(_DATE_PARTS):
+        raise ValueError(f"A date form has yyyy, MM and dd once each, with any of '-/. ' between, unlike {form!r}")
+    pattern = "".join(_DATE_PARTS.get(token, f"[{token}]") for token in tokens)
+    parts = ", ".join(f"substr({field}, {form.index(part) + 1}, {len(part)})" for part in _DATE_PARTS)
+    return rf"CASE WHEN {field} RLIKE r'\A{pattern}\z' THEN try_cast(concat_ws('-', {parts}) AS date) END"
 
 
-def as_type(field: str, data_type: DataType) -> str:
+def as_type(field: str, data_type: DataType, date_forms: Sequence[str] = ISO_DATES) -> str:
     """The field as a value of the declared type, or null if it is missing or not of that type."""
     match data_type:
         case StringType():
@@ -81,5 +91,5 @@ def as_type(field: str, data_type: DataType) -> str:
         case IntegralType():
             return as_whole(field, data_type.simpleString())
         case DateType():
-            return as_date(field)
+            return f"coalesce({', '.join(as_date(field, form) for form in date_forms)})"
     raise ValueError(f"CSV columns of type {data_type.simpleString()} are not supported")

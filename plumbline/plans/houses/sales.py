@@ -9,7 +9,7 @@ from plumbline.operators.keys import repeated_rows, rows_with_keys, rows_without
 from plumbline.operators.ordering import sort_and_number
 from plumbline.plans.houses.rules import merged_houses, repaired, validity_rules
 from plumbline.runtime import run_together
-from plumbline.sources.deliveries import Renames, parse_lines, rejected_files
+from plumbline.sources.deliveries import Renames, parse_lines, rejected_files, unreadable_lines
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import SALE_COLUMNS, read_table
 
@@ -18,11 +18,10 @@ def load_sales(lines: DataFrame, reports: Reports, columns: str = SALE_COLUMNS,
     """Type the delivered lines into the table ``sales``, reporting ``rejected_files`` and ``quarantined_lines``."""
     parsed = parse_lines(lines, columns, renames).drop("has_gaps")
     provenance = [name for name in lines.columns if name != "row_id"]
-    unreadable = parsed.where("problem IS NOT NULL").select(*lines.columns, "problem")
     sales, *_ = run_together(
         reports.spark,
         lambda: reports.write("sales", parsed.where("problem IS NULL").drop(*provenance, "problem")),
-        lambda: reports.write("quarantined_lines", unreadable),
+        lambda: reports.write("quarantined_lines", unreadable_lines(lines, columns, renames)),
         lambda: reports.write("rejected_files", rejected_files(lines, columns, renames)),
     )
     return sales

@@ -15,7 +15,7 @@ from plumbline.plans.houses.sales import load_sales
 from plumbline.plans.houses.screening import write_screening, write_screening_with_points
 from plumbline.plans.houses.trials import FULL_GRID
 from plumbline.runtime import run_together
-from plumbline.sources.deliveries import Renames
+from plumbline.sources.deliveries import Renames, undeclared_numbers
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import SALE_COLUMNS, read_table
 
@@ -24,7 +24,11 @@ _OTHER_REPORTS = ("sales", "rejected_files", "quarantined_lines", "training_hous
 
 @dataclass(frozen=True)
 class HouseStudy:
-    """The study's options. ``extra_features`` names further numeric columns of the files to use as features."""
+    """The study's options.
+
+    ``extra_features`` names further numeric columns of the files to use as features. ``all_numeric_features`` also
+    takes every other column that is numeric in all files.
+    """
 
     screening: bool = True
     feature_reports: bool = True
@@ -33,6 +37,7 @@ class HouseStudy:
     trials: Sequence[Trial] = FULL_GRID
     renames: Renames = None
     extra_features: Sequence[str] = ()
+    all_numeric_features: bool = False
 
     def __post_init__(self):
         if not (self.screening or self.learning_curve):
@@ -42,7 +47,9 @@ class HouseStudy:
 
     def run(self, lines: DataFrame, reports: Reports) -> DataFrame:
         """Write the chosen reports, and return their figures as ``report``, ``item``, ``metric`` and ``amount``."""
-        columns = ", ".join([SALE_COLUMNS, *(f"{quoted(name)} double" for name in self.extra_features)])
+        found = undeclared_numbers(lines, SALE_COLUMNS, self.renames) if self.all_numeric_features else []
+        extras = dict.fromkeys([*self.extra_features, *found])
+        columns = ", ".join([SALE_COLUMNS, *(f"{quoted(name)} double" for name in extras)])
         sales = load_sales(lines, reports, columns, self.renames)
         sides = split_sales(require_rows(sales, f"readable sales (see {reports.path('rejected_files')})"))
 

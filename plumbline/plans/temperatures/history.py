@@ -41,11 +41,12 @@ class ReadingHistory:
     """The tables ``history`` and ``monthly_sums`` in one folder.
 
     Which reading wins depends only on the readings themselves, so the feed may be merged in any portions, in any
-    order and more than once. Each version of the sums belongs to the history's version of the same number.
+    order and more than once. The history is divided by year and sorted by date, so a correction reads only its own
+    days. Each version of the sums belongs to the history's version of the same number.
     """
 
     def __init__(self, reports: Reports):
-        self.readings = VersionedTable(reports.spark, reports.path("history"), _merge_readings, "obs_date")
+        self.readings = VersionedTable(reports.spark, reports.path("history"), _merge_readings, "obs_date", F.year)
         self.sums = VersionedTable(reports.spark, reports.path("monthly_sums"), _merge_sums)
 
     def start(self, archive: DataFrame) -> None:

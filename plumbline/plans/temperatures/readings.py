@@ -1,19 +1,18 @@
 """Loading, storing, profiling and splitting daily readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import warnings
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import all_of
+from plumbline.functions.csv_fields import ISO_DATES
 from plumbline.functions.design import powers
+from plumbline.operators.cleaning import first_broken_rule
 from plumbline.operators.sampling import SEED, TRAIN_PERCENT, split, stable_split, with_shuffle_position
-from plumbline.plans.temperatures.rules import (
-    DAY,
-    DAYS_IN_YEAR,
-    clean_readings,
-    in_country,
-    read_clean_readings,
-    reading_rules,
-)
+from plumbline.plans.temperatures.rules import DAY, DAYS_IN_YEAR, in_country, read_clean_readings, reading_rules
 from plumbline.runtime import run_together
 from plumbline.sources.csv_files import read_csv, write_csv
 from plumbline.sources.deliveries import Renames, parse_lines, rejected_files
@@ -23,15 +22,32 @@ from plumbline.sources.tables import READING_COLUMNS, read_table
 BY_COUNTRY = "readings_by_country"
 
 
-def load_readings(lines: DataFrame, reports: Reports, renames: Renames = None) -> DataFrame:
-    """Type and clean the delivered lines into the table ``readings``, reporting ``rejected_files``."""
-    parsed = parse_lines(lines, READING_COLUMNS, renames).where("problem IS NULL AND NOT has_gaps")
-    typed = parsed.drop("problem", "has_gaps", *(name for name in lines.columns if name != "row_id"))
+def judge_readings(lines: DataFrame, renames: Renames = None, date_forms: Sequence[str] = ISO_DATES) -> DataFrame:
+    """The typed lines of the usable files, each with its day of the year and, unless it is clean, its ``problem``."""
+    parsed = parse_lines(lines, READING_COLUMNS, renames, date_forms)
+    rules = {"gaps": "NOT has_gaps", "unreadable_date": "obs_date IS NOT NULL"}
+    broken = first_broken_rule(rules | reading_rules(parsed.drop("problem", "has_gaps", *lines.columns)))
+    return parsed.withColumns({"problem": F.coalesce("problem", broken), DAY: F.dayofyear("obs_date")}).drop("has_gaps")
+
+
+def load_readings(
+    lines: DataFrame, reports: Reports, renames: Renames = None, date_forms: Sequence[str] = ISO_DATES
+) -> DataFrame:
+    """Type and clean the delivered lines into the table ``readings``, reporting ``rejected_files``.
+
+    Warns with the number of lines that are dropped because their date has none of the ``date_forms``.
+    """
+    dropped = Observation()
+    judged = judge_readings(lines, renames, date_forms)
+    counted = judged.observe(dropped, F.expr("count_if(problem = 'unreadable_date') AS n"))
+    clean = counted.where("problem IS NULL").drop("problem", *(name for name in lines.columns if name != "row_id"))
     readings, _ = run_together(
         reports.spark,
-        lambda: reports.write("readings", clean_readings(typed)),
+        lambda: reports.write("readings", clean),
         lambda: reports.write("rejected_files", rejected_files(lines, READING_COLUMNS, renames)),
     )
+    if count := dropped.get.get("n"):
+        warnings.warn(f"Dropped {count} lines without a real date as {' or '.join(date_forms)}", stacklevel=2)
     return readings
 
 
@@ -47,9 +63,7 @@ def _country_key(country: Column) -> Column:
 
 def store_clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean readings with one folder per country, so that `read_country` scans no other country."""
-    readings = read_clean_readings(spark, data_dir)
-    # Even ranges give a small country one file, and divide a large one among many tasks.
-    divided = readings.repartitionByRange("country", "row_id").withColumn("country_key", _country_key(F.col("country")))
+    divided = read_clean_readings(spark, data_dir).withColumn("country_key", _country_key(F.col("country")))
     return Reports.at(spark, out_dir, "clean-readings").write(BY_COUNTRY, divided, "country_key").drop("country_key")
 
 
@@ -62,8 +76,7 @@ def read_country(spark: SparkSession, out_dir: str, country: str) -> DataFrame:
 def export_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the raw readings as the CSV folder ``readings_csv``, and return that folder as read back."""
     readings = read_table(spark, data_dir, "city_temps")
-    folder = Reports.at(spark, out_dir, "exported-readings").make_room("readings_csv")
-    write_csv(readings, folder)
+    folder = Reports.at(spark, out_dir, "exported-readings").publish("readings_csv", partial(write_csv, readings))
     return read_csv(spark, folder, readings.schema)
 
 

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions.csv_fields import ISO_DATES
 from plumbline.operators.checks import require_rows
 from plumbline.plans.temperatures.curves import write_country_losses, write_degree_losses
 from plumbline.plans.temperatures.readings import load_readings
@@ -30,7 +31,8 @@ class TemperatureStudy:
 
     The analyses are ``profile`` (the home country's days and monthly spread), ``seasons`` (all countries' monthly
     statistics and heat maps), ``degrees`` (the home country's loss by degree) and ``countries`` (one curve's loss
-    abroad). ``home_only`` fits that curve to the home country instead of to all.
+    abroad). ``home_only`` fits that curve to the home country instead of to all. A date is read by the first of the
+    ``date_forms`` that fits it.
     """
 
     analyses: Sequence[str] = ANALYSES
@@ -38,6 +40,7 @@ class TemperatureStudy:
     degree: int = SEASONAL_DEGREE
     home_only: bool = False
     renames: Renames = None
+    date_forms: Sequence[str] = ISO_DATES
 
     def __post_init__(self):
         if not self.analyses or set(self.analyses) - set(ANALYSES):
@@ -45,7 +48,7 @@ class TemperatureStudy:
 
     def run(self, lines: DataFrame, reports: Reports) -> DataFrame:
         """Write the chosen reports, and return their figures as ``report``, ``country``, ``item`` and ``amount``."""
-        readings = load_readings(lines, reports, self.renames)
+        readings = load_readings(lines, reports, self.renames, self.date_forms)
         require_rows(readings, f"clean readings (see {reports.path('rejected_files')})")
         steps = dict(zip(ANALYSES, (self._profile, self._seasons, self._degrees, self._countries)))
         chosen = [partial(step, readings, reports) for name, step in steps.items() if name in self.analyses]

@@ -7,7 +7,7 @@ many small ones. No field may span lines.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,33 +15,39 @@ from plumbline.functions import csv_fields
 from plumbline.functions.conditions import quoted
 from plumbline.functions.design import constant
 from plumbline.operators.joins import attach
-from plumbline.runtime import materialize, small_table, spread
+from plumbline.runtime import materialize, spread
 
 # Header names as delivered, and the column names that they stand for.
 Renames = Mapping[str, str] | None
-MAX_COLUMNS = 2_000
+# What `number_lines` needs to know of each row of a text scan.
+TEXT_COLUMNS = ("value AS line_text", "_metadata.file_path", "_metadata.file_block_start AS split")
+# Doubles hold every whole number up to this size.
+EXACT_DOUBLES = 1 << 53
+
+# Filters cannot be pushed through a generator, so none of them splits the line a second time.
+_FIELDS = f"explode(array({csv_fields.split_fields('line_text')}))"
+_PROBLEM = "CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > n_names THEN 'surplus_fields' END"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A file or folder of text files as a table of lines, numbered in the order of the files' paths."""
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "value AS line_text",
-            "_metadata.file_path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-        )
-    )
+    return number_lines(spark.read.text(path).selectExpr(*TEXT_COLUMNS))
+
+
+def number_lines(scan: DataFrame) -> DataFrame:
+    """The table of lines for the `TEXT_COLUMNS` of a text scan that has not been shuffled."""
+    lines = materialize(scan.withColumn("place", F.monotonically_increasing_id()))
     # One row per input split, which is no more than Spark itself holds to plan the scan.
-    splits = sorted(lines.groupBy("file_path", "split").agg(F.min("place"), F.count("*")).collect())
-    starts, files, row_id, line_no = [], {}, 1, 1
-    for file_path, split, place, size in splits:
-        if file_path not in files:
-            files[file_path], line_no = len(files) + 1, 1
-        starts.append((file_path, split, files[file_path], row_id - place, line_no - place))
-        row_id, line_no = row_id + size, line_no + size
-    columns = "file_path string, split bigint, file_id bigint, to_row_id bigint, to_line_no bigint"
-    return attach(lines, small_table(spark, starts, columns), ["file_path", "split"]).selectExpr(
+    splits = lines.groupBy("file_path", "split").agg(F.max("place").alias("last"), F.count("*").alias("size"))
+    in_all, in_file = Window.orderBy("file_path", "split"), Window.partitionBy("file_path").orderBy("split")
+    offsets = splits.select(
+        "file_path",
+        "split",
+        F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_id"),
+        (F.sum("size").over(in_all) - F.col("last")).alias("to_row_id"),
+        (F.sum("size").over(in_file) - F.col("last")).alias("to_line_no"),
+    )
+    return attach(lines, offsets, ["file_path", "split"]).selectExpr(
         "place + to_row_id AS row_id", "file_id", "int(place + to_line_no) AS line_no", "line_text", "file_path"
     )
 
@@ -56,12 +62,14 @@ def headers(lines: DataFrame, renames: Renames = None) -> DataFrame:
     return first_lines.where("header != ''").select("file_id", names.alias("names")).where("names IS NOT NULL")
 
 
-def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The non-empty data lines of the given files, with those files' columns and the lines' ``fields``."""
-    data = spread(lines.where("line_no != 1 AND line_text != ''"), "row_id")
-    # Filters cannot be pushed through a generator, so none of them splits the line a second time.
-    fields = F.expr(f"explode(array({csv_fields.split_fields('line_text')}))")
-    return attach(data, files, ["file_id"]).withColumn("fields", fields)
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor empty."""
+    return lines.where("line_no != 1 AND line_text != ''")
+
+
+def split_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """The data lines of the given files, or with ``left`` of all, with the files' columns and the lines' ``fields``."""
+    return attach(spread(data_lines(lines), "row_id"), files, ["file_id"], how).withColumn("fields", F.expr(_FIELDS))
 
 
 def check_files(lines: DataFrame, expected: Sequence[str], renames: Renames = None) -> DataFrame:
@@ -95,15 +103,31 @@ def _named_fields(lines: DataFrame, files: DataFrame, names: Sequence[str]) -> D
     """The data lines of the files, with ``problem``, ``has_gaps`` and the text of each named field, null if absent."""
     positions = F.transform(constant(list(names), "array<string>"), lambda name: F.array_position("names", name) - 1)
     layouts = files.select("file_id", F.size("names").alias("n_names"), positions.cast("array<int>").alias("positions"))
-    return _data_lines(lines, layouts).selectExpr(
+    return split_lines(lines, layouts).selectExpr(
         *map(quoted, lines.columns),
-        "CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) > n_names THEN 'surplus_fields' END AS problem",
+        f"{_PROBLEM} AS problem",
         f"size(fields) < n_names OR arrays_overlap(fields, array({csv_fields.missing_marks()})) AS has_gaps",
         *(f"get(fields, positions[{i}]) AS field{i}" for i in range(len(names))),
     )
 
 
-def parse_lines(lines: DataFrame, columns: str, renames: Renames = None) -> DataFrame:
+def unreadable_lines(lines: DataFrame, columns: str, renames: Renames = None) -> DataFrame:
+    """The lines in which `parse_lines` finds a ``problem``. Only those with a quote or too many commas are split."""
+    files = materialize(_accepted_headers(lines, StructType.fromDDL(columns).names, renames))
+    commas = "octet_length(line_text) - octet_length(replace(line_text, ','))"
+    sized = attach(data_lines(lines), files.selectExpr("file_id", "size(names) AS n_names"), ["file_id"])
+    suspects = sized.where(f"contains(line_text, '\"') OR {commas} >= n_names")
+    judged = suspects.withColumn("fields", F.expr(_FIELDS)).withColumn("problem", F.expr(_PROBLEM))
+    return judged.where("problem IS NOT NULL").drop("n_names", "fields")
+
+
+def _accepted_headers(lines: DataFrame, names: Sequence[str], renames: Renames) -> DataFrame:
+    return headers(lines, renames).where(F.size(F.array_except(constant(list(names), "array<string>"), "names")) == 0)
+
+
+def parse_lines(
+    lines: DataFrame, columns: str, renames: Renames = None, date_forms: Sequence[str] = csv_fields.ISO_DATES
+) -> DataFrame:
     """The data lines of every file that has all the declared ``columns``, with those columns added as typed values.
 
     Fields are bound by header name, and any that is absent, missing or not of its type is null. Two more columns
@@ -111,19 +135,52 @@ def parse_lines(lines: DataFrame, columns: str, renames: Renames = None) -> Data
     missing mark, even in an undeclared column.
     """
     schema = StructType.fromDDL(columns)
-    lacking = F.array_except(constant(schema.names, "array<string>"), "names")
-    texts = _named_fields(lines, headers(lines, renames).where(F.size(lacking) == 0), schema.names)
+    texts = _named_fields(lines, _accepted_headers(lines, schema.names, renames), schema.names)
     typed = ", ".join(
-        f"{csv_fields.as_type(f'field{i}', field.dataType)} AS {quoted(field.name)}" for i, field in enumerate(schema)
+        f"{csv_fields.as_type(f'field{i}', field.dataType, date_forms)} AS {quoted(field.name)}"
+        for i, field in enumerate(schema)
     )
     # Here too the generator keeps a caller's filters from converting the fields a second time.
     return texts.selectExpr(*map(quoted, lines.columns), "problem", "has_gaps", f"inline(array(struct({typed})))")
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
+def infer_types(lines: DataFrame, renames: Renames = None) -> DataFrame:
     """Per file and column: the narrowest of bigint, double and string that holds every value, and the value counts."""
-    files = materialize(headers(lines))
-    readable = _data_lines(lines, files.selectExpr("file_id", "size(names) AS n_names")).where(
+    return _profile_columns(lines, renames).drop("too_long", "all_whole")
+
+
+def undeclared_numbers(lines: DataFrame, columns: str, renames: Renames = None) -> list[str]:
+    """The further columns that hold numbers, and nothing else, in every file from which `parse_lines` reads data."""
+    names = StructType.fromDDL(columns).names
+    accepted = _accepted_headers(lines, names, renames).select("file_id")
+    types = materialize(infer_types(lines, renames).where("n_values + n_missing > 0").join(accepted, "file_id"))
+    numeric = types.where("inferred_type != 'string' AND n_values > 0").where(~F.col("column_name").isin("", *names))
+    files = numeric.groupBy("column_name").agg(F.count_distinct("file_id").alias("n_files"))
+    return sorted(name for name, _ in files.where(F.col("n_files") == types.where("column_no = 1").count()).collect())
+
+
+def parse_dates(lines: DataFrame, column: str, forms: Sequence[str]) -> DataFrame:
+    """Each data line's ``verdict`` and, if that is ``ok``, the first ``date_form`` that fits and the date in it."""
+    names = headers(lines).select("file_id", F.size("names"), F.array_position("names", column).cast("int"))
+    split = split_lines(lines, names.toDF("file_id", "n_names", "column_no").where("column_no > 0"), "left")
+    field = f"if({_PROBLEM} IS NULL, {csv_fields.as_text('get(fields, column_no - 1)')}, NULL)"
+    dates = ", ".join(f"{csv_fields.as_date('field', form)} AS date{i}" for i, form in enumerate(forms))
+    fitting = " ".join(f"WHEN date{i} IS NOT NULL THEN '{form}'" for i, form in enumerate(forms))
+    parsed = f"coalesce({', '.join(f'date{i}' for i in range(len(forms)))})"
+    return split.withColumn("field", F.expr(field)).selectExpr("*", f"inline(array(struct({dates})))").selectExpr(
+        "row_id",
+        "file_id",
+        f"""CASE WHEN column_no IS NULL THEN 'no_column' WHEN {_PROBLEM} IS NOT NULL THEN 'unreadable'
+                 WHEN field IS NULL THEN 'missing' WHEN {parsed} IS NULL THEN 'bad_date' ELSE 'ok' END AS verdict""",
+        f"CASE {fitting} END AS date_form",
+        f"{parsed} AS parsed_date",
+    )
+
+
+def _profile_columns(lines: DataFrame, renames: Renames = None) -> DataFrame:
+    """`infer_types`, with whether a whole number is ``too_long`` for a double and whether values are ``all_whole``."""
+    files = materialize(headers(lines, renames))
+    readable = split_lines(lines, files.selectExpr("file_id", "size(names) AS n_names")).where(
         "array_size(fields) <= n_names"
     )
     values = readable.selectExpr("file_id", "fields", "explode(sequence(1, n_names)) AS column_no").selectExpr(
@@ -131,8 +188,14 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     breadth = f"""CASE WHEN value IS NULL THEN NULL WHEN {csv_fields.is_bigint("value")} THEN 1
                        WHEN {csv_fields.is_decimal("value")} OR value IN ('inf', '-inf') THEN 2 ELSE 3 END"""
+    whole = csv_fields.as_whole("value", "bigint")
+    beyond = f"length(value) >= {len(str(EXACT_DOUBLES))} AND {whole} NOT BETWEEN -{EXACT_DOUBLES} AND {EXACT_DOUBLES}"
     counts = values.groupBy("file_id", "column_no").agg(
-        F.expr(f"max({breadth}) AS breadth"), F.expr("count(value) AS n_values"), F.expr("count(*) AS n_fields")
+        F.expr(f"max({breadth}) AS breadth"),
+        F.expr("count(value) AS n_values"),
+        F.expr("count(*) AS n_fields"),
+        F.expr(f"count_if({beyond}) > 0 AS too_long"),
+        F.expr(f"count({whole}) = count(value) AS all_whole"),
     )
     columns = files.selectExpr("file_id", "posexplode(names)").selectExpr("file_id", "pos + 1 AS column_no", "col")
     return columns.join(counts, ["file_id", "column_no"], "left").selectExpr(
@@ -142,28 +205,35 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "elt(coalesce(breadth, 2), 'bigint', 'double', 'string') AS inferred_type",
         "coalesce(n_values, 0) AS n_values",
         "coalesce(n_fields - n_values, 0) AS n_missing",
+        "too_long",
+        "all_whole",
     )
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """All readable data lines without a declared schema: ``row_id``, then every column that any file has.
 
-    A column takes the widest type that `infer_types` finds for it in a file where it has values.
+    A column takes the widest type that `infer_types` finds for it in a file where it has values. If that is double
+    and would round a long whole number, the column is bigint where all its values are whole, and text otherwise.
     """
     breadth = "if(n_values > 0, array_position(array('bigint', 'double', 'string'), inferred_type), NULL)"
-    by_name = infer_types(lines).groupBy("column_name")
-    types = by_name.agg(
-        F.expr(f"elt(int(coalesce(max({breadth}), 2)), 'bigint', 'double', 'string') AS type"),
+    types = _profile_columns(lines).groupBy("column_name").agg(
+        F.expr(f"elt(int(coalesce(max({breadth}), 2)), 'bigint', 'double', 'string')"),
+        F.bool_or("too_long"),
+        F.bool_and("all_whole"),
         F.expr("min(struct(file_id, column_no)) AS first_seen"),
     )
-    columns = types.orderBy("first_seen").drop("first_seen").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The files have over {MAX_COLUMNS} different column names; do they all have a header?")
+    columns = types.orderBy("first_seen").drop("first_seen").collect()
     # Spark's column names ignore case, so a name that repeats an earlier one gets its position as a suffix.
     values, taken = [], {"row_id"}
-    for i, (name, type_name) in enumerate(columns):
+    for i, (name, type_name, too_long, all_whole) in enumerate(columns):
         label = f"{name}_{i + 1}" if not name or name.lower() in taken else name
         taken.add(label.lower())
-        values.append(f"cast({csv_fields.as_text(f'field{i}')} AS {type_name}) AS {quoted(label)}")
-    texts = _named_fields(lines, headers(lines), [name for name, _ in columns])
+        value = csv_fields.as_text(f"field{i}")
+        if type_name != "double" or not too_long:
+            value = f"cast({value} AS {type_name})"
+        elif all_whole:
+            value = csv_fields.as_whole(f"field{i}", "bigint")
+        values.append(f"{value} AS {quoted(label)}")
+    texts = _named_fields(lines, headers(lines), [column["column_name"] for column in columns])
     return texts.where("problem IS NULL").selectExpr("row_id", *values)

@@ -1,4 +1,6 @@
-"""The two file-system operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+"""The few file-system operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -8,10 +10,45 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names, in order, of the subfolders that Spark has finished writing."""
-    file_system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names, in order, of all that a folder holds; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move_if_present(spark, draft, path)
 
 
 def move_if_present(spark: SparkSession, source: str, target: str) -> None:

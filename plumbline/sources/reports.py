@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -24,8 +25,8 @@ def folder_name(name: str) -> str:
 class Reports:
     """A folder with one Parquet table per report.
 
-    Writing a report replaces that report and no other. What lay there before is kept in `EARLIER_RUNS`, so neither a
-    failed rerun nor an ill-chosen name can destroy data.
+    Writing a report replaces that report and no other. It is written aside and takes its place only when complete,
+    so a failed rerun leaves the earlier report readable. A replaced report is kept in `EARLIER_RUNS`.
     """
 
     spark: SparkSession
@@ -44,16 +45,19 @@ class Reports:
         """The reports in a subfolder."""
         return Reports(self.spark, self.path(name))
 
-    def make_room(self, name: str) -> str:
-        """Archive the report of this name, if there is one, and return its path, which is now free."""
-        archived = f"{self.folder}/{EARLIER_RUNS}/{folder_name(name)}/{uuid.uuid4().hex}"
-        move_if_present(self.spark, self.path(name), archived)
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new folder, make that the named report, and return its path."""
+        run = uuid.uuid4().hex
+        staged = f"{self.folder}/_staged-{run}"
+        write(staged)
+        move_if_present(self.spark, self.path(name), f"{self.folder}/{EARLIER_RUNS}/{folder_name(name)}/{run}")
+        move_if_present(self.spark, staged, self.path(name))
         return self.path(name)
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``df`` as the named report and return it as read back."""
-        df.write.parquet(self.make_room(name), partitionBy=partition_by)
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        path = self.publish(name, lambda folder: df.write.parquet(folder, partitionBy=partition_by))
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """The named report."""

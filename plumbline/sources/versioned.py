@@ -1,32 +1,36 @@
 """Parquet tables that take appends and upserts safely, on any Hadoop file system."""
 
+import json
 import uuid
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plumbline.operators.joins import attach, measure
-from plumbline.sources.folders import finished_subfolders
+from plumbline.sources.folders import children, exists, folder_bytes, read_note, write_note
 
 MAX_UNMERGED_CHANGES = 16
+# An older part joins a compaction only if it is at most this many times as large as the newer ones together.
+COMPACTION_RATIO = 2
 
-
-class _Part(NamedTuple):
-    version: int
-    whole: bool
-    path: str
+# A part is a folder of Parquet files within one partition: its path below the table, and its bytes.
+Part = tuple[str, int]
 
 
 class VersionedTable:
-    """A folder of numbered parts, each either a change or the whole table. It has one writer at a time.
+    """A folder of parts that never change, and for each version a manifest of its parts. It has one writer at a time.
+
+    A version counts once its manifest exists, so a job that stops half way leaves the previous version readable.
+    Reading stacks the parts, and ``merge`` reduces them to one row per key; without it the table only grows.
 
-    A part counts only once Spark has marked it with ``_SUCCESS`` and is never touched again, so a job that stops half
-    way leaves the previous version readable. A change costs as much as its own rows. Reading stacks the last whole
-    part and the changes since, and ``merge`` reduces them to one row per key; without it the table only grows.
+    A change costs as much as its own rows. When a partition has gathered many parts, its newest ones are merged into
+    one, and a large older part is rewritten only once the changes have grown to half its size.
 
-    ``changes_along`` may name a key column, such as a date, of which the changes touch only few values. Rows with
-    other values are then read without passing through ``merge`` and its shuffle.
+    ``changes_along`` may name a key column with few values and no nulls, such as a date, of which a change touches
+    only some. ``partition_by`` may map it to a whole number, such as the year. Only the touched partitions and, by a
+    filter that reaches the scan, the touched values then pass through ``merge`` and its shuffle.
     """
 
     def __init__(
@@ -35,23 +39,28 @@ class VersionedTable:
         folder: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         changes_along: str | None = None,
+        partition_by: Callable[[str], Column] | None = None,
     ):
-        self.spark, self.folder, self.merge, self.changes_along = spark, folder, merge, changes_along
-        self._schema = None
+        self.spark, self.folder, self.merge = spark, folder, merge
+        self.changes_along, self.partition_by = changes_along, partition_by
+        self._versions = []
 
     def versions(self) -> list[int]:
-        """The committed versions, in ascending order."""
-        return sorted({part.version for part in self._parts()})
+        """The committed versions, in ascending order. They are listed once; after that only the next is looked for."""
+        if not self._versions:
+            names = children(self.spark, f"{self.folder}/_manifests")
+            self._versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        while self._versions and exists(self.spark, self._manifest_path(self._versions[-1] + 1)):
+            self._versions.append(self._versions[-1] + 1)
+        return list(self._versions)
 
     def next_version(self) -> int:
         """The number after the latest version; 0 for a new table."""
         return max(self.versions(), default=-1) + 1
 
     def commit(self, change: DataFrame, version: int | None = None) -> None:
-        """Add rows, at most one per key. After many changes the table is rewritten whole, which keeps reads cheap."""
-        version = self._write(change, version, "change")
-        if self.merge and len(self._live_parts()) > MAX_UNMERGED_CHANGES:
-            self.replace(self.read(), version)
+        """Add rows, at most one per key. A version that exists already is left as it is."""
+        self._write(change, version, "change")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -59,54 +68,95 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
-        parts = self._live_parts(version)
-        if not self.merge or len(parts) <= 1:
-            return self._scan(parts)
-        if not self.changes_along:
-            return self.merge(self._scan(parts))
-        changes = self._scan(parts[1:])
-        touched, untouched = self._divide(self._scan(parts[:1]), changes)
-        return untouched.unionByName(self.merge(touched.unionByName(changes)))
+        manifest = self._manifest(version)
+        partitions = manifest["live"].values()
+        changed = [parts for parts in partitions if len(parts) > 1]
+        if not (self.merge and changed):
+            return self._scan(manifest, chain(*partitions))
+        settled = self._scan(manifest, (parts[0] for parts in partitions if len(parts) == 1))
+        bases = self._scan(manifest, (parts[0] for parts in changed))
+        changes = self._scan(manifest, chain(*(parts[1:] for parts in changed)))
+        touched = self._touched_by(changes)
+        merged = self.merge(bases.where(touched).union(changes))
+        return settled.union(bases.where(~touched)).unionByName(merged)
 
     def read_touched(self, version: int) -> DataFrame:
         """The earlier rows, not yet merged, that this version's change may have affected."""
-        earlier = self._scan(self._live_parts(version - 1))
-        return self._divide(earlier, self.read_change(version))[0] if self.changes_along else earlier
+        before = self._manifest(version - 1)
+        parts = chain(*(before["live"].get(partition, []) for partition in self._manifest(version)["added"]))
+        return self._scan(before, parts).where(self._touched_by(self.read_change(version)))
 
     def read_change(self, version: int) -> DataFrame:
         """The rows that were committed as this version."""
-        return self._scan([part for part in self._parts() if part.version == version and not part.whole])
+        manifest = self._manifest(version)
+        return self._scan(manifest, manifest["added"].values())
 
     def superseded(self) -> list[str]:
         """Folders that only older versions need. Nothing is deleted here; that is for the retention policy."""
-        live = self._live_parts()
-        return [part.path for part in self._parts() if part not in live]
+        manifests = [self._manifest(version) for version in self.versions()]
+        named = {path for one in manifests for path, _ in chain(one["added"].values(), *one["live"].values())}
+        live = {path for latest in manifests[-1:] for path, _ in chain(*latest["live"].values())}
+        return [f"{self.folder}/{path}" for path in sorted(named - live)]
 
-    def _divide(self, rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        values = measure(changes.select(self.changes_along).distinct())
-        return tuple(attach(rows, values, [self.changes_along], how, null_safe=True) for how in ("semi", "anti"))
+    def _touched_by(self, changes: DataFrame) -> Column:
+        if not self.changes_along:
+            return F.lit(True)
+        values = changes.select(self.changes_along).distinct().collect()
+        return F.col(self.changes_along).isin([value for (value,) in values])
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> int:
+    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        known = self.versions()
         version = self.next_version() if version is None else version
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
-        self._schema = rows.schema
-        return version
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+        if version in known:
+            return
+        added = self._write_parts(rows, version)
+        live = self._manifest(known[-1])["live"] if known and kind == "change" else {}
+        for partition, part in added.items():
+            live.setdefault(partition, []).append(part)
+        manifest = {"schema": rows.schema.jsonValue(), "added": added, "live": live}
+        if self.merge:
+            self._compact(manifest, version)
+        write_note(self.spark, self._manifest_path(version), json.dumps(manifest))
+        self._versions.append(version)
+
+    def _compact(self, manifest: dict, version: int) -> None:
+        """Merge the newest parts of each partition that has too many, and enter the result in the manifest."""
+        merging = []
+        for parts in manifest["live"].values():
+            if len(parts) > MAX_UNMERGED_CHANGES:
+                newest = [parts.pop(), parts.pop()]
+                while parts and parts[-1][1] <= COMPACTION_RATIO * sum(size for _, size in newest):
+                    newest.append(parts.pop())
+                merging += newest
+        if merging:
+            for partition, part in self._write_parts(self.merge(self._scan(manifest, merging)), version).items():
+                manifest["live"][partition].append(part)
+
+    def _write_parts(self, rows: DataFrame, version: int) -> dict[str, Part]:
+        """Write the rows to a new folder, and return the part of each partition."""
+        name = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+        if self.partition_by:
+            divided = rows.withColumn("partition", self.partition_by(self.changes_along))
+            ordered = divided.sortWithinPartitions("partition", self.changes_along)
+            ordered.write.parquet(f"{self.folder}/{name}", partitionBy="partition")
+            written = children(self.spark, f"{self.folder}/{name}")
+            paths = {child: f"{name}/{child}" for child in written if child.startswith("partition=")}
+        else:
+            rows.write.parquet(f"{self.folder}/{name}")
+            paths = {"all": name}
+        return {key: (path, folder_bytes(self.spark, f"{self.folder}/{path}")) for key, path in paths.items()}
+
+    def _scan(self, manifest: dict, parts: Iterable[Part]) -> DataFrame:
+        schema, paths = StructType.fromJson(manifest["schema"]), [f"{self.folder}/{path}" for path, _ in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _manifest(self, version: int | None) -> dict:
+        known = [number for number in self.versions() if version is None or number <= version]
+        if not known:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(part.path for part in parts))
-
-    def _live_parts(self, version: int | None = None) -> list[_Part]:
-        parts = [part for part in self._parts() if version is None or part.version <= version]
-        return parts[max((position for position, part in enumerate(parts) if part.whole), default=0) :]
-
-    def _parts(self) -> list[_Part]:
-        """The finished parts in order. If one was written twice, only one attempt counts."""
-        attempts = {}
-        for name in finished_subfolders(self.spark, self.folder):
-            version, kind, _ = name.split("-")
-            attempts.setdefault((int(version), kind == "whole"), f"{self.folder}/{name}")
-        return [_Part(*label, path) for label, path in sorted(attempts.items())]
+        return json.loads(read_note(self.spark, self._manifest_path(known[-1])))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.folder}/_manifests/{version:010d}.json"

@@ -1,6 +1,7 @@
 import gzip
 import itertools
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from plumbline.sources.csv_files import read_csv, write_csv
 from plumbline.sources.deliveries import parse_lines, read_lines
 from plumbline.sources.reports import EARLIER_RUNS, Reports
 from plumbline.sources.tables import LINE_COLUMNS
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.files import as_lines
 
 
@@ -33,6 +34,14 @@ def test_a_replaced_report_is_kept(spark, tmp_path):
     assert [spark.read.parquet(str(run)).count() for run in (tmp_path / EARLIER_RUNS / "sizes").iterdir()] == [5]
 
 
+def test_a_failed_rerun_leaves_the_earlier_report_readable(spark, tmp_path):
+    reports = Reports(spark, str(tmp_path))
+    reports.write("sizes", spark.range(5))
+    with pytest.raises(SparkRuntimeException):
+        reports.write("sizes", spark.range(4).selectExpr("if(id < 3, id, raise_error('stopped')) AS id"))
+    assert reports.read("sizes").count() == 5
+
+
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = versioned.VersionedTable(spark, str(tmp_path), totals)
     table.commit(spark.range(4).selectExpr("id", "1L AS amount"))
@@ -53,6 +62,30 @@ def test_many_changes_are_compacted_and_old_versions_stay_readable(spark, tmp_pa
     assert len(reopened.superseded()) == 3
 
 
+def test_a_hundred_small_commits_never_rewrite_a_large_table(spark, tmp_path):
+    table = versioned.VersionedTable(spark, str(tmp_path), totals)
+    table.commit(spark.range(200_000).selectExpr("id", "1L AS amount"))
+    for key in range(100):
+        table.commit(spark.range(key, key + 1, numPartitions=1).selectExpr("id", "1L AS amount"))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 201_000
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= versioned.MAX_UNMERGED_CHANGES
+    assert dict(table.read().groupBy("amount").count().collect()) == {1: 199_900, 2: 100}
+
+
+def test_a_correction_reads_and_compacts_only_its_own_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_UNMERGED_CHANGES", 2)
+    table = versioned.VersionedTable(spark, str(tmp_path), totals, "id", lambda key: F.floor(F.col(key) / 10))
+    table.commit(spark.range(0, 40, numPartitions=1).selectExpr("id", "1L AS amount"))
+    for version in (1, 2, 3):
+        table.commit(spark.range(25, 26).selectExpr("id", "1L AS amount"))
+        touched = table.read_touched(version)
+        assert all("partition=2" in file for file in touched.inputFiles()) and "EqualTo(id,25)" in plan_of(touched)
+        assert dict(table.read().collect()) == dict.fromkeys(range(40), 1) | {25: version + 1}
+    table.commit(table.read().limit(0))
+    assert table.read_change(4).isEmpty() and table.read_touched(4).isEmpty()
+    assert [folder.rpartition("/")[2] for folder in table.superseded()] == ["partition=2"] * 3
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "300")
     files = [["head", "", *(f"é,{i}" for i in range(400))], ["only"], ["zipped", "line"]]
