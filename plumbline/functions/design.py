@@ -42,6 +42,11 @@ def powers(name: str, degree: int) -> list[Column]:
     return [F.expr(" * ".join([base] * exponent) or "1D") for exponent in range(degree + 1)]
 
 
+def dot_product(values: Column, coefs: Column, start: Column) -> Column:
+    """``start`` plus each value times its coefficient, where ``coefs`` begins with an intercept that is skipped."""
+    return F.aggregate(F.transform(values, lambda value, i: value * coefs[i + 1]), start, lambda a, b: a + b)
+
+
 def linear_prediction(names: Sequence[str], coefs: Sequence[float]) -> Column:
     """``coefs[0]`` plus each further coefficient times the column of that name; null if any column is."""
     terms = [f"{number(coef)} * {quoted(name)}" for name, coef in zip(names, coefs[1:], strict=True)]

@@ -59,12 +59,22 @@ class Factor:
             return _smallest_solution(self.matrix[:, :-1], self.matrix[:, -1], cutoff)
         return np.append(0.0, _smallest_solution(self.matrix[:, 1:-1], self.matrix[:, -1], cutoff))
 
-    def solve_unit_free(self) -> np.ndarray:
-        """Coefficients that reach the least error whatever the columns' units, but not with the smallest norm."""
+    def solve_unit_free(self, least_units: np.ndarray | float = 0.0) -> np.ndarray:
+        """Coefficients that reach the least error whatever the columns' units, but not with the smallest norm.
+
+        A feature counts as no smaller than its entry of ``least_units`` when directions are judged to be negligible.
+        """
         units = np.abs(self.matrix).max(axis=0)
+        units[1:-1] = np.maximum(units[1:-1], np.sqrt(self.n) * least_units)
         units[units == 0] = 1.0
         return Factor(self.n, self.matrix / units).solve() * units[-1] / units[:-1]
 
+    def whitening(self) -> np.ndarray:
+        """A matrix with as many rows as the design's rank. A design row's leverage is its squared length under it."""
+        _, sizes, right = np.linalg.svd(self.matrix[:, :-1], full_matrices=False)
+        rank = np.count_nonzero(sizes > RANK_CUTOFF * sizes[0])
+        return right[:rank] / sizes[:rank, None]
+
     def errors(self, coefs: np.ndarray) -> tuple[float, float]:
         """The mean squared residual and the residuals' population variance under these coefficients."""
         ones = self.matrix[:, 0]

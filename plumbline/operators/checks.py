@@ -2,7 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.functions.conditions import quoted
 
 
 class TooFewRows(ValueError):
@@ -33,3 +36,9 @@ def require_same_features(training: Sequence[str], scored: Sequence[str]) -> Non
     missing, extra = sorted(set(training) - set(scored)), sorted(set(scored) - set(training))
     if missing or extra:
         raise ValueError(f"Features differ from the training table's: missing {missing}, extra {extra}")
+
+
+def checksum(df: DataFrame) -> Column:
+    """An aggregate that changes whenever any row does, by which a resumed job knows whether its input is the same."""
+    values = (part for name in df.columns for part in (F.col(quoted(name)), F.isnull(quoted(name))))
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(28)")))

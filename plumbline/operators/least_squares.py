@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.design import vector, with_intercept
+from plumbline.functions.design import dot_product, vector, with_intercept
 from plumbline.functions.factor import RANK_CUTOFF, Factor, shrink
+from plumbline.operators.joins import attach
 from plumbline.operators.summaries import SUMMARY_COLUMNS, map_summaries, merge_summaries, row_summaries
 
 # Column names, or one ``array<double>`` column whose length is the same throughout each group.
@@ -61,3 +62,10 @@ def solve_factors(
     return map_summaries(
         factors, [*keys, "n"], SUMMARY_COLUMNS, solve, "coefs array<double>, mse double, residual_var double"
     )
+
+
+def predict_by_group(df: DataFrame, features: Features, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``predicted`` from each row's own model, as `solve_factors` gives them. It is null where there is none."""
+    values, coefs = features if isinstance(features, Column) else vector(features), F.col("_coefs")
+    matched = attach(df, models.select(*keys, F.col("coefs").alias("_coefs")), keys, "left")
+    return matched.withColumn("predicted", dot_product(values, coefs, coefs[0])).drop("_coefs")

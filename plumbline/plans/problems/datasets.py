@@ -1,16 +1,20 @@
 """Linear models for every dataset of labelled samples. Samples of one dataset and feature count are one problem."""
 
-import warnings
+from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import finite, finite_list
+from plumbline.functions.design import dot_product
 from plumbline.functions.factor import Factor
+from plumbline.operators.checks import checksum
 from plumbline.operators.joins import attach
-from plumbline.operators.least_squares import factorize, solve_factors
+from plumbline.operators.least_squares import factorize, predict_by_group, solve_factors
 from plumbline.operators.sampling import TRAIN_PERCENT, split_groups
 from plumbline.operators.summaries import SUMMARY_COLUMNS, map_summaries, side_by_side
+from plumbline.runtime import materialize
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 from plumbline.sources.versioned import VersionedTable
@@ -20,6 +24,10 @@ PROBLEM = ("dataset_id", "width")
 # of the mean squared label.
 EXCESS_ERROR = 1e-4
 EXCESS_OF_LABEL = 1e-9
+# Measured against this share of a feature's size, the feature's rounding noise falls below the rank cutoff.
+NOISE_UNIT = 1e-3
+# A model is worked on relative to ``origin``, the features of one sample, where it has the value ``level``.
+_STATE = ("checksum", "origin", "coefs", "level", "label_square", "mse")
 
 
 def read_usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,48 +72,83 @@ def holdout_losses(spark: SparkSession, data_dir: str, percent: float = TRAIN_PE
     )
 
 
-def refine_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_passes: int = 10) -> DataFrame:
+def predict_samples(samples: DataFrame, models: DataFrame) -> DataFrame:
+    """Add each sample's ``verdict`` and, if that is ``ok``, the value ``predicted`` by its problem's model."""
+    width = F.when(F.expr(finite_list("features")), F.array_size("features"))
+    scored = predict_by_group(samples.withColumn("width", width), F.col("features"), models, PROBLEM)
+    verdict = "CASE WHEN width IS NULL THEN 'bad_features' WHEN predicted IS NULL THEN 'no_model' ELSE 'ok' END"
+    return scored.withColumn("verdict", F.expr(verdict)).drop("width")
+
+
+def predict_from_stored_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every problem's model in ``dataset_models``, and predict all samples from that, labelled or not."""
+    factors = factorize(read_usable_samples(spark, data_dir), F.col("features"), "y", PROBLEM)
+    models = Reports.at(spark, out_dir, "dataset-models").write("dataset_models", solve_factors(factors, PROBLEM))
+    return predict_samples(read_table(spark, data_dir, "fit_samples"), models).selectExpr(
+        "sample_id", "dataset_id", f"({finite('y')}) IS TRUE AS labelled", "verdict", "predicted"
+    )
+
+
+def refine_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_passes: int | None = None
+) -> DataFrame:
     """Refine every problem's model, pass by pass, until its measured error is near the least possible.
 
     A pass fits a correction to the residuals of the unfinished models and stores all models in the table
-    ``coefficients``. A later run with the same ``out_dir`` goes on from there. Two passes usually do: one that finds
-    the coefficients, and one that confirms them on the samples.
+    ``coefficients``. Two passes usually do: one that finds the coefficients, and one that confirms them on the
+    samples. A run that needs more than ``max_passes`` raises. A later run with the same ``out_dir`` goes on from the
+    stored models, except for problems whose samples have changed, which start again.
     """
     samples = read_usable_samples(spark, data_dir)
     table = VersionedTable(spark, Reports.at(spark, out_dir, "refined-models").path("coefficients"))
-    models = table.read() if table.versions() else None
-    passes = 0
-    while models is None or not models.where("NOT done").isEmpty():
-        if models is not None and passes >= max_passes:
-            warnings.warn(f"Some models are unconfirmed after {passes} passes; run again to go on", stacklevel=2)
-            break
-        table.replace(_first_pass(samples) if models is None else _next_pass(samples, models))
+    models, passes = materialize(_starting_models(samples, table)), 0
+    while not models.where("NOT done").isEmpty():
+        if passes == max_passes:
+            raise RuntimeError(f"Some models are unconfirmed after {passes} passes; run again to go on")
+        table.replace(_next_pass(samples, models))
         models, passes = table.read(), passes + 1
     return _terms(models, "n", "coef", "mse")
 
 
-def _first_pass(samples: DataFrame) -> DataFrame:
-    factors = factorize(samples, F.col("features"), "y", PROBLEM)
-    return _corrected(factors.selectExpr("*", "array_repeat(0D, width + 1) AS coefs", "double(NULL) AS label_square"))
+def _starting_models(samples: DataFrame, table: VersionedTable) -> DataFrame:
+    """The stored model of each problem that still has the same samples, and a model of zeros for every other."""
+    problems = samples.groupBy(*PROBLEM).agg(
+        F.count("*").alias("n"), checksum(samples).alias("checksum"), F.min_by("features", "sample_id").alias("origin")
+    )
+    zeros = ["array_repeat(0D, width + 1) AS coefs", "0D AS level", "false AS done"]
+    fresh = problems.selectExpr("*", *zeros, "double(NULL) AS label_square", "double('inf') AS mse")
+    if not table.versions():
+        return fresh
+    fresh, stored, same = materialize(fresh), table.read(), [*PROBLEM, "checksum"]
+    return stored.join(fresh, same, "semi").unionByName(fresh.join(stored, same, "anti"))
 
 
 def _next_pass(samples: DataFrame, models: DataFrame) -> DataFrame:
-    unfinished = models.where("NOT done").select(*PROBLEM, "coefs", "label_square")
-    products = "transform(features, (value, i) -> value * coefs[i + 1])"
-    residual = F.expr(f"y - aggregate({products}, coefs[0], (total, product) -> total + product)")
-    residuals = attach(samples, unfinished, PROBLEM).withColumn("residual", residual)
-    factors = factorize(residuals, F.col("features"), "residual", PROBLEM)
-    return _corrected(factors.join(unfinished, list(PROBLEM))).unionByName(models.where("done"))
-
-
-def _corrected(residual_factors: DataFrame) -> DataFrame:
-    def correct(coefs, label_square, *summary):
-        residuals = Factor.of(*summary)
-        correction, error = residuals.solve_unit_free(), residuals.label_mean_square
-        least, label_square = residuals.mse(correction), error if label_square is None else label_square
-        if error <= least * (1 + EXCESS_ERROR) + label_square * EXCESS_OF_LABEL:
-            return [(coefs, label_square, error, True)]
-        return [(coefs + correction, label_square, least, False)]
-
-    inputs, columns = ["coefs", "label_square", *SUMMARY_COLUMNS], "label_square double, mse double, done boolean"
-    return map_summaries(residual_factors, [*PROBLEM, "n"], inputs, correct, f"coefs array<double>, {columns}")
+    unfinished = models.where("NOT done").select(*PROBLEM, *_STATE)
+    placed = attach(samples, unfinished.select(*PROBLEM, "origin", "coefs", "level"), PROBLEM)
+    offsets = placed.withColumn("offsets", F.expr("zip_with(features, origin, (value, base) -> value - base)"))
+    residual = F.col("y") - dot_product(F.col("offsets"), F.col("coefs"), F.col("level"))
+    factors = factorize(offsets.withColumn("residual", residual), F.col("offsets"), "residual", PROBLEM)
+    corrected = map_summaries(
+        factors.join(unfinished, list(PROBLEM)),
+        [*PROBLEM, "n", "checksum", "origin"],
+        [*_STATE[1:], *SUMMARY_COLUMNS],
+        _correct,
+        "coefs array<double>, level double, label_square double, mse double, done boolean",
+    )
+    return corrected.unionByName(models.where("done"))
+
+
+def _correct(origin, coefs, level, label_square, last_error, *summary) -> list[tuple]:
+    """A model is done when it is near the best, or when rounding to doubles has undone its last correction."""
+    residuals = Factor.of(*summary)
+    correction, error = residuals.solve_unit_free(NOISE_UNIT * np.abs(origin)), residuals.label_mean_square
+    label_square = error if label_square is None else label_square
+    enough = residuals.mse(correction) * (1 + EXCESS_ERROR) + label_square * EXCESS_OF_LABEL
+    if not enough < error < last_error * (1 - EXCESS_OF_LABEL):
+        return [(coefs, level, label_square, error, True)]
+    slopes = coefs[1:] + correction[1:]
+    # Far from zero the intercept and these products cancel, so they are added as exact fractions.
+    rise = sum(Fraction(slope) * Fraction(base) for slope, base in zip(slopes, origin))
+    intercept = float(Fraction(level) + Fraction(correction[0]) - rise)
+    return [(np.append(intercept, slopes), float(Fraction(intercept) + rise), label_square, error, False)]

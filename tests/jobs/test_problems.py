@@ -1,6 +1,9 @@
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
+from plumbline.estimators import PolynomialLeastSquares
 from plumbline.plans.problems import datasets, series
 from plumbline.sources.versioned import VersionedTable
 from tests.support import brute
@@ -95,7 +98,7 @@ def test_refinement_copes_with_wildly_different_units(spark, tmp_path):
 
 def test_refinement_goes_on_from_the_stored_coefficients(spark, awkward_dir, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/coefficients")
-    with pytest.warns(UserWarning, match="unconfirmed"):
+    with pytest.raises(RuntimeError, match="unconfirmed"):
         datasets.refine_models(spark, awkward_dir, tmp_path, max_passes=1)
     assert table.versions() == [0]
     for _ in range(2):
@@ -103,6 +106,73 @@ def test_refinement_goes_on_from_the_stored_coefficients(spark, awkward_dir, tmp
         assert table.versions() == [0, 1]
 
 
+def test_refinement_finds_features_that_lie_far_from_zero(spark, tmp_path):
+    shifts = [2e13, 1e14, -1.7e15]
+    samples = [(100 * key + i, key, [shift + i], float(i)) for key, shift in enumerate(shifts) for i in range(100)]
+    folder = save(tmp_path, "fit_samples", records("sample_id dataset_id features y", samples))
+    for key, terms in brute.grouped(rows_of(datasets.refine_models(spark, folder)), "dataset_id").items():
+        intercept, slope = (Fraction(term["coef"]) for term in terms)
+        error = float(sum((i - intercept - slope * Fraction(shifts[key] + i)) ** 2 for i in range(100)) / 100)
+        assert error <= 1e-6 * np.mean(np.arange(100) ** 2) and terms[0]["mse"] == pytest.approx(error, abs=1e-9)
+
+
+def test_a_resumed_refinement_notices_changed_samples(spark, tiny_dir, tmp_path):
+    samples = load(tiny_dir, "fit_samples")
+    datasets.refine_models(spark, save(tmp_path / "old", "fit_samples", samples[:200]), tmp_path / "out")
+    folder = save(tmp_path / "new", "fit_samples", [sample for sample in samples if sample["dataset_id"] != 1])
+    assert_refined(datasets.refine_models(spark, folder, tmp_path / "out"), folder)
+
+
+def test_every_sample_is_predicted_from_its_stored_model(spark, data_dir):
+    models = {key: brute.least_squares(*matrices(samples)) for key, samples in problems_of(data_dir).items()}
+    expected = []
+    for sample in load(data_dir, "fit_samples"):
+        values, outcome = sample["features"], ("bad_features", None)
+        if values and all(map(brute.present, values)):
+            coefs = models.get((sample["dataset_id"], len(values)))
+            outcome = ("no_model", None) if coefs is None else ("ok", coefs @ [1, *values])
+        expected.append((sample["sample_id"], sample["dataset_id"], brute.present(sample["y"]), *outcome))
+    expected = records("sample_id dataset_id labelled verdict predicted", expected)
+    assert_rows(datasets.predict_from_stored_models(spark, data_dir), expected, "sample_id", absolute=1e-6)
+
+
+def test_stored_models_score_other_samples(spark, tmp_path):
+    columns = "sample_id dataset_id features y"
+    folder = save(tmp_path, "fit_samples", records(columns, [(i, 1, [2.0], 4.0 + i) for i in range(3)]))
+    datasets.predict_from_stored_models(spark, folder, tmp_path)
+    new = spark.createDataFrame([(1, [3.0]), (1, [3.0, 1.0]), (2, [])], "dataset_id bigint, features array<double>")
+    scored = sorted(datasets.predict_samples(new, spark.read.parquet(f"{tmp_path}/dataset_models")).collect())
+    assert [row.verdict for row in scored] == ["ok", "no_model", "bad_features"]
+    assert [row.predicted for row in scored] == [pytest.approx(7), None, None]
+
+
+def test_long_series_may_lie_anywhere(spark, tmp_path, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "3000")
+    axes = [lambda i: 1950 + i / 700, lambda i: 2024 + i / 31557600, lambda i: 1.7e12 + i, lambda i: 1.7e15 + i]
+    axes.append(lambda i: (1.7e15 + i) * (i > 0))
+    curves = [(axis(np.arange(size)), 100 * np.sin(np.arange(size) / 60)) for size in (512, 513, 9000) for axis in axes]
+    points = [(key, *point) for key, curve in enumerate(curves) for point in zip(*curve)]
+    rows = records("point_id curve_id x y", [(i, *point) for i, point in enumerate(points)])
+    for part in range(3):
+        folder = save(tmp_path, "curve_points", rows[part::3], part)
+    expected = [brute.Curve(x, y, 5)(x) for x, y in curves]
+    smoothed = brute.column(rows_of(series.smooth_series(spark, folder).orderBy("point_id")), "fitted")
+    assert np.abs(smoothed - np.concatenate(expected)).max() < 1e-6
+    last = series.read_usable_points(spark, folder).where(f"curve_id = {len(curves) - 2}")
+    model = PolynomialLeastSquares(inputCol="x", labelCol="y", degree=5).fit(last)
+    assert np.abs(brute.column(rows_of(model.transform(last).orderBy("x")), "prediction") - expected[-2]).max() < 1e-6
+
+
+def test_a_shift_does_not_change_the_chosen_degree(spark, tmp_path):
+    noise = np.random.default_rng(0).normal(size=4000)
+
+    def choice(shift):
+        points = records("point_id curve_id x y", [(i, 1, shift + i, np.sin(i / 600) + noise[i]) for i in range(4000)])
+        return series.select_degrees(spark, save(tmp_path / str(shift), "curve_points", points))
+
+    assert_rows(choice(1.7e15), choice(0.0), "curve_id", rel=1e-9)
+
+
 def test_smoothing(spark, data_dir):
     expected = [
         (point["point_id"], curve_id, value, len(points) <= 5)
