@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.checks import require_same_features
 from plumbline.operators.neighbours import NEIGHBOURS, summarize_nearest
-from plumbline.plans.houses.models import train_price_model
+from plumbline.plans.houses.models import store_price_model, train_price_model
 from plumbline.plans.houses.preparation import LABEL, model_features, prepare_for_scoring
 from plumbline.plans.houses.rules import read_valid_sales, repaired
 from plumbline.plans.houses.stored_models import report_refused, score
@@ -26,14 +26,18 @@ def score_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def value_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the price model on all sales and publish its estimate for every listing as ``valuations``."""
+    """Train on all sales, and publish the ``price_model`` and its estimate for every listing as ``valuations``."""
     sales, listings = read_table(spark, data_dir, "house_sales"), read_listings(spark, data_dir)
     require_same_features(model_features(sales), model_features(listings))
     model, prepared = run_together(
         spark, lambda: train_price_model(sales), lambda: prepare_for_scoring(listings, "listing_id")
     )
+    reports = Reports.at(spark, out_dir, "valuations")
     valuations = model.transform(prepared).select("listing_id", "house_id", "predicted")
-    return Reports.at(spark, out_dir, "valuations").write("valuations", valuations)
+    published, _ = run_together(
+        spark, lambda: reports.write("valuations", valuations), lambda: store_price_model(model, reports)
+    )
+    return published
 
 
 def comparable_sales(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:

@@ -14,6 +14,7 @@ from plumbline.estimators import LeastSquares, LeastSquaresModel
 from plumbline.functions.factor import Factor
 from plumbline.functions.measures import error_measures
 from plumbline.operators.checks import TooFewRows
+from plumbline.operators.influence import with_influence
 from plumbline.operators.joins import attach
 from plumbline.operators.least_squares import collect_factors, factor_of, factorize
 from plumbline.operators.neighbours import NEIGHBOURS, mean_name
@@ -32,7 +33,7 @@ from plumbline.plans.houses.preparation import (
 )
 from plumbline.plans.houses.rules import read_valid_sales
 from plumbline.plans.houses.stored_models import model_terms
-from plumbline.runtime import run_together, small_table
+from plumbline.runtime import materialize, run_together, small_table
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import ATTRIBUTES, SCHEMAS, read_table
 
@@ -48,17 +49,34 @@ def train_price_model(sales: DataFrame) -> LeastSquaresModel:
 
 
 def held_out_factor(sides: Sides) -> Factor | None:
-    """The factor of the prepared test rows that have every feature, which scores any model on them."""
+    """The factor of the prepared test rows that have every feature, which scores any model on them.
+
+    None if there are no such rows, as when too few have coordinates to form a neighbourhood.
+    """
     features = model_features(sides.train)
-    return factor_of(prepare_test_side(sides).dropna(subset=features), features, LABEL)
+    try:
+        test = prepare_test_side(sides)
+    except TooFewRows:
+        return None
+    return factor_of(test.dropna(subset=features), features, LABEL)
+
+
+def store_price_model(model: LeastSquaresModel, reports: Reports) -> DataFrame:
+    """Write the model as ``price_model``, in the layout of the model catalogue, and return that as read back."""
+    row = (1, True, model.getInputCols(), model.coefficients, model.n)
+    return reports.write("price_model", small_table(reports.spark, [row], f"{SCHEMAS['price_models']}, n bigint"))
 
 
 def fit_attribute_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the price to the raw attributes and store it as ``price_model``, in the layout of the model catalogue."""
+    """Fit the price to the raw attributes and store it as ``price_model``."""
     model = LeastSquares(inputCols=ATTRIBUTES, labelCol=LABEL).fit(read_valid_sales(spark, data_dir))
-    columns = f"{SCHEMAS['price_models']}, n bigint"
-    entry = small_table(spark, [(1, True, ATTRIBUTES, model.coefficients, model.n)], columns)
-    return model_terms(Reports.at(spark, out_dir, "price-model").write("price_model", entry), "n")
+    return model_terms(store_price_model(model, Reports.at(spark, out_dir, "price-model")), "n")
+
+
+def sale_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each valid sale pulls the attribute model, which exposes mistyped records that pass the rules."""
+    measured = with_influence(read_valid_sales(spark, data_dir), ATTRIBUTES, LABEL)
+    return measured.select("row_id", "house_id", "residual", "leverage", "cooks_distance")
 
 
 def _predict_test_side(sides: Sides) -> DataFrame:
@@ -79,7 +97,7 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sides = split_sales(read_table(spark, data_dir, "house_sales"))
     trained = training_houses(sides.train).selectExpr("house_id", "true AS seen")
-    scored = attach(_predict_test_side(sides).dropna(subset=["predicted"]), trained, ["house_id"], "left")
+    scored = attach(materialize(_predict_test_side(sides).dropna(subset=["predicted"])), trained, ["house_id"], "left")
     by_kind = scored.fillna({"seen": False}).groupBy("seen")
     return by_kind.agg(F.count("*").alias("n"), *error_measures(F.col(LABEL) - F.col("predicted")))
 

@@ -69,9 +69,8 @@ def prepare_for_scoring(houses: DataFrame, id_col: str = "row_id", counts: Seque
 
 def prepare_test_side(sides: Sides) -> DataFrame:
     """The test side, prepared and checked to have the training side's features."""
-    test = prepare_for_scoring(sides.test)
-    require_same_features(model_features(sides.train), feature_columns(test))
-    return test
+    require_same_features(model_features(sides.train), model_features(sides.test))
+    return prepare_for_scoring(sides.test)
 
 
 def assign_sides(spark: SparkSession, data_dir: str, percent: float = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import finite
 from plumbline.functions.factor import Factor
-from plumbline.operators.checks import TooFewRows
+from plumbline.operators.checks import TooFewRows, checksum
 from plumbline.operators.joins import Measured, attach, measure
 from plumbline.operators.least_squares import factor_of
 from plumbline.operators.neighbours import NEIGHBOURS, as_points
@@ -138,14 +138,22 @@ def trial_losses(
     trials: Sequence[Trial] = FULL_GRID,
     batch_size: int = TRIALS_PER_COMMIT,
 ) -> DataFrame:
-    """Run the experiments into the table ``trial_losses``; a rerun on the same sales does only the missing ones."""
-    results = VersionedTable(spark, Reports.at(spark, out_dir, "trial-losses").path("trial_losses"))
-    finished = {Trial(*row) for row in results.read().select("pct", "rep").collect()} if results.versions() else set()
-    missing = [trial for trial in trials if trial not in finished]
-    if missing:
-        for batch in run_trials(split_sales(read_table(spark, data_dir, "house_sales")), missing, batch_size):
-            results.commit(batch)
-    return results.read()
+    """Run the experiments into the table ``trial_losses``; a rerun on the same sales does only the missing ones.
+
+    Each result is stored with a ``checksum`` of the sales, and results from other sales are not used.
+    """
+    sales = read_table(spark, data_dir, "house_sales")
+    (current,) = sales.agg(checksum(sales)).first()
+    table = VersionedTable(spark, Reports.at(spark, out_dir, "trial-losses").path("trial_losses"))
+
+    def results() -> DataFrame:
+        return table.read().where(F.col("checksum") == current).drop("checksum")
+
+    finished = {Trial(*row) for row in results().select("pct", "rep").collect()} if table.versions() else set()
+    if missing := [trial for trial in trials if trial not in finished]:
+        for batch in run_trials(split_sales(sales), missing, batch_size):
+            table.commit(batch.withColumn("checksum", F.lit(current)))
+    return results()
 
 
 def profile_samples(spark: SparkSession, data_dir: str, trials: Sequence[Trial] = FULL_GRID) -> DataFrame:

@@ -184,3 +184,25 @@ def test_unusable_models_are_reported_with_a_reason(spark, awkward_dir, tmp_path
     refused = spark.read.parquet(f"{tmp_path}/refused_models").orderBy("model_id")
     reasons = ("unknown_feature", "unfitted", "wrong_number_of_coefficients", "non_finite_coefficient")
     assert [row["reason"] for row in refused.collect()] == [reason for reason in reasons for _ in range(2)]
+
+
+def test_influence_equals_the_hat_matrix(spark, data_dir, valid):
+    left, sizes, _ = np.linalg.svd(brute.design(valid, brute.ATTRIBUTES), full_matrices=False)
+    basis, prices = left[:, sizes > 1e-12 * sizes[0]], brute.column(valid, "price")
+    residuals, leverages, rank = prices - basis @ (prices @ basis), np.square(basis).sum(axis=1), basis.shape[1]
+    variance = residuals @ residuals / (len(valid) - rank)
+    expected = [
+        (sale["row_id"], sale["house_id"], r, h, r * r * h / (rank * variance * (1 - h) ** 2) if h < 1 - 1e-6 else None)
+        for sale, r, h in zip(valid, residuals, leverages)
+    ]
+    rows, columns = rows_of(models.sale_influence(spark, data_dir)), "row_id house_id residual leverage cooks_distance"
+    assert_rows(rows, records(columns, expected), "row_id", rel=1e-6, absolute=1e-10)
+    assert brute.column(rows, "leverage").sum() == pytest.approx(rank)
+
+
+def test_cooks_distance_is_undefined_for_an_exact_fit(spark, tmp_path):
+    few = list(filter(brute.is_valid, (awkward.sale(random.Random(i), i) for i in range(8))))
+    rows = models.sale_influence(spark, save(tmp_path, "house_sales", few)).collect()
+    assert [(round(row.leverage, 6), row.cooks_distance) for row in rows] == [(1, None)] * len(few)
+    with pytest.raises(TooFewRows):
+        models.sale_influence(spark, save(tmp_path / "none", "house_sales", [{"row_id": 1}]))

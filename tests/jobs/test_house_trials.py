@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import sample_fits
+from plumbline.operators.checks import TooFewRows
 from plumbline.operators.resampling import Trial, trial_grid
-from plumbline.plans.houses import learning_curves, trials
-from plumbline.plans.houses.preparation import split_sales
+from plumbline.plans.houses import learning_curves, models, trials
+from plumbline.plans.houses.preparation import held_out_table, split_sales
 from plumbline.sources.tables import read_table
 from plumbline.sources.versioned import VersionedTable
 from tests.support import awkward, brute
@@ -122,3 +123,25 @@ def test_nested_learning_curve(spark, data_dir):
         expected.append((pct, size, *mean_and_deviation(losses)))
     curve = learning_curves.nested_learning_curve(spark, data_dir)
     assert_rows(curve, records("pct n_train loss_mean loss_std", expected), "pct", rel=1e-6)
+
+
+def test_a_restart_on_other_sales_runs_all_trials_again(spark, tiny_dir, awkward_dir, tmp_path):
+    grid = trial_grid([80], 2)
+    trials.trial_losses(spark, awkward_dir, tmp_path, grid)
+    assert_rows(trials.trial_losses(spark, tiny_dir, tmp_path, grid), expected_losses(tiny_dir, grid), "pct rep")
+
+
+def test_a_test_side_too_small_for_neighbours_scores_nothing(spark, tmp_path):
+    folder = save(tmp_path, "house_sales", [awkward.sale(random.Random(i), i, house_id=i) for i in range(48)])
+    grid = trial_grid([90, 100], 2)
+    assert trials.regression_trial(spark, folder, pct=100).first()[3:] == (0, 12, None, None)
+    assert [row[3:] for row in trials.trial_losses(spark, folder, trials=grid).collect()] == [(None, None)] * 4
+    curve = learning_curves.learning_curve(spark, folder, trials=grid)
+    assert [row[1:] for row in curve.collect()] == [(None,) * 6] * 2
+    assert [row.mse for row in models.feature_ablation(spark, folder).collect()] == [None] * 18
+    assert [row[2:] for row in learning_curves.nested_learning_curve(spark, folder).collect()] == [(None, None)] * 91
+    with pytest.raises(TooFewRows):
+        held_out_table(spark, folder)
+    sides = split_sales(read_table(spark, folder, "house_sales"))
+    with pytest.raises(ValueError, match="Features differ"):
+        models.held_out_factor(sides._replace(test=sides.test.withColumn("pool", F.lit(1))))
