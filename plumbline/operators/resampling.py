@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.design import constant
-from plumbline.operators.sampling import DIGEST_DIGITS, SEED, share_size
+from plumbline.operators.sampling import SEED, share_size
 from plumbline.runtime import arrow_schema, materialize, task_count
 
 WORD_BITS = 64
 # Digests are uniform, so a sample's cut lies within this many standard deviations of where it is expected.
 CUT_MARGIN = 4.75
-# Eight hex digits fill one big-endian word, whose order as a number is then their order as text.
-PREFIX_DIGITS = 8
-# Digests computed by one generated method. Many more would make it too large for the JIT compiler.
-DIGESTS_PER_PIECE = 16
+# Cuts are given to this many hex digits.
+PREFIX_DIGITS = 12
+# Digests computed and compared by one generated method, which yields a byte of bits for each of two cuts. Many more
+# would make the method too large for the JIT compiler.
+DIGESTS_PER_PIECE = 8
 
 
 class Trial(NamedTuple):
@@ -91,30 +92,34 @@ def _band(size: int, n: int, margin: float) -> list[str]:
 def _call_draws(rows: DataFrame, salts: list[str], bands: Sequence[list[str]]) -> DataFrame:
     """Add the bits of the trials that are ``sure`` to draw the row, and the list of those where it is a ``close`` call.
 
-    Each task ends with one more row, its ``tally`` of both by trial, which saves unpacking the bits to count them.
+    The digests never leave the JVM: only two bits per trial do. Each task ends with one more row, its ``tally`` of
+    both by trial, which saves unpacking the bits to count them.
     """
-    low, high = np.array(bands, f"S{PREFIX_DIGITS}").view(">u8").astype(np.uint64).T.copy()
-    padded = salts + [""] * (-len(salts) % DIGESTS_PER_PIECE)
-    pieces = [list(piece) for piece in batched(padded, DIGESTS_PER_PIECE)]
+    cuts = [{"salt": salt, "low": low, "high": high} for salt, (low, high) in zip(salts, bands)]
+    cuts += [{"salt": "", "low": "", "high": ""}] * (-len(cuts) % DIGESTS_PER_PIECE)
+    pieces = [{name: [cut[name] for cut in piece] for name in cuts[0]} for piece in batched(cuts, DIGESTS_PER_PIECE)]
     columns = f"{rows.schema.toNullable().toDDL()}, sure array<bigint>, close array<int>, tally array<bigint>"
     schema, n_trials, n_pieces = arrow_schema(columns), len(salts), len(pieces)
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = np.zeros((2, n_trials), dtype=np.int64)
         for batch in _in_multiples(batches, n_pieces):
-            own = batch.drop_columns("digests").take(np.arange(0, batch.num_rows, n_pieces))
-            digests = np.frombuffer(b"".join(batch["digests"].to_pylist()), ">u8").reshape(own.num_rows, -1)
-            prefixes = digests[:, :: DIGEST_DIGITS // PREFIX_DIGITS][:, :n_trials].astype(np.uint64)
-            sure, possible = prefixes < low, prefixes < high
-            tally += sure.sum(axis=0), possible.sum(axis=0)
-            bits = np.packbits(np.pad(sure, ((0, 0), (0, -n_trials % WORD_BITS))), axis=1, bitorder="little")
-            close = [np.flatnonzero(row) for row in possible & ~sure]
+            own = batch.drop_columns("below").take(np.arange(0, batch.num_rows, n_pieces))
+            below = batch["below"].to_numpy().astype("<u2").view(np.uint8).reshape(own.num_rows, n_pieces, 2)
+            sure, possible = np.unpackbits(below.transpose(2, 0, 1), axis=2, count=n_trials, bitorder="little")
+            tally += np.count_nonzero(sure, axis=0), np.count_nonzero(possible, axis=0)
+            bits = np.pad(below[:, :, 0], ((0, 0), (0, -n_pieces % (WORD_BITS // 8))))
+            close = [np.flatnonzero(row) for row in possible > sure]
             yield pa.record_batch([*own.columns, list(bits.view("<i8")), close, [None] * own.num_rows], schema=schema)
         yield pa.RecordBatch.from_pylist([{"tally": tally.ravel()}], schema)
 
-    hashes = ", ".join(f"md5(concat(salts[{i}], binary(_id)))" for i in range(DIGESTS_PER_PIECE))
-    salted = rows.withColumn("salts", F.explode(constant(pieces, "array<array<string>>").cast("array<array<binary>>")))
-    return salted.withColumn("digests", F.expr(f"binary(concat({hashes}))")).drop("salts").mapInArrow(call, columns)
+    places = range(DIGESTS_PER_PIECE)
+    fields = "low: array<string>, high: array<string>"
+    table = constant(pieces, f"array<struct<salt: array<string>, {fields}>>")
+    salted = rows.select("*", F.inline(table.cast(f"array<struct<salt: array<binary>, {fields}>>")))
+    hashed = salted.selectExpr("*", *(f"md5(concat(salt[{i}], binary(_id))) AS digest{i}" for i in places))
+    bits = (f"if(digest{i} < low[{i}], {0x101 << i}, if(digest{i} < high[{i}], {0x100 << i}, 0))" for i in places)
+    return hashed.select(*rows.columns, F.expr(" | ".join(bits)).alias("below")).mapInArrow(call, columns)
 
 
 def _in_multiples(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -145,7 +150,6 @@ def each_sample(df: DataFrame) -> DataFrame:
     )
 
 
-def membership_matrix(samples: pa.ChunkedArray, n_trials: int) -> np.ndarray:
-    """Inside a task: the ``samples`` column as a matrix of 0 and 1, with one column per trial."""
-    words = samples.combine_chunks().flatten().to_numpy().astype("<i8").reshape(len(samples), -1)
-    return np.unpackbits(words.view(np.uint8), axis=1, count=n_trials, bitorder="little")
+def packed_membership(samples: pa.ChunkedArray) -> np.ndarray:
+    """Inside a task: the ``samples`` column as a matrix of bytes, each for eight trials with the first one lowest."""
+    return samples.combine_chunks().flatten().to_numpy().astype("<i8").reshape(len(samples), -1).view(np.uint8)

@@ -16,7 +16,7 @@ from plumbline.functions.factor import Factor, shrink
 from plumbline.functions.proximity import Neighbours
 from plumbline.operators.least_squares import collect_factors, merge_factors
 from plumbline.operators.neighbours import value_matrix
-from plumbline.operators.resampling import membership_matrix
+from plumbline.operators.resampling import packed_membership
 from plumbline.operators.summaries import SUMMARY_TYPES
 from plumbline.operators.tiling import Tiles
 from plumbline.runtime import arrow_batch, arrow_schema
@@ -55,19 +55,19 @@ def sample_factors(
     schema, stride = arrow_schema(columns), len(features) + len(averaged) + 2
 
     def factorize_tile(tile: pa.Table, blocks: Iterator[Neighbours]) -> pa.Table:
-        held = membership_matrix(tile["samples"], n_samples)
+        packed = packed_membership(tile["samples"])
         values, own = _narrowed(value_matrix(tile, averaged), k), value_matrix(tile, [*features, label])
-        factors, sizes = [np.empty((0, stride))] * n_samples, np.zeros(n_samples, dtype=int)
+        factors, (sizes, short) = [np.empty((0, stride))] * n_samples, np.zeros((2, n_samples), dtype=int)
         for group in _regroup(blocks):
-            parts = [_sums_within_samples(block, held, values, k) for block in group]
-            sums, usable = (np.concatenate(part, axis=-1) for part in zip(*parts))
+            parts = [_sums_within_samples(block, packed, n_samples, values, k) for block in group]
+            sums, held, usable = (np.concatenate(part, axis=-1) for part in zip(*parts))
             rows = own[np.concatenate([block.rows for block in group])].T
             design = np.vstack([np.ones(rows.shape[1]), rows[:-1], sums[0], rows[-1]])
             sizes += usable.sum(axis=1)
+            short += (held & ~usable).sum(axis=1)
             for sample in range(n_samples):
                 design[-1 - len(averaged) : -1] = np.divide(sums[sample], k, dtype=float)
                 factors[sample] = shrink(np.hstack([factors[sample].T, design.compress(usable[sample], axis=1)]).T)
-        short = held[tile["_asks"].to_numpy()].sum(axis=0, dtype=int) - sizes
         fitted = [(sample, True, sizes[sample], stride, factors[sample].ravel()) for sample in np.flatnonzero(sizes)]
         left_out = [(sample, False, short[sample], stride, np.zeros(stride)) for sample in np.flatnonzero(short)]
         return pa.Table.from_batches([arrow_batch(fitted + left_out, schema)])
@@ -100,13 +100,16 @@ def _regroup(blocks: Iterator[Neighbours]) -> Iterator[list[Neighbours]]:
 
 
 def _sums_within_samples(
-    block: Neighbours, held: np.ndarray, values: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
+    block: Neighbours, packed: np.ndarray, n_samples: int, values: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sums of the values over each row's first k neighbours in each sample, by sample, value and row.
 
-    Also says, by sample and row, whether the sample holds the row and k neighbours of it.
+    Also says, by sample and row, whether the sample holds the row, and whether it holds k neighbours of it too.
+    Only the bits of this block's rows and neighbours are unpacked.
     """
-    wanted = held[block.rows].astype(np.min_scalar_type(k)) * k
+    nearby, places = np.unique(block.found, return_inverse=True)
+    held, own = (np.unpackbits(packed[rows], 1, n_samples, "little") for rows in (nearby, block.rows))
+    values, wanted = values[nearby], own.astype(np.min_scalar_type(k)) * k
     sums = np.zeros((len(block.rows), values.shape[1], held.shape[1]), values.dtype)
     for start in range(0, block.found.shape[1], RANKS_PER_STEP):
         # Large samples find their neighbours early, so later steps concern ever fewer of the leading samples.
@@ -114,13 +117,13 @@ def _sums_within_samples(
         if not len(unfinished):
             break
         active = unfinished[-1] + 1
-        found, wanted = block.found[:, start : start + RANKS_PER_STEP], np.ascontiguousarray(wanted[:, :active])
+        found, wanted = places[:, start : start + RANKS_PER_STEP], np.ascontiguousarray(wanted[:, :active])
         taken = held[found.T, :active].astype(wanted.dtype, copy=False)
         for rank in taken:
             np.minimum(rank, wanted, out=rank)
             wanted -= rank
         weights = taken.transpose(1, 0, 2).astype(values.dtype, order="C")
         sums[:, :, :active] += values[found].transpose(0, 2, 1) @ weights
-    usable = held[block.rows].astype(bool)
+    usable = own.astype(bool)
     usable[:, : wanted.shape[1]] &= wanted == 0
-    return np.ascontiguousarray(sums.T), np.ascontiguousarray(usable.T)
+    return tuple(np.ascontiguousarray(matrix.T) for matrix in (sums, own.astype(bool), usable))
