@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.conditions import finite, quoted
 from plumbline.functions.proximity import Neighbours
 from plumbline.operators.checks import TooFewRows, require_columns
-from plumbline.operators.tiling import build_tiles
+from plumbline.operators.tiling import build_tiles, search_without_halos
 from plumbline.runtime import materialize_with_totals
 
 NEIGHBOURS = 15
@@ -60,13 +60,15 @@ def nearest_neighbours(
     id_col: str,
     k: int = NEIGHBOURS,
     coordinates: Sequence[str] = COORDINATES,
-    exact_ranks: int | None = None,
+    exact: bool = True,
 ) -> DataFrame:
     """One row per located row and ``neighbour_rank`` from 1 to k, with ``neighbour_<id_col>`` and ``distance``.
 
-    With ``exact_ranks``, the later ranks may be any rows within twice the true k-th distance.
+    Without ``exact``, tiles do not exchange their border rows. That saves most stages, and a few pairs in a hundred
+    are then not among the true nearest, though seldom twice as far. Their distances are still true.
     """
-    points, (n,) = materialize_with_totals(as_points(df, id_col, (), coordinates).where(_LOCATED), F.lit(1))
+    points = as_points(df, id_col, (), coordinates).where(_LOCATED)
+    points, (n,) = materialize_with_totals(points, F.lit(1)) if exact else (points, [points.count()])
     if n < k:
         raise TooFewRows("rows with coordinates", n, k)
     names = [id_col, "neighbour_rank", f"neighbour_{id_col}", "distance"]
@@ -79,7 +81,9 @@ def nearest_neighbours(
 
     id_type = df.schema[id_col].dataType.simpleString()
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in zip(names, [id_type, "int", id_type, "double"]))
-    return build_tiles(points, n, n, k, exact_ranks).apply(list_pairs, schema)
+    if exact:
+        return build_tiles(points, n, n, k).apply(list_pairs, schema)
+    return search_without_halos(points, n, k, list_pairs, schema)
 
 
 def with_neighbour_means(

@@ -29,8 +29,10 @@ from plumbline.runtime import arrow_schema, materialize, materialize_with_totals
 POINT_COLUMNS = ("_x", "_y", "_id", "_asks", "_offers")
 TILE_ROWS = 1 << 16
 TILES_PER_TASK = 8
-# Tiles grow rather than exceed this number, which keeps the broadcast list of their boxes under about 60 MB.
-MAX_TILES = 1 << 20
+# Without a halo, a tile needs this many rows for its border to be a small part of it.
+FEWEST_LONE_ROWS = 1 << 13
+# Boxes take 48 bytes a tile. They are indexed in pages of this many consecutive tiles, which lie along a slab.
+BOXES_PER_PAGE = 1 << 10
 # So few tiles have short borders even as plain strips, and cutting slabs would cost a pass.
 MAX_TILES_IN_ONE_SLAB = 8
 SAMPLED_POINTS_PER_SLAB = 256
@@ -69,33 +71,59 @@ class Tiles:
         return placed.repartitionById(self.tasks, "_task").groupBy("_task", "_tile").applyInArrow(search, schema)
 
 
-def build_tiles(points: DataFrame, n: int, n_offered: int, k: int, exact_ranks: int | None = None) -> Tiles:
-    """Tile the ``n`` points, of which ``n_offered`` are on offer. ``points`` is read three times.
-
-    With ``exact_ranks``, only that many neighbours are sure to be the true ones, and the others lie within twice the
-    true k-th distance. Fewer points then cross the tile borders.
-    """
+def build_tiles(points: DataFrame, n: int, n_offered: int, k: int) -> Tiles:
+    """Tile the ``n`` points, of which ``n_offered`` are on offer. ``points`` is read three times."""
     k = min(k, n_offered)
-    tile_rows = max(TILE_ROWS, math.ceil(n / MAX_TILES))
-    tasks = task_count(points.sparkSession, n, fewest_rows=max(k, 64), most_rows=TILES_PER_TASK * tile_rows)
-    n_tiles = max(tasks, n / tile_rows)
+    tasks = task_count(points.sparkSession, n, fewest_rows=max(k, 64), most_rows=TILES_PER_TASK * TILE_ROWS)
+    n_tiles = max(tasks, n / TILE_ROWS)
     slabs = round(math.sqrt(n_tiles)) if n_tiles > MAX_TILES_IN_ONE_SLAB else 1
-    order = ["_slab", "_y", "_x", F.desc("_offers"), "_id"]
     row = f"_place % {1 << ROW_BITS}"
     home = materialize(
-        _with_slabs(points, n, slabs)
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
+        _in_tile_order(points, n, slabs, tasks)
         .withColumn("_place", F.monotonically_increasing_id())
         # Within a task the slab and the run both only rise, so their sum changes whenever either of them does.
-        .withColumn("_tile", F.expr(f"_place - {row} + ({row}) div {tile_rows} + _slab"))
+        .withColumn("_tile", F.expr(f"_place - {row} + ({row}) div {TILE_ROWS} + _slab"))
         .drop("_slab", "_place")
     )
-    probes = _probes(home, _TileBoxes.of(home, k), k, exact_ranks or k)
+    probes = _probes(home, _TileBoxes.of(home, k), k)
     halo = _halo(*_share_busy_tiles(probes, home.where("_offers"), n), k, tasks)
     return Tiles(home.unionByName(halo), k, tasks)
 
 
+def search_without_halos(
+    points: DataFrame, n: int, k: int, function: Callable[[pa.Table, Iterator[Neighbours]], pa.Table], schema: str
+) -> DataFrame:
+    """Like `Tiles.apply`, but each tile is searched alone, in the task that sorted it: one shuffle and nothing stored.
+
+    All points ask and offer. Only those close to a border miss true neighbours, and get the next ones on their side.
+    """
+    fewest = max(FEWEST_LONE_ROWS, FEWEST_LONE_ROWS * k // 16)
+    tile_rows = max(fewest, TILE_ROWS)
+    tasks = task_count(points.sparkSession, n, fewest_rows=fewest, most_rows=TILES_PER_TASK * tile_rows)
+
+    def search(tile: pa.Table) -> list[pa.RecordBatch]:
+        offering, spots = _offered(tile, k), _points(tile)
+        blocks = (block._replace(found=offering[block.found]) for block in nearest(spots, spots[:, offering], k))
+        return function(tile, map(self_first, blocks)).to_batches()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rest = pa.table(batch) if rest is None else pa.concat_tables([rest, pa.table(batch)])
+            while len(rest) >= tile_rows + fewest:
+                yield from search(rest[:tile_rows])
+                rest = rest[tile_rows:]
+        if rest:
+            yield from search(rest)
+
+    return _in_tile_order(points, n, round(math.sqrt(max(tasks, n / tile_rows))), tasks).mapInArrow(cut, schema)
+
+
+def _in_tile_order(points: DataFrame, n: int, slabs: int, tasks: int) -> DataFrame:
+    order = ["_slab", "_y", "_x", F.desc("_offers"), "_id"]
+    return _with_slabs(points, n, slabs).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def _with_slabs(points: DataFrame, n: int, slabs: int) -> DataFrame:
     """Add ``_slab``, cutting at quantiles of a bounded sample of x. The cuts affect the speed, never the result."""
     share = min(1.0, slabs * SAMPLED_POINTS_PER_SLAB / n)
@@ -138,6 +166,17 @@ class _TileBoxes:
     def select(self, chosen: np.ndarray) -> "_TileBoxes":
         return _TileBoxes(self.tile[chosen], self.size[chosen], Boxes(*(side[..., chosen] for side in self.boxes)))
 
+    def pages(self) -> "_TileBoxes":
+        """The same for each page of tiles, which is known by the position of its first."""
+        starts = np.arange(0, len(self.tile), BOXES_PER_PAGE)
+        low, high = np.minimum.reduceat(self.boxes.low, starts, -1), np.maximum.reduceat(self.boxes.high, starts, -1)
+        return _TileBoxes(starts, np.add.reduceat(self.size, starts), Boxes(low, high))
+
+    def on(self, pages: "_TileBoxes") -> "_TileBoxes":
+        """The tiles on these pages."""
+        positions = (pages.tile[:, None] + np.arange(BOXES_PER_PAGE)).ravel()
+        return self.select(positions[positions < len(self.tile)])
+
     def gaps(self, boxes: Boxes) -> np.ndarray:
         """The least distance from each of the boxes to each tile."""
         return Boxes(boxes.low[..., None], boxes.high[..., None]).gap(self.boxes)
@@ -155,19 +194,20 @@ class _TileBoxes:
         return self.select(self.gaps(box)[0] <= min(limit, self.reach(box, k)[0]))
 
 
-def _probes(home: DataFrame, boxes: _TileBoxes, k: int, exact_ranks: int) -> DataFrame:
+def _probes(home: DataFrame, boxes: _TileBoxes, k: int) -> DataFrame:
     """One row for each queried spot and foreign ``_tile`` that may hold some of its neighbours."""
-    shared = home.sparkSession.sparkContext.broadcast((boxes.tile, boxes.size, *boxes.boxes))
+    shared, pages = home.sparkSession.sparkContext.broadcast((boxes.tile, boxes.size, *boxes.boxes)), boxes.pages()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, size, low, high = shared.value
+        every = _TileBoxes(tile, size, Boxes(low, high))
         # Any part of a tile gives valid bounds, so the rows are taken as they are stored, without a shuffle.
         for batch in batches:
             tiles = batch["_tile"].to_numpy()
             for own in np.unique(tiles):
                 part = pa.Table.from_batches([batch.filter(tiles == own)])
-                probes = list(_probe_from(part, own, _TileBoxes(tile, size, Boxes(low, high)), k, exact_ranks))
-                if probes:
+                nearby = every.on(pages.near(Boxes.around(_points(part)), k))
+                if probes := list(_probe_from(part, own, nearby, k)):
                     yield pa.concat_batches(probes)
 
     return home.select("_tile", *POINT_COLUMNS).mapInArrow(
@@ -175,7 +215,7 @@ def _probes(home: DataFrame, boxes: _TileBoxes, k: int, exact_ranks: int) -> Dat
     )
 
 
-def _probe_from(rows: pa.Table, own: int, tiles: _TileBoxes, k: int, exact_ranks: int) -> Iterator[pa.RecordBatch]:
+def _probe_from(rows: pa.Table, own: int, tiles: _TileBoxes, k: int) -> Iterator[pa.RecordBatch]:
     """The probes of some rows of the tile ``own``. Queries deep inside the tile are dismissed without a search."""
     spots = _points(rows.filter(rows["_asks"]).group_by(["_x", "_y"], use_threads=False).aggregate([]))
     if not spots.size:
@@ -188,8 +228,7 @@ def _probe_from(rows: pa.Table, own: int, tiles: _TileBoxes, k: int, exact_ranks
     border = list(nearest(spots, offered, k, skip=lambda box, reach: not (foreign.gaps(box) <= reach).any()))
     if border:
         positions, _, squared = map(np.concatenate, zip(*border))
-        reach = np.maximum(squared[:, exact_ranks - 1], squared[:, -1] / 4)
-        yield from _probes_within(spots[:, positions], reach, own, tiles, k)
+        yield from _probes_within(spots[:, positions], squared[:, -1], own, tiles, k)
 
 
 def _probes_within(

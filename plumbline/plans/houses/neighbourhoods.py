@@ -14,8 +14,8 @@ def nearest_sales(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> Da
 
 
 def close_sales(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Like `nearest_sales`, but each sale's last tenth of neighbours need only lie within twice the true distance."""
-    return nearest_neighbours(read_table(spark, data_dir, "house_sales"), "row_id", k, exact_ranks=k - k // 10)
+    """Like `nearest_sales`, but with one shuffle, at the price of slightly farther neighbours for a few sales."""
+    return nearest_neighbours(read_table(spark, data_dir, "house_sales"), "row_id", k, exact=False)
 
 
 def neighbourhood_means(

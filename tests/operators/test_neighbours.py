@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from plumbline.operators import tiling
 from plumbline.operators.neighbours import as_points, nearest_neighbours, summarize_nearest, with_neighbour_means
 from tests.support import brute
-from tests.support.compare import assert_rows, records, rows_of
+from tests.support.compare import assert_rows, plan_of, records, rows_of
 
 SIZE = 1500
+SHAPES = ["uniform", "one spot", "hot spot", "dense city", "lattice", "meridian", "parallel", "far outliers"]
 
 
 def scatter(shape: str, size: int = SIZE) -> list[dict]:
@@ -35,14 +36,13 @@ def frame(spark, rows):
 def small_tiles(monkeypatch, settings):
     """Limits so low that small inputs take the paths meant for huge ones."""
     monkeypatch.setattr(tiling, "TILE_ROWS", 40)
+    monkeypatch.setattr(tiling, "BOXES_PER_PAGE", 3)
     monkeypatch.setattr(tiling, "PROBES_PER_GROUP", 30)
     monkeypatch.setattr(tiling, "BLOCK_DISTANCES", 100)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
 
 
-@pytest.mark.parametrize(
-    "shape", ["uniform", "one spot", "hot spot", "dense city", "lattice", "meridian", "parallel", "far outliers"]
-)
+@pytest.mark.parametrize("shape", SHAPES)
 def test_neighbours_equal_brute_force(spark, small_tiles, shape):
     points = brute.located(scatter(shape))
     expected = [
@@ -55,6 +55,21 @@ def test_neighbours_equal_brute_force(spark, small_tiles, shape):
     assert_rows(found, records(f"{key} neighbour_row_id distance", expected), key, rel=0, absolute=0)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_search_without_halos_keeps_its_error_bounds_with_one_shuffle(spark, shape):
+    size = 8 * tiling.FEWEST_LONE_ROWS
+    points = sorted(scatter(shape, size), key=lambda point: point["row_id"])
+    result = nearest_neighbours(frame(spark, points), "row_id", exact=False)
+    assert plan_of(result).count("Exchange") == 1
+    pairs = result.toArrow().sort_by([("row_id", "ascending"), ("neighbour_rank", "ascending")])
+    others, distances = (pairs[name].to_numpy().reshape(size, 15) for name in ("neighbour_row_id", "distance"))
+    spots = brute.column(points, "lat") + 1j * brute.column(points, "lon")
+    assert (others[:, 0] == np.arange(size)).all() and np.diff(np.sort(others)).all()
+    assert np.allclose(distances, abs(spots[others] - spots[:, None]), rtol=1e-9, atol=0)
+    true = np.array([[np.partition(abs(spots - spot), 14)[14]] for spot in spots[:2000]]) * (1 + 1e-12)
+    assert np.mean(distances[:2000] <= true) >= 0.9 and np.mean(distances[:2000] <= 2 * true) >= 0.99
+
+
 @pytest.mark.parametrize("shape", ["one spot", "hot spot", "dense city"])
 def test_crowds_are_spread_over_tiles(spark, monkeypatch, shape):
     monkeypatch.setattr(tiling, "TILE_ROWS", 500)
