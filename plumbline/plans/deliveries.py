@@ -1,12 +1,20 @@
 """Looking at delivered CSV files before loading them."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.sources.deliveries import check_files, infer_types, scan_lines
+from plumbline.sources.deliveries import check_files, infer_types, parse_dates, scan_lines
+from plumbline.sources.reports import Reports
 from plumbline.sources.tables import READING_COLUMNS, SALE_COLUMNS, read_table
 
+DATE_COLUMNS = {"temp_csv": "obs_date", "house_csv": "sale_date"}
+# The accepted spellings of a date. Where two fit, as with 03/04/2021, the earlier one counts.
+DATE_FORMS = ("yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd", "MM/dd/yyyy", "dd/MM/yyyy")
+
 
 def check_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each delivered file's header with the columns that its loader expects, and spot files without data."""
@@ -27,3 +35,22 @@ def infer_delivered_types(spark: SparkSession, data_dir: str, table: str = "hous
 def scan_delivered_files(spark: SparkSession, data_dir: str, table: str = "house_csv") -> DataFrame:
     """Read every file with inferred types and no value changed, to explore a delivery whose schema is not known yet."""
     return scan_lines(read_table(spark, data_dir, table))
+
+
+def read_delivered_dates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    columns: Mapping[str, str] = DATE_COLUMNS,
+    forms: Sequence[str] = DATE_FORMS,
+) -> DataFrame:
+    """Store each line's date, or why it has none, in ``dates``, and the counts per file in ``date_verdicts``."""
+    reports = Reports.at(spark, out_dir, "delivered-dates")
+    tables = (
+        parse_dates(read_table(spark, data_dir, table), column, forms).select(F.lit(table).alias("origin"), "*")
+        for table, column in columns.items()
+    )
+    parsed = reduce(DataFrame.union, tables)
+    dates = reports.write("dates", parsed.withColumn("day_of_year", F.dayofyear("parsed_date")))
+    reports.write("date_verdicts", dates.groupBy("origin", "file_id", "verdict").agg(F.count("*").alias("n_lines")))
+    return dates

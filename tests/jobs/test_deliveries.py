@@ -1,12 +1,27 @@
 import re
-
-from plumbline.plans.deliveries import check_delivered_files, infer_delivered_types, scan_delivered_files
+from collections import Counter
+from datetime import date, datetime
+
+import numpy as np
+import pytest
+
+from plumbline.plans.deliveries import (
+    DATE_COLUMNS,
+    DATE_FORMS,
+    check_delivered_files,
+    infer_delivered_types,
+    read_delivered_dates,
+    scan_delivered_files,
+)
+from plumbline.plans.houses.file_models import fit_delivered_files
 from plumbline.plans.houses.sales import load_delivered_sales
-from plumbline.plans.temperatures.readings import load_delivered_readings
-from plumbline.sources.tables import READING_COLUMNS, SALE_COLUMNS
+from plumbline.plans.temperatures.readings import load_delivered_readings, load_readings
+from plumbline.sources.deliveries import undeclared_numbers
+from plumbline.sources.reports import Reports
+from plumbline.sources.tables import LINE_COLUMNS, READING_COLUMNS, SALE_COLUMNS
 from tests.support import brute
 from tests.support.compare import assert_rows, records
-from tests.support.files import load
+from tests.support.files import as_lines, load, save
 
 
 def names_of(columns):
@@ -30,6 +45,7 @@ def test_sales_are_loaded_and_the_rest_is_set_aside(spark, data_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantined_lines"), unreadable, "row_id")
 
 
+@pytest.mark.filterwarnings("ignore:Dropped")
 def test_only_plausible_complete_readings_are_loaded(spark, data_dir, tmp_path):
     expected = brute.clean_readings(brute.csv_rows(load(data_dir, "temp_csv"), READING_COLUMNS, allow_gaps=False))
     assert_rows(load_delivered_readings(spark, data_dir, tmp_path), expected, "row_id", rel=0)
@@ -86,3 +102,109 @@ def test_types_are_inferred_from_all_values(spark, data_dir):
             expected.append((file_id, i + 1, name, type_of(values), len(values), len(lines) - len(values)))
     columns = "file_id column_no column_name inferred_type n_values n_missing"
     assert_rows(infer_delivered_types(spark, data_dir), records(columns, expected), "file_id column_no")
+
+
+def test_a_scan_takes_any_number_of_columns(spark, tmp_path):
+    lines = as_lines([[",".join(f"c{i}" for i in range(2001)), ",".join(map(str, range(2001)))]])
+    assert tuple(scan_delivered_files(spark, save(tmp_path, "house_csv", lines)).first()) == (2, *range(2001))
+
+
+def test_a_scan_never_rounds_a_long_id(spark, tmp_path):
+    long = 2**53 + 1
+    lines = as_lines([["id,code,small", f"{long},{long},7"], ["id,code,small", "3.0,3.5,3.0"]])
+    scan = scan_delivered_files(spark, save(tmp_path, "house_csv", lines))
+    assert [kind for _, kind in scan.dtypes[1:]] == ["bigint", "string", "double"]
+    assert sorted(scan.collect()) == [(2, long, str(long), 7.0), (4, 3, "3.5", 3.0)]
+
+
+def test_undeclared_columns_count_as_numeric_only_if_they_are_so_in_every_file(spark):
+    files = [["a,x,y,z,w", "1,2,3,4,NA"], ["w,y,x,a", "NA,three,2.5,1"], ["a"], ["q,x", "1,two"]]
+    assert undeclared_numbers(spark.createDataFrame(as_lines(files), LINE_COLUMNS), "a bigint") == ["x"]
+
+
+def test_readings_may_have_other_date_forms(spark, tmp_path):
+    days = ["14/03/2021", "2021-03-15", "2021.03.16"]
+    file = [",".join(names_of(READING_COLUMNS)), *(f"A,B,{day},2021,3,14,20" for day in days)]
+    lines = spark.createDataFrame(as_lines([file]), LINE_COLUMNS)
+    with pytest.warns(UserWarning, match="Dropped 1 lines"):
+        readings = load_readings(lines, Reports(spark, str(tmp_path)), date_forms=["dd/MM/yyyy", "yyyy-MM-dd"])
+    assert sorted(row.obs_date for row in readings.collect()) == [date(2021, 3, 14), date(2021, 3, 15)]
+    with pytest.raises(ValueError, match="date form"):
+        load_readings(lines, Reports(spark, str(tmp_path)), date_forms=["dd/MM/yy"])
+
+
+def date_verdict(names, line, column):
+    fields = brute.csv_fields(line)
+    if column not in names:
+        return "no_column", None, None, None
+    if fields is None or len(fields) > len(names):
+        return "unreadable", None, None, None
+    text = (fields + [""] * len(names))[names.index(column)]
+    for form in DATE_FORMS:
+        if re.fullmatch(re.sub("[yMd]", "[0-9]", form), text):
+            try:
+                moment = datetime.strptime(text, form.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d"))
+            except ValueError:
+                continue
+            return "ok", form, moment.date(), moment.timetuple().tm_yday
+    return "missing" if text in brute.MISSING else "bad_date", None, None, None
+
+
+def test_every_line_gets_a_date_or_a_verdict(spark, data_dir, tmp_path):
+    expected = [
+        (table, line["row_id"], file_id, *date_verdict(names, line["line_text"], column))
+        for table, column in DATE_COLUMNS.items()
+        for file_id, names, data in brute.csv_files(load(data_dir, table))
+        for line in data
+    ]
+    columns = "origin row_id file_id verdict date_form parsed_date day_of_year"
+    assert_rows(read_delivered_dates(spark, data_dir, tmp_path), records(columns, expected), "origin row_id")
+    counts = {row[:3]: row.n_lines for row in spark.read.parquet(f"{tmp_path}/date_verdicts").collect()}
+    assert counts == Counter((table, file_id, verdict) for table, _, file_id, verdict, *_ in expected)
+
+
+def test_each_date_takes_the_first_form_that_fits(spark, tmp_path):
+    cases = {"03/04/2021": date(2021, 3, 4), "14/03/2021": date(2021, 3, 14), "20240229": date(2024, 2, 29)}
+    cases |= {"1582/10/10": date(1582, 10, 10), "0001-01-01": date(1, 1, 1)}
+    cases |= dict.fromkeys(["2023-02-31", "0000-01-01", "2021-3-4", " 20240229", "2021-03/04", "２０２４0229"])
+    folder = save(tmp_path, "temp_csv", as_lines([["day", *cases]]))
+    dates = read_delivered_dates(spark, folder, columns={"temp_csv": "day"}).orderBy("row_id")
+    assert dates.toArrow()["parsed_date"].to_pylist() == list(cases.values())
+
+
+def test_each_file_is_fitted_on_its_own_numeric_columns(spark, data_dir, tmp_path):
+    expected, unfitted = [], {}
+    for file_id, names, data in brute.csv_files(load(data_dir, "house_csv")):
+        lines = [brute.csv_fields(line["line_text"]) for line in data]
+        lines = [fields + [""] * len(names) for fields in lines if fields and len(fields) <= len(names)]
+        values = [[fields[i] for fields in lines if fields[i] not in brute.MISSING] for i in range(len(names))]
+        free = [i for i, name in enumerate(names) if name not in ("price", "house_id", "sale_date", "yr_renovated")]
+        used = [i for i in free if values[i] and type_of(values[i]) != "string"]
+        if "price" not in names:
+            unfitted[file_id] = "no_label" if names else "no_header"
+            continue
+        rows = ([1, *(brute.csv_value(fields[i], "double") for i in [*used, names.index("price")])] for fields in lines)
+        samples = np.array([row for row in rows if None not in row])
+        if not len(samples):
+            unfitted[file_id] = "no_samples"
+            continue
+        coefs = brute.least_squares(samples[:, :-1], samples[:, -1])
+        mse = np.mean((samples @ [*coefs, -1]) ** 2)
+        terms = [(0, "intercept"), *((i + 1, names[i]) for i in used)]
+        expected += [(file_id, *term, coef, len(samples), mse) for term, coef in zip(terms, coefs)]
+    fitted, key = fit_delivered_files(spark, data_dir, tmp_path), "file_id column_no"
+    assert_rows(fitted, records(f"{key} term coef n mse", expected), key, rel=1e-6, absolute=1e-3)
+    assert dict(spark.read.parquet(f"{tmp_path}/unfitted_files").collect()) == unfitted
+
+
+def test_a_file_model_by_hand(spark, tmp_path):
+    files = [["note,rooms,price,empty,price", "a,1,5,NA,0", "b,2,7,,0", "c,3,9", "d,inf,1", "e,4,low"], ["price", "4"]]
+    fitted = sorted(fit_delivered_files(spark, save(tmp_path, "house_csv", as_lines(files)), tmp_path).collect())
+    assert [(*row[:3], round(row.coef, 9), row.n) for row in fitted] == [
+        (1, 0, "intercept", 3, 3),
+        (1, 2, "rooms", 2, 3),
+        (2, 0, "intercept", 4, 1),
+    ]
+    report = spark.read.parquet(f"{tmp_path}/left_out_columns").where("file_id = 1")
+    left_out = {row.column_no: row.reason for row in report.collect()}
+    assert left_out == {1: "not_numeric", 3: "not_a_feature", 4: "no_values", 5: "not_a_feature"}
