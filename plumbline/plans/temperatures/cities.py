@@ -10,6 +10,7 @@ from plumbline.operators.least_squares import factorize, solve_factors
 from plumbline.operators.trimming import Trimming, trimmed_fits
 from plumbline.plans.temperatures.curves import daily_cells, expected_by_day, seasonal_curves
 from plumbline.plans.temperatures.rules import DAY, DAYS_IN_YEAR, MIN_DAYS, SEASONAL_DEGREE, read_clean_readings
+from plumbline.runtime import parallelism
 from plumbline.sources.reports import Reports
 
 # The same city name may occur in several countries.
@@ -32,6 +33,25 @@ def city_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Reports.at(spark, out_dir, "city-curves").write("expected_temperatures", expected_by_day(curves, CITY))
 
 
+def fill_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish ``completed_series``: a temperature for each day from a city's first clean reading to its last.
+
+    A day has the mean of its readings or, if it has none, the value of the city's curve as stored in ``city_curves``.
+    """
+    readings, reports = read_clean_readings(spark, data_dir), Reports.at(spark, out_dir, "completed-series")
+    spans = readings.groupBy(*CITY).agg(F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
+    curves = reports.write("city_curves", seasonal_curves(daily_cells(readings, CITY), CITY).join(spans, list(CITY)))
+    # Each curve becomes thousands of days, so the curves are dealt to all tasks first.
+    dealt = curves.repartition(parallelism(spark), *CITY)
+    days = dealt.withColumn("obs_date", F.explode(F.sequence("first_date", "last_date")))
+    expected = days.withColumn(DAY, F.dayofyear("obs_date")).withColumn("expected", curve_value(DAY, SEASONAL_DEGREE))
+    observed = readings.groupBy(*CITY, "obs_date").agg(F.count("*").alias("seen"), F.avg("temp_c").alias("mean"))
+    completed = expected.join(observed, [*CITY, "obs_date"], "left").selectExpr(
+        *CITY, "obs_date", "coalesce(seen, 0) AS n_readings", "coalesce(mean, expected) AS temp_c"
+    )
+    return reports.write("completed_series", completed)
+
+
 def curve_anomalies(spark: SparkSession, data_dir: str, limits: Trimming = Trimming()) -> DataFrame:
     """The readings that pass the fixed temperature limit but lie far from their own city's curve."""
     residuals = with_city_residuals(read_clean_readings(spark, data_dir))

@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -177,3 +177,15 @@ def test_trimmed_fits_in_tasks_and_in_passes(spark, data_dir, city_fits, monkeyp
         expected.append((*key, len(own), len(kept), n_fits, mse))
     columns = "country city n n_kept n_fits mse"
     assert_rows(cities.trimmed_city_fits(spark, data_dir), records(columns, expected), "country city")
+
+
+def test_gaps_are_filled_from_each_citys_curve(spark, data_dir):
+    expected = []
+    for city, own in brute.well_covered(brute.clean_readings(load(data_dir, "city_temps")), "country", "city").items():
+        seen, by_day = brute.grouped(own, "obs_date"), brute.seasonal_curve(own)(range(367))
+        first, last = min(seen), max(seen)
+        for day in (first + timedelta(days) for days in range((last - first).days + 1)):
+            value = brute.column(seen[day], "temp_c").mean() if day in seen else by_day[day.timetuple().tm_yday]
+            expected.append((*city, day, len(seen.get(day, [])), value))
+    key = "country city obs_date"
+    assert_rows(cities.fill_gaps(spark, data_dir), records(f"{key} n_readings temp_c", expected), key, absolute=1e-6)
