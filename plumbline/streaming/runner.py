@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from plumbline.operators.keys import latest_rows
 from plumbline.runtime import is_local
@@ -36,15 +37,18 @@ class Pace:
     files_per_batch: int | None = None
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The files of a table as they arrive, with its declared schema, in batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
+def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader of files as they arrive, in batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        return reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """The files of a table as they arrive, with its declared schema."""
     # A plain path must be a folder, whereas a pattern may match a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return paced_reader(spark, pace).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def first_deliveries(stream: DataFrame, id_col: str) -> DataFrame:

@@ -10,11 +10,13 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plumbline.operators.joins import BROADCAST_SETTING
+from plumbline.plans.temperatures.stored_models import predict_readings
 from plumbline.sources.versioned import VersionedTable
 from plumbline.streaming import houses, temperatures
 from plumbline.streaming.runner import STATE_SETTINGS, Pace
 from tests.support import brute
-from tests.support.compare import assert_rows, records
+from tests.support.compare import assert_rows, plan_of, records, rows_of
 from tests.support.files import load, save
 
 STREAMS = [
@@ -117,3 +119,13 @@ def test_the_running_price_model_equals_a_fit_to_all_sales(spark, data_dir):
 
 def test_there_is_no_price_model_without_valid_sales(spark, tmp_path):
     assert houses.track_price_model(spark, save(tmp_path, "house_sales", [{"row_id": 1}])).isEmpty()
+
+
+def test_curves_too_large_to_broadcast_give_the_same_results(spark, awkward_dir, settings):
+    jobs = {temperatures.track_model_errors: "model_id week_start", predict_readings: "row_id model_id"}
+    expected = [rows_of(job(spark, awkward_dir)) for job in jobs]
+    settings(BROADCAST_SETTING, 10)
+    for (job, key), rows in zip(jobs.items(), expected):
+        result = job(spark, awkward_dir)
+        assert "Broadcast" not in plan_of(result)
+        assert_rows(result, rows, key)
