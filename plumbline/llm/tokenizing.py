@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,9 @@ from plumbline.functions.names import unused_name
 from plumbline.llm.words import per_text, split_words
 
 ID = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 64 << 20
+# Each portion looks through all cached words once, so portions are larger than elsewhere.
+PORTION_BYTES = 8 << 20
 WORDS_PER_CALL = 256
 
 
@@ -47,45 +50,50 @@ def token_pieces(
 
     def cut(texts: pa.Array) -> pa.Array:
         state = shared.value
-        if "tokenizer" not in state:
-            state.update(tokenizer=_load(state["definition"]), known={})
-        if vocabulary.drops_white_space:
-            encoded = _encode_by_word(texts, state["tokenizer"], state["known"])
-        else:
-            encoded = (_encode(text.as_py(), state["tokenizer"]) for text in texts)
-        documents = (ids + end for ids in encoded)
+        if "encoder" not in state:
+            state["encoder"] = _Encoder(state["definition"])
+        encode = state["encoder"].by_word if vocabulary.drops_white_space else state["encoder"].by_text
+        documents = (ids.tobytes() + end for ids in encode(texts))
         pieces = [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in documents]
         return pa.array(pieces, pa.list_(pa.binary()))
 
     key, name = F.col(quoted(id_col)), unused_name("pieces", docs)
-    listed = docs.select(key, per_text(cut, text_col, "array<binary>").alias(name))
+    listed = docs.select(key, per_text(cut, text_col, "array<binary>", PORTION_BYTES).alias(name))
     start, length = F.col("piece").cast("bigint") * max_tokens, F.expr(f"octet_length(ids) div {ID.itemsize}")
     pieces = listed.select(key, F.posexplode_outer(name).alias("piece", "ids"))
     return pieces.select(key, "piece", start.alias("start"), length.alias("length"), "ids")
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(text: str, tokenizer: Tokenizer) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
-
-
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
-    """The ids of each text. ``known`` remembers those of up to about `CACHED_WORDS` words."""
-    words = split_words(texts)
-    spellings = words.spellings()
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    for new in batched([word for word in spellings if word not in known], WORDS_PER_CALL):
-        encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID).tobytes()
-        bounds = ID.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-        known.update(zip(new, (ids[start:stop] for start, stop in pairwise(bounds.tolist()))))
-    in_order = np.array([known[word] for word in spellings], object)[words.codes].tolist()
-    bounds = np.searchsorted(words.owners, np.arange(len(texts) + 1)).tolist()
-    return (b"".join(in_order[start:stop]) for start, stop in pairwise(bounds))
+class _Encoder:
+    """A tokenizer, and about `CACHED_BYTES` of the first words that it met, which include the frequent ones."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return (np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID) for text in texts)
+
+    def by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words = split_words(texts)
+        ids, owners = words.expand(self._look_up(words.distinct.cast(pa.string())))
+        return (ids[start:stop] for start, stop in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1))))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self.words, words)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        new_words = words.take(new)
+        new_ids = [self._encode(new_words[at : at + WORDS_PER_CALL]) for at in range(0, len(new), WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self.ids.filter(places.is_valid()), *new_ids]).take(np.argsort(np.append(known, new)))
+        if self.words.nbytes + self.ids.nbytes < CACHED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, *new_ids])
+        return ids
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        spellings = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self.tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))

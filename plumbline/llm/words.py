@@ -59,18 +59,20 @@ def split_words(texts: pa.Array) -> Words:
     return encode_parts(pc.ascii_split_whitespace(texts))
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts with about `PORTION_BYTES` each, which bounds a task's working memory."""
-    portion = np.cumsum(pc.binary_length(texts).to_numpy()) // PORTION_BYTES
+def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with about ``portion_bytes`` each, which bounds a task's working memory."""
+    portion = np.cumsum(pc.binary_length(texts).to_numpy()) // portion_bytes
     bounds = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in pairwise(bounds))
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], text_col: str, data_type: str) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], text_col: str, data_type: str, portion_bytes: int = PORTION_BYTES
+) -> Column:
     """A column that holds what ``compute`` gives for each text. It is called on one portion of texts at a time."""
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts)])
+        return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts, portion_bytes)])
 
     return F.arrow_udf(in_portions, data_type)(F.expr(text_of(text_col)))
 
