@@ -37,6 +37,11 @@ class Forest:
                 nodes = 2 * nodes + (heights > own_thresholds[nodes])
         return cls(directions, thresholds)
 
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors."""
+        return self.directions.shape[2]
+
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
         trees, width = self.thresholds.shape

@@ -2,28 +2,33 @@
 
 The forest is fitted on a bounded sample, and every row is then filed under one leaf of each tree. A query takes the
 first leaves that the forest's priority queue offers. Spark brings the rows and the queries of each leaf together,
-where they are ranked exactly; a crowded leaf is cut into blocks, all of which are searched.
+where they are ranked exactly; a crowded leaf is cut into blocks, all of which are searched. Ties go to the smaller id,
+so of many copies of one vector only the first k + 1 can be in any result, and only those are sent to the leaves.
 
 How many leaves a query needs depends on the data. So that number is measured: a sample of the queries is answered by
 brute force against all rows, and the search goes as deep as it takes to find the wanted share of those answers.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import finite_list, quoted
 from plumbline.functions.design import constant
 from plumbline.llm.projection_trees import Forest
 from plumbline.llm.training import bounded_sample
+from plumbline.operators.keys import separate_large_groups
 from plumbline.runtime import materialize, materialize_with_totals, task_count
 
-BLOCK_ROWS = 1024
+# The components of all vectors in a block, and the similarities that are computed at once.
+BLOCK_VALUES = 1 << 20
+STEP_VALUES = 1 << 20
 SAMPLE_ROWS_PER_LEAF = 4
 # Matrix products round differently from place to place, so whatever comes this close to the k-th is scored again.
 ROUNDING = 1e-12
@@ -32,11 +37,10 @@ FEWEST_TASK_ROWS, MOST_TASK_ROWS = 2_000, 200_000
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The forest, the stored rows (``id``, ``vector``, ``leaves``) and the number of rows in each leaf."""
+    """The forest, and the stored rows with their ``id``, ``vector`` and ``leaves``."""
 
     forest: Forest
     rows: DataFrame
-    leaf_sizes: np.ndarray
     id_col: str
     vector_col: str
 
@@ -50,36 +54,21 @@ class VectorIndex:
         seeded sample of at most ``trial_queries`` queries.
         """
         asked, (count,) = materialize_with_totals(_usable(queries, self.id_col, self.vector_col), F.lit(1))
-        depths = self.depths_of_true_neighbours(bounded_sample(asked, count, trial_queries, "id", seed).toArrow(), k)
+        forest, rows = self.forest, _contenders(self.rows, k)
+        trial = bounded_sample(asked, count, trial_queries, "id", seed).toArrow()
+        depths, sizes = _depths_of_true_neighbours(forest, rows, trial, k), _leaf_sizes(rows, forest)
         probes = depths[math.ceil(recall * len(depths)) - 1] if depths else 1
-        forest, sizes = self.forest, self.leaf_sizes
         probing = _with_leaves(asked, forest, lambda units: [_probe(forest, sizes, one, probes, k) for one in units])
-        found = _rank_within_leaves(self.rows, sizes, probing, _leaf_sizes(probing, forest), k)
+        found = _rank_within_leaves(forest, rows, sizes, probing, k)
         return _best(found, k).select("query_id", "rank", F.col("id").alias(self.id_col), "score")
 
-    def depths_of_true_neighbours(self, trial: pa.Table, k: int) -> list[int]:
-        """How many leaves a query visits to meet each of its true ``k`` nearest rows, in ascending order.
-
-        Recall at a given number of leaves is the share of the list that does not exceed it.
-        """
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in pa.table(batch).to_batches(BLOCK_ROWS):
-                    yield from _nearest(trial, pa.table(block), k).to_batches()
-
-        schema = f"{_result_columns(self.rows)}, leaves array<int>"
-        homes = {}
-        for row in _best(self.rows.mapInArrow(compare, schema), k).collect():
-            homes.setdefault(row.query_id, []).append(set(row.leaves))
-        depths = []
-        for query_id, query in zip(trial["id"].to_pylist(), _units(trial["vector"], self.forest.directions.shape[2])):
-            missing, leaves = homes.get(query_id, []), enumerate(self.forest.visit(query), 1)
-            while missing:
-                depth, leaf = next(leaves)
-                depths += [depth for home in missing if leaf in home]
-                missing = [home for home in missing if leaf not in home]
-        return sorted(depths)
+    def recall_of(self, found: DataFrame, queries: DataFrame, k: int, trial_queries: int = 256, seed: int = 0) -> float:
+        """The share of the true ``k`` nearest that a result of `search` holds, on another sample of its queries."""
+        asked = _usable(queries, self.id_col, self.vector_col)
+        trial = bounded_sample(asked, asked.count(), trial_queries, "id", seed).toArrow()
+        true, (count,) = materialize_with_totals(_brute_force(_contenders(self.rows, k), trial, k), F.lit(1))
+        pairs = found.select("query_id", F.col(quoted(self.id_col)).alias("id"))
+        return pairs.join(F.broadcast(true), ["query_id", "id"], "semi").count() / count if count else 1.0
 
 
 def build_index(
@@ -101,7 +90,7 @@ def build_index(
     depth = max(1, min(count.bit_length() // 2, (len(sample) // SAMPLE_ROWS_PER_LEAF).bit_length() - 1))
     forest = Forest.fit(sample, trees, depth, seed)
     rows = _with_leaves(usable, forest, lambda units: list(forest.leaves(units)))
-    return VectorIndex(forest, rows, _leaf_sizes(rows, forest), id_col, vector_col)
+    return VectorIndex(forest, rows, id_col, vector_col)
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -110,6 +99,39 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(valid).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows but for copies that can be in no result. Only vectors with that many copies are shuffled."""
+    few, many = separate_large_groups(rows.withColumn("digest", F.xxhash64("vector")), ["digest"], k + 1)
+    if many is None:
+        return rows
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return few.union(materialize(many.withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy"))).drop("digest")
+
+
+def _brute_force(rows: DataFrame, trial: pa.Table, k: int) -> DataFrame:
+    """The true ``k`` nearest rows, with their ``leaves``, of a few queries that go to every task."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nearest(trial, pa.table(batch), k).to_batches()
+
+    return _best(rows.mapInArrow(compare, f"{_result_columns(rows)}, leaves array<int>"), k)
+
+
+def _depths_of_true_neighbours(forest: Forest, rows: DataFrame, trial: pa.Table, k: int) -> list[int]:
+    """How many leaves the queries visit to meet each of their true ``k`` nearest rows, in ascending order."""
+    homes, depths = defaultdict(list), []
+    for row in _brute_force(rows, trial, k).collect():
+        homes[row.query_id].append(set(row.leaves))
+    for query_id, query in zip(trial["id"].to_pylist(), _units(trial["vector"], forest.dimensions)):
+        missing, leaves = homes[query_id], enumerate(forest.visit(query), 1)
+        while missing:
+            depth, leaf = next(leaves)
+            depths += [depth for home in missing if leaf in home]
+            missing = [home for home in missing if leaf not in home]
+    return sorted(depths)
+
+
 def _units(vectors: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
     """The vectors at length 1, in double precision, and then padded or cut to ``dimensions``."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -123,7 +145,7 @@ def _units(vectors: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -
 
 def _with_leaves(rows: DataFrame, forest: Forest, choose: Callable[[np.ndarray], list]) -> DataFrame:
     def leaves(vectors: pa.Array) -> pa.Array:
-        return pa.array(choose(_units(vectors, forest.directions.shape[2])), pa.list_(pa.int32()))
+        return pa.array(choose(_units(vectors, forest.dimensions)), pa.list_(pa.int32()))
 
     return materialize(rows.withColumn("leaves", F.arrow_udf(leaves, "array<int>")("vector")))
 
@@ -147,14 +169,14 @@ def _probe(forest: Forest, sizes: np.ndarray, query: np.ndarray, probes: int, k:
 
 
 def _rank_within_leaves(
-    rows: DataFrame, row_counts: np.ndarray, queries: DataFrame, query_counts: np.ndarray, k: int
+    forest: Forest, rows: DataFrame, row_counts: np.ndarray, queries: DataFrame, k: int
 ) -> DataFrame:
     """The ``k`` best of each block of a leaf's rows for each of the leaf's queries."""
 
     def blocks(counts: np.ndarray) -> Column:
-        return F.get(constant((-(-counts // BLOCK_ROWS)).tolist(), "array<int>"), "leaf")
+        return F.get(constant((-(-counts * forest.dimensions // BLOCK_VALUES)).tolist(), "array<int>"), "leaf")
 
-    def dealt(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
+    def dealt(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> GroupedData:
         filed = side.select("id", "vector", F.explode("leaves").alias("leaf")).where(other_blocks > 0)
         placed = filed.withColumn(own, F.pmod(F.hash("id"), own_blocks))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
@@ -163,7 +185,7 @@ def _rank_within_leaves(
     def rank(asking: pa.Table, filed: pa.Table) -> pa.Table:
         return _nearest(asking, filed.select(["id", "vector"]), k)
 
-    cell = ["leaf", "row_block", "query_block"]
+    cell, query_counts = ["leaf", "row_block", "query_block"], _leaf_sizes(queries, forest)
     tasks = task_count(rows.sparkSession, int(row_counts.sum() + query_counts.sum()), FEWEST_TASK_ROWS, MOST_TASK_ROWS)
     by_row, by_query = ("row_block", blocks(row_counts)), ("query_block", blocks(query_counts))
     together = dealt(queries, *by_query, *by_row).cogroup(dealt(rows, *by_row, *by_query))
@@ -178,20 +200,27 @@ def _result_columns(rows: DataFrame) -> str:
 def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """``query_id``, ``score`` and the columns but ``vector`` of each query's ``k`` nearest rows."""
     rows = rows.sort_by("id")
-    targets = _units(rows["vector"])
-    sources = _units(queries["vector"], targets.shape[1])
-    others = queries["id"].to_numpy()[:, None] != rows["id"].to_numpy()
-    rough = np.where(others, sources @ targets.T, -np.inf)
-    kth = np.partition(rough, -k, axis=1)[:, [-k]] if len(rows) > k else -np.inf
-    asking, found = np.nonzero(others & (rough >= kth - ROUNDING))
-    scores = np.empty(len(found))
-    for start in range(0, len(found), BLOCK_ROWS):
-        part = slice(start, start + BLOCK_ROWS)
-        scores[part] = np.sum(sources[asking[part]] * targets[found[part]], axis=1)
+    targets, ids = _units(rows["vector"]), rows["id"].to_numpy()
+    step, parts = max(1, STEP_VALUES // max(1, len(rows))), []
+    for start in range(0, max(1, len(queries)), step):
+        some = queries[start : start + step]
+        others = some["id"].to_numpy()[:, None] != ids
+        asking, found, scores = _top_pairs(_units(some["vector"], targets.shape[1]), targets, others, k)
+        part = rows.drop_columns("vector").take(found).add_column(0, "score", pa.array(scores))
+        parts.append(part.add_column(0, "query_id", some["id"].take(asking)))
+    return pa.concat_tables(parts)
+
+
+def _top_pairs(sources: np.ndarray, targets: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Positions and products of each source's ``k`` best allowed targets; ties go to the earlier target."""
+    rough = np.where(allowed, sources @ targets.T, -np.inf)
+    kth = np.partition(rough, -k, axis=1)[:, [-k]] if len(targets) > k else -np.inf
+    asking, found = np.nonzero(allowed & (rough >= kth - ROUNDING))
+    steps = np.array_split(np.arange(len(found)), len(found) * targets.shape[1] // STEP_VALUES + 1)
+    scores = np.concatenate([np.sum(sources[asking[step]] * targets[found[step]], axis=1) for step in steps])
     order = np.lexsort((found, -scores, asking))
     best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-    result = rows.drop_columns("vector").take(found[best]).add_column(0, "score", pa.array(scores[best]))
-    return result.add_column(0, "query_id", queries["id"].take(asking[best]))
+    return asking[best], found[best], scores[best]
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

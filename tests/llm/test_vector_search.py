@@ -3,9 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from plumbline.llm import jobs
+from plumbline.llm import jobs, vector_search
 from plumbline.llm.projection_trees import Forest
-from plumbline.llm.vector_search import BLOCK_ROWS, build_index
+from plumbline.llm.vector_search import build_index
 from plumbline.runtime import small_table
 from tests.llm.corpus import stored, with_clashes
 
@@ -44,18 +44,30 @@ def test_recall_holds_for_queries_and_rows_outside_the_samples(spark, spread):
     vectors = rng.normal(size=(200, 24))[rng.integers(200, size=6000)] + spread * rng.normal(size=(6000, 24))
     rows = table(spark, enumerate(vectors.tolist()))
     index = build_index(rows, sample_rows=1000)
-    assert index.leaf_sizes.sum() == 8 * 6000
-    found = index.search(rows.where("vec_id % 10 = 0"), 5, trial_queries=100).collect()
-    assert recall(found, vectors, range(0, 6000, 10)) >= 0.9
+    assert index.rows.where("size(leaves) = 8").count() == 6000
+    queries = rows.where("vec_id % 10 = 0")
+    found = index.search(queries, 5, trial_queries=100)
+    assert index.recall_of(found, queries, 5, 600) == recall(found.collect(), vectors, range(0, 6000, 10)) >= 0.9
 
 
-def test_copies_that_overfill_a_leaf_tie_to_the_smallest_ids(spark):
-    vectors = np.random.default_rng(1).normal(size=(4 * BLOCK_ROWS, 9))
-    vectors[BLOCK_ROWS:] = vectors[-1]
+def test_copies_tie_to_the_smallest_ids(spark):
+    vectors = np.random.default_rng(1).normal(size=(4000, 9))
+    vectors[1000:] = vectors[-1]
     rows = table(spark, enumerate(vectors.tolist()))
-    found = build_index(rows, trees=2).search(rows.where(f"vec_id >= {2 * BLOCK_ROWS} AND vec_id % 3 > 0"), 2)
-    counts = found.groupBy("rank", "vec_id").count().collect()
-    assert sorted(counts) == [(1, BLOCK_ROWS, 1365), (2, BLOCK_ROWS + 1, 1365)]
+    counts = build_index(rows).search(rows.where("vec_id >= 1000"), 2).groupBy("rank", "vec_id").count().collect()
+    assert sorted(counts) == [(1, 1000, 2999), (1, 1001, 1), (2, 1001, 2998), (2, 1002, 2)]
+
+
+def test_a_crowded_leaf_is_searched_whole_in_blocks(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(900, 9))
+    vectors[600:] = vectors[-1] * 2.0 ** np.arange(300)[:, None]
+    rows = table(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, trees=2)
+    whole = sorted(index.search(rows, 5).collect())
+    assert [row.vec_id for row in whole[-5:]] == [600, 601, 602, 603, 604]
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", 400)
+    monkeypatch.setattr(vector_search, "STEP_VALUES", 300)
+    assert sorted(index.search(rows, 5).collect()) == whole
 
 
 def test_odd_vectors(spark):
