@@ -39,7 +39,7 @@ LIFT = 100.0
 BUCKET_TEXT_BYTES = 8 << 20
 MARGIN_LIMIT, MARGIN_DIGITS, SLOPE_PENALTY = 2.0, 3, 1e-5
 
-BLOCKS = "bucket int, pairs binary, marks binary"
+BLOCKS = "bucket int, pairs array<bigint>, marks array<smallint>"
 # Per class: an expression's continuation count; for a word also the counts and the number of the pairs that it opens.
 COUNTS = [f"{label}_{what}" for what in ("count", "opened", "followers") for label in ("ordinary", "toxic")]
 EXPRESSIONS = "context bigint, word bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
@@ -161,12 +161,7 @@ def count_expressions(examples: DataFrame) -> DataFrame:
                 yield pa.record_batch(_trigram_blocks(batch[portion], buckets), schema=block_schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, marks = np.empty(0, np.uint64), np.empty(0, np.uint16)
-        for batch in batches:
-            pairs = np.append(pairs, np.frombuffer(b"".join(batch["pairs"].to_pylist()), np.uint64))
-            marks = np.append(marks, np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint16))
-            pairs, marks = _distinct(pairs, marks)
-        yield pa.record_batch(_continuation_counts(pairs, marks), schema=expression_schema)
+        yield pa.record_batch(_continuation_counts(*_gather(batches)), schema=expression_schema)
 
     partial = examples.mapInArrow(deal, BLOCKS).groupBy("bucket").applyInArrow(count, EXPRESSIONS)
     return partial.groupBy("context", "word").agg(*(F.sum(name).alias(name) for name in COUNTS))
@@ -192,8 +187,20 @@ def _trigram_blocks(examples: pa.RecordBatch, buckets: int) -> list:
     homes = (scramble(pairs) % buckets).astype(np.int32)
     order = np.argsort(homes, kind="stable")
     used, starts = np.unique(homes[order], return_index=True)
-    blocks = np.split(order, starts)[1:]
-    return [used, [pairs[block].tobytes() for block in blocks], [marks[block].tobytes() for block in blocks]]
+    bounds, signed = np.append(starts, len(order)), (pairs.view(np.int64), marks.view(np.int16))
+    return [used, *(pa.ListArray.from_arrays(bounds, values[order]) for values in signed)]
+
+
+def _gather(blocks: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of a bucket. Repeats are removed whenever those waiting outnumber the known ones."""
+    parts, waiting = [], 0
+    for batch in blocks:
+        pairs, marks = (batch[name].flatten().to_numpy() for name in ("pairs", "marks"))
+        parts.append((pairs.view(np.uint64), marks.view(np.uint16)))
+        waiting += len(pairs)
+        if waiting > len(parts[0][0]):
+            parts, waiting = [_distinct(*map(np.concatenate, zip(*parts)))], 0
+    return _distinct(*map(np.concatenate, zip(*parts)))
 
 
 def _continuation_counts(pairs: np.ndarray, marks: np.ndarray) -> list:
