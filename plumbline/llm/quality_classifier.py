@@ -133,7 +133,8 @@ def fit_quality(
     turn = F.xxhash64(F.lit(seed), "id", "text").alias("turn")
     examples = sample.select(turn, "label", per_text(hashing.packed, "text", "binary").alias("vector"))
     shards = max(MIN_SHARDS, min(MAX_SHARDS, math.ceil(min(labelled, max_examples) / SHARD_EXAMPLES)))
-    stored = materialize(examples.repartition(shards, "turn").sortWithinPartitions("turn").coalesce(shards))
+    dealt = examples.repartitionById(shards, F.pmod("turn", shards).cast("int"))
+    stored = materialize(dealt.sortWithinPartitions("turn"))
     state = np.zeros((2, (1 << hashing.bits) + 1))
     for _ in range(passes):
         state = _training_pass(stored, ftrl, state)
