@@ -12,7 +12,7 @@ from plumbline.llm.packing import pack
 from plumbline.llm.personal_data import fit_span_classifier
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.llm.toxicity import fit_toxicity
-from plumbline.runtime import output_folder
+from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 
 
@@ -53,10 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes a new folder of its name in ``out_dir`` or the shared folder."""
-    folder, docs = output_folder(spark, out_dir, "corpus"), read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each publishes a table of its name in ``out_dir`` or the shared folder."""
+    reports, docs = Reports.at(spark, out_dir, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = reports.write(name, stage(spark, docs, sf_dir))
     return docs
