@@ -2,9 +2,11 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from plumbline.llm import jobs
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashes, words_of
 from tests.llm.test_mixing import expected_targets
 from tests.llm.test_packing import encoded, sequence_lengths
@@ -12,6 +14,19 @@ from tests.llm.test_personal_data import base_spans
 from tests.llm.test_simhash import simhash, smallest_reachable
 from tests.support.compare import rows_of
 
+JOBS = [
+    jobs.find_licenses,
+    jobs.score_toxicity,
+    jobs.score_quality,
+    jobs.judge_by_rules,
+    jobs.plan_sequences,
+    jobs.find_similar_vectors,
+    jobs.find_personal_data,
+    jobs.plan_source_mix,
+    jobs.find_near_duplicates,
+    corpus_pipeline.run,
+]
+
 
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, corpus_dir, tmp_path).collect()
@@ -52,3 +67,10 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, st
     assert len(rows) == {"toxicity": 20, "near_duplicates": 8, "personal_data": 20}.get(name, len(rows)) > 0
     empty = stage(spark, docs.limit(0), corpus_dir)
     assert empty.collect() == [] and empty.dtypes == result.dtypes
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_every_job_takes_empty_files(spark, corpus_dir, tmp_path, job):
+    for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
+        pq.write_table(pq.read_schema(f"{corpus_dir}/{name}").empty_table(), tmp_path / name)
+    assert job(spark, str(tmp_path)).collect() == []
