@@ -1,11 +1,12 @@
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plumbline.llm import jobs
+from plumbline.llm import jobs, sql
 from plumbline.llm.quality_rules import (
     BASE_POLICY,
     CURRENT_POLICY,
@@ -18,7 +19,12 @@ from plumbline.llm.quality_rules import (
     measure_texts,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashes, words_of
-from tests.support.compare import plan_of, rows_of
+from tests.support.compare import assert_rows, plan_of, records, rows_of
+
+SQL_CASES = [
+    (jobs.judge_by_rules, sql.RULE_VERDICTS, "doc_id"),
+    (jobs.ablate_rules, sql.RULE_ABLATION, "policy_version rule"),
+]
 
 
 def measured(text):
@@ -102,3 +108,11 @@ def test_the_job_measures_once_and_keeps_the_good_documents(spark, corpus_dir):
         assert expected.items() <= rows[doc["doc_id"]].items()
     for mark in stored(corpus_dir, "labels"):
         assert rows[mark["doc_id"]]["kept"] == (mark["quality"] and not rows[mark["doc_id"]]["base_failed"])
+
+
+@pytest.mark.parametrize("job, statement, key", SQL_CASES, ids=["verdicts", "ablation"])
+def test_the_jobs_equal_their_sql(spark, corpus_dir, job, statement, key):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
+    expected = connection.sql(statement)
+    assert_rows(job(spark, corpus_dir), records(" ".join(expected.columns), expected.fetchall()), key)
