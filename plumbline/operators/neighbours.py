@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.conditions import finite, quoted
 from plumbline.functions.proximity import Neighbours
 from plumbline.operators.checks import TooFewRows, require_columns
-from plumbline.operators.tiling import build_tiles, search_without_halos
+from plumbline.operators.tiling import POINT_COLUMNS, build_tiles, search_without_halos
 from plumbline.runtime import materialize_with_totals
 
 NEIGHBOURS = 15
@@ -97,29 +97,30 @@ def with_neighbour_means(
 
     One search serves them all. A mean is null if any of its values is, if the row is not located, or if fewer than k
     rows are. Raises `TooFewRows` if there are too few even for the smallest k.
+
+    Only the coordinates and these features go through the search. All other columns are stored once and shuffled
+    once, to meet their means.
     """
     require_columns(df, features)
-    columns = df.columns
-    points, (n, n_unlocated) = materialize_with_totals(
-        as_points(df, id_col, columns, coordinates), F.expr(_LOCATED), F.expr(_UNLOCATED)
-    )
+    numbered = as_points(df, id_col, df.columns, coordinates).withColumn("_row", F.monotonically_increasing_id())
+    points, (n,) = materialize_with_totals(numbered, F.expr(_LOCATED))
     if n < min(counts):
         raise TooFewRows("rows with coordinates", n, min(counts))
     means = [(mean_name(feature, k), position, k) for k in counts for position, feature in enumerate(features)]
 
-    def add_means(tile: pa.Table, blocks: Iterator[Neighbours]) -> pa.Table:
+    def take_means(tile: pa.Table, blocks: Iterator[Neighbours]) -> pa.Table:
         rows, found, _ = _gather(blocks, min(max(counts), n))
-        values, result = value_matrix(tile, features), tile.select(columns).take(rows)
+        values, result = value_matrix(tile, features), tile.select(["_row"]).take(rows)
         for name, position, k in means:
             mean = values[:, position][found[:, :k]].mean(axis=1) if k <= n else np.full(len(rows), np.nan)
             result = result.append_column(name, pa.array(mean, mask=np.isnan(mean)))
         return result
 
-    unlocated = points.where(_UNLOCATED).selectExpr(
-        *map(quoted, columns), *(f"double(NULL) AS {quoted(name)}" for name, _, _ in means)
-    )
-    located = build_tiles(points.where(_LOCATED), n, n, max(counts)).apply(add_means, unlocated.schema)
-    return located.unionByName(unlocated) if n_unlocated else located
+    names = [quoted(name) for name, _, _ in means]
+    narrow = points.where(_LOCATED).select("_row", *map(quoted, features), *POINT_COLUMNS)
+    tiles = build_tiles(narrow, n, n, max(counts))
+    found = tiles.apply(take_means, ", ".join(["_row bigint", *(f"{name} double" for name in names)]))
+    return points.join(found.hint("merge"), "_row", "left").select(*map(quoted, df.columns), *names)
 
 
 def summarize_nearest(
