@@ -46,6 +46,17 @@ EXPRESSIONS = "context bigint, word bigint, " + ", ".join(f"{name} bigint" for n
 LIKELIHOODS = "ordinary double, toxic double"
 
 
+class Totals(NamedTuple):
+    """The sums of the words' counts, the numbers of distinct words, and the sum of the toxic pairs' counts."""
+
+    ordinary: int
+    toxic: int
+    ordinary_types: int
+    toxic_types: int
+    types: int
+    toxic_pairs: int
+
+
 class LogTable(NamedTuple):
     """Sorted keys with a logarithm per class. One more row of logarithms, the last, serves all other keys."""
 
@@ -101,7 +112,10 @@ class ToxicityModel:
         return F.coalesce(probability(self.intercept + self.slope * margin), F.lit(0.0))
 
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score``, ``toxic_log_likelihood`` and ``ordinary_log_likelihood`` to every row, without a shuffle."""
+        """Add or replace ``score``, ``toxic_log_likelihood`` and ``ordinary_log_likelihood``, without a shuffle.
+
+        Every row is scored on its whole text alone, so equal texts tie. A null or empty text scores 0.
+        """
         name = unused_name("likelihoods", docs)
         both = F.col(name)
         logs = {f"{label}_log_likelihood": both[label] for label in ("toxic", "ordinary")}
@@ -117,29 +131,26 @@ def fit_toxicity(
     text_col: str = "text",
     min_evidence: float = 5.0,
     expected_markers: int = 150,
-    model_size: int = 100_000,
+    min_frequency: float = 1e-6,
 ) -> ToxicityModel:
-    """Train both models on all documents that ``labels`` marks.
+    """Train both models on the whole texts of all documents that ``labels`` marks.
 
     An expression has separate counts if its log Bayes factor reaches ``min_evidence`` and overcomes the prior odds,
-    which are ``expected_markers`` to the number of distinct words. The model lists at most ``model_size`` such words,
-    as many pairs and as many frequent words, which bounds what is sent to the tasks. The mass of all other
-    expressions is backed off, so both models sum to 1.
+    which are ``expected_markers`` to the number of distinct words. Expressions with less than the share
+    ``min_frequency`` of the counts are left to the backoff. So both models sum to 1, and each of the lists that go
+    to the tasks has at most ``1 / min_frequency`` expressions.
 
     Documents without an id or a label teach nothing, and repeated ones add no counts. Without labelled texts of both
-    classes, all texts score the same; that is below 0.5 unless all labelled ones are toxic.
+    classes, as with empty tables, all texts score the same; that is below 0.5 unless all labelled ones are toxic.
     """
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.expr(text_of(text_col)).alias("text"))
     examples = attach(texts, usable_labels(labels, id_col, label_col), ["id"]).select("text", "label")
-    is_word = F.col("context").isNull()
-    sums = [F.when(is_word, F.col(name)) for name in COUNTS[:2]]
-    counts, totals = materialize_with_totals(
-        count_expressions(examples), *sums, *(count > 0 for count in sums), sums[0] + sums[1] > 0
-    )
-    class_totals, class_types, all_types = np.array(totals[:2]), np.array(totals[2:4]), totals[4]
-    needed = max(min_evidence, math.log1p(all_types / expected_markers))
-    words, pairs = _listed_expressions(counts, (totals[1] + 1) / (totals[0] + 1), needed, model_size)
-    return _calibrate(_smooth(words, pairs, class_totals, class_types, all_types), examples)
+    ordinary, toxic = (F.when(F.col("context").isNull(), F.col(name)) for name in COUNTS[:2])
+    amounts = [ordinary, toxic, ordinary > 0, toxic > 0, ordinary + toxic > 0, F.col("toxic_opened")]
+    counts, sums = materialize_with_totals(count_expressions(examples), *amounts)
+    totals = Totals(*sums)
+    needed = max(min_evidence, math.log1p(totals.types / expected_markers))
+    return _calibrate(_smooth(*_listed_expressions(counts, totals, needed, min_frequency), totals), examples)
 
 
 def word_ids(texts: pa.Array) -> Tokens:
@@ -221,17 +232,18 @@ def _continuation_counts(pairs: np.ndarray, marks: np.ndarray) -> list:
     return [context, np.append(vocabulary, words[recurring]).astype(np.int64), *map(np.append, by_word, by_pair)]
 
 
-def _listed_expressions(counts: DataFrame, odds: float, min_evidence: float, size: int) -> tuple[pa.Table, pa.Table]:
-    """The model's words and pairs in key order, given the overall odds of toxic. ``own`` marks separate counts."""
-    both = F.col("toxic_count") + F.col("ordinary_count")
-    evidence = F.col("toxic_count") * math.log(LIFT) - both * math.log((1 + LIFT * odds) / (1 + odds))
+def _listed_expressions(
+    counts: DataFrame, totals: Totals, min_evidence: float, min_frequency: float
+) -> tuple[pa.Table, pa.Table]:
+    """The model's words and pairs in key order. ``own`` marks the words that have separate counts."""
+    toxic, odds = F.col("toxic_count"), (totals.toxic + 1) / (totals.ordinary + 1)
+    both = toxic + F.col("ordinary_count")
+    telling = toxic * math.log(LIFT) - both * math.log((1 + LIFT * odds) / (1 + odds)) >= min_evidence
     words, pairs = counts.where("context IS NULL"), counts.where("context IS NOT NULL")
-
-    def leading(table: DataFrame, measure: Column) -> DataFrame:
-        return table.orderBy(measure.desc(), "context", "word").limit(size)
-
-    own_words, own_pairs = (leading(table.where(evidence >= min_evidence), evidence) for table in (words, pairs))
-    shared = leading(words, both).select("word").union(own_pairs.select(F.explode(F.array("context", "word"))))
+    own_words = words.where(telling & (toxic >= min_frequency * totals.toxic))
+    own_pairs = pairs.where(telling & (toxic >= min_frequency * totals.toxic_pairs))
+    frequent = words.where(both >= min_frequency * (totals.ordinary + totals.toxic))
+    shared = frequent.select("word").union(own_pairs.select(F.explode(F.array("context", "word"))))
     wanted = own_words.selectExpr("word", "true AS own").union(shared.selectExpr("word", "false"))
     listed = words.join(F.broadcast(wanted.groupBy("word").agg(F.max("own").alias("own"))), "word")
     by_key = [("context", "ascending"), ("word", "ascending")]
@@ -248,14 +260,15 @@ def _discounted(counts: np.ndarray, total: np.ndarray, types: np.ndarray, lower:
     return np.where(total > 0, smoothed, lower)
 
 
-def _smooth(words: pa.Table, pairs: pa.Table, totals: np.ndarray, types: np.ndarray, all_types: int) -> ToxicityModel:
+def _smooth(words: pa.Table, pairs: pa.Table, totals: Totals) -> ToxicityModel:
     """Probabilities and backoff weights from the counts. All unlisted words are one event, which takes the rest."""
     ids, counts = words["word"].to_numpy().astype(np.uint32), _per_class(words, "count")
-    uniform = 1 / (all_types + 2)  # The seen words, the start of a text, and all unseen words as one.
-    shared = _discounted(counts.sum(axis=1), totals.sum(), all_types, uniform)
+    uniform = 1 / (totals.types + 2)  # The seen words, the start of a text, and all unseen words as one.
+    shared = _discounted(counts.sum(axis=1), totals.ordinary + totals.toxic, totals.types, uniform)
     shared = np.append(shared, 1 - shared.sum())[:, None]
     own = np.flatnonzero(words["own"].to_numpy())
-    separate = _discounted(counts[own], totals, types, shared[own])
+    class_totals, class_types = np.array([[totals.ordinary, totals.toxic], [totals.ordinary_types, totals.toxic_types]])
+    separate = _discounted(counts[own], class_totals, class_types, shared[own])
     unigrams = shared * (1 - separate.sum(axis=0)) / (1 - shared[own].sum())
     unigrams[own] = separate
 
