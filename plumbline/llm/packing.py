@@ -8,8 +8,11 @@ as good for a trillion pieces as for a thousand. Spark then numbers the pieces o
 
 import math
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +23,16 @@ from plumbline.operators.joins import attach
 from plumbline.runtime import materialize, parallelism, small_table
 
 BUCKETS_PER_TASK = 4
-# From ``first_rank`` on, pieces of this length go into consecutive sequences, ``copies`` to each, at the same offsets.
-RUNS = "length bigint, first_rank bigint, first_sequence bigint, copies bigint, first_offset bigint"
+RUNS = "bucket int, runs array<struct<first_rank bigint, first_sequence bigint, copies bigint, first_offset bigint>>"
+
+
+class Run(NamedTuple):
+    """From ``first_rank`` on, a length's pieces go into consecutive sequences, ``copies`` to each at the same place."""
+
+    first_rank: int
+    first_sequence: int
+    copies: int
+    first_offset: int
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
@@ -29,16 +40,18 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
 
     Every row is a piece of its own, repeated or not, and pieces of equal length fill their slots in no promised order.
     A piece whose length is null, below 1 or above ``capacity`` has no place: it keeps its row, with nulls.
+    Other columns pass through, whatever their names, and no pieces give no sequences.
     """
     spark, given = pieces.sparkSession, F.col(quoted(length_col))
     length = F.when(given.between(1, capacity), given).otherwise(0).cast("int").alias("length")
     stored = materialize(pieces.select(F.struct("*").alias("row"), length, F.monotonically_increasing_id().alias("id")))
     histogram = dict(stored.groupBy("length").count().collect())
-    runs = small_table(spark, _runs(plan_bins({size: n for size, n in histogram.items() if size}, capacity)), RUNS)
-    run = F.struct("first_rank", "first_sequence", "copies", "first_offset")
-    per_length = runs.groupBy("length").agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    ranked = attach(_rank_within_length(stored, histogram, capacity), per_length, ["length"], "left")
-    placed = ranked.withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
+    runs = _runs(plan_bins({size: count for size, count in histogram.items() if size}, capacity))
+    dealt = _with_buckets(stored, histogram, capacity)
+    slots = small_table(spark, _runs_by_bucket(dealt.groupBy("bucket", "length").count().collect(), runs), RUNS)
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("id")) - 1
+    ranked = attach(dealt.withColumn("rank", rank), slots, ["bucket"])
+    placed = ranked.withColumn("run", F.expr("try_element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
     sequence = F.expr("run.first_sequence + (rank - run.first_rank) div run.copies")
     offset = F.expr("run.first_offset + (rank - run.first_rank) % run.copies * length")
     others = [F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns]
@@ -101,32 +114,35 @@ def fullest_bin(lengths: list[int], available: Mapping[int, int], capacity: int)
     return content
 
 
-def _runs(plan: Iterator[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
-    """The plan as rows of `RUNS`."""
-    used, sequence = Counter(), 0
+def _runs(plan: Iterator[tuple[Counter, int]]) -> dict[int, list[Run]]:
+    """The plan as the runs of each length."""
+    runs, used, sequence = defaultdict(list), Counter(), 0
     for content, bins in plan:
         offset = 0
         for length, copies in content.items():
-            yield length, used[length], sequence, copies, offset
+            runs[length].append(Run(used[length], sequence, copies, offset))
             used[length] += bins * copies
             offset += length * copies
         sequence += bins
+    return runs
 
 
-def _rank_within_length(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
-    """Add ``rank``, from 0 within each length. A frequent length is numbered in several buckets, each with an offset.
+def _with_buckets(stored: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    """Add ``bucket``. Each holds pieces of one length, and a frequent length has many.
 
     There are at most ``capacity`` buckets and `BUCKETS_PER_TASK` more for each task.
     """
     most = max(1.0, sum(histogram.values()) / (BUCKETS_PER_TASK * parallelism(stored.sparkSession)))
-    shares, firsts = [math.ceil(histogram.get(length, 0) / most) for length in range(capacity + 1)], [0]
-    for share in shares:
-        firsts.append(firsts[-1] + share)
-    first, share = (F.get(constant(values, "array<int>"), "length") for values in (firsts, shares))
-    dealt = stored.withColumn("bucket", (first + F.pmod(F.xxhash64("id"), share)).cast("int"))
-    before, passed = [0] * firsts[-1], Counter()
-    for bucket, length, count in sorted(dealt.groupBy("bucket", "length").count().collect()):
-        before[bucket] = passed[length]
-        passed[length] += count
-    within = F.row_number().over(Window.partitionBy("bucket").orderBy("id")) - 1
-    return dealt.withColumn("rank", F.get(constant(before, "array<bigint>"), "bucket") + within)
+    shares = [math.ceil(histogram.get(length, 0) / most) for length in range(capacity + 1)]
+    first, share = (F.get(constant(values, "array<int>"), "length") for values in ([0, *accumulate(shares)], shares))
+    return stored.withColumn("bucket", (first + F.pmod(F.xxhash64("id"), share)).cast("int"))
+
+
+def _runs_by_bucket(buckets: Iterable[tuple[int, int, int]], runs: Mapping[int, list[Run]]) -> Iterator[tuple]:
+    """For each bucket, given with its length and size: the runs that it feeds, with ranks counted within it."""
+    passed, first_rank = Counter(), attrgetter("first_rank")
+    for bucket, length, size in sorted(buckets):
+        own, before = runs.get(length, []), passed[length]
+        first, stop = (bisect_right(own, rank, key=first_rank) for rank in (before, before + size - 1))
+        yield bucket, [run._replace(first_rank=run.first_rank - before) for run in own[first - 1 : stop]]
+        passed[length] += size
