@@ -52,11 +52,12 @@ class Alignment(NamedTuple):
 def scan_licenses(
     docs: DataFrame, text_col: str = "text", templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.75
 ) -> DataFrame:
-    """Add ``licenses`` to every row: an array of ``license``, ``coverage``, ``start`` and ``end``, in text order.
+    """Add or replace ``licenses``: an array of ``license``, ``coverage``, ``start`` and ``end``, in text order.
 
     Positions count code points from 0, and ``end`` is exclusive. A match aligns all key words and ``min_coverage`` of
     its template. Where matches share words, that with more aligned words wins, then that with the higher coverage,
-    then the first by name. A null or empty text has an empty array.
+    then the first by name. Every row stays, repeated or not, and is scanned to its end however long it is. A null or
+    empty text has an empty array, and an empty table stays empty.
     """
     wordings = [Wording(one.license, _words(one.key_words), _words(one.text)) for one in templates]
     if faulty := [one.license for one in wordings if not one.keys or not set(one.keys) <= set(one.words)]:

@@ -62,7 +62,8 @@ def plan_mix(
     The mix is as large as the corpus, unless the limit on repeats forbids that. ``taken`` counts repeats and is at
     most ``max_repeats`` times ``size``, so a null or blank text is never taken. Null is a source like any other.
     Every row is a document, also if its id is null or repeated. Equal quotients go to the earlier source, and the
-    result does not depend on the order or the partitioning of the input.
+    result does not depend on the order or the partitioning of the input. A very long text simply spans more blocks.
+    Other columns are ignored, and an empty table gives an empty plan.
     """
     key, text = F.col(quoted(id_col)), F.expr(text_of(text_col))
     size, turn = F.regexp_count(text, F.lit(WORD)).cast("bigint"), F.xxhash64(F.lit(recipe.seed), key, text)
@@ -84,7 +85,7 @@ def mix_documents(
     """The mix of `plan_mix` as whole rows of ``docs``, each as often as it is taken.
 
     A document that is taken in part is rounded to the nearest number of copies. Rows that share their id and source
-    all get the same number.
+    all get the same number. All columns pass through, whatever their names.
     """
     keys, copies = [id_col, source_col], unused_name("copies", docs)
     planned = plan_mix(docs, recipe, id_col, text_col, source_col).groupBy(*map(quoted, keys))

@@ -41,11 +41,12 @@ class SpanClassifier:
     threshold: float
 
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``spans``, an array of ``kind``, ``start``, ``end``, ``base`` and ``probability``, to every row.
+        """Add or replace ``spans``: an array of ``kind``, ``start``, ``end``, ``base`` and ``probability``.
 
         Positions count code points from 0, and ``end`` is exclusive. Spans are ordered by start and then by finder.
         All base spans are reported. Any other needs the ``threshold`` and must reach beyond the spans before it.
-        A null or empty text has an empty array.
+        Every row stays, repeated or not, and is searched to its end however long it is. A null or empty text has an
+        empty array, and an empty table stays empty.
         """
         return docs.withColumn("spans", F.expr(let(self._spans(), text=text_of(text_col))))
 

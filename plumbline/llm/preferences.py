@@ -60,7 +60,8 @@ def format_preferences(
 
     Turns match if their roles and texts do. Equal sides have empty completions, and a pair with one side has an empty
     prompt. Exactly repeated rows count once. Turns of equal number are ordered by role and text, and those without a
-    number come first. A null role is the template's ``missing_role``. Rows without an id belong to no pair.
+    number come first. A null role is the template's ``missing_role``, a null text is empty, and no text is cut.
+    Rows without an id belong to no pair. Other columns are ignored, and empty tables give no pairs.
     """
 
     def side(turns: DataFrame, is_chosen: bool) -> DataFrame:

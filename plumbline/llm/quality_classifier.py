@@ -106,7 +106,10 @@ class QualityModel:
         return per_text(compute, text_col, "double")
 
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score`` to every row, without a shuffle."""
+        """Add or replace ``score``, without a shuffle.
+
+        Every row is scored on its whole text alone, so equal texts tie, and a null text scores as an empty one.
+        """
         return docs.withColumn("score", self.score(text_col))
 
 
@@ -124,8 +127,8 @@ def fit_quality(
 ) -> QualityModel:
     """Train on the whole texts of a seeded sample of at most ``max_examples`` labelled ids.
 
-    Documents without an id or a label teach nothing, and each repeated row is an example. Without any example all
-    texts score 0.5. The model does not depend on the order or the partitioning of the input.
+    Documents without an id or a label teach nothing, and each repeated row is an example. Without any example, as
+    with empty tables, all texts score 0.5. The model does not depend on the order or the partitioning of the input.
     """
     marks, (labelled,) = materialize_with_totals(usable_labels(labels, id_col, label_col), F.lit(1))
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))

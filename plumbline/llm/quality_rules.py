@@ -81,7 +81,8 @@ def build_ledger(
 ) -> DataFrame:
     """The id, the `MEASUREMENTS` and ``failed_rules`` of every row, repeated and null ids included; no shuffle.
 
-    All measurements of a null or blank text are 0. A rule whose condition is null does not fail.
+    Texts of any length are measured whole, and all measurements of a null or blank one are 0. A rule whose condition
+    is null does not fail. Other input columns are ignored, and an empty table gives an empty ledger.
     """
     if len(rules) > MAX_RULES:
         raise ValueError(f"A ledger holds at most {MAX_RULES} rules, not {len(rules)}")

@@ -54,7 +54,8 @@ def near_duplicate_classes(
 
     Fingerprints link if they differ in at most ``max_bits`` bits, and ``component_id`` is the smallest id that links
     reach. Null and blank texts are copies of each other. Rows without an id link like all others; a class that has
-    only such rows has a null ``component_id``.
+    only such rows has a null ``component_id``. Every shingle of a text counts, however long it is. Other columns are
+    ignored, and an empty table has no classes.
     """
     members = _class_members(docs, id_col, text_col, shingle_words, max_bits)
     named = attach(members, members.groupBy("root").agg(F.min("id").alias("component_id")), ["root"])

@@ -83,7 +83,8 @@ def build_index(
 
     A tree has about the square root of the number of rows as leaves, as far as the sample allows.
     Rows take no part if their id is null, or their vector is null, zero or holds a null or non-finite value.
-    Of rows that share an id, the least vector counts. Shorter vectors are padded with zeros.
+    Of rows that share an id, the least vector counts. Shorter vectors are padded with zeros. Other columns are
+    ignored, and the index of an empty table finds nothing.
     """
     usable, (count,) = materialize_with_totals(_usable(vectors, id_col, vector_col), F.lit(1))
     sample = _units(bounded_sample(usable, count, sample_rows, "id", seed).toArrow().sort_by("id")["vector"])
