@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts and near duplicates, redact, mix and pack.
 
 Each stage's result is written as Parquet and read back by the next, so a lost executor costs part of one stage.
-All stages but the last return the columns that they are given. A null text counts as empty, and no rows give no rows.
+All stages but the last return the columns that they are given, whatever their names, and nulls in them stay.
+Texts of any length are processed whole, a null text counts as empty, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
