@@ -18,8 +18,9 @@ from plumbline.llm.quality_classifier import fit_quality
 from plumbline.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, MEASUREMENTS, ablate, apply_policy, build_ledger
 from plumbline.llm.simhash import near_duplicate_classes
 from plumbline.llm.tokenizing import Vocabulary, token_pieces
-from plumbline.llm.toxicity import fit_toxicity
+from plumbline.llm.toxicity import ToxicityModel, fit_toxicity
 from plumbline.llm.vector_search import build_index
+from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 
 # A fifth of the documents never teach a classifier, so that its accuracy can be measured on them.
@@ -35,6 +36,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The language models of the labelled documents that are not held out."""
+    return fit_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces with a CRC-32 of their ids. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -49,8 +55,7 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and the two log-likelihoods per word behind that."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = fit_toxicity(docs, training_labels(spark, data_dir)).transform(docs)
+    scored = toxicity_model(spark, data_dir).transform(read_table(spark, data_dir, "documents"))
     return _predictions(scored, TOXIC_SCORE, "toxic_log_likelihood", "ordinary_log_likelihood")
 
 
@@ -60,17 +65,17 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(fit_quality(docs, training_labels(spark, data_dir)).transform(docs), QUALITY_SCORE)
 
 
-def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ledger row, with the verdicts of the base policy and of the current one."""
-    judged = apply_policy(build_ledger(read_table(spark, data_dir, "documents")), CURRENT_POLICY)
+def judge_by_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store ``rule_ledger`` and ``rule_ablation``, and give each ledger row the base and the current verdict."""
+    judged = apply_policy(_store_ledger(spark, data_dir, out_dir)[0], CURRENT_POLICY)
     base, further = list(MEASUREMENTS)[:5], list(MEASUREMENTS)[5:]
     verdicts = [(~BASE_POLICY.keeps()).alias("base_failed"), "kept", "policy_version", "failed_rules"]
     return judged.select("doc_id", *base, *verdicts, *further)
 
 
-def ablate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def ablate_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each rule of each policy removes from the corpus, and what only that rule removes."""
-    return ablate(build_ledger(read_table(spark, data_dir, "documents")), [BASE_POLICY, CURRENT_POLICY])
+    return _store_ledger(spark, data_dir, out_dir)[1]
 
 
 def plan_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -108,6 +113,12 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _store_ledger(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    reports = Reports.at(spark, out_dir, "quality-rules")
+    ledger = reports.write("rule_ledger", build_ledger(read_table(spark, data_dir, "documents")))
+    return ledger, reports.write("rule_ablation", ablate(ledger, [BASE_POLICY, CURRENT_POLICY]))
+
+
 def _predictions(scored: DataFrame, threshold: float, *further: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", predicted, *further)

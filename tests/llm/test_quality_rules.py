@@ -79,9 +79,8 @@ def test_each_rule_sets_its_own_bit(spark):
 
 
 def test_policies_and_ablations_need_only_the_stored_ledger(spark, corpus_dir, tmp_path):
-    build_ledger(spark.read.parquet(f"{corpus_dir}/documents.parquet")).write.parquet(f"{tmp_path}/ledger")
-    ledger = spark.read.parquet(f"{tmp_path}/ledger")
-    effects = jobs.ablate_rules(spark, corpus_dir).where("policy_version = 2").collect()
+    effects = jobs.ablate_rules(spark, corpus_dir, tmp_path).where("policy_version = 2").collect()
+    ledger = spark.read.parquet(f"{tmp_path}/rule_ledger")
     assert [effect.rule for effect in effects] == list(CURRENT_POLICY.rules)
     for effect, rule in zip(effects, RULES):
         without = Policy(3, tuple(name for name in CURRENT_POLICY.rules if name != rule.name))
@@ -99,9 +98,9 @@ def test_rules_are_replaceable(spark):
 
 
 def test_the_job_measures_once_and_keeps_the_good_documents(spark, corpus_dir):
-    result = jobs.judge_by_rules(spark, corpus_dir)
-    assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
-    rows = {row["doc_id"]: row for row in rows_of(result)}
+    plan = plan_of(apply_policy(build_ledger(spark.read.parquet(f"{corpus_dir}/documents.parquet"))))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    rows = {row["doc_id"]: row for row in rows_of(jobs.judge_by_rules(spark, corpus_dir))}
     for doc in stored(corpus_dir, "documents"):
         expected = measured(doc["text"])
         expected["base_failed"] = expected["n_words"] < 50 or 2 * expected["n_repeat_words"] > expected["n_words"]
