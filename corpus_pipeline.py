@@ -12,14 +12,13 @@ from plumbline.llm.mixing import mix_documents
 from plumbline.llm.packing import pack
 from plumbline.llm.personal_data import fit_span_classifier
 from plumbline.llm.simhash import drop_near_duplicates
-from plumbline.llm.toxicity import fit_toxicity
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the labelled documents, and keep every row that does not score as toxic, such as those without words."""
-    model = fit_toxicity(docs, jobs.training_labels(spark, sf_dir))
+    """Keep every row that does not score as toxic, such as those without words. Repeated rows go or stay together."""
+    model = jobs.toxicity_model(spark, sf_dir)
     return docs.where(model.score(model.likelihoods()) < jobs.TOXIC_SCORE)
 
 
