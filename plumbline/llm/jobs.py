@@ -20,6 +20,7 @@ from plumbline.llm.simhash import near_duplicate_classes
 from plumbline.llm.tokenizing import Vocabulary, token_pieces
 from plumbline.llm.toxicity import ToxicityModel, fit_toxicity
 from plumbline.llm.vector_search import build_index
+from plumbline.runtime import spread
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The language models of the labelled documents that are not held out."""
-    return fit_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return fit_toxicity(_spread_documents(spark, data_dir), training_labels(spark, data_dir))
 
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -55,13 +56,13 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and the two log-likelihoods per word behind that."""
-    scored = toxicity_model(spark, data_dir).transform(read_table(spark, data_dir, "documents"))
+    scored = toxicity_model(spark, data_dir).transform(_spread_documents(spark, data_dir))
     return _predictions(scored, TOXIC_SCORE, "toxic_log_likelihood", "ordinary_log_likelihood")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _spread_documents(spark, data_dir)
     return _predictions(fit_quality(docs, training_labels(spark, data_dir)).transform(docs), QUALITY_SCORE)
 
 
@@ -80,7 +81,7 @@ def ablate_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def plan_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum in place of its ids."""
-    return pack(checked_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+    return pack(checked_pieces(_spread_documents(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +110,17 @@ def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and the smallest id among its near duplicates."""
-    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    classes = near_duplicate_classes(_spread_documents(spark, data_dir))
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def _store_ledger(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     reports = Reports.at(spark, out_dir, "quality-rules")
-    ledger = reports.write("rule_ledger", build_ledger(read_table(spark, data_dir, "documents")))
+    ledger = reports.write("rule_ledger", build_ledger(_spread_documents(spark, data_dir)))
     return ledger, reports.write("rule_ablation", ablate(ledger, [BASE_POLICY, CURRENT_POLICY]))
 
 
