@@ -3,6 +3,9 @@
 Pairs of trie nodes descend together and add up the bits in which their paths differ. A pair over the budget is
 pruned with everything below it. Spark walks the top of the trie as a table of node pairs, going deeper wherever
 fingerprints crowd. As soon as both nodes of a pair are small, one task walks the rest of their two subtrees.
+
+Most of those pairs have spent the whole budget, and can only link leaves that agree in all further bits. They get just
+the few leaves that share those bits with another, so at a budget of 2 a leaf is copied about log n times.
 """
 
 from collections.abc import Iterator
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators.joins import attach
+from plumbline.operators.keys import repeated_rows
 from plumbline.runtime import materialize, materialize_with_totals, task_count
 
 BITS = 64
@@ -81,8 +85,12 @@ def _join_subtrees(pairs: DataFrame, placed: DataFrame, depth: int, max_bits: in
                 linked, values = np.flatnonzero(roots != np.arange(len(leaves))), leaves.view(np.int64)
                 yield pa.record_batch({"a": values[linked], "b": values[roots[linked]]})
 
-    subtrees = _leaves_below(pairs, placed).groupBy("node").agg(F.collect_list("leaf").alias("leaves"))
-    sides = pairs.withColumn("node", F.explode(F.array_distinct(F.array("a", "b")))).join(subtrees, "node")
+    below = _leaves_below(pairs, placed).withColumn("rest", F.col("leaf").bitwiseAND((1 << BITS - depth) - 1))
+    twins = repeated_rows(below, "rest", "twins").drop("twins")
+    versions = below.withColumn("spent", F.lit(False)).union(twins.withColumn("spent", F.lit(True)))
+    subtrees = versions.groupBy("node", "spent").agg(F.collect_list("leaf").alias("leaves"))
+    wanted = pairs.selectExpr("*", "explode(array_distinct(array(a, b))) AS node", f"errors = {max_bits} AS spent")
+    sides = wanted.join(subtrees, ["node", "spent"])
     together = sides.repartition(tasks, "a", "b").groupBy("a", "b", "errors")
     return together.agg(F.collect_list("leaves").alias("sides")).mapInArrow(walk, "a bigint, b bigint")
 

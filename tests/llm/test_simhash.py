@@ -49,7 +49,7 @@ def test_the_walk_finds_each_close_pair_once(nodes, budget):
     assert sorted(list(pair) for block in close_leaves(leaves, 4, budget) for pair in zip(*block)) == expected
 
 
-@pytest.mark.parametrize("max_bits, subtree_leaves", [(2, 40), (3, 10_000)])
+@pytest.mark.parametrize("max_bits, subtree_leaves", [(2, 40), (1, 100), (3, 10_000)])
 def test_the_join_loses_no_link_however_deep_spark_walks(spark, max_bits, subtree_leaves):
     values = crowded_fingerprints(0)
     names = values.view(np.int64).tolist()
