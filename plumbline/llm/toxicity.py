@@ -30,7 +30,7 @@ from plumbline.llm.expressions import text_of
 from plumbline.llm.training import fit_logistic, probability, usable_labels
 from plumbline.llm.words import Tokens, per_text, portions, scramble, split_words
 from plumbline.operators.joins import attach
-from plumbline.runtime import arrow_schema, materialize_with_totals
+from plumbline.runtime import MAX_TASKS, arrow_schema, materialize_with_totals
 
 WORD = re.compile(r"\w+")
 DISCOUNT = 0.75
@@ -174,7 +174,8 @@ def count_expressions(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_continuation_counts(*_gather(batches)), schema=expression_schema)
 
-    partial = examples.mapInArrow(deal, BLOCKS).groupBy("bucket").applyInArrow(count, EXPRESSIONS)
+    blocks = examples.mapInArrow(deal, BLOCKS).repartitionById(min(buckets, MAX_TASKS), "bucket")
+    partial = blocks.groupBy("bucket").applyInArrow(count, EXPRESSIONS)
     return partial.groupBy("context", "word").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
