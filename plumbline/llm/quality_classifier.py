@@ -29,6 +29,8 @@ TOKEN = re.compile(r"\w+|\W+")
 LOWER, CAPITALISED, UPPER, OTHER, REPEATED = range(1, 6)
 SHAPE_BITS = 3
 FEATURE = np.dtype([("bucket", "<u4"), ("value", "<f4")])
+# Each token has several features, so portions are smaller than elsewhere.
+PORTION_BYTES = 2 << 20
 SHARD_EXAMPLES, MIN_SHARDS, MAX_SHARDS = 2_000, 2, 12
 
 
@@ -103,7 +105,7 @@ class QualityModel:
             products = np.bincount(rows, self.weights[entries["bucket"]] * entries["value"], len(texts))
             return pa.array(logistic(products + self.weights[-1]))
 
-        return per_text(compute, text_col, "double")
+        return per_text(compute, text_col, "double", PORTION_BYTES)
 
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add or replace ``score``, without a shuffle.
@@ -134,7 +136,7 @@ def fit_quality(
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
     sample = attach(texts, bounded_sample(marks, labelled, max_examples, "id", seed), ["id"])
     turn = F.xxhash64(F.lit(seed), "id", "text").alias("turn")
-    examples = sample.select(turn, "label", per_text(hashing.packed, "text", "binary").alias("vector"))
+    examples = sample.select(turn, "label", per_text(hashing.packed, "text", "binary", PORTION_BYTES).alias("vector"))
     shards = max(MIN_SHARDS, min(MAX_SHARDS, math.ceil(min(labelled, max_examples) / SHARD_EXAMPLES)))
     dealt = examples.repartitionById(shards, F.pmod("turn", shards).cast("int"))
     stored = materialize(dealt.sortWithinPartitions("turn"))

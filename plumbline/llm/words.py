@@ -72,7 +72,11 @@ def per_text(
     """A column that holds what ``compute`` gives for each text. It is called on one portion of texts at a time."""
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts, portion_bytes)])
+        results = []
+        for portion in portions(texts, portion_bytes):
+            results.append(compute(texts[portion]))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_portions, data_type)(F.expr(text_of(text_col)))
 
