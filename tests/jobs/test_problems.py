@@ -150,7 +150,8 @@ def test_long_series_may_lie_anywhere(spark, tmp_path, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "3000")
     axes = [lambda i: 1950 + i / 700, lambda i: 2024 + i / 31557600, lambda i: 1.7e12 + i, lambda i: 1.7e15 + i]
     axes.append(lambda i: (1.7e15 + i) * (i > 0))
-    curves = [(axis(np.arange(size)), 100 * np.sin(np.arange(size) / 60)) for size in (512, 513, 9000) for axis in axes]
+    steps = [np.arange(size) for size in (512, 513, 50_000)]
+    curves = [(axis(i), 100 * np.sin(i / 60)) for i in steps for axis in axes]
     points = [(key, *point) for key, curve in enumerate(curves) for point in zip(*curve)]
     rows = records("point_id curve_id x y", [(i, *point) for i, point in enumerate(points)])
     for part in range(3):
