@@ -19,10 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.conditions import quoted
-from plumbline.llm.training import bounded_sample, logistic, usable_labels
+from plumbline.llm.training import bounded_sample, labelled_texts, logistic, usable_labels
 from plumbline.llm.words import Tokens, per_text, scramble, split_words
-from plumbline.operators.joins import attach
 from plumbline.runtime import materialize, materialize_with_totals
 
 TOKEN = re.compile(r"\w+|\W+")
@@ -133,8 +131,7 @@ def fit_quality(
     with empty tables, all texts score 0.5. The model does not depend on the order or the partitioning of the input.
     """
     marks, (labelled,) = materialize_with_totals(usable_labels(labels, id_col, label_col), F.lit(1))
-    texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
-    sample = attach(texts, bounded_sample(marks, labelled, max_examples, "id", seed), ["id"])
+    sample = labelled_texts(docs, bounded_sample(marks, labelled, max_examples, "id", seed), id_col, text_col)
     turn = F.xxhash64(F.lit(seed), "id", "text").alias("turn")
     examples = sample.select(turn, "label", per_text(hashing.packed, "text", "binary", PORTION_BYTES).alias("vector"))
     shards = max(MIN_SHARDS, min(MAX_SHARDS, math.ceil(min(labelled, max_examples) / SHARD_EXAMPLES)))

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash.
 
-Texts are read once and never shuffled. Copies collapse to one fingerprint before the trie join of `hamming`, so a
-group of any size costs one leaf.
+Finding the classes reads the texts once and never shuffles them. Copies collapse to one fingerprint before the trie
+join of `hamming`, so a group of any size costs one leaf. Dropping the duplicates takes one more join, by id.
 """
 
 import numpy as np

@@ -24,12 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.conditions import quoted
 from plumbline.functions.names import unused_name
-from plumbline.llm.expressions import text_of
-from plumbline.llm.training import fit_logistic, probability, usable_labels
+from plumbline.llm.training import fit_logistic, labelled_texts, probability, usable_labels
 from plumbline.llm.words import Tokens, per_text, portions, scramble, split_words
-from plumbline.operators.joins import attach
 from plumbline.runtime import MAX_TASKS, arrow_schema, materialize_with_totals
 
 WORD = re.compile(r"\w+")
@@ -143,8 +140,7 @@ def fit_toxicity(
     Documents without an id or a label teach nothing, and repeated ones add no counts. Without labelled texts of both
     classes, as with empty tables, all texts score the same; that is below 0.5 unless all labelled ones are toxic.
     """
-    texts = docs.select(F.col(quoted(id_col)).alias("id"), F.expr(text_of(text_col)).alias("text"))
-    examples = attach(texts, usable_labels(labels, id_col, label_col), ["id"]).select("text", "label")
+    examples = labelled_texts(docs, usable_labels(labels, id_col, label_col), id_col, text_col).drop("id")
     ordinary, toxic = (F.when(F.col("context").isNull(), F.col(name)) for name in COUNTS[:2])
     amounts = [ordinary, toxic, ordinary > 0, toxic > 0, ordinary + toxic > 0, F.col("toxic_opened")]
     counts, sums = materialize_with_totals(count_expressions(examples), *amounts)

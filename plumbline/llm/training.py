@@ -1,12 +1,17 @@
-"""What the trained operators share: reproducible samples of a bounded size, and small logistic fits."""
+"""What the trained operators share: labelled texts, reproducible samples of a bounded size, and logistic fits."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.conditions import quoted
+from plumbline.llm.expressions import text_of
+from plumbline.operators.joins import attach, measure
+from plumbline.runtime import materialize
 
 DRAWS = 1 << 62
+# The Bloom filter of labelled ids has 2 to this power words of 64 bits, and sets this many bits in one of them per id.
+FILTER_SLOT_BITS, FILTER_HASHES = 20, 4
 NEWTON_STEPS = 100
 
 
@@ -28,6 +33,22 @@ def usable_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     return marks.dropna().groupBy("id").agg(F.max("label").alias("label"))
 
 
+def labelled_texts(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text`` and ``label`` of the documents that have `usable_labels`. The result is cheap to read again.
+
+    If the labels are too many to broadcast, a Bloom filter keeps most unlabelled texts out of the one shuffle.
+    """
+    texts, marks = docs.selectExpr(f"{quoted(id_col)} AS id", f"{text_of(text_col)} AS text"), measure(marks)
+    if marks.portions == 1:
+        return attach(texts, marks, ["id"])
+    digest = "xxhash64(string(id))"
+    slot = F.expr(f"shiftrightunsigned({digest}, {64 - FILTER_SLOT_BITS})").alias("slot")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(FILTER_HASHES))
+    bloom = marks.table.groupBy(slot).agg(F.expr(f"bit_or({bits}) AS bits"))
+    likely = attach(texts.select("*", slot), bloom, ["slot"]).where(f"(bits | {bits}) = bits").select("id", "text")
+    return materialize(attach(likely, marks, ["id"]))
+
+
 def probability(log_odds: Column) -> Column:
     """The logistic function of a column."""
     return 1 / (1 + F.exp(-log_odds))
