@@ -9,17 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plumbline.functions.conditions import quoted
-from plumbline.functions.names import unused_name
-from plumbline.llm.words import per_text, split_words
+from plumbline.llm.expressions import text_of
+from plumbline.llm.words import portions, split_words
+from plumbline.runtime import arrow_batch, arrow_schema
 
 ID = np.dtype("<u4")
 CACHED_BYTES = 64 << 20
 # Each portion looks through all cached words once, so portions are larger than elsewhere.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 6 << 20
 WORDS_PER_CALL = 256
 
 
@@ -42,26 +42,32 @@ def token_pieces(
     """The id, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit) of every piece.
 
     Only documents of more than ``max_tokens`` ids are cut, into full pieces and a rest. A null or empty text is one
-    piece that holds the end id. Every row is a document, also if its id is null or repeated.
+    piece that holds the end id. Every row is a document, also if its id is null or repeated. Other columns are
+    ignored, and an empty table has no pieces.
     """
     # A Python worker keeps a broadcast value from task to task, and with it the tokenizer and the words it has met.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text("utf-8")})
-    end, piece_bytes = np.array([vocabulary.end_id], ID).tobytes(), max_tokens * ID.itemsize
+    texts = docs.selectExpr(f"{quoted(id_col)} AS id", f"{text_of(text_col)} AS text")
+    columns = f"{texts.select('id').schema.toNullable().toDDL()}, piece int, start bigint, length bigint, ids binary"
+    schema, end = arrow_schema(columns), np.array([vocabulary.end_id], ID)
 
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = _Encoder(state["definition"])
         encode = state["encoder"].by_word if vocabulary.drops_white_space else state["encoder"].by_text
-        documents = (ids.tobytes() + end for ids in encode(texts))
-        pieces = [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in documents]
-        return pa.array(pieces, pa.list_(pa.binary()))
+        for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], PORTION_BYTES)):
+            documents = zip(rows["id"].to_pylist(), (np.append(ids, end) for ids in encode(rows["text"])))
+            yield arrow_batch((piece for document in documents for piece in _pieces(*document, max_tokens)), schema)
+            pa.default_memory_pool().release_unused()
 
-    key, name = F.col(quoted(id_col)), unused_name("pieces", docs)
-    listed = docs.select(key, per_text(cut, text_col, "array<binary>", PORTION_BYTES).alias(name))
-    start, length = F.col("piece").cast("bigint") * max_tokens, F.expr(f"octet_length(ids) div {ID.itemsize}")
-    pieces = listed.select(key, F.posexplode_outer(name).alias("piece", "ids"))
-    return pieces.select(key, "piece", start.alias("start"), length.alias("length"), "ids")
+    return texts.mapInArrow(cut, columns).withColumnRenamed("id", id_col)
+
+
+def _pieces(key: object, ids: np.ndarray, max_tokens: int) -> Iterator[tuple]:
+    for piece, start in enumerate(range(0, len(ids), max_tokens)):
+        part = ids[start : start + max_tokens]
+        yield key, piece, start, len(part), part.tobytes()
 
 
 class _Encoder:
@@ -71,7 +77,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.words, self.ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.list_(pa.uint32()))
 
     def by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
         return (np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID) for text in texts)
@@ -87,10 +93,11 @@ class _Encoder:
         new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
         new_words = words.take(new)
         new_ids = [self._encode(new_words[at : at + WORDS_PER_CALL]) for at in range(0, len(new), WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self.ids.filter(places.is_valid()), *new_ids]).take(np.argsort(np.append(known, new)))
-        if self.words.nbytes + self.ids.nbytes < CACHED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new_words]), pa.concat_arrays([self.ids, *new_ids])
-        return ids
+        ids = pa.concat_arrays([pa.array([], self.ids.type), *self.ids.filter(places.is_valid()).chunks, *new_ids])
+        if new_ids and self.words.nbytes + self.ids.nbytes < CACHED_BYTES:
+            self.words = pa.chunked_array([*self.words.chunks, new_words])
+            self.ids = pa.chunked_array([*self.ids.chunks, pa.concat_arrays(new_ids)])
+        return ids.take(np.argsort(np.append(known, new)))
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         spellings = words.to_numpy(zero_copy_only=False).tolist()
