@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -30,8 +30,12 @@ class Measured(NamedTuple):
     @property
     def portions(self) -> int:
         """The number of broadcasts of the allowed size that the table would fill."""
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return max(1, math.ceil(self.size / limit))
+        return max(1, math.ceil(self.size / broadcast_limit(self.table.sparkSession)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a table that grows with the input may have to be sent to every task."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def measure(table: DataFrame) -> Measured:

@@ -5,6 +5,9 @@
 2. Each query bounds its k-th distance from its own tile. If that circle reaches another tile's box, it sends a probe.
 3. Each tile answers a probe with at most k of its points. Those are copied to the query's tile as its halo.
 
+The tiles' boxes go to every task only while they are within the broadcast limit. Beyond it the tasks get one box per
+strip, the part of a slab that one task cut, and a join passes each probe on to the tiles of the strip that it reaches.
+
 The search in tile plus halo is then exact, with no radius limit. Points are given as these columns, plus any others:
 ``_x`` and ``_y``, finite doubles; ``_id``, which breaks ties; ``_asks``, true for the rows that want neighbours; and
 ``_offers``, true for those that can be one.
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.functions.design import constant
 from plumbline.functions.proximity import BLOCK_DISTANCES, Boxes, Neighbours, contenders, halves, nearest, self_first
-from plumbline.operators.joins import attach, measure
+from plumbline.operators.joins import attach, broadcast_limit, measure
 from plumbline.operators.ordering import ROW_BITS, with_count_below
 from plumbline.runtime import arrow_schema, materialize, materialize_with_totals, task_count
 
@@ -31,7 +34,11 @@ TILE_ROWS = 1 << 16
 TILES_PER_TASK = 8
 # Without a halo, a tile needs this many rows for its border to be a small part of it.
 FEWEST_LONE_ROWS = 1 << 13
-# Boxes take 48 bytes a tile. They are indexed in pages of this many consecutive tiles, which lie along a slab.
+BOX_BYTES = 48
+CORNERS = ("west", "south", "east", "north")
+# Strips are numbered like tiles, but for this bit.
+STRIP_MARK = 1 << (ROW_BITS - 1)
+# Boxes are indexed in pages of this many consecutive tiles, which lie along a slab.
 BOXES_PER_PAGE = 1 << 10
 # So few tiles have short borders even as plain strips, and cutting slabs would cost a pass.
 MAX_TILES_IN_ONE_SLAB = 8
@@ -78,14 +85,18 @@ def build_tiles(points: DataFrame, n: int, n_offered: int, k: int) -> Tiles:
     n_tiles = max(tasks, n / TILE_ROWS)
     slabs = round(math.sqrt(n_tiles)) if n_tiles > MAX_TILES_IN_ONE_SLAB else 1
     row = f"_place % {1 << ROW_BITS}"
-    home = materialize(
+    placed = materialize(
         _in_tile_order(points, n, slabs, tasks)
         .withColumn("_place", F.monotonically_increasing_id())
         # Within a task the slab and the run both only rise, so their sum changes whenever either of them does.
         .withColumn("_tile", F.expr(f"_place - {row} + ({row}) div {TILE_ROWS} + _slab"))
-        .drop("_slab", "_place")
+        .drop("_place")
     )
-    probes = _probes(home, _TileBoxes.of(home, k), k)
+    home = placed.drop("_slab")
+    if (n / TILE_ROWS + tasks + slabs) * BOX_BYTES <= broadcast_limit(points.sparkSession):
+        probes = _probes(home, _TileBoxes.of(home, k), k)
+    else:
+        probes = _probes_through_strips(placed, k)
     halo = _halo(*_share_busy_tiles(probes, home.where("_offers"), n), k, tasks)
     return Tiles(home.unionByName(halo), k, tasks)
 
@@ -142,6 +153,12 @@ def _offered(rows: pa.Table, k: int) -> np.ndarray:
     return offering[contenders(_points(rows)[:, offering], rows["_id"].to_numpy()[offering], k)]
 
 
+def _extents(home: DataFrame, *keys: str) -> DataFrame:
+    """The number of ``rows`` on offer in each group, and the `CORNERS` of their box."""
+    extents = home.where("_offers").groupBy(*keys).agg(F.count("*"), F.min("_x"), F.min("_y"), F.max("_x"), F.max("_y"))
+    return extents.toDF(*keys, "rows", *CORNERS)
+
+
 @dataclass(frozen=True)
 class _TileBoxes:
     """The box around each tile's offered points, and their number."""
@@ -151,17 +168,15 @@ class _TileBoxes:
     boxes: Boxes
 
     @classmethod
-    def of(cls, home: DataFrame, k: int) -> "_TileBoxes":
-        corners = {"west": F.min("_x"), "south": F.min("_y"), "east": F.max("_x"), "north": F.max("_y")}
-        extents = home.where("_offers").groupBy("_tile").agg(F.count("*"), *corners.values())
-        tiles = extents.toDF("tile", "rows", *corners).toArrow().to_pandas().sort_values("tile")
+    def of(cls, home: DataFrame, k: int, unit: str = "_tile") -> "_TileBoxes":
+        tiles = _extents(home, unit).toArrow().to_pandas().sort_values(unit)
         # Of the tiles that lie wholly on one spot, only those with its k lowest ids can be anyone's neighbours.
         on_one_spot = (tiles["west"] == tiles["east"]) & (tiles["south"] == tiles["north"])
-        lower_ids = tiles.groupby(list(corners))["rows"].cumsum() - tiles["rows"]
+        lower_ids = tiles.groupby(list(CORNERS))["rows"].cumsum() - tiles["rows"]
         tiles = tiles[~on_one_spot | (lower_ids < k)]
         # The middle axis lets many points be compared with all the boxes at once.
         low, high = (tiles[pair].to_numpy().T[:, None].copy() for pair in (["west", "south"], ["east", "north"]))
-        return cls(tiles["tile"].to_numpy(), tiles["rows"].to_numpy(), Boxes(low, high))
+        return cls(tiles[unit].to_numpy(), tiles["rows"].to_numpy(), Boxes(low, high))
 
     def select(self, chosen: np.ndarray) -> "_TileBoxes":
         return _TileBoxes(self.tile[chosen], self.size[chosen], Boxes(*(side[..., chosen] for side in self.boxes)))
@@ -215,6 +230,17 @@ def _probes(home: DataFrame, boxes: _TileBoxes, k: int) -> DataFrame:
     )
 
 
+def _probes_through_strips(placed: DataFrame, k: int) -> DataFrame:
+    """Like `_probes`, with the tiles' boxes left in a table. There are no more strips than tasks and slabs together."""
+    task = f"shiftleft(shiftright(_tile, {ROW_BITS}), {ROW_BITS})"
+    home = placed.withColumn("_strip", F.expr(f"{task} + {STRIP_MARK} + _slab"))
+    to_strips = materialize(_probes(home, _TileBoxes.of(home, k, "_strip"), k).withColumnRenamed("_tile", "_strip"))
+    across, along = F.expr("greatest(west - _x, _x - east, 0D)"), F.expr("greatest(south - _y, _y - north, 0D)")
+    to_tiles = attach(to_strips, _extents(home, "_strip", "_tile"), ["_strip"]).where("_tile != _home")
+    reached = to_tiles.where(across * across + along * along <= F.col("_reach"))
+    return reached.select("_tile", "_home", "_x", "_y", "_reach")
+
+
 def _probe_from(rows: pa.Table, own: int, tiles: _TileBoxes, k: int) -> Iterator[pa.RecordBatch]:
     """The probes of some rows of the tile ``own``. Queries deep inside the tile are dismissed without a search."""
     spots = _points(rows.filter(rows["_asks"]).group_by(["_x", "_y"], use_threads=False).aggregate([]))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import tiling
+from plumbline.operators.joins import BROADCAST_SETTING
 from plumbline.operators.neighbours import as_points, nearest_neighbours, summarize_nearest, with_neighbour_means
 from tests.support import brute
 from tests.support.compare import assert_rows, plan_of, records, rows_of
@@ -42,8 +43,7 @@ def small_tiles(monkeypatch, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_neighbours_equal_brute_force(spark, small_tiles, shape):
+def assert_exact_neighbours(spark, shape):
     points = brute.located(scatter(shape))
     expected = [
         (point["row_id"], rank, points[other]["row_id"], distance)
@@ -55,6 +55,26 @@ def test_neighbours_equal_brute_force(spark, small_tiles, shape):
     assert_rows(found, records(f"{key} neighbour_row_id distance", expected), key, rel=0, absolute=0)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_neighbours_equal_brute_force(spark, small_tiles, shape):
+    assert_exact_neighbours(spark, shape)
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_boxes_over_the_broadcast_limit_stay_in_a_table(spark, small_tiles, settings, monkeypatch, shape):
+    settings(BROADCAST_SETTING, 1_000)
+    monkeypatch.setattr(tiling, "task_count", lambda *_, **__: 4)
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recording(arrays):
+        sent.append(sum(array.nbytes for array in arrays))
+        return broadcast(arrays)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    assert_exact_neighbours(spark, shape)
+    assert 0 < sum(sent) <= 1_000
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_the_search_without_halos_keeps_its_error_bounds_with_one_shuffle(spark, shape):
     size = 8 * tiling.FEWEST_LONE_ROWS
@@ -79,8 +99,10 @@ def test_crowds_are_spread_over_tiles(spark, monkeypatch, shape):
     assert tiles.rows.count() < 2 * size
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1_000_000, 1_000])
 @pytest.mark.parametrize(("n_targets", "offset"), [(400, 0.0), (400, 50.0), (20, 0.0), (4, 0.0)])
-def test_targets_may_be_few_or_far_from_the_queries(spark, small_tiles, n_targets, offset):
+def test_targets_may_be_few_or_far_from_the_queries(spark, small_tiles, settings, n_targets, offset, broadcast_bytes):
+    settings(BROADCAST_SETTING, broadcast_bytes)
     queries = scatter("hot spot")
     lattice = brute.located(scatter("lattice", n_targets))
     targets = [row | {"lat": row["lat"] + offset, "price": row["lon"]} for row in lattice]
