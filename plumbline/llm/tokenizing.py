@@ -100,7 +100,8 @@ class _Encoder:
         return ids.take(np.argsort(np.append(known, new)))
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self.tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        # One text costs the tokenizer less than as many separate words. A token belongs to the word that it starts in.
+        encoding = self.tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        offsets = np.searchsorted([start for start, _ in encoding.offsets], starts)
         return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))

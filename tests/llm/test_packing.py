@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -82,6 +83,15 @@ def test_sequences_give_back_the_ids_of_whole_documents(spark, name, by_word):
     assert list(restored.values()) == encoded(texts, name)
 
 
+def test_words_keep_their_ids_where_normalising_changes_their_length(spark):
+    scraps = ["a", "Zu", "'s", "7", ".", "İ", "ß", "ΑΣ", "e\u0301", "\u0301", "\u0344", "\u1100\u1161", "😀", "\x00"]
+    scraps += ["<|endoftext|>", "\xa0", "\u2003", "\x85", "\n", " ", " ", " "]
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(scraps, k=rng.randrange(30))) for _ in range(3000)]
+    pieces = sorted(jobs.checked_pieces(documents(spark, texts)).collect())
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in pieces] == encoded(texts)
+
+
 def test_repeated_and_nameless_documents_are_all_packed(spark):
     rows = pack(jobs.checked_pieces(documents(spark, ["a b"] * 4, ids=[1, 1, None, None])), 6).collect()
     assert sequence_lengths(rows, 6) == [6, 6] and Counter(row.doc_id for row in rows) == {1: 2, None: 2}
