@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as jobs on a folder of tables.
 
 ``documents`` has ``doc_id``, ``text`` and ``source``. ``labels`` marks some of them as ``quality`` and ``toxic``, 0 or
-1. ``embeddings`` has ``vec_id`` and ``embedding``.
+1. ``embeddings`` has ``vec_id`` and ``embedding``. Jobs that hand all texts to Python call `prefer_small_batches`.
 """
 
 import os
@@ -20,6 +20,7 @@ from plumbline.llm.simhash import near_duplicate_classes
 from plumbline.llm.tokenizing import Vocabulary, token_pieces
 from plumbline.llm.toxicity import ToxicityModel, fit_toxicity
 from plumbline.llm.vector_search import build_index
+from plumbline.llm.words import prefer_small_batches
 from plumbline.runtime import spread
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
@@ -44,6 +45,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces with a CRC-32 of their ids. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
+    prefer_small_batches(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, Vocabulary(path, end_id=1, drops_white_space=True), SEQUENCE_TOKENS)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
@@ -115,6 +117,7 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 

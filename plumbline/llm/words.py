@@ -7,12 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.expressions import text_of
 
 PORTION_BYTES = 4 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
 
 
 class Tokens(NamedTuple):
@@ -59,6 +60,15 @@ def split_words(texts: pa.Array) -> Words:
     return encode_parts(pc.ascii_split_whitespace(texts))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of about `BATCH_BYTES`, unless it has a limit of its own.
+
+    Texts fill batches to ten times that by default, and each task keeps several copies of one outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``portion_bytes`` each, which bounds a task's working memory."""
     portion = np.cumsum(pc.binary_length(texts).to_numpy()) // portion_bytes
