@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as jobs on a folder of tables.
 
 ``documents`` has ``doc_id``, ``text`` and ``source``. ``labels`` marks some of them as ``quality`` and ``toxic``, 0 or
-1. ``embeddings`` has ``vec_id`` and ``embedding``. Jobs that hand all texts to Python call `prefer_small_batches`.
+1. ``embeddings`` has ``vec_id`` and ``embedding``.
 """
 
 import os
@@ -44,7 +44,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' token pieces with a CRC-32 of their ids. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
+    """The documents' token pieces with a CRC-32 of their ids. The vocabulary's folder defaults to ``TOKENIZER_DIR``.
+
+    Tokenizing takes the most memory outside the JVM, so this calls `prefer_small_batches`, which lasts for the session.
+    """
     prefer_small_batches(docs.sparkSession)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs, Vocabulary(path, end_id=1, drops_white_space=True), SEQUENCE_TOKENS)
@@ -117,7 +120,6 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    prefer_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
