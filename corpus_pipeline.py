@@ -5,6 +5,10 @@ All stages but the last return the columns that they are given, whatever their n
 Texts of any length are processed whole, a null text counts as empty, and an empty table gives an empty table.
 """
 
+import argparse
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.llm import jobs
@@ -12,6 +16,7 @@ from plumbline.llm.mixing import mix_documents
 from plumbline.llm.packing import pack
 from plumbline.llm.personal_data import fit_span_classifier
 from plumbline.llm.simhash import drop_near_duplicates
+from plumbline.session import build_session
 from plumbline.sources.reports import Reports
 from plumbline.sources.tables import read_table
 
@@ -58,3 +63,21 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = reports.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage leaves."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("input", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="the folder for each stage's table")
+    options = parser.parse_args(arguments)
+    if "TOKENIZER_DIR" not in os.environ:
+        parser.error("TOKENIZER_DIR must name the folder of the vocabulary that the last stage needs")
+    reports = Reports(build_session(), options.output)
+    run(reports.spark, options.input, options.output)
+    for name, _ in STAGES:
+        print(f"{reports.path(name)}: {reports.read(name).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
