@@ -57,6 +57,19 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_
     assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in pieces)
 
 
+def test_the_command_line_reports_every_stage(spark, tiny_dir, tmp_path, capsys):
+    corpus_pipeline.main([tiny_dir, str(tmp_path)])
+    tables = [tmp_path / name for name, _ in corpus_pipeline.STAGES]
+    assert capsys.readouterr().out.splitlines() == [f"{path}: {len(pq.read_table(path)):,} rows" for path in tables]
+
+
+def test_the_command_line_asks_for_the_vocabulary_before_any_work(tiny_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([tiny_dir, str(tmp_path)])
+    assert "TOKENIZER_DIR" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     texts = [*ODD_TEXTS, prose(0, 100_000)] * 2
