@@ -33,6 +33,7 @@ def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     """
     names = sorted({name for pair in pairs for name in pair})
     positions = [{"pair": i, "left": names.index(a), "right": names.index(b)} for i, (a, b) in enumerate(pairs)]
+    # A row per pair keeps the aggregate narrow enough to compile. One wide aggregate takes over twice as long.
     moments = (
         df.select(vector(names).alias("row"))
         .select("row", F.inline(constant(positions, "array<struct<pair:int,left:int,right:int>>")))
