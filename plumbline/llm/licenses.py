@@ -3,7 +3,8 @@
 A template is aligned with the stretch of text around each occurrence of its rarest key word. Words that occur once in
 both are anchors, the longest increasing subsequence of the anchors is kept, and the gaps between them are aligned in
 the same way. Coverage is the share of the template's words that were aligned, so inserted names, reflowed lines and
-comment marks do no harm.
+comment marks do no harm. If that gives no match, the stretch grows to one occurrence of a key word after another, and
+the gaps in the alignment tell a notice with inserted clauses from words that are merely scattered over the text.
 
 A substring test in the JVM keeps texts that cannot match away from Python. Nothing is shuffled.
 """
@@ -29,6 +30,8 @@ from plumbline.llm.words import per_text
 WORD = re.compile(r"[^\W_]+")
 MATCHES = "array<struct<license string, coverage double, start int, end int>>"
 MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int32(), "end": pa.int32()})
+# Aligned words with more words than this between them do not belong to one notice.
+MAX_GAP = 36
 
 Pair = tuple[int, int]
 
@@ -40,6 +43,11 @@ class Wording(NamedTuple):
     keys: list[str]
     words: list[str]
 
+    @property
+    def slack(self) -> int:
+        """How many words may be inserted in one place and still count as a small edit."""
+        return len(self.words) // 4 + 1
+
 
 class Alignment(NamedTuple):
     """The places in a text of the aligned words of one template."""
@@ -56,8 +64,8 @@ def scan_licenses(
 
     Positions count code points from 0, and ``end`` is exclusive. A match aligns all key words and ``min_coverage`` of
     its template. Where matches share words, that with more aligned words wins, then that with the higher coverage,
-    then the first by name. Every row stays, repeated or not, and is scanned to its end however long it is. A null or
-    empty text has an empty array, and an empty table stays empty.
+    then the shorter, then the first by name. Every row stays, repeated or not, and is scanned to its end however long
+    it is. A null or empty text has an empty array, and an empty table stays empty.
     """
     wordings = [Wording(one.license, _words(one.key_words), _words(one.text)) for one in templates]
     if faulty := [one.license for one in wordings if not one.keys or not set(one.keys) <= set(one.words)]:
@@ -124,25 +132,56 @@ def _longest_increasing(pairs: list[Pair]) -> list[Pair]:
     return chain[::-1]
 
 
-def _alignments(words: list[str], places: dict[str, list[int]], wording: Wording) -> Iterator[Alignment]:
-    """One alignment for each occurrence of the rarest key word, if it covers all key words."""
+def _windows(place: int, anchor: str, places: dict[str, list[int]], wording: Wording) -> Iterator[slice]:
+    """The stretch around a key word, and then ever wider ones: out to each key word that a match could include."""
+    size, before = len(wording.words), wording.words.index(anchor)
+    first = last = origin = place - before
+    yield slice(max(0, origin - wording.slack), origin + size + wording.slack)
+    origins = set()
+    for at, word in enumerate(wording.words):
+        if word in wording.keys:
+            low, high = sorted([place, place + (at - before) * (MAX_GAP + 1)])
+            near = places[word][bisect_left(places[word], low) : bisect_left(places[word], high + 1)]
+            origins.update(other - at for other in near)
+    for other in sorted(origins, key=lambda other: (abs(other - origin), other)):
+        if not first <= other <= last:
+            first, last = min(first, other), max(last, other)
+            yield slice(max(0, first - wording.slack), last + size + wording.slack)
+
+
+def _coherent(pairs: list[Pair], slack: int) -> list[Pair]:
+    """The pairs that have another within ``slack`` words of text, or none if those leave a gap over `MAX_GAP`."""
+    kept = sorted({pair for a, b in pairwise(pairs) if b[0] - a[0] - 1 <= slack for pair in (a, b)})
+    return kept if all(b[0] - a[0] - 1 <= MAX_GAP for a, b in pairwise(kept)) else []
+
+
+def _alignments(
+    words: list[str], places: dict[str, list[int]], wording: Wording, min_coverage: float
+) -> Iterator[Alignment]:
+    """For each occurrence of the rarest key word, the match in the narrowest window that has one."""
     rarest = min(wording.keys, key=lambda key: len(places[key]))
-    size, before = len(wording.words), wording.words.index(rarest)
-    slack = size // 4 + 1
     for place in places[rarest]:
-        start = max(0, place - before - slack)
-        pairs = patience_align(words[start : place - before + size + slack], wording.words)
-        if {wording.words[there] for _, there in pairs}.issuperset(wording.keys):
-            yield Alignment(wording.license, len(pairs) / size, [start + here for here, _ in pairs])
+        for widened, window in enumerate(_windows(place, rarest, places, wording)):
+            pairs = patience_align(words[window], wording.words)
+            if widened:
+                pairs = _coherent(pairs, wording.slack)
+            coverage = len(pairs) / len(wording.words)
+            if coverage >= min_coverage and {wording.words[there] for _, there in pairs}.issuperset(wording.keys):
+                yield Alignment(wording.license, coverage, [window.start + here for here, _ in pairs])
+                break
+
+
+def _precedence(one: Alignment) -> tuple[int, float, int, str]:
+    return -len(one.places), -one.coverage, one.places[-1] - one.places[0], one.license
 
 
 def _matches(text: str, wordings: Sequence[Wording], min_coverage: float) -> list[tuple[str, float, int, int]]:
     words, places = _words(text), defaultdict(list)
     for place, word in enumerate(words):
         places[word].append(place)
-    found = [one for wording in wordings for one in _alignments(words, places, wording) if one.coverage >= min_coverage]
+    found = [one for wording in wordings for one in _alignments(words, places, wording, min_coverage)]
     spans, taken, matches = [word.span() for word in WORD.finditer(text)], set(), []
-    for one in sorted(found, key=lambda one: (-len(one.places), -one.coverage, one.license)):
+    for one in sorted(found, key=_precedence):
         if taken.isdisjoint(one.places):
             taken.update(one.places)
             matches.append((one.license, one.coverage, spans[one.places[0]][0], spans[one.places[-1]][1]))

@@ -11,6 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashes
 
 repeatably = settings(deadline=None, derandomize=True, database=None)
 MIT = TEMPLATES[0].text
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation"""
 
 
 def scan(spark, texts, **options):
@@ -53,6 +55,23 @@ def test_edits_lower_the_coverage_and_scattered_words_do_not_match(spark):
     assert others == [[], [], []]
 
 
+@pytest.mark.parametrize("ending, name", [(", version 3.", "GPL-3.0"), ("; version 2 of the License.", "GPL-2.0")])
+def test_a_header_for_one_gpl_version_is_found_from_any_key_word(spark, ending, name):
+    # The sentences after the header are made up for the test. They change which key word is the rarest.
+    sequels = ["", "See the GNU General Public License.", "Parts 2 and 3 have no license.", "GNU tools 2, 3, 2, 3."]
+    texts = [f"{GPL}{ending} {sequel}" for sequel in sequels]
+    for text, found in zip(texts, scan(spark, texts)):
+        assert found == [(name, 1, text.index("under"), text.index("version") + len("version 3"))]
+
+
+def test_distant_key_words_match_only_as_part_of_the_notice(spark):
+    # The endings are made up for the test.
+    endings = [f" {prose(1, 20)}, version 3.", f". {prose(1, 60)} version 3.", ". See section 2 for details."]
+    endings.append(", either version 3 of the License, or (at your option) any later version.")
+    found = scan(spark, [GPL + ending for ending in endings])
+    assert [[match.license for match in matches] for matches in found] == [["GPL-3.0"], [], [], ["GPL-3.0-or-later"]]
+
+
 def test_every_notice_of_a_very_long_text_is_found(spark):
     notices = "Released under the MIT Licence. " * 2 + "Licensed under CC BY-NC 4.0. All rights reserved."
     (found,) = scan(spark, [f"{MIT} {prose(0, 300_000)} {notices}"])
