@@ -4,8 +4,8 @@ Each class has a bigram model with absolute discounting. It backs off to the cla
 unigram model of the counts that both classes share. All counts are continuation counts: an expression counts once
 for each distinct word that precedes it, so a text copied a million times weighs no more than its original.
 
-The classes keep separate counts for an expression if those are evidence that toxic texts favour it. Every other
-expression, such as one too rare to tell, gets its probability from the shared counts through the backoff weights.
+Every word of the toxic texts, and every pair that recurs in them, keeps its discounted class counts. Its log probability
+is interpolated between those and the backoff, by the posterior probability that it is a marker of toxic texts.
 A text's margin is the difference of its two log-likelihoods per word. Platt scaling turns that into a probability.
 
 All labelled texts are counted. Their distinct trigrams cross one shuffle as packed arrays, dealt by their last two
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.names import unused_name
-from plumbline.llm.training import fit_logistic, labelled_texts, probability, usable_labels
+from plumbline.llm.training import fit_logistic, labelled_texts, logistic, probability, usable_labels
 from plumbline.llm.words import Tokens, per_text, portions, scramble, split_words
 from plumbline.runtime import MAX_TASKS, arrow_schema, materialize_with_totals
 
@@ -132,8 +132,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train both models on the whole texts of all documents that ``labels`` marks.
 
-    An expression has separate counts if its log Bayes factor reaches ``min_evidence`` and overcomes the prior odds,
-    which are ``expected_markers`` to the number of distinct words. Expressions with less than the share
+    An expression's class counts have half their weight once its log Bayes factor reaches ``min_evidence`` and overcomes
+    the prior odds, which are ``expected_markers`` to the number of distinct words. Expressions with less than the share
     ``min_frequency`` of the counts are left to the backoff. So both models sum to 1, and each of the lists that go
     to the tasks has at most ``1 / min_frequency`` expressions.
 
@@ -232,17 +232,17 @@ def _continuation_counts(pairs: np.ndarray, marks: np.ndarray) -> list:
 def _listed_expressions(
     counts: DataFrame, totals: Totals, min_evidence: float, min_frequency: float
 ) -> tuple[pa.Table, pa.Table]:
-    """The model's words and pairs in key order. ``own`` marks the words that have separate counts."""
+    """The model's words and pairs in key order. ``weight`` says how far their class counts are trusted."""
     toxic, odds = F.col("toxic_count"), (totals.toxic + 1) / (totals.ordinary + 1)
     both = toxic + F.col("ordinary_count")
-    telling = toxic * math.log(LIFT) - both * math.log((1 + LIFT * odds) / (1 + odds)) >= min_evidence
+    evidence = toxic * math.log(LIFT) - both * math.log((1 + LIFT * odds) / (1 + odds))
+    counts = counts.withColumn("weight", F.when(toxic > 0, probability(evidence - min_evidence)).otherwise(0.0))
     words, pairs = counts.where("context IS NULL"), counts.where("context IS NOT NULL")
-    own_words = words.where(telling & (toxic >= min_frequency * totals.toxic))
-    own_pairs = pairs.where(telling & (toxic >= min_frequency * totals.toxic_pairs))
+    own_words = words.where(toxic >= min_frequency * totals.toxic)
+    own_pairs = pairs.where(toxic >= min_frequency * totals.toxic_pairs)
     frequent = words.where(both >= min_frequency * (totals.ordinary + totals.toxic))
     shared = frequent.select("word").union(own_pairs.select(F.explode(F.array("context", "word"))))
-    wanted = own_words.selectExpr("word", "true AS own").union(shared.selectExpr("word", "false"))
-    listed = words.join(F.broadcast(wanted.groupBy("word").agg(F.max("own").alias("own"))), "word")
+    listed = words.join(F.broadcast(own_words.select("word").union(shared).distinct()), "word")
     by_key = [("context", "ascending"), ("word", "ascending")]
     return listed.toArrow().sort_by(by_key), own_pairs.toArrow().sort_by(by_key)
 
@@ -257,23 +257,31 @@ def _discounted(counts: np.ndarray, total: np.ndarray, types: np.ndarray, lower:
     return np.where(total > 0, smoothed, lower)
 
 
+def _own_share(table: pa.Table, own: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The share of ``own`` in the mixture with ``lower`` that equals their geometric mean under ``weight``."""
+    weight, ratio = table["weight"].to_numpy()[:, None], np.log(own / lower)
+    return np.divide(np.expm1(weight * ratio), np.expm1(ratio), out=weight * np.ones_like(ratio), where=ratio != 0)
+
+
 def _smooth(words: pa.Table, pairs: pa.Table, totals: Totals) -> ToxicityModel:
     """Probabilities and backoff weights from the counts. All unlisted words are one event, which takes the rest."""
     ids, counts = words["word"].to_numpy().astype(np.uint32), _per_class(words, "count")
     uniform = 1 / (totals.types + 2)  # The seen words, the start of a text, and all unseen words as one.
     shared = _discounted(counts.sum(axis=1), totals.ordinary + totals.toxic, totals.types, uniform)
     shared = np.append(shared, 1 - shared.sum())[:, None]
-    own = np.flatnonzero(words["own"].to_numpy())
     class_totals, class_types = np.array([[totals.ordinary, totals.toxic], [totals.ordinary_types, totals.toxic_types]])
-    separate = _discounted(counts[own], class_totals, class_types, shared[own])
-    unigrams = shared * (1 - separate.sum(axis=0)) / (1 - shared[own].sum())
-    unigrams[own] = separate
+    separate = _discounted(counts, class_totals, class_types, shared[:-1])
+    share = _own_share(words, separate, shared[:-1])
+    unigrams = shared * (1 - (share * separate).sum(axis=0)) / (1 - (share * shared[:-1]).sum(axis=0))
+    unigrams[:-1] = share * separate + (1 - share) * unigrams[:-1]
 
     opening, closing = (np.searchsorted(ids, pairs[name].to_numpy()) for name in ("context", "word"))
     opened, followers = (_per_class(words, what)[opening] for what in ("opened", "followers"))
     bigrams = _discounted(_per_class(pairs, "count"), opened, followers, unigrams[closing])
-    contexts, starts = np.unique(opening, return_index=True)
-    backoffs = (1 - np.add.reduceat(bigrams, starts)) / (1 - np.add.reduceat(unigrams[closing], starts))
+    contexts, starts, places = np.unique(opening, return_index=True, return_inverse=True)
+    share = _own_share(pairs, bigrams, unigrams[closing])
+    backoffs = (1 - np.add.reduceat(share * bigrams, starts)) / (1 - np.add.reduceat(share * unigrams[closing], starts))
+    bigrams = share * bigrams + (1 - share) * backoffs[places] * unigrams[closing]
     return ToxicityModel(
         LogTable(ids, np.log(unigrams)),
         LogTable(_pair_keys(ids[opening], ids[closing]), np.log(np.vstack([bigrams, [1, 1]]))),
