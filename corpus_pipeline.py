@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.functions.names import unused_name
 from plumbline.llm import jobs
 from plumbline.llm.mixing import mix_documents
 from plumbline.llm.packing import pack
@@ -23,8 +24,9 @@ from plumbline.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row that does not score as toxic, such as those without words. Repeated rows go or stay together."""
-    model = jobs.toxicity_model(spark, sf_dir)
-    return docs.where(model.score(model.likelihoods()) < jobs.TOXIC_SCORE)
+    model, name = jobs.toxicity_model(spark, sf_dir), unused_name("likelihoods", docs)
+    scored = model.with_likelihoods(docs, name)
+    return scored.where(model.score(scored[name]) < jobs.TOXIC_SCORE).drop(name)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

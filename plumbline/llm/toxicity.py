@@ -4,12 +4,15 @@ Each class has a bigram model with absolute discounting. It backs off to the cla
 unigram model of the counts that both classes share. All counts are continuation counts: an expression counts once
 for each distinct word that precedes it, so a text copied a million times weighs no more than its original.
 
-Every word of the toxic texts, and every pair that recurs in them, keeps its discounted class counts. Its log probability
-is interpolated between those and the backoff, by the posterior probability that it is a marker of toxic texts.
+Every word of the toxic texts, and every pair that recurs in them, keeps its discounted class counts. Its log
+probability is interpolated between those and the backoff, by the posterior probability that it marks toxic texts.
 A text's margin is the difference of its two log-likelihoods per word. Platt scaling turns that into a probability.
 
 All labelled texts are counted. Their distinct trigrams cross one shuffle as packed arrays, dealt by their last two
 words, so a frequent word is spread over all tasks. Words are known by 32-bit hashes, and preceding words by 15 bits.
+
+A log probability is the sum of three terms: the word's, its context's backoff weight, and a correction for the pair.
+The most used terms go to every task, up to the broadcast limit. The others stay in a table that is joined to the texts.
 """
 
 import math
@@ -25,9 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.names import unused_name
-from plumbline.llm.training import fit_logistic, labelled_texts, logistic, probability, usable_labels
+from plumbline.llm.expressions import text_of
+from plumbline.llm.training import fit_logistic, labelled_texts, probability, usable_labels
 from plumbline.llm.words import Tokens, per_text, portions, scramble, split_words
-from plumbline.runtime import MAX_TASKS, arrow_schema, materialize_with_totals
+from plumbline.operators.joins import attach, broadcast_limit, measure
+from plumbline.runtime import MAX_TASKS, arrow_schema, materialize, materialize_with_totals
 
 WORD = re.compile(r"\w+")
 DISCOUNT = 0.75
@@ -36,11 +41,18 @@ LIFT = 100.0
 BUCKET_TEXT_BYTES = 8 << 20
 MARGIN_LIMIT, MARGIN_DIGITS, SLOPE_PENALTY = 2.0, 3, 1e-5
 
+CLASSES = ("ordinary", "toxic")
 BLOCKS = "bucket int, pairs array<bigint>, marks array<smallint>"
 # Per class: an expression's continuation count; for a word also the counts and the number of the pairs that it opens.
-COUNTS = [f"{label}_{what}" for what in ("count", "opened", "followers") for label in ("ordinary", "toxic")]
+COUNTS = [f"{label}_{what}" for what in ("count", "opened", "followers") for label in CLASSES]
 EXPRESSIONS = "context bigint, word bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
 LIKELIHOODS = "ordinary double, toxic double"
+# The kinds of terms. The last is the sum of those terms of a text that the tasks hold.
+WORDS, PAIRS, BACKOFFS, SUBTOTAL = range(4)
+LOOKUPS = f"digest binary, kind int, key bigint, times bigint, {LIKELIHOODS}"
+TERM_BYTES = 24
+# Probabilities are added as whole multiples of 1 / UNITS, so that the order of the rows does not matter.
+UNITS = 2.0**60
 
 
 class Totals(NamedTuple):
@@ -70,6 +82,13 @@ class LogTable(NamedTuple):
         return self.logs[self.find(keys)]
 
 
+class Overflow(NamedTuple):
+    """The terms beyond the broadcast limit, and a Bloom filter of them that spares most needless lookups."""
+
+    terms: DataFrame
+    bloom: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both language models in backoff form, and the line that maps a margin to log odds."""
@@ -79,46 +98,101 @@ class ToxicityModel:
     backoffs: LogTable
     intercept: float = 0.0
     slope: float = 1.0
+    overflow: Overflow | None = None
 
     def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Of each word after its context: one column for the ordinary model and one for the toxic."""
-        logs = self.words.at(words)
-        special = np.flatnonzero(self.backoffs.find(contexts) < len(self.backoffs.keys))
-        logs[special] += self.backoffs.at(contexts[special])
-        rows = self.pairs.find(_pair_keys(contexts[special], words[special]))
-        listed = rows < len(self.pairs.keys)
-        logs[special[listed]] = self.pairs.logs[rows[listed]]
+        self._require_no_overflow()
+        logs, rows = self.words.at(words), self.backoffs.find(contexts)
+        special = np.flatnonzero(rows < len(self.backoffs.keys))
+        corrections = self.pairs.at(_pair_keys(contexts[special], words[special]))
+        logs[special] += self.backoffs.logs[rows[special]] + corrections
         return logs
 
     def likelihoods(self, text_col: str = "text") -> Column:
         """The ``ordinary`` and ``toxic`` log-likelihood per word. Both are null for a text without words."""
+        self._require_no_overflow()
 
         def compute(texts: pa.Array) -> pa.Array:
-            tokens = word_ids(texts)
-            logs = self.log_probabilities(tokens.before(1), tokens.values)
-            lengths = np.bincount(tokens.owners, minlength=len(texts))
-            means = (np.bincount(tokens.owners, column, len(texts)) / np.maximum(lengths, 1) for column in logs.T)
-            fields = [pa.array(mean, mask=lengths == 0) for mean in means]
-            return pa.StructArray.from_arrays(fields, ["ordinary", "toxic"])
+            lengths, *sums = self._sums(word_ids(texts), len(texts))
+            fields = [pa.array(total / np.maximum(lengths, 1), mask=lengths == 0) for total in sums]
+            return pa.StructArray.from_arrays(fields, CLASSES)
 
         return per_text(compute, text_col, LIKELIHOODS)
 
+    def with_likelihoods(self, docs: DataFrame, name: str, text_col: str = "text") -> DataFrame:
+        """Add the `likelihoods` as the new column ``name``, for a model of any size.
+
+        With an ``overflow``, ``docs`` is read twice, so materialize it first if its rows are costly or random.
+        """
+        if self.overflow is None:
+            return docs.withColumn(name, self.likelihoods(text_col))
+        text, key = F.expr(text_of(text_col)), unused_name(f"{name}_digest", docs)
+        digest = F.unhex(F.md5(text))
+        texts = docs.select(digest.alias("digest"), text.alias("text"))
+        lookups = replace(self, overflow=None)._lookups(texts, self.overflow.bloom)
+        found = lookups.alias("held").join(self.overflow.terms.hint("merge").alias("stored"), ["kind", "key"], "left")
+        # Copies of a text multiply its sum and its length alike. Decimals add up the same in any order.
+        length = f"nullif(sum(if(kind = {SUBTOTAL}, times, 0)), 0)"
+        parts = (f"CAST(coalesce(held.{label}, times * stored.{label}) AS decimal(28, 14))" for label in CLASSES)
+        means = (F.expr(f"double(sum({part})) / {length} AS {label}") for label, part in zip(CLASSES, parts))
+        per_digest = found.groupBy(F.col("digest").alias(key)).agg(F.struct(*means).alias(name))
+        return attach(docs.withColumn(key, digest), per_digest, [key], "left").drop(key)
+
     def score(self, likelihoods: Column) -> Column:
         """The probability that a text with these `likelihoods` is toxic. A text without words scores 0."""
         margin = likelihoods["toxic"] - likelihoods["ordinary"]
         return F.coalesce(probability(self.intercept + self.slope * margin), F.lit(0.0))
 
     def transform(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add or replace ``score``, ``toxic_log_likelihood`` and ``ordinary_log_likelihood``, without a shuffle.
+        """Add or replace ``score``, ``toxic_log_likelihood`` and ``ordinary_log_likelihood``.
 
         Every row is scored on its whole text alone, so equal texts tie. A null or empty text scores 0.
+        Nothing is shuffled unless the model is over the broadcast limit.
         """
         name = unused_name("likelihoods", docs)
         both = F.col(name)
         logs = {f"{label}_log_likelihood": both[label] for label in ("toxic", "ordinary")}
-        with_likelihoods = docs.withColumn(name, self.likelihoods(text_col))
+        with_likelihoods = self.with_likelihoods(docs, name, text_col)
         return with_likelihoods.withColumns({"score": self.score(both), **logs}).drop(name)
 
+    def _require_no_overflow(self) -> None:
+        if self.overflow is not None:
+            raise ValueError("This model is over the broadcast limit: use with_likelihoods or transform")
+
+    def _sums(self, tokens: Tokens, texts: int) -> list[np.ndarray]:
+        """Per text: the number of its words, and their log probability in each class."""
+        logs = self.log_probabilities(tokens.before(1), tokens.values)
+        return [np.bincount(tokens.owners, column, texts) for column in (None, *logs.T)]
+
+    def _lookups(self, texts: DataFrame, bloom: np.ndarray) -> DataFrame:
+        """Per text: its `SUBTOTAL` with its length, and how many ``times`` it has each term that passes ``bloom``."""
+        schema = arrow_schema(LOOKUPS)
+
+        def of_portion(portion: pa.RecordBatch) -> Iterator[list]:
+            tokens, size = word_ids(portion["text"]), len(portion)
+            yield [portion["digest"], np.full(size, SUBTOTAL), np.arange(size), *self._sums(tokens, size)]
+            contexts = tokens.before(1)
+            wanted = {WORDS: tokens.values, PAIRS: _pair_keys(contexts, tokens.values), BACKOFFS: contexts}
+            for kind, hashes in wanted.items():
+                keys = hashes.astype(np.int64)
+                slots = (keys ^ kind) % (64 * len(bloom) - 1)
+                likely = np.flatnonzero(bloom[slots >> 6] >> (slots & 63) & 1)
+                distinct, places = np.unique(keys[likely], return_inverse=True)
+                uses, times = np.unique(tokens.owners[likely].astype(np.int64) << 32 | places, return_counts=True)
+                digests, unknown = portion["digest"].take(uses >> 32), pa.nulls(len(uses), pa.float64())
+                yield [digests, np.full(len(uses), kind), distinct[uses.astype(np.uint32)], times, unknown, unknown]
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for portion in portions(batch["text"]):
+                    yield from (pa.record_batch(columns, schema=schema) for columns in of_portion(batch[portion]))
+                    pa.default_memory_pool().release_unused()
+
+        # A subtotal matches no term, so its key only serves to spread such rows over the tasks.
+        spread_key = F.expr(f"if(kind = {SUBTOTAL}, xxhash64(digest, key), key)")
+        return texts.mapInArrow(look_up, LOOKUPS).withColumn("key", spread_key)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -128,14 +202,12 @@ def fit_toxicity(
     text_col: str = "text",
     min_evidence: float = 5.0,
     expected_markers: int = 150,
-    min_frequency: float = 1e-6,
 ) -> ToxicityModel:
     """Train both models on the whole texts of all documents that ``labels`` marks.
 
     An expression's class counts have half their weight once its log Bayes factor reaches ``min_evidence`` and overcomes
-    the prior odds, which are ``expected_markers`` to the number of distinct words. Expressions with less than the share
-    ``min_frequency`` of the counts are left to the backoff. So both models sum to 1, and each of the lists that go
-    to the tasks has at most ``1 / min_frequency`` expressions.
+    the prior odds, which are ``expected_markers`` to the number of distinct words. No expression is dropped for the
+    model's size, and both models sum to 1.
 
     Documents without an id or a label teach nothing, and repeated ones add no counts. Without labelled texts of both
     classes, as with empty tables, all texts score the same; that is below 0.5 unless all labelled ones are toxic.
@@ -146,7 +218,8 @@ def fit_toxicity(
     counts, sums = materialize_with_totals(count_expressions(examples), *amounts)
     totals = Totals(*sums)
     needed = max(min_evidence, math.log1p(totals.types / expected_markers))
-    return _calibrate(_smooth(*_listed_expressions(counts, totals, needed, min_frequency), totals), examples)
+    terms, unseen = _smooth(counts.withColumn("weight", _marker_probability(totals, needed)), totals)
+    return _calibrate(_distribute(terms, unseen), examples)
 
 
 def word_ids(texts: pa.Array) -> Tokens:
@@ -229,69 +302,115 @@ def _continuation_counts(pairs: np.ndarray, marks: np.ndarray) -> list:
     return [context, np.append(vocabulary, words[recurring]).astype(np.int64), *map(np.append, by_word, by_pair)]
 
 
-def _listed_expressions(
-    counts: DataFrame, totals: Totals, min_evidence: float, min_frequency: float
-) -> tuple[pa.Table, pa.Table]:
-    """The model's words and pairs in key order. ``weight`` says how far their class counts are trusted."""
+def _marker_probability(totals: Totals, even_evidence: float) -> Column:
+    """The posterior probability that an expression marks toxic texts. It is one half at ``even_evidence``."""
     toxic, odds = F.col("toxic_count"), (totals.toxic + 1) / (totals.ordinary + 1)
-    both = toxic + F.col("ordinary_count")
-    evidence = toxic * math.log(LIFT) - both * math.log((1 + LIFT * odds) / (1 + odds))
-    counts = counts.withColumn("weight", F.when(toxic > 0, probability(evidence - min_evidence)).otherwise(0.0))
-    words, pairs = counts.where("context IS NULL"), counts.where("context IS NOT NULL")
-    own_words = words.where(toxic >= min_frequency * totals.toxic)
-    own_pairs = pairs.where(toxic >= min_frequency * totals.toxic_pairs)
-    frequent = words.where(both >= min_frequency * (totals.ordinary + totals.toxic))
-    shared = frequent.select("word").union(own_pairs.select(F.explode(F.array("context", "word"))))
-    listed = words.join(F.broadcast(own_words.select("word").union(shared).distinct()), "word")
-    by_key = [("context", "ascending"), ("word", "ascending")]
-    return listed.toArrow().sort_by(by_key), own_pairs.toArrow().sort_by(by_key)
+    evidence = toxic * math.log(LIFT) - (toxic + F.col("ordinary_count")) * math.log((1 + LIFT * odds) / (1 + odds))
+    return F.when(toxic > 0, probability(evidence - even_evidence)).otherwise(0.0)
 
 
-def _per_class(table: pa.Table, what: str) -> np.ndarray:
-    return np.column_stack([table[f"{label}_{what}"].to_numpy() for label in ("ordinary", "toxic")])
+def _discounted(count: Column, total: Column, types: Column, lower: Column) -> Column:
+    """Absolute discounting: what is taken from the ``types`` seen expressions is dealt out as ``lower`` says."""
+    kept = F.greatest(count - DISCOUNT, F.lit(0.0))
+    return F.when(total > 0, (kept + DISCOUNT * types * lower) / total).otherwise(lower)
 
 
-def _discounted(counts: np.ndarray, total: np.ndarray, types: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-    """Absolute discounting: what is taken from the ``types`` seen expressions is dealt out as ``lower`` says."""
-    smoothed = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * types * lower) / np.maximum(total, 1)
-    return np.where(total > 0, smoothed, lower)
+def _with_mixture(expressions: DataFrame, label: str, total: Column, types: Column) -> DataFrame:
+    """Add a class's ``own`` probability, and the ``share`` that mixes it and ``lower`` to a weighted geometric mean."""
+    own = _discounted(F.col(f"{label}_count"), total, types, F.col(f"{label}_lower"))
+    ratio = f"ln({label}_own / {label}_lower)"
+    share = F.expr(f"coalesce(try_divide(expm1(weight * {ratio}), expm1({ratio})), weight)")
+    return expressions.withColumn(f"{label}_own", own).withColumn(f"{label}_share", share)
+
+
+def _backoff(label: str) -> Column:
+    """An aggregate: the factor for the lower model with which a class's probabilities sum to 1."""
 
+    def left_by(part: str) -> Column:
+        units = F.sum((F.col(f"{label}_share") * F.col(f"{label}_{part}") * UNITS).cast("bigint"))
+        return 1 - F.coalesce(units, F.lit(0)) / UNITS
 
-def _own_share(table: pa.Table, own: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The share of ``own`` in the mixture with ``lower`` that equals their geometric mean under ``weight``."""
-    weight, ratio = table["weight"].to_numpy()[:, None], np.log(own / lower)
-    return np.divide(np.expm1(weight * ratio), np.expm1(ratio), out=weight * np.ones_like(ratio), where=ratio != 0)
+    return (left_by("own") / left_by("lower")).alias(f"{label}_backoff")
 
 
-def _smooth(words: pa.Table, pairs: pa.Table, totals: Totals) -> ToxicityModel:
-    """Probabilities and backoff weights from the counts. All unlisted words are one event, which takes the rest."""
-    ids, counts = words["word"].to_numpy().astype(np.uint32), _per_class(words, "count")
+def _mixed(label: str) -> Column:
+    return F.expr(f"{label}_share * {label}_own + (1 - {label}_share) * {label}_backoff * {label}_lower")
+
+
+def _smooth(counts: DataFrame, totals: Totals) -> tuple[DataFrame, np.ndarray]:
+    """All terms of both models, and the log probabilities of an unseen word. A word's term is its excess over those."""
+    total, uses = totals.ordinary + totals.toxic, F.col("ordinary_count") + F.col("toxic_count")
     uniform = 1 / (totals.types + 2)  # The seen words, the start of a text, and all unseen words as one.
-    shared = _discounted(counts.sum(axis=1), totals.ordinary + totals.toxic, totals.types, uniform)
-    shared = np.append(shared, 1 - shared.sum())[:, None]
-    class_totals, class_types = np.array([[totals.ordinary, totals.toxic], [totals.ordinary_types, totals.toxic_types]])
-    separate = _discounted(counts, class_totals, class_types, shared[:-1])
-    share = _own_share(words, separate, shared[:-1])
-    unigrams = shared * (1 - (share * separate).sum(axis=0)) / (1 - (share * shared[:-1]).sum(axis=0))
-    unigrams[:-1] = share * separate + (1 - share) * unigrams[:-1]
-
-    opening, closing = (np.searchsorted(ids, pairs[name].to_numpy()) for name in ("context", "word"))
-    opened, followers = (_per_class(words, what)[opening] for what in ("opened", "followers"))
-    bigrams = _discounted(_per_class(pairs, "count"), opened, followers, unigrams[closing])
-    contexts, starts, places = np.unique(opening, return_index=True, return_inverse=True)
-    share = _own_share(pairs, bigrams, unigrams[closing])
-    backoffs = (1 - np.add.reduceat(share * bigrams, starts)) / (1 - np.add.reduceat(share * unigrams[closing], starts))
-    bigrams = share * bigrams + (1 - share) * backoffs[places] * unigrams[closing]
-    return ToxicityModel(
-        LogTable(ids, np.log(unigrams)),
-        LogTable(_pair_keys(ids[opening], ids[closing]), np.log(np.vstack([bigrams, [1, 1]]))),
-        LogTable(ids[contexts], np.log(np.vstack([backoffs, [1, 1]]))),
-    )
+    shared = _discounted(uses, F.lit(total), F.lit(totals.types), F.lit(uniform))
+    words = counts.where("context IS NULL").withColumns({f"{label}_lower": shared for label in CLASSES})
+    words = _with_mixture(words, "ordinary", F.lit(totals.ordinary), F.lit(totals.ordinary_types))
+    words = _with_mixture(words, "toxic", F.lit(totals.toxic), F.lit(totals.toxic_types))
+    factors = words.agg(*map(_backoff, CLASSES)).first()
+    words = words.withColumns({name: F.lit(factor) for name, factor in factors.asDict().items()})
+    unseen = [factor * (DISCOUNT * totals.types * uniform / total if total else 1.0) for factor in factors]
+
+    opening = words.where("toxic_opened > toxic_followers").select(F.col("word").alias("context"), *COUNTS[2:])
+    unigrams = (_mixed(label).alias(f"{label}_lower") for label in CLASSES)
+    closing = words.where("toxic_count > 0").select("word", *unigrams)
+    pairs = counts.where("context IS NOT NULL").drop(*COUNTS[2:])
+    pairs = materialize(attach(attach(pairs, opening, ["context"]), closing, ["word"]))
+    for label in CLASSES:
+        pairs = _with_mixture(pairs, label, F.col(f"{label}_opened"), F.col(f"{label}_followers"))
+    opened = F.expr("max(ordinary_opened + toxic_opened) AS opened")
+    backoffs = measure(pairs.groupBy("context").agg(opened, *map(_backoff, CLASSES)))
+    pairs = attach(pairs, backoffs, ["context"])
+
+    def terms(table: DataFrame, kind: int, key: str, count: Column, ratios: list[Column]) -> DataFrame:
+        logs = (F.ln(ratio).alias(label) for label, ratio in zip(CLASSES, ratios))
+        level = F.floor(4 * F.log2(count + 1)).alias("level")
+        return table.select(F.lit(kind).alias("kind"), F.expr(key).alias("key"), level, *logs)
+
+    corrections = [_mixed(label) / F.expr(f"{label}_backoff * {label}_lower") for label in CLASSES]
+    of_words = terms(words, WORDS, "word", uses, [_mixed(label) / rest for label, rest in zip(CLASSES, unseen)])
+    of_pairs = terms(pairs, PAIRS, "shiftleft(context, 32) | word", uses, corrections)
+    weights = [F.col(f"{label}_backoff") for label in CLASSES]
+    of_contexts = terms(backoffs.table, BACKOFFS, "context", F.col("opened"), weights)
+    return of_words.union(of_pairs).union(of_contexts), np.log(unseen)
+
+
+def _distribute(terms: DataFrame, unseen: np.ndarray) -> ToxicityModel:
+    """Collect all terms if they fit the broadcast limit, else the top levels that fit half of it, and a Bloom filter.
+
+    A context's level is never below that of its pairs, so a collected pair has its backoff weight beside it.
+    """
+    limit, overflow = broadcast_limit(terms.sparkSession), None
+    levels, sizes = np.array(sorted(terms.groupBy("level").count().collect(), reverse=True), int).reshape(-1, 2).T
+    if sizes.sum() * TERM_BYTES > limit:
+        beyond = np.cumsum(sizes) * TERM_BYTES > limit // 2
+        rare = F.col("level") <= int(levels[beyond][0])
+        terms, stored = terms.where(~rare), materialize(terms.where(rare).drop("level"))
+        overflow = Overflow(stored, _bloom_filter(stored, max(1, min(int(sizes[beyond].sum()), limit // 16))))
+    collected = terms.drop("level").toArrow()
+    kinds, keys = collected["kind"].to_numpy(), collected["key"].to_numpy().astype(np.uint64)
+    logs = np.column_stack([collected[label].to_numpy() for label in CLASSES])
+
+    def table(kind: int, key_type: type, default: np.ndarray | float = 0.0) -> LogTable:
+        rows = np.flatnonzero(kinds == kind)
+        rows = rows[np.argsort(keys[rows])]
+        return LogTable(keys[rows].astype(key_type), np.vstack([logs[rows], [0, 0]]) + default)
+
+    tables = table(WORDS, np.uint32, unseen), table(PAIRS, np.uint64), table(BACKOFFS, np.uint32)
+    return ToxicityModel(*tables, overflow=overflow)
+
+
+def _bloom_filter(terms: DataFrame, size: int) -> np.ndarray:
+    """``size`` cells of 64 bits with one bit set per term. An odd modulus lets both halves of a pair's key count."""
+    slots = terms.selectExpr(f"pmod(key ^ kind, {64 * size - 1}) AS slot")
+    bits = F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits")
+    cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(bits).toArrow()
+    bloom = np.zeros(size, np.int64)
+    bloom[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return bloom
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Platt scaling, on a histogram of the margins of all labelled texts."""
-    scored = examples.select("label", model.likelihoods().alias("logs"))
+    scored = model.with_likelihoods(examples, "logs")
     margin = F.expr(f"least(greatest(logs.toxic - logs.ordinary, -{MARGIN_LIMIT}), {MARGIN_LIMIT})")
     bins = scored.groupBy(F.round(margin, MARGIN_DIGITS), "label").agg(F.count("logs.toxic")).collect()
     margins, toxic, texts = np.array(sorted(bins), float).reshape(-1, 3).T
