@@ -10,9 +10,11 @@ A text's margin is the difference of its two log-likelihoods per word. Platt sca
 
 All labelled texts are counted. Their distinct trigrams cross one shuffle as packed arrays, dealt by their last two
 words, so a frequent word is spread over all tasks. Words are known by 32-bit hashes, and preceding words by 15 bits.
+The pairs are divided among a few passes over the texts, so only a part of that shuffle is on disk at any time.
 
 A log probability is the sum of three terms: the word's, its context's backoff weight, and a correction for the pair.
 The most used terms go to every task, up to the broadcast limit. The others stay in a table that is joined to the texts.
+That join moves packed records: a block of texts asks each shard of the table once, and gets back one sum per text.
 """
 
 import math
@@ -20,6 +22,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +32,27 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.names import unused_name
 from plumbline.llm.expressions import text_of
+from plumbline.llm.records import deal_records, pack_records, records_of, unpack_records
 from plumbline.llm.training import fit_logistic, labelled_texts, probability, usable_labels
 from plumbline.llm.words import Tokens, per_text, portions, scramble, split_words
 from plumbline.operators.joins import attach, broadcast_limit, measure
-from plumbline.runtime import MAX_TASKS, arrow_schema, materialize, materialize_with_totals
+from plumbline.runtime import (
+    MAX_TASKS,
+    arrow_batch,
+    arrow_schema,
+    materialize,
+    materialize_with_totals,
+    releasing_shuffles,
+    task_count,
+)
 
 WORD = re.compile(r"\w+")
 DISCOUNT = 0.75
 # Evidence compares two accounts of an expression: no preference, or odds this many times more in favour of toxic.
 LIFT = 100.0
 BUCKET_TEXT_BYTES = 8 << 20
+COUNTING_PASSES = 2
+SHARD_TERMS = 1 << 19
 MARGIN_LIMIT, MARGIN_DIGITS, SLOPE_PENALTY = 2.0, 3, 1e-5
 
 CLASSES = ("ordinary", "toxic")
@@ -47,9 +61,16 @@ BLOCKS = "bucket int, pairs array<bigint>, marks array<smallint>"
 COUNTS = [f"{label}_{what}" for what in ("count", "opened", "followers") for label in CLASSES]
 EXPRESSIONS = "context bigint, word bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
 LIKELIHOODS = "ordinary double, toxic double"
-# The kinds of terms. The last is the sum of those terms of a text that the tasks hold.
-WORDS, PAIRS, BACKOFFS, SUBTOTAL = range(4)
-LOOKUPS = f"digest binary, kind int, key bigint, times bigint, {LIKELIHOODS}"
+# The kinds of terms.
+WORDS, PAIRS, BACKOFFS = range(3)
+# The records of the join. ``text`` is a text's place in its block, and a subtotal sums the terms that the tasks hold.
+TERM = np.dtype([("key", "<i8"), ("kind", "u1"), ("logs", "<f8", 2)])
+LOOKUP = np.dtype([("key", "<i8"), ("kind", "u1"), ("text", "<u4"), ("times", "<u4")])
+ANSWER = np.dtype([("text", "<u4"), ("logs", "<f8", 2)])
+SUBTOTAL = np.dtype([("digest", "V16"), ("length", "<i8"), ("logs", "<f8", 2)])
+PARCELS = "block bigint, shard int, records binary"
+# A term's second bit in its cell of the Bloom filter is its key modulo this prime.
+SECOND_BITS = 61
 TERM_BYTES = 24
 # Probabilities are added as whole multiples of 1 / UNITS, so that the order of the rows does not matter.
 UNITS = 2.0**60
@@ -74,8 +95,8 @@ class LogTable(NamedTuple):
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key."""
-        places = np.searchsorted(self.keys, keys)
-        return np.where(np.append(self.keys, self.keys.dtype.type(0))[places] == keys, places, len(self.keys))
+        places, size = np.searchsorted(self.keys, keys), len(self.keys)
+        return np.where(self.keys.take(places, mode="clip") == keys, places, size) if size else places
 
     def at(self, keys: np.ndarray) -> np.ndarray:
         """The logarithms of each key."""
@@ -83,10 +104,11 @@ class LogTable(NamedTuple):
 
 
 class Overflow(NamedTuple):
-    """The terms beyond the broadcast limit, and a Bloom filter of them that spares most needless lookups."""
+    """The terms beyond the broadcast limit, a Bloom filter that spares needless lookups, and their number of shards."""
 
     terms: DataFrame
     bloom: np.ndarray
+    shards: int
 
 
 @dataclass(frozen=True)
@@ -129,14 +151,15 @@ class ToxicityModel:
             return docs.withColumn(name, self.likelihoods(text_col))
         text, key = F.expr(text_of(text_col)), unused_name(f"{name}_digest", docs)
         digest = F.unhex(F.md5(text))
-        texts = docs.select(digest.alias("digest"), text.alias("text"))
-        lookups = replace(self, overflow=None)._lookups(texts, self.overflow.bloom)
-        found = lookups.alias("held").join(self.overflow.terms.hint("merge").alias("stored"), ["kind", "key"], "left")
-        # Copies of a text multiply its sum and its length alike. Decimals add up the same in any order.
-        length = f"nullif(sum(if(kind = {SUBTOTAL}, times, 0)), 0)"
-        parts = (f"CAST(coalesce(held.{label}, times * stored.{label}) AS decimal(28, 14))" for label in CLASSES)
-        means = (F.expr(f"double(sum({part})) / {length} AS {label}") for label, part in zip(CLASSES, parts))
-        per_digest = found.groupBy(F.col("digest").alias(key)).agg(F.struct(*means).alias(name))
+        terms, bloom, shards = self.overflow
+        with releasing_shuffles(docs.sparkSession):
+            texts = docs.select(digest.alias("digest"), text.alias("text"))
+            blocks = replace(self, overflow=None)._lookups(texts, bloom, shards)
+            # Stored blocks keep their numbers and their texts' places, also if a later task is run again.
+            blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+            answers = _answers(blocks.select("block", F.inline("lookups")), terms, shards)
+            means = _means(blocks.selectExpr("block", "-1 AS shard", "subtotals AS records").union(answers))
+            per_digest = measure(means.select(F.col("digest").alias(key), F.struct(*CLASSES).alias(name)))
         return attach(docs.withColumn(key, digest), per_digest, [key], "left").drop(key)
 
     def score(self, likelihoods: Column) -> Column:
@@ -165,33 +188,35 @@ class ToxicityModel:
         logs = self.log_probabilities(tokens.before(1), tokens.values)
         return [np.bincount(tokens.owners, column, texts) for column in (None, *logs.T)]
 
-    def _lookups(self, texts: DataFrame, bloom: np.ndarray) -> DataFrame:
-        """Per text: its `SUBTOTAL` with its length, and how many ``times`` it has each term that passes ``bloom``."""
-        schema = arrow_schema(LOOKUPS)
-
-        def of_portion(portion: pa.RecordBatch) -> Iterator[list]:
-            tokens, size = word_ids(portion["text"]), len(portion)
-            yield [portion["digest"], np.full(size, SUBTOTAL), np.arange(size), *self._sums(tokens, size)]
+    def _lookups(self, texts: DataFrame, bloom: np.ndarray, shards: int) -> DataFrame:
+        """Per block of texts: their ``subtotals``, and by shard the ``lookups`` of other terms that pass ``bloom``."""
+        columns = "subtotals binary, lookups array<struct<shard int, records binary>>"
+        schema = arrow_schema(columns)
+
+        def wanted(kind: int, held: LogTable, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+            likely = _passing(bloom, kind, hashes.astype(np.int64))
+            likely = likely[held.find(hashes[likely]) == len(held.keys)]
+            distinct, places = np.unique(hashes[likely].astype(np.int64), return_inverse=True)
+            uses, times = np.unique(places << 32 | owners[likely], return_counts=True)
+            return records_of(LOOKUP, distinct[uses >> 32], kind, uses.astype(np.uint32), times)
+
+        def of_block(block: pa.RecordBatch) -> tuple:
+            tokens = word_ids(block["text"])
+            lengths, *sums = self._sums(tokens, len(block))
+            subtotals = records_of(SUBTOTAL, block["digest"].to_pylist(), lengths, np.column_stack(sums))
             contexts = tokens.before(1)
-            wanted = {WORDS: tokens.values, PAIRS: _pair_keys(contexts, tokens.values), BACKOFFS: contexts}
-            for kind, hashes in wanted.items():
-                keys = hashes.astype(np.int64)
-                slots = (keys ^ kind) % (64 * len(bloom) - 1)
-                likely = np.flatnonzero(bloom[slots >> 6] >> (slots & 63) & 1)
-                distinct, places = np.unique(keys[likely], return_inverse=True)
-                uses, times = np.unique(tokens.owners[likely].astype(np.int64) << 32 | places, return_counts=True)
-                digests, unknown = portion["digest"].take(uses >> 32), pa.nulls(len(uses), pa.float64())
-                yield [digests, np.full(len(uses), kind), distinct[uses.astype(np.uint32)], times, unknown, unknown]
+            words = wanted(WORDS, self.words, *tokens)
+            pairs = wanted(PAIRS, self.pairs, _pair_keys(contexts, tokens.values), tokens.owners)
+            lookups = np.concatenate([words, pairs, wanted(BACKOFFS, self.backoffs, contexts, tokens.owners)])
+            return pack_records(subtotals), _by_shard(lookups, shards)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for portion in portions(batch["text"]):
-                    yield from (pa.record_batch(columns, schema=schema) for columns in of_portion(batch[portion]))
+                    yield arrow_batch([of_block(batch[portion])], schema)
                     pa.default_memory_pool().release_unused()
 
-        # A subtotal matches no term, so its key only serves to spread such rows over the tasks.
-        spread_key = F.expr(f"if(kind = {SUBTOTAL}, xxhash64(digest, key), key)")
-        return texts.mapInArrow(look_up, LOOKUPS).withColumn("key", spread_key)
+        return texts.mapInArrow(look_up, columns)
 
 
 def fit_toxicity(
@@ -212,14 +237,15 @@ def fit_toxicity(
     Documents without an id or a label teach nothing, and repeated ones add no counts. Without labelled texts of both
     classes, as with empty tables, all texts score the same; that is below 0.5 unless all labelled ones are toxic.
     """
-    examples = labelled_texts(docs, usable_labels(labels, id_col, label_col), id_col, text_col).drop("id")
-    ordinary, toxic = (F.when(F.col("context").isNull(), F.col(name)) for name in COUNTS[:2])
-    amounts = [ordinary, toxic, ordinary > 0, toxic > 0, ordinary + toxic > 0, F.col("toxic_opened")]
-    counts, sums = materialize_with_totals(count_expressions(examples), *amounts)
-    totals = Totals(*sums)
-    needed = max(min_evidence, math.log1p(totals.types / expected_markers))
-    terms, unseen = _smooth(counts.withColumn("weight", _marker_probability(totals, needed)), totals)
-    return _calibrate(_distribute(terms, unseen), examples)
+    with releasing_shuffles(docs.sparkSession):
+        examples = labelled_texts(docs, usable_labels(labels, id_col, label_col), id_col, text_col).drop("id")
+        ordinary, toxic = (F.when(F.col("context").isNull(), F.col(name)) for name in COUNTS[:2])
+        amounts = [ordinary, toxic, ordinary > 0, toxic > 0, ordinary + toxic > 0, F.col("toxic_opened")]
+        counts, sums = materialize_with_totals(count_expressions(examples), *amounts)
+        totals = Totals(*sums)
+        needed = max(min_evidence, math.log1p(totals.types / expected_markers))
+        terms, unseen = _smooth(counts.withColumn("weight", _marker_probability(totals, needed)), totals)
+        return _calibrate(_distribute(terms, unseen), examples)
 
 
 def word_ids(texts: pa.Array) -> Tokens:
@@ -231,20 +257,34 @@ def word_ids(texts: pa.Array) -> Tokens:
 
 def count_expressions(examples: DataFrame) -> DataFrame:
     """The `COUNTS` of every word, with a null ``context``, and of every pair that recurs in toxic texts."""
-    text_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
+    spark, text_bytes = examples.sparkSession, examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    needed = max(1, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
+    passes = min(needed, COUNTING_PASSES)
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(needed / passes))
+    if passes == 1:
+        return _count_pass(examples, buckets, 0, passes)
+    with releasing_shuffles(spark):
+        parts = [materialize(_count_pass(examples, buckets, turn, passes)) for turn in range(passes)]
+    return _added_up(reduce(DataFrame.union, parts))
+
+
+def _count_pass(examples: DataFrame, buckets: int, turn: int, passes: int) -> DataFrame:
+    """What the pairs whose ``turn`` it is add to `count_expressions`."""
     block_schema, expression_schema = arrow_schema(BLOCKS), arrow_schema(EXPRESSIONS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["text"]):
-                yield pa.record_batch(_trigram_blocks(batch[portion], buckets), schema=block_schema)
+                yield pa.record_batch(_trigram_blocks(batch[portion], buckets, turn, passes), schema=block_schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_continuation_counts(*_gather(batches)), schema=expression_schema)
 
     blocks = examples.mapInArrow(deal, BLOCKS).repartitionById(min(buckets, MAX_TASKS), "bucket")
-    partial = blocks.groupBy("bucket").applyInArrow(count, EXPRESSIONS)
+    return _added_up(blocks.groupBy("bucket").applyInArrow(count, EXPRESSIONS))
+
+
+def _added_up(partial: DataFrame) -> DataFrame:
     return partial.groupBy("context", "word").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
@@ -259,12 +299,14 @@ def _distinct(pairs: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys[trigrams >> 16], trigrams.astype(np.uint16)
 
 
-def _trigram_blocks(examples: pa.RecordBatch, buckets: int) -> list:
+def _trigram_blocks(examples: pa.RecordBatch, buckets: int, turn: int, passes: int) -> list:
     """The distinct trigrams by bucket. Each is its last two words and a mark: the first word and then the class bit."""
     tokens = word_ids(examples["text"])
     toxic = examples["label"].to_numpy(zero_copy_only=False)[tokens.owners]
     marks = (tokens.before(2) << 1 | toxic).astype(np.uint16)
-    pairs, marks = _distinct(_pair_keys(tokens.before(1), tokens.values), marks)
+    pairs = _pair_keys(tokens.before(1), tokens.values)
+    due = scramble(pairs) // buckets % passes == turn
+    pairs, marks = _distinct(pairs[due], marks[due])
     homes = (scramble(pairs) % buckets).astype(np.int32)
     order = np.argsort(homes, kind="stable")
     used, starts = np.unique(homes[order], return_index=True)
@@ -384,30 +426,101 @@ def _distribute(terms: DataFrame, unseen: np.ndarray) -> ToxicityModel:
         beyond = np.cumsum(sizes) * TERM_BYTES > limit // 2
         rare = F.col("level") <= int(levels[beyond][0])
         terms, stored = terms.where(~rare), materialize(terms.where(rare).drop("level"))
-        overflow = Overflow(stored, _bloom_filter(stored, max(1, min(int(sizes[beyond].sum()), limit // 16))))
-    collected = terms.drop("level").toArrow()
-    kinds, keys = collected["kind"].to_numpy(), collected["key"].to_numpy().astype(np.uint64)
-    logs = np.column_stack([collected[label].to_numpy() for label in CLASSES])
+        size = int(sizes[beyond].sum())
+        shards = task_count(terms.sparkSession, size, fewest_rows=1, most_rows=SHARD_TERMS)
+        overflow = Overflow(stored, _bloom_filter(stored, max(1, min(size, limit // 16))), shards)
+    return ToxicityModel(*_log_tables(_term_records(terms.drop("level").toArrow()), unseen), overflow=overflow)
+
+
+def _term_records(terms: pa.Table | pa.RecordBatch) -> np.ndarray:
+    logs = np.column_stack([terms[label].to_numpy() for label in CLASSES])
+    return records_of(TERM, terms["key"].to_numpy(), terms["kind"].to_numpy(), logs)
+
+
+def _log_tables(terms: np.ndarray, unseen: np.ndarray | float = 0.0) -> list[LogTable]:
+    """A table for each kind of terms. Words are given as their excess over ``unseen``."""
 
     def table(kind: int, key_type: type, default: np.ndarray | float = 0.0) -> LogTable:
-        rows = np.flatnonzero(kinds == kind)
-        rows = rows[np.argsort(keys[rows])]
-        return LogTable(keys[rows].astype(key_type), np.vstack([logs[rows], [0, 0]]) + default)
+        rows = np.flatnonzero(terms["kind"] == kind)
+        rows = rows[np.argsort(terms["key"][rows].astype(key_type))]
+        return LogTable(terms["key"][rows].astype(key_type), np.vstack([terms["logs"][rows], [0, 0]]) + default)
 
-    tables = table(WORDS, np.uint32, unseen), table(PAIRS, np.uint64), table(BACKOFFS, np.uint32)
-    return ToxicityModel(*tables, overflow=overflow)
+    return [table(WORDS, np.uint32, unseen), table(PAIRS, np.uint64), table(BACKOFFS, np.uint32)]
 
 
 def _bloom_filter(terms: DataFrame, size: int) -> np.ndarray:
-    """``size`` cells of 64 bits with one bit set per term. An odd modulus lets both halves of a pair's key count."""
-    slots = terms.selectExpr(f"pmod(key ^ kind, {64 * size - 1}) AS slot")
-    bits = F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits")
+    """``size`` cells of 64 bits, with two bits set per term. An odd modulus lets both halves of a pair's key count."""
+    slots = terms.selectExpr("key", f"pmod(key ^ kind, {64 * size - 1}) AS slot")
+    bits = F.expr(f"bit_or(shiftleft(1L, int(slot & 63)) | shiftleft(1L, int(pmod(key, {SECOND_BITS})))) AS bits")
     cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(bits).toArrow()
     bloom = np.zeros(size, np.int64)
     bloom[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return bloom
 
 
+def _passing(bloom: np.ndarray, kind: int, keys: np.ndarray) -> np.ndarray:
+    """The positions of the keys that have both their bits set in the `_bloom_filter`."""
+    slots = (keys ^ kind) % (64 * len(bloom) - 1)
+    likely = np.flatnonzero(bloom[slots >> 6] >> (slots & 63) & 1)
+    return likely[np.flatnonzero(bloom[slots[likely] >> 6] >> (keys[likely] % SECOND_BITS) & 1)]
+
+
+def _by_shard(records: np.ndarray, shards: int) -> list[tuple[int, bytes]]:
+    return deal_records(records, scramble(records["key"]) % shards)
+
+
+def _answers(lookups: DataFrame, terms: DataFrame, shards: int) -> DataFrame:
+    """For each parcel of lookups: the sum of each text's terms. A task holds its shard, and the parcels stream past."""
+    schema = arrow_schema(PARCELS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield arrow_batch(((None, *parcel) for parcel in _by_shard(_term_records(batch), shards)), schema)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored, tables = [np.empty(0, TERM)], None
+        for batch in batches:
+            answers = []
+            for block, shard, packed in zip(*batch.to_pydict().values()):
+                if block is None:
+                    stored.append(unpack_records(packed, TERM))
+                else:
+                    tables = tables or _log_tables(np.concatenate(stored))
+                    answers.append((block, shard, pack_records(_sums_of(unpack_records(packed, LOOKUP), tables))))
+            yield arrow_batch(answers, schema)
+
+    parcels = terms.mapInArrow(deal, PARCELS).union(lookups).repartitionById(shards, "shard")
+    return parcels.sortWithinPartitions(F.asc_nulls_first("block")).mapInArrow(answer, PARCELS)
+
+
+def _sums_of(lookups: np.ndarray, tables: list[LogTable]) -> np.ndarray:
+    logs = np.empty((len(lookups), len(CLASSES)))
+    for kind, table in enumerate(tables):
+        own = lookups["kind"] == kind
+        logs[own] = table.at(lookups["key"][own].astype(table.keys.dtype))
+    texts, places = np.unique(lookups["text"], return_inverse=True)
+    sums = np.column_stack([np.bincount(places, column * lookups["times"]) for column in logs.T])
+    return records_of(ANSWER, texts, sums)[sums.any(axis=1)]
+
+
+def _means(parcels: DataFrame) -> DataFrame:
+    """The log-likelihoods per word of each ``digest``, from each block's subtotals, as shard -1, and its answers."""
+    columns = f"digest binary, {LIKELIHOODS}"
+    schema = arrow_schema(columns)
+
+    def add_up(block: pa.Table) -> pa.Table:
+        # Terms are added by shard, kind and key, so equal texts get the very same sums in whichever block they are.
+        subtotals, *answers = block.sort_by("shard")["records"].to_pylist()
+        texts = unpack_records(subtotals, SUBTOTAL)
+        for answer in (unpack_records(packed, ANSWER) for packed in answers):
+            texts["logs"][answer["text"]] += answer["logs"]
+        lengths = texts["length"]
+        means = (pa.array(total / np.maximum(lengths, 1), mask=lengths == 0) for total in texts["logs"].T)
+        return pa.table([texts["digest"].tolist(), *means], schema=schema)
+
+    return parcels.groupBy("block").applyInArrow(add_up, columns).dropDuplicates(["digest"])
+
+
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Platt scaling, on a histogram of the margins of all labelled texts."""
     scored = model.with_likelihoods(examples, "logs")

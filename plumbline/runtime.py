@@ -3,8 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 MAX_TASKS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,6 +56,20 @@ def materialize_with_totals(df: DataFrame, *amounts: Column) -> tuple[DataFrame,
     return stored, [observation.get.get(f"total{i}") or 0 for i in range(len(amounts))]
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a table's shuffle files when its action ends, and not at some later garbage collection.
+
+    This holds for the DataFrames that are made inside the block, so run only one action on each, such as `materialize`.
+    """
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage is meant to have. The shuffle setting counts, as executors may not have started yet."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -45,6 +45,12 @@ def documents(spark, texts, ids=None, sources=None, partitions=3):
     return small_table(spark, rows, DOCUMENT_COLUMNS).repartition(partitions)
 
 
+def numbered_texts(spark, count, length, vocabulary):
+    """Texts of random numbers, which are all about equally rare."""
+    numbers = f"transform(sequence(1, {length}), i -> string(pmod(xxhash64(id, i), {vocabulary})))"
+    return spark.range(0, count, 1, 4).selectExpr("id AS doc_id", f"array_join({numbers}, ' ') AS text")
+
+
 def with_clashes(docs):
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in [*CLASHING, "odd.name"]))
 
