@@ -19,7 +19,7 @@ from plumbline.operators.neighbours import value_matrix
 from plumbline.operators.resampling import packed_membership
 from plumbline.operators.summaries import SUMMARY_TYPES
 from plumbline.operators.tiling import Tiles
-from plumbline.runtime import arrow_batch, arrow_schema
+from plumbline.runtime import arrow_batch, arrow_schema, materialize
 
 # The accepted chance that some list is too short and a second, deeper search is needed.
 RETRY_CHANCE = 0.01
@@ -72,8 +72,9 @@ def sample_factors(
         left_out = [(sample, False, short[sample], stride, np.zeros(stride)) for sample in np.flatnonzero(short)]
         return pa.Table.from_batches([arrow_batch(fitted + left_out, schema)])
 
-    keys = ["sample", "found_all"]
-    results = collect_factors(merge_factors(tiles.apply(factorize_tile, columns), keys), keys)
+    # Merging in the same stage would keep a second Python process waiting beside each task's search.
+    keys, per_tile = ["sample", "found_all"], materialize(tiles.apply(factorize_tile, columns))
+    results = collect_factors(merge_factors(per_tile, keys), keys)
     return (
         {sample: factor for (sample, found_all), factor in results.items() if found_all},
         {sample: factor.n for (sample, found_all), factor in results.items() if not found_all},

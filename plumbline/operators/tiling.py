@@ -251,10 +251,11 @@ def _probe_from(rows: pa.Table, own: int, tiles: _TileBoxes, k: int) -> Iterator
     if offered.shape[1] < k:
         yield from _probes_within(spots, np.full(spots.shape[1], np.inf), own, tiles, k)
         return
-    border = list(nearest(spots, offered, k, skip=lambda box, reach: not (foreign.gaps(box) <= reach).any()))
-    if border:
-        positions, _, squared = map(np.concatenate, zip(*border))
-        yield from _probes_within(spots[:, positions], squared[:, -1], own, tiles, k)
+    blocks = nearest(spots, offered, k, skip=lambda box, reach: not (foreign.gaps(box) <= reach).any())
+    # Only the k-th distance is needed. It is copied, as a view would keep all k distances of its block in memory.
+    if border := [(block.rows, block.squared[:, -1].copy()) for block in blocks]:
+        positions, reach = map(np.concatenate, zip(*border))
+        yield from _probes_within(spots[:, positions], reach, own, tiles, k)
 
 
 def _probes_within(

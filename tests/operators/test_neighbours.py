@@ -1,8 +1,11 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.functions.proximity import Boxes
 from plumbline.operators import tiling
 from plumbline.operators.joins import BROADCAST_SETTING
 from plumbline.operators.neighbours import as_points, nearest_neighbours, summarize_nearest, with_neighbour_means
@@ -133,3 +136,20 @@ def test_other_columns_pass_through_in_any_time_zone(spark, settings):
     settings("spark.sql.session.timeZone", "Asia/Tokyo")
     houses = frame(spark, scatter("uniform", 300)).selectExpr("*", "timestamp(row_id) AS at", "array('a') AS tags")
     assert_rows(with_neighbour_means(houses, ["lat"], "row_id").drop("lat_closest15"), houses, "row_id", rel=0)
+
+
+def test_probing_a_long_border_keeps_no_neighbour_lists():
+    size, k = 4000, 400
+    every = np.ones(size, dtype=bool)
+    line = {"_x": np.arange(size, dtype=float), "_y": np.zeros(size), "_id": np.arange(size)}
+    rows = pa.table(line | {"_asks": every, "_offers": every})
+    low, high = np.array([[[0.0, 0.0]], [[0.0, 1.0]]]), np.array([[[size, size]], [[0.0, 1.0]]])
+    tiles = tiling._TileBoxes(np.arange(2), np.full(2, size), Boxes(low, high))
+    tracemalloc.start()
+    try:
+        probes = pa.Table.from_batches(list(tiling._probe_from(rows, 0, tiles, k)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert probes.sort_by("_x")["_reach"].to_pylist() == [np.sort((line["_x"] - x) ** 2)[k - 1] for x in line["_x"]]
+    assert peak < 4 * size * k
