@@ -7,12 +7,14 @@ import pytest
 
 import corpus_pipeline
 from plumbline.llm import jobs
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashes, words_of
+from plumbline.operators.joins import BROADCAST_SETTING
+from tests.llm.corpus import ODD_TEXTS, documents, numbered_texts, prose, stored, with_clashes, words_of
 from tests.llm.test_mixing import expected_targets
 from tests.llm.test_packing import encoded, sequence_lengths
 from tests.llm.test_personal_data import base_spans
 from tests.llm.test_simhash import simhash, smallest_reachable
 from tests.support.compare import rows_of
+from tests.support.shuffles import shuffle_files
 
 JOBS = [
     jobs.find_licenses,
@@ -57,6 +59,17 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, tmp_
     assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in pieces)
 
 
+def test_the_toxicity_stage_frees_its_shuffles_for_the_later_stages(spark, tmp_path, settings):
+    settings(BROADCAST_SETTING, 100_000)
+    docs = numbered_texts(spark, 400, 500, 20_000)
+    docs.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    with shuffle_files(spark) as files:
+        kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+        assert kept.collect()
+    assert files.left < 0.1 * files.written
+
+
 def test_the_command_line_reports_every_stage(spark, tiny_dir, tmp_path, capsys):
     corpus_pipeline.main([tiny_dir, str(tmp_path)])
     tables = [tmp_path / name for name, _ in corpus_pipeline.STAGES]

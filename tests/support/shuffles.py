@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def shuffle_files(spark):
-    """Watches the shuffle files that appear within the block: the bytes ``written``, and their ``peak`` at one time."""
+    """Watches the block's shuffle files: the bytes ``written``, their ``peak``, and those ``left`` at its end."""
     folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
 
     def sizes():
@@ -18,12 +18,13 @@ def shuffle_files(spark):
                 found[path] = path.stat().st_size
         return found
 
-    earlier, seen, usage, done = sizes(), {}, SimpleNamespace(written=0, peak=0), threading.Event()
+    earlier, seen, usage, done = sizes(), {}, SimpleNamespace(written=0, peak=0, left=0), threading.Event()
 
     def look():
         present = {path: size for path, size in sizes().items() if path not in earlier}
         seen.update(present)
-        usage.written, usage.peak = sum(seen.values()), max(usage.peak, sum(present.values()))
+        usage.written, usage.left = sum(seen.values()), sum(present.values())
+        usage.peak = max(usage.peak, usage.left)
 
     def watch():
         while not done.wait(0.02):
